@@ -1,10 +1,10 @@
-"""Alerts over the quote history in a folder of exported tables."""
+"""Alerts over the quote history in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebell.alerts import moves, rules, signals
-from closebell.sources.store import Store
-from closebell.tables import HISTORY
+from closebell.alerts import moves, rules, signals, subscribers, triage
+from closebell.sources.store import Store, read_table
+from closebell.tables import ALERT_RULES, HISTORY
 
 
 def rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,29 +16,46 @@ def rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out which move alerts must be withdrawn, added or amended because of reloads."""
-    return moves.alert_corrections(HISTORY.read(spark, data_dir))
+    return moves.alert_corrections(read_table(spark, data_dir, HISTORY))
 
 
 def alert_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the move alert at 5%, 10% and 20% and see what prices did next."""
-    return moves.alert_backtest(HISTORY.read(spark, data_dir))
+    return moves.alert_backtest(read_table(spark, data_dir, HISTORY))
 
 
 def average_cross_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert when a listing's 20-quote average close crosses its 50-quote average."""
-    return signals.average_cross_alerts(HISTORY.read(spark, data_dir))
+    return signals.average_cross_alerts(read_table(spark, data_dir, HISTORY))
 
 
 def year_extreme_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on new 52-week closing highs and lows."""
-    return signals.year_extreme_alerts(HISTORY.read(spark, data_dir))
+    return signals.year_extreme_alerts(read_table(spark, data_dir, HISTORY))
 
 
 def volume_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert when a listing trades at least five times its usual volume."""
-    return signals.volume_spike_alerts(HISTORY.read(spark, data_dir))
+    return signals.volume_spike_alerts(read_table(spark, data_dir, HISTORY))
 
 
 def trailing_stop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert each time a listing falls 15% from its highest close since its previous alert."""
-    return signals.trailing_stop_alerts(HISTORY.read(spark, data_dir))
+    return signals.trailing_stop_alerts(read_table(spark, data_dir, HISTORY))
+
+
+def alert_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell the move alerts that are real from those due to splits, bad prices and gaps."""
+    return triage.alert_triage(read_table(spark, data_dir, HISTORY))
+
+
+def subscriber_alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up each subscriber's rule alerts by date, so as to send one message a day."""
+    watched, history = (read_table(spark, data_dir, spec) for spec in (ALERT_RULES, HISTORY))
+    return subscribers.subscriber_alert_digest(rules.fired_rules(watched, history))
+
+
+def rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the subscribers' rules that can never fire or that repeat another of theirs."""
+    watched, history = (read_table(spark, data_dir, spec) for spec in (ALERT_RULES, HISTORY))
+    return subscribers.rule_audit(watched, history)

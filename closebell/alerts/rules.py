@@ -60,17 +60,20 @@ def match_rules(rules: DataFrame, quotes: DataFrame, above: Column, below: Colum
     return listings.join(usable, quotes, ["rule_id"]).where(in_period & fires)
 
 
-def rule_alerts(store: Store) -> None:
-    """Rebuild the table of all rule alerts. A price rule fires when the close crosses its level."""
-    rules = store[ALERT_RULES].read()
-    rejected = rules.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
-    store[REJECTED_RULES].overwrite(rejected)
-
+def fired_rules(rules: DataFrame, history: DataFrame) -> DataFrame:
+    """Every rule with the series quotes on which it fires: a price rule when the close crosses it."""
     close, prev_close, level = F.col("close"), F.col("prev_close"), F.col("threshold")
-    alerts = match_rules(
+    return match_rules(
         rules,
-        with_previous_close(price_series(store[HISTORY].read())),
+        with_previous_close(price_series(history)),
         above=(prev_close <= level) & (level < close),
         below=(prev_close >= level) & (level > close),
     )
-    store[RULE_ALERTS].overwrite(alerts)
+
+
+def rule_alerts(store: Store) -> None:
+    """Rebuild the table of all rule alerts, and that of the rules that are unusable."""
+    rules = store[ALERT_RULES].read()
+    judged = rules.withColumn("reason", rejection_reason())
+    store[REJECTED_RULES].overwrite(judged.dropna(subset="reason"))
+    store[RULE_ALERTS].overwrite(fired_rules(rules, store[HISTORY].read()))

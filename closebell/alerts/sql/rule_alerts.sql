@@ -1,8 +1,3 @@
--- uses: series
+-- uses: fired_rules
 SELECT rule_id, eod_date, subscriber_id, se, symbol, rule_kind, threshold, close, prev_close, volume
-FROM alert_rules JOIN series USING (se, symbol)
-WHERE (valid_from IS NULL OR eod_date >= valid_from)
-  AND (valid_to IS NULL OR eod_date <= valid_to)
-  AND (rule_kind = 'above' AND prev_close <= threshold AND threshold < close
-       OR rule_kind = 'below' AND prev_close >= threshold AND threshold > close
-       OR rule_kind = 'volume' AND volume > threshold)
+FROM fired_rules

@@ -1,46 +1,47 @@
-"""Market analytics over the quote history in a folder of exported tables."""
+"""Market analytics over the quote history in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from closebell.analytics import correlation, market, performance, trend
+from closebell.sources.store import read_table
 from closebell.tables import HISTORY
 
 
 def returns_and_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each listing's daily return and its rolling, annualised volatility."""
-    return performance.returns_and_volatility(HISTORY.read(spark, data_dir))
+    return performance.returns_and_volatility(read_table(spark, data_dir, HISTORY))
 
 
 def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll daily quotes up into weekly and monthly bars."""
-    return performance.period_bars(HISTORY.read(spark, data_dir))
+    return performance.period_bars(read_table(spark, data_dir, HISTORY))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each listing's worst fall from an earlier peak, and when it recovered."""
-    return performance.max_drawdown(HISTORY.read(spark, data_dir))
+    return performance.max_drawdown(read_table(spark, data_dir, HISTORY))
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the five biggest gainers and losers of every exchange-day."""
-    return market.top_movers(HISTORY.read(spark, data_dir))
+    return market.top_movers(read_table(spark, data_dir, HISTORY))
 
 
 def exchange_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the breadth, volume and turnover of every exchange-day."""
-    return market.exchange_daily_summary(HISTORY.read(spark, data_dir))
+    return market.exchange_daily_summary(read_table(spark, data_dir, HISTORY))
 
 
 def smoothed_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the 12- and 26-quote exponential averages and the 14-quote relative strength."""
-    return trend.smoothed_trend(HISTORY.read(spark, data_dir))
+    return trend.smoothed_trend(read_table(spark, data_dir, HISTORY))
 
 
 def correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find all pairs of listings on one exchange whose returns correlate by 0.9 or more."""
-    return correlation.correlated_pairs(HISTORY.read(spark, data_dir))
+    return correlation.correlated_pairs(read_table(spark, data_dir, HISTORY))
 
 
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the listings that are chained by such correlations, so as to alert once per group."""
-    return correlation.comovement_groups(HISTORY.read(spark, data_dir))
+    return correlation.comovement_groups(read_table(spark, data_dir, HISTORY))

@@ -1,6 +1,6 @@
 """The named queries: the public functions of each package's ``queries`` module.
 
-A query takes a session and a folder of exported tables. Where DuckDB SQL can state its result, that
+A query takes a session and a data folder. Where DuckDB SQL can state its result, that
 statement lies in the package's ``sql`` folder under the query's name, as an independent check.
 """
 

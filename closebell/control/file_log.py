@@ -95,12 +95,10 @@ def file_log_rearm(store: Store, ids: DataFrame, now: datetime) -> None:
 def file_log_mark_processed(store: Store, ids: DataFrame, now: datetime) -> None:
     """Mark the pending rows with these ids as done. Repeating it changes nothing."""
     log = store[FILE_LOG]
-    closing = log.read().where(is_quote_row() & is_pending()).join(ids, LOG_ID, "left_semi")
+    is_open = is_quote_row() & is_pending()
+    days = log.days(log.read().where(is_open).join(ids, LOG_ID, "left_semi"))
     done = {"file_processed_flag": F.lit(DONE), "file_processed_date": run_clock(now)}
-    log.update(
-        log.days(closing),
-        lambda stored: update_matching(stored, closing, LOG_ID, done, is_quote_row()),
-    )
+    log.update(days, lambda stored: update_matching(stored, ids, LOG_ID, done, is_open))
 
 
 def _rearmed(log: DataFrame, ids: DataFrame, now: datetime) -> DataFrame:

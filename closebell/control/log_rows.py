@@ -38,15 +38,15 @@ def sequence_new_rows(rows: DataFrame, log: DataFrame, id_column: str) -> DataFr
     """
     dated = rows.withColumn("_day", date_key_in_id(F.col(id_column)))
     sizes = dict(sorted(dated.groupBy("_day").count().collect()))
-    highest = log.agg(F.max("seq_no")).first()[0] or 0
-    starts = list(accumulate(sizes.values(), initial=highest))[:-1]
+    starts = list(accumulate(sizes.values(), initial=0))[:-1]
     offsets = pa.table([pa.array(sizes, "string"), pa.array(starts, "int64")], ["_day", "_offset"])
 
     spark = rows.sparkSession
     fits = max(sizes.values(), default=0) <= rows_per_task(spark)
     days = Groups(["_day"]) if fits else Groups.measure(dated, ["_day"])
+    highest = F.zeroifnull(log.agg(F.max("seq_no")).scalar())
     return (
         days.with_position(dated, id_column)
         .join(F.broadcast(spark.createDataFrame(offsets)), "_day")
-        .select(*rows.columns, (F.col("_offset") + F.col("position")).alias("seq_no"))
+        .select(*rows.columns, (highest + F.col("_offset") + F.col("position")).alias("seq_no"))
     )

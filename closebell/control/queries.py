@@ -1,4 +1,4 @@
-"""Queries on the calendar and the logs in a folder of exported tables.
+"""Queries on the calendar and the logs in a data folder.
 
 Those that change a log do so in a scratch store and return what they stored.
 """
@@ -8,21 +8,21 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.control import audits, calendar, file_log, progress, run_log, worklist
+from closebell.control import audits, calendar, diagnosis, file_log, progress, run_log, worklist
 from closebell.control.file_log import LOG_ID
 from closebell.control.log_rows import PENDING
 from closebell.functions.dates import run_clock
 from closebell.functions.log_ids import file_extraction_id
 from closebell.settings import EXPORT_DAY, EXPORT_TIME, LOOK_BACK_DAYS
-from closebell.sources.store import Store
-from closebell.tables import APPLIED, EXCHANGES, FILE_LOG, HISTORY, HOLIDAYS, RUN_LOG
+from closebell.sources.store import Store, read_table
+from closebell.tables import APPLIED, EXCHANGES, FILE_LOG, HISTORY, HOLIDAYS, PAYLOADS, RUN_LOG
 
 _CYCLE = timedelta(hours=1)
 
 
 def trading_calendar(spark: SparkSession, data_dir: str, today: date = EXPORT_DAY) -> DataFrame:
     """Lay out the look-back for every exchange, with the ids under which each day is logged."""
-    exchanges, holidays = EXCHANGES.read(spark, data_dir), HOLIDAYS.read(spark, data_dir)
+    exchanges, holidays = read_table(spark, data_dir, EXCHANGES), read_table(spark, data_dir, HOLIDAYS)
     return calendar.trading_calendar(exchanges, holidays, today, LOOK_BACK_DAYS)
 
 
@@ -38,13 +38,13 @@ def unprocessed_days(spark: SparkSession, data_dir: str, today: date = EXPORT_DA
 
 def pending_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each exchange's pending days, however old, in loading order."""
-    log, exchanges = FILE_LOG.read(spark, data_dir), EXCHANGES.read(spark, data_dir)
+    log, exchanges = read_table(spark, data_dir, FILE_LOG), read_table(spark, data_dir, EXCHANGES)
     return worklist.pending_worklist(log, exchanges)
 
 
 def oldest_pending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the head of the work queue, overall and for each exchange."""
-    return worklist.oldest_pending(FILE_LOG.read(spark, data_dir))
+    return worklist.oldest_pending(read_table(spark, data_dir, FILE_LOG))
 
 
 def file_log_append(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME) -> DataFrame:
@@ -107,23 +107,23 @@ def load_gap_ranges(spark: SparkSession, data_dir: str, today: date = EXPORT_DAY
 
 def load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how long after the close each exchange's days were done, month by month."""
-    return progress.load_latency(FILE_LOG.read(spark, data_dir))
+    return progress.load_latency(read_table(spark, data_dir, FILE_LOG))
 
 
 def file_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the faults in the work queue that make the loader skip a day or load it twice."""
-    return audits.file_log_audit(FILE_LOG.read(spark, data_dir), EXCHANGES.read(spark, data_dir))
+    return audits.file_log_audit(read_table(spark, data_dir, FILE_LOG), read_table(spark, data_dir, EXCHANGES))
 
 
 def log_quote_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the exchange-days on which the log, the applied fetches and the quotes disagree."""
-    tables = (spec.read(spark, data_dir) for spec in (FILE_LOG, APPLIED, HISTORY))
+    tables = (read_table(spark, data_dir, spec) for spec in (FILE_LOG, APPLIED, HISTORY))
     return audits.log_quote_reconciliation(*tables)
 
 
 def alert_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check for each quoted date that its alert run finished after its latest load."""
-    return audits.alert_run_audit(HISTORY.read(spark, data_dir), RUN_LOG.read(spark, data_dir))
+    return audits.alert_run_audit(read_table(spark, data_dir, HISTORY), read_table(spark, data_dir, RUN_LOG))
 
 
 def intraday_final_rearm(
@@ -137,5 +137,17 @@ def intraday_final_rearm(
     return rows.select(LOG_ID, "se", "file_extraction_date", "last_quote_load", *state)
 
 
+def pending_day_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain why each pending day is still pending, and so what would close it."""
+    payloads, applied = (read_table(spark, data_dir, spec) for spec in (PAYLOADS, APPLIED))
+    return diagnosis.pending_day_diagnosis(*_control_tables(spark, data_dir), payloads, applied)
+
+
+def landing_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell the landed responses that a load still needs from those that can be cleared out."""
+    payloads, applied = (read_table(spark, data_dir, spec) for spec in (PAYLOADS, APPLIED))
+    return diagnosis.landing_retention(payloads, applied)
+
+
 def _control_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [spec.read(spark, data_dir) for spec in (FILE_LOG, HOLIDAYS, EXCHANGES)]
+    return [read_table(spark, data_dir, spec) for spec in (FILE_LOG, HOLIDAYS, EXCHANGES)]

@@ -2,7 +2,9 @@
 WITH done AS (
     SELECT e.se, day
     FROM exchanges e
-    JOIN quote_log ON flag = 'Y' AND contains(lower(file_extraction_id), lower(e.se))
+    JOIN quote_log ON flag = 'Y' AND contains(
+        translate(file_extraction_id, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        translate(e.se, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'))
 )
 SELECT se, day AS extraction_date
 FROM look_back d

@@ -38,10 +38,10 @@ def with_days_before(dates: Collection[date], count: int) -> list[date]:
     return [date.fromordinal(ordinal) for ordinal in sorted(ordinals) if ordinal > 0]
 
 
-def is_among(day: str, dates: Collection[date]) -> Column:
-    """Whether a date column holds one of at least one dates, in a form that reaches the scan."""
-    literals = ", ".join(f"DATE '{one}'" for one in dates)
-    return F.expr(f"{day} IN ({literals})")
+def is_among(column: str, dates: Collection[date | str]) -> Column:
+    """Whether a date column holds one of the dates, in a form that is pushed down to the scan."""
+    literals = ", ".join(f"DATE '{day}'" for day in sorted(dates))
+    return F.expr(f"{column} IN ({literals})") if dates else F.lit(False)
 
 
 def date_key(day: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Queries on the quote history in a folder of exported tables."""
+"""Queries on the quote history in a data folder."""
 
 from datetime import date, datetime
 
@@ -9,7 +9,7 @@ from closebell.history import listings, quality, revisions, splits, upkeep
 from closebell.operators.series import current_quotes
 from closebell.payloads.parsing import newest, quote_project, unapplied, valid_responses
 from closebell.settings import EXPORT_DAY
-from closebell.sources.store import Store
+from closebell.sources.store import Store, read_table
 from closebell.tables import APPLIED, HISTORY, HOLIDAYS, PAYLOADS, QUOTE_KEY
 
 DEFAULT_MOMENT = datetime(2023, 12, 1, 12)
@@ -19,20 +19,20 @@ def quotes_as_known(
     spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_MOMENT
 ) -> DataFrame:
     """Reproduce the quotes as they were known at a past moment, and flag later changes."""
-    return revisions.quotes_as_known(HISTORY.read(spark, data_dir), moment)
+    return revisions.quotes_as_known(read_table(spark, data_dir, HISTORY), moment)
 
 
 def quote_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the quotes whose values the provider changed after the close."""
-    return revisions.quote_restatements(HISTORY.read(spark, data_dir))
+    return revisions.quote_restatements(read_table(spark, data_dir, HISTORY))
 
 
 def quote_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the unapplied snapshots into a table of current quotes, and list each change."""
     store = Store.scratch(spark)
-    store[upkeep.MERGED_QUOTES].overwrite(current_quotes(HISTORY.read(spark, data_dir)))
-    snapshots = newest(valid_responses(PAYLOADS.read(spark, data_dir)))
-    new_quotes = quote_project(unapplied(snapshots, APPLIED.read(spark, data_dir)))
+    store[upkeep.MERGED_QUOTES].overwrite(current_quotes(read_table(spark, data_dir, HISTORY)))
+    snapshots = newest(valid_responses(read_table(spark, data_dir, PAYLOADS)))
+    new_quotes = quote_project(unapplied(snapshots, read_table(spark, data_dir, APPLIED)))
     return upkeep.quote_merge(store, new_quotes)
 
 
@@ -53,24 +53,24 @@ def quote_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stretches of five or more quotes in which a listing's close does not move."""
-    return quality.stale_price_runs(HISTORY.read(spark, data_dir))
+    return quality.stale_price_runs(read_table(spark, data_dir, HISTORY))
 
 
 def cross_listing_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch closes that are more than 2% from the symbol's median across exchanges."""
-    return quality.cross_listing_deviation(HISTORY.read(spark, data_dir))
+    return quality.cross_listing_deviation(read_table(spark, data_dir, HISTORY))
 
 
 def listing_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the directory of listings, with their first, last and skipped days."""
-    return listings.listing_lifecycle(HISTORY.read(spark, data_dir))
+    return listings.listing_lifecycle(read_table(spark, data_dir, HISTORY))
 
 
 def quote_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every listing a close for every trading day of its life."""
-    return listings.quote_gap_fill(HISTORY.read(spark, data_dir), HOLIDAYS.read(spark, data_dir))
+    return listings.quote_gap_fill(read_table(spark, data_dir, HISTORY), read_table(spark, data_dir, HOLIDAYS))
 
 
 def split_adjusted_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer share splits from lasting price jumps and restate earlier prices and volumes."""
-    return splits.split_adjusted_history(HISTORY.read(spark, data_dir))
+    return splits.split_adjusted_history(read_table(spark, data_dir, HISTORY))

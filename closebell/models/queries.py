@@ -1,4 +1,4 @@
-"""Models trained on the quote history in a folder of exported tables, kept in a scratch store."""
+"""Models trained on the quote history in a data folder, kept in a scratch store."""
 
 from datetime import date, datetime, time
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebell.models import anomalies, clusters, factor, large_move, volume
 from closebell.sources.scratch import materialize
-from closebell.sources.store import Store
+from closebell.sources.store import Store, read_table
 from closebell.tables import HISTORY
 
 # Models learn from what came before this date and are applied to the rest.
@@ -15,28 +15,28 @@ HOLDOUT_FROM = date(2023, 10, 1)
 
 def large_move_model(spark: SparkSession, data_dir: str, split: date = HOLDOUT_FROM) -> DataFrame:
     """Learn which listings are likely to move 5% or more, and score the later history."""
-    return large_move.large_move_model(Store.scratch(spark), HISTORY.read(spark, data_dir), split)
+    return large_move.large_move_model(Store.scratch(spark), read_table(spark, data_dir, HISTORY), split)
 
 
 def volume_forecast(spark: SparkSession, data_dir: str, split: date = HOLDOUT_FROM) -> DataFrame:
     """Learn each quote's expected volume from its listing's past, and forecast the later history."""
-    return volume.volume_forecast(Store.scratch(spark), HISTORY.read(spark, data_dir), split)
+    return volume.volume_forecast(Store.scratch(spark), read_table(spark, data_dir, HISTORY), split)
 
 
 def listing_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort listings into five groups of like price, volume and restlessness."""
     store = Store.scratch(spark)
-    profiles = materialize(clusters.listing_profiles(HISTORY.read(spark, data_dir)))
+    profiles = materialize(clusters.listing_profiles(read_table(spark, data_dir, HISTORY)))
     clusters.train_clusters(store, profiles)
     return clusters.assign_clusters(store, profiles)
 
 
 def market_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the common daily movement of all listings, and each listing's exposure to it."""
-    return factor.market_factor(Store.scratch(spark), HISTORY.read(spark, data_dir))
+    return factor.market_factor(Store.scratch(spark), read_table(spark, data_dir, HISTORY))
 
 
 def bad_quote_scores(spark: SparkSession, data_dir: str, split: date = HOLDOUT_FROM) -> DataFrame:
     """Learn what normal loads look like, and score each later load for likely feed errors."""
-    history, new_from = HISTORY.read(spark, data_dir), datetime.combine(split, time())
+    history, new_from = read_table(spark, data_dir, HISTORY), datetime.combine(split, time())
     return anomalies.bad_quote_scores(Store.scratch(spark), history, new_from)

@@ -3,7 +3,7 @@
 Adaptive execution cannot split a window partition, nor a join against an aggregate. ``Groups``
 measures a table's keys first. Ordinary keys then take the plain Spark plan; crowded ones are salted
 in joins, and cut into ordered slices that are stitched together again in windows. The results are
-the same either way. Keys must not be null.
+the same either way, provided that the keys of an ordered pass are never null.
 """
 
 import math

@@ -1,15 +1,15 @@
-"""Queries on the landed responses in a folder of exported tables."""
+"""Queries on the landed responses in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from closebell.payloads import parsing, profiling, quarantine, snapshots
-from closebell.sources.store import Store
+from closebell.sources.store import Store, read_table
 from closebell.tables import APPLIED, HISTORY, PAYLOADS, RESPONSE_KEY
 
 
 def quote_xml_shred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every well-formed response into one row of raw attribute text per quote."""
-    return parsing.quote_xml_shred(PAYLOADS.read(spark, data_dir))
+    return parsing.quote_xml_shred(read_table(spark, data_dir, PAYLOADS))
 
 
 def payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,41 +22,41 @@ def payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_number_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the price and volume texts that cannot be converted, to send back to the provider."""
-    return profiling.quote_number_rejects(PAYLOADS.read(spark, data_dir))
+    return profiling.quote_number_rejects(read_table(spark, data_dir, PAYLOADS))
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose each exchange-day's newest valid response, unless it was loaded already."""
-    return parsing.latest_snapshot(PAYLOADS.read(spark, data_dir), APPLIED.read(spark, data_dir))
+    return parsing.latest_snapshot(read_table(spark, data_dir, PAYLOADS), read_table(spark, data_dir, APPLIED))
 
 
 def market_hours_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the polls made within extended market hours, and flag those within regular hours."""
-    polls = PAYLOADS.read(spark, data_dir).select(*RESPONSE_KEY).distinct()
+    polls = read_table(spark, data_dir, PAYLOADS).select(*RESPONSE_KEY).distinct()
     return profiling.market_hours_filter(polls)
 
 
 def payload_change_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each poll to the one before by fingerprint, so that unchanged ones can be skipped."""
-    return profiling.payload_change_chain(PAYLOADS.read(spark, data_dir))
+    return profiling.payload_change_chain(read_table(spark, data_dir, PAYLOADS))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the tags and attributes that each exchange's feed sends, to notice format changes."""
-    return profiling.payload_schema_drift(PAYLOADS.read(spark, data_dir))
+    return profiling.payload_schema_drift(read_table(spark, data_dir, PAYLOADS))
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the symbols that each poll added, withdrew, changed and left alone."""
-    return snapshots.snapshot_diff(PAYLOADS.read(spark, data_dir))
+    return snapshots.snapshot_diff(read_table(spark, data_dir, PAYLOADS))
 
 
 def intraday_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn a day's cumulative polls into the price change and volume between polls."""
-    return snapshots.intraday_increments(PAYLOADS.read(spark, data_dir))
+    return snapshots.intraday_increments(read_table(spark, data_dir, PAYLOADS))
 
 
 def short_snapshot_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot valid snapshots that lack many of the symbols their exchange last quoted."""
-    payloads, history = PAYLOADS.read(spark, data_dir), HISTORY.read(spark, data_dir)
+    payloads, history = read_table(spark, data_dir, PAYLOADS), read_table(spark, data_dir, HISTORY)
     return snapshots.short_snapshot_check(payloads, history)

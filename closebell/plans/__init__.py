@@ -1,5 +1,6 @@
 """The end-to-end jobs: backfill, refresh, the alert package and the hourly cycle.
 
 Each job handles all exchanges and days as one set, so the number of Spark jobs does not depend on
-the size of the backlog. Each may be stopped after any write and simply started again.
+the size of the backlog. Each may be stopped after any write and simply started again. Given a
+``feed``, a job fetches its pending days first; without one it loads the responses that have landed.
 """

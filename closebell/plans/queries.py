@@ -1,6 +1,6 @@
-"""Dry runs of the jobs on a folder of exported tables.
+"""Dry runs of the jobs on a data folder.
 
-Each runs the real job in a scratch store that starts from the export, and returns what it stored.
+Each runs the real job in a scratch store that starts from that folder, and returns what it stored.
 """
 
 from contextlib import suppress

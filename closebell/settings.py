@@ -7,6 +7,6 @@ CLOSING_HOUR = 16
 LOOK_BACK_DAYS = 180
 MOVE_ALERT_PERCENT = 10
 
-# The market time at which a query looks at a folder of exported tables, unless given another.
+# The market time at which a query looks at a data folder, unless given another.
 EXPORT_TIME = datetime(2024, 1, 17, 17)
 EXPORT_DAY = EXPORT_TIME.date()

@@ -1,29 +1,29 @@
-"""Estimates over the quote history in a folder of exported tables."""
+"""Estimates over the quote history in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from closebell.sketches import lookalikes, summaries
-from closebell.sources.store import Store
+from closebell.sources.store import Store, read_table
 from closebell.tables import HISTORY
 
 
 def approx_distinct_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the symbols and listings of each day and its look-back, from stored sketches."""
     sketches = Store.scratch(spark)[summaries.DAILY_SKETCHES]
-    sketches.overwrite(summaries.daily_sketches(HISTORY.read(spark, data_dir)))
+    sketches.overwrite(summaries.daily_sketches(read_table(spark, data_dir, HISTORY)))
     return summaries.trailing_distinct(sketches.read())
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distribution of daily returns on each exchange, to set alert thresholds."""
-    return summaries.approx_return_quantiles(HISTORY.read(spark, data_dir))
+    return summaries.approx_return_quantiles(read_table(spark, data_dir, HISTORY))
 
 
 def approx_frequent_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the widely listed and often reloaded symbols that dominate each month's loads."""
-    return summaries.approx_frequent_symbols(HISTORY.read(spark, data_dir))
+    return summaries.approx_frequent_symbols(read_table(spark, data_dir, HISTORY))
 
 
 def approx_similar_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for each listing a differently named one, on any exchange, that moves almost alike."""
-    return lookalikes.approx_similar_listings(HISTORY.read(spark, data_dir))
+    return lookalikes.approx_similar_listings(read_table(spark, data_dir, HISTORY))

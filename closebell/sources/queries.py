@@ -1,4 +1,4 @@
-"""Round trips of a folder of exported tables through the landing folder and through a database."""
+"""Round trips of a data folder through the landing folder and through a database."""
 
 from uuid import uuid4
 
@@ -9,13 +9,14 @@ from closebell.functions.hash_keys import fingerprint
 from closebell.payloads.parsing import newest, quote_project, valid_responses
 from closebell.sources import database, landing
 from closebell.sources.scratch import scratch_path
+from closebell.sources.store import read_table
 from closebell.tables import PAYLOADS, RESPONSE_KEY
 
 
 def payload_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every response as a file, then read the folder back with sizes and checksums."""
     folder, payload = scratch_path(spark), F.col("payload")
-    landing.land_payloads(PAYLOADS.read(spark, data_dir).where(payload != ""), folder)
+    landing.land_payloads(read_table(spark, data_dir, PAYLOADS).where(payload != ""), folder)
     return landing.payload_scan(spark, folder).select(
         *RESPONSE_KEY,
         F.octet_length(payload).cast("bigint").alias("file_size"),
@@ -35,7 +36,7 @@ def quote_database_sink(
     so on a cluster a connection must be given.
     """
     connection = connection or database.Connection(f"jdbc:derby:memory:{uuid4().hex};create=true")
-    quotes = quote_project(newest(valid_responses(PAYLOADS.read(spark, data_dir))))
+    quotes = quote_project(newest(valid_responses(read_table(spark, data_dir, PAYLOADS))))
     database.quote_jdbc_sink(quotes, connection, table, "replace")
     return database.read_database_table(
         spark, connection, table, database.DATABASE_QUOTES, split_on="eod_date"

@@ -1,12 +1,12 @@
 """A folder of Parquet tables that can be changed atomically.
 
-Plain Parquet cannot be updated in place, and an overwrite that fails loses the table. So every
-write goes to a new folder, and a small numbered manifest then names the folders that make up the
-table. Readers see the old table or the new one, never a part. Nothing is ever deleted here, and one
-writer at a time is assumed.
+Plain Parquet cannot be updated in place, and an overwrite that fails loses the table. So Spark
+writes every change to a new folder, and a small numbered manifest then names the folders that make
+up the table. Readers see the old table or the new one, never a part. Nothing is ever deleted here,
+and a table has one writer at a time.
 
-Dated tables are partitioned by period. Callers speak in days, as dates or ISO text; there are never
-more of those than the calendar has, so they are safe to collect.
+Dated tables are partitioned by period, and a change rewrites only the periods that it touches.
+Callers name those by their days, of which there are never more than the calendar has.
 """
 
 import json
@@ -19,41 +19,46 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.functions.dates import date_literal
+from closebell.functions.dates import date_literal, is_among
 from closebell.sources.files import Folder
 from closebell.sources.scratch import scratch_path
-from closebell.tables import EXPORTED, TableSpec
+from closebell.tables import EXPORTED, STAGING, TableSpec
 
 logger = logging.getLogger(__name__)
 
-# How many characters of an ISO date name its period.
-GRAINS = {"year": 4, "month": 7, "day": 10}
-UNDATED = "none"
+# The fields to reset in a date to get the first day of its period.
+GRAINS = {"year": {"month": 1, "day": 1}, "month": {"day": 1}, "day": {}}
+# Rows without a date, and all rows of an undated table, are filed under this day.
+UNDATED = date(1900, 1, 1)
 
-Days = Collection[date | str]
+Days = Collection[date]
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a table."""
+    """One version of a table. Periods are named by their first day."""
 
     grain: str
     version: int = 0
     # The load batch that the table last took in, which makes repeating a load harmless.
     batch: str | None = None
-    # Each period's data folders, relative to the table.
+    # Each period's data folders: the table's own by relative path, those of a clone's source in full.
     folders: dict[str, list[str]] = field(default_factory=dict)
     # Parquet data that was taken over where it lay, and the periods rewritten since.
     adopted: str | None = None
     rewritten: list[str] = field(default_factory=list)
 
-    def periods(self, days: Days) -> list[str]:
-        return sorted({str(day)[: GRAINS[self.grain]] for day in days})
+    def periods(self, days: Days) -> set[str]:
+        return {day.replace(**GRAINS[self.grain]).isoformat() for day in days}
+
+    def paths(self, periods: Collection[str] | None = None) -> set[str]:
+        wanted = self.folders if periods is None else periods
+        return {path for period in wanted for path in self.folders.get(period, [])}
 
     def emptied(self) -> "Manifest":
         return replace(self, folders={}, adopted=None, rewritten=[])
 
-    def without(self, periods: Sequence[str]) -> "Manifest":
+    def without(self, periods: Collection[str]) -> "Manifest":
         kept = {period: paths for period, paths in self.folders.items() if period not in periods}
         rewritten = sorted({*self.rewritten, *periods}) if self.adopted else []
         return replace(self, folders=kept, rewritten=rewritten)
@@ -62,8 +67,8 @@ class Manifest:
 class Store:
     """The tables under one root folder; ``store[spec]`` opens one.
 
-    ``grain`` is the partition size of tables created from now on. ``on_commit`` is called with the
-    table's spec after every successful write.
+    ``grain`` is the period of the tables that are created from now on. ``on_commit`` is called with
+    the table's spec after every successful write.
     """
 
     def __init__(
@@ -82,25 +87,39 @@ class Store:
 
     @classmethod
     def scratch(cls, spark: SparkSession, data_dir: str | None = None) -> "Store":
-        """A throwaway store, optionally starting from exported tables, which stay untouched."""
+        """A throwaway store, optionally starting from a data folder, which stays untouched."""
         store = cls(spark, scratch_path(spark))
         if data_dir is not None:
             store.adopt(data_dir)
         return store
 
     def adopt(self, data_dir: str) -> None:
-        """Start each table that does not exist yet from its export, without copying any data."""
-        export = Folder(self.spark, data_dir)
-        present = export.names()
-        for spec in EXPORTED:
-            table = self[spec]
-            if f"{spec.name}.parquet" in present and not table.version:
-                table.adopt(spec.export_path(export.uri))
+        """Start the core tables that do not exist yet from a data folder, without copying data."""
+        source = Folder(self.spark, data_dir)
+        offered, existing = source.names(), self.table_names()
+        for spec in (*EXPORTED, STAGING):
+            if spec.name in existing:
+                continue
+            if spec.name in offered:
+                self[spec].clone(Store(self.spark, source.uri)[spec])
+            elif f"{spec.name}.parquet" in offered:
+                self[spec].adopt(spec.export_path(source.uri))
+
+    def table_names(self) -> list[str]:
+        return [name for name in Folder(self.spark, self.root).names() if name[0].isalpha()]
 
     def __getitem__(self, spec: TableSpec) -> "Table":
         return Table(self, spec)
 
 
+def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """A table of a data folder, which is a store or an export of ``<table>.parquet`` files."""
+    store = Store(spark, data_dir)
+    if spec.name in store.table_names():
+        return store[spec].read()
+    return spark.read.schema(spec.schema).parquet(spec.export_path(data_dir))
+
+
 class Table:
     """One table of a store. A DataFrame read from it keeps showing the version it was read at."""
 
@@ -113,44 +132,32 @@ class Table:
     @property
     def version(self) -> int:
         """The number of writes so far."""
-        names = self._versions.names()
-        return max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
+        numbers = (name.removesuffix(".json") for name in self._versions.names())
+        return max((int(number) for number in numbers if number.isdigit()), default=0)
 
     @property
     def batch(self) -> str | None:
         """The load batch that was last written to this table."""
         return self._manifest().batch
 
-    def days(self, rows: DataFrame) -> list[str]:
+    def days(self, rows: DataFrame) -> list[date]:
         """The days under which this table would file the rows."""
         return [day for (day,) in rows.select(self._day()).distinct().collect()]
 
     def read(self, days: Days | None = None, version: int | None = None) -> DataFrame:
         """The table, or only the whole periods in which the given days lie."""
-        manifest = self._manifest(version)
-        periods = list(manifest.folders) if days is None else manifest.periods(days)
-        rows = self._scan([path for key in periods for path in manifest.folders.get(key, [])])
-        if not manifest.adopted:
-            return rows
-        adopted = self.store.spark.read.schema(self.spec.schema).parquet(manifest.adopted)
-        if days is not None:
-            remaining = [period for period in periods if period not in manifest.rewritten]
-            adopted = adopted.where(self._period(manifest).isin(remaining))
-        elif manifest.rewritten:
-            adopted = adopted.where(~self._period(manifest).isin(manifest.rewritten))
-        return adopted.unionByName(rows)
+        return self._read(self._manifest(version), days)
 
     def read_from(self, first_day: date) -> DataFrame:
-        """The rows filed under a day or any later one."""
+        """The rows of a day and of all later ones."""
         manifest = self._manifest()
-        (first,) = manifest.periods([first_day])
-        later = None if manifest.adopted else [key for key in manifest.folders if key >= first]
-        return self.read(later).where(self.spec.day() >= date_literal(first_day))
+        later = [day for day in map(date.fromisoformat, manifest.folders) if day > first_day]
+        rows = self._read(manifest, None if manifest.adopted else [first_day, *later])
+        return rows.where(self.spec.day() >= date_literal(first_day))
 
     def appended_since(self, version: int) -> DataFrame:
         """The rows written after a version: the new ones, as long as the table only grew."""
-        earlier, current = (self._folders(self._manifest(at)) for at in (version, None))
-        return self._scan(sorted(current - earlier))
+        return self._scan(self._manifest().paths() - self._manifest(version).paths())
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         self._write(self._manifest(), rows, batch)
@@ -159,21 +166,18 @@ class Table:
         self._write(self._manifest().emptied(), rows, batch)
 
     def update(
-        self,
-        days: Days,
-        change: Callable[[DataFrame], DataFrame],
-        batch: str | None = None,
+        self, days: Days, change: Callable[[DataFrame], DataFrame], batch: str | None = None
     ) -> None:
         """Replace the periods of the given days by ``change`` of their rows, even by no rows."""
         manifest = self._manifest()
         if days:
-            rows = change(self.read(days, manifest.version))
+            rows = change(self._read(manifest, days))
             self._write(manifest.without(manifest.periods(days)), rows, batch)
         elif batch:
             self._commit(replace(manifest, batch=batch))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch: str | None = None) -> None:
-        """Put rows in place of all stored rows with the same keys, which must fix the row's day."""
+        """Put rows in place of all stored rows with the same keys, which must fix a row's day."""
 
         def merged(stored: DataFrame) -> DataFrame:
             return stored.join(rows, list(keys), "left_anti").unionByName(self.spec.conform(rows))
@@ -181,33 +185,73 @@ class Table:
         self.update(self.days(rows), merged, batch)
 
     def sift(self, rows: DataFrame, keep: Column) -> DataFrame:
-        """Overwrite the table with the rows to keep and return the others, all in one pass."""
-        name = f"data/{uuid4().hex}"
-        verdict = F.when(keep, "kept").otherwise("rest")
-        rows.withColumn("part", verdict).write.partitionBy("part").parquet(f"{self.path}/{name}")
-        written = Folder(self.store.spark, f"{self.path}/{name}")
-        self.adopt(f"{written.uri}/part=kept" if "part=kept" in written.names() else None)
-        reader = self.store.spark.read.schema(rows.withColumn("part", verdict).schema)
-        return reader.parquet(written.uri).where(F.col("part") == "rest").drop("part")
-
-    def adopt(self, path: str | None) -> None:
+        """Overwrite an undated table with the rows to keep and return the others, in one pass."""
+        labelled = rows.withColumn("part", F.when(keep, "kept").otherwise("rest"))
+        parts = self._write_parts(labelled, "part")
+        kept = {UNDATED.isoformat(): [parts["kept"]]} if "kept" in parts else {}
+        self._commit(replace(self._manifest().emptied(), folders=kept))
+        if "rest" not in parts:
+            return rows.limit(0)
+        return self.store.spark.read.schema(rows.schema).parquet(self._locate(parts["rest"]))
+
+    def adopt(self, path: str) -> None:
         """Make existing Parquet data the table's whole content. It is only ever read."""
         self._commit(replace(self._manifest().emptied(), adopted=path))
 
+    def clone(self, source: "Table") -> None:
+        """Continue from another table's current version, whose data is only ever read."""
+        theirs = source._manifest()
+        folders = {key: list(map(source._locate, paths)) for key, paths in theirs.folders.items()}
+        self._commit(replace(theirs, folders=folders, version=self.version))
+
+    def obsolete_folders(self) -> list[str]:
+        """The data folders that the current version does not use, for a retention job to remove."""
+        writes = Folder(self.store.spark, f"{self.path}/data").names()
+        written = {part for name in writes for part in self._parts_in(f"data/{name}")}
+        return list(map(self._locate, sorted(written - self._manifest().paths())))
+
+    def _read(self, manifest: Manifest, days: Days | None) -> DataFrame:
+        periods = None if days is None else manifest.periods(days)
+        rows = self._scan(manifest.paths(periods))
+        if not manifest.adopted:
+            return rows
+        adopted = self.store.spark.read.schema(self.spec.schema).parquet(manifest.adopted)
+        filed = adopted.withColumn("period", self._period(manifest))
+        if periods is None:
+            live = ~is_among("period", manifest.rewritten)
+        else:
+            live = is_among("period", periods.difference(manifest.rewritten))
+        return filed.where(live).drop("period").unionByName(rows)
+
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        paths = map(self._locate, sorted(folders))
+        rows = self.store.spark.read.schema(self.spec.schema).parquet(*paths)
+        return rows if folders else rows.limit(0)
+
     def _write(self, base: Manifest, rows: DataFrame, batch: str | None) -> None:
-        name = f"data/{uuid4().hex}"
         filed = self.spec.conform(rows).withColumn("period", self._period(base))
         if self.spec.day:
             # Rebalancing splits large periods and merges small ones; sorting lets scans skip days.
-            filed = filed.hint("rebalance", "period").sortWithinPartitions("period", self.spec.day())
-        filed.write.partitionBy("period").parquet(f"{self.path}/{name}")
+            balanced = filed.withColumn("day", self._day()).hint("rebalance", "period")
+            filed = balanced.sortWithinPartitions("period", "day").drop("day")
         folders = dict(base.folders)
-        for written in Folder(self.store.spark, f"{self.path}/{name}").names():
-            if written.startswith("period="):
-                period = written.removeprefix("period=")
-                folders[period] = [*folders.get(period, []), f"{name}/{written}"]
+        for period, folder in self._write_parts(filed, "period").items():
+            folders[period] = [*folders.get(period, []), folder]
         self._commit(replace(base, folders=folders, batch=batch or base.batch))
 
+    def _write_parts(self, rows: DataFrame, column: str) -> dict[str, str]:
+        """Write rows to a new folder, and return the subfolder of each value of the column."""
+        folder = f"data/{uuid4().hex}"
+        rows.write.partitionBy(column).parquet(self._locate(folder))
+        return {part.rpartition("=")[2]: part for part in self._parts_in(folder)}
+
+    def _parts_in(self, folder: str) -> list[str]:
+        names = Folder(self.store.spark, self._locate(folder)).names()
+        return [f"{folder}/{name}" for name in names if "=" in name]
+
+    def _locate(self, folder: str) -> str:
+        return f"{self.path}/{folder}" if folder.startswith("data/") else folder
+
     def _commit(self, changed: Manifest) -> None:
         manifest = replace(changed, version=changed.version + 1)
         self._versions.publish_text(f"{manifest.version:010}.json", json.dumps(asdict(manifest)))
@@ -221,21 +265,9 @@ class Table:
             return Manifest(self.store.grain)
         return Manifest(**json.loads(self._versions.read_text(f"{version:010}.json")))
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.spec.types.items())
-            return self.store.spark.range(1).selectExpr(*nulls).limit(0)
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.store.spark.read.schema(self.spec.schema).parquet(*paths)
-
     def _day(self) -> Column:
-        if not self.spec.day:
-            return F.lit(UNDATED)
-        return F.coalesce(self.spec.day().cast("string"), F.lit(UNDATED))
+        undated = date_literal(UNDATED)
+        return F.coalesce(self.spec.day(), undated) if self.spec.day else undated
 
     def _period(self, manifest: Manifest) -> Column:
-        return self._day().substr(1, GRAINS[manifest.grain])
-
-    @staticmethod
-    def _folders(manifest: Manifest) -> set[str]:
-        return {path for paths in manifest.folders.values() for path in paths}
+        return self._day() if manifest.grain == "day" else F.trunc(self._day(), manifest.grain)

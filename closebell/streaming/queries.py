@@ -1,8 +1,8 @@
-"""The streaming jobs, run over a replay of a folder of exported tables until they have caught up."""
+"""The streaming jobs, run over a replay of a data folder until they have caught up."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebell.sources.store import Store
+from closebell.sources.store import Store, read_table
 from closebell.streaming import feed, loader, quotes
 from closebell.streaming.runner import BatchFunction, replay, start
 from closebell.tables import HISTORY, PAYLOADS, TableSpec
@@ -46,5 +46,5 @@ def stream_poll_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _catch_up(spark: SparkSession, data_dir: str, source: TableSpec, job: BatchFunction) -> Store:
     store = Store.scratch(spark, data_dir)
-    start(store, job.__name__, replay(source.read(spark, data_dir), source), job).awaitTermination()
+    start(store, job.__name__, replay(read_table(spark, data_dir, source), source), job).awaitTermination()
     return store

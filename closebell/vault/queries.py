@@ -1,4 +1,4 @@
-"""Vault loads of a folder of exported tables, into a scratch store that is then read back."""
+"""Vault loads of a data folder, into a scratch store that is then read back."""
 
 from datetime import datetime
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions.dates import run_clock
 from closebell.settings import EXPORT_TIME
-from closebell.sources.store import Store
+from closebell.sources.store import Store, read_table
 from closebell.tables import HISTORY, LISTING, PAYLOADS
 from closebell.vault import loading, reading
 from closebell.vault.model import HUBS, QUOTE_SATELLITE
@@ -56,11 +56,11 @@ def vault_satellite_load(
 def vault_current_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history as a vault and read the latest version of every quote out of it."""
     store = Store.scratch(spark)
-    loading.load_vault(store, HISTORY.read(spark, data_dir), HISTORY.name)
+    loading.load_vault(store, read_table(spark, data_dir, HISTORY), HISTORY.name)
     return reading.vault_current_quotes(store)
 
 
 def _two_runs(spark: SparkSession, data_dir: str, cutover: datetime) -> list[DataFrame]:
-    history = HISTORY.read(spark, data_dir)
+    history = read_table(spark, data_dir, HISTORY)
     is_initial = F.col("load_date") < run_clock(cutover)
     return [history.where(is_initial), history.where(~is_initial)]
