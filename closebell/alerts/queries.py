@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from closebell.alerts import moves, rules, signals, subscribers, triage
-from closebell.sources.store import Store, read_table
+from closebell.sources.store import Store, read_table, read_tables
 from closebell.tables import ALERT_RULES, HISTORY
 
 
@@ -51,11 +51,11 @@ def alert_triage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subscriber_alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each subscriber's rule alerts by date, so as to send one message a day."""
-    watched, history = (read_table(spark, data_dir, spec) for spec in (ALERT_RULES, HISTORY))
+    watched, history = read_tables(spark, data_dir, ALERT_RULES, HISTORY)
     return subscribers.subscriber_alert_digest(rules.fired_rules(watched, history))
 
 
 def rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the subscribers' rules that can never fire or that repeat another of theirs."""
-    watched, history = (read_table(spark, data_dir, spec) for spec in (ALERT_RULES, HISTORY))
+    watched, history = read_tables(spark, data_dir, ALERT_RULES, HISTORY)
     return subscribers.rule_audit(watched, history)

@@ -61,7 +61,7 @@ def match_rules(rules: DataFrame, quotes: DataFrame, above: Column, below: Colum
 
 
 def fired_rules(rules: DataFrame, history: DataFrame) -> DataFrame:
-    """Every rule with the series quotes on which it fires: a price rule when the close crosses it."""
+    """Each rule with the series quotes it fires on: a price rule when the close crosses it."""
     close, prev_close, level = F.col("close"), F.col("prev_close"), F.col("threshold")
     return match_rules(
         rules,

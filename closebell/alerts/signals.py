@@ -10,7 +10,7 @@ from closebell.operators.series import by_date, current_quotes, price_series, se
 from closebell.operators.trailing import Mergeable, last_n_total, so_far, with_trailing_days
 from closebell.tables import LISTING, QUOTE_KEY
 
-_STOP_ALERTS = f"array<struct<eod_date: date, close: {PRICE}, peak_close: {PRICE}, peak_date: date>>"
+_STOP_ALERTS = f"array<struct<eod_date date, close {PRICE}, peak_close {PRICE}, peak_date date>>"
 
 
 def average_cross_alerts(history: DataFrame, fast: int = 20, slow: int = 50) -> DataFrame:
@@ -44,7 +44,7 @@ def year_extreme_alerts(history: DataFrame, days: int = 364, min_quotes: int = 2
         "bottom": Mergeable(F.struct((-close).alias("close"), "eod_date"), F.max, F.greatest),
         "quotes": Mergeable(close, F.count, operator.add),
     }
-    series = price_series(history).select(*QUOTE_KEY, close)
+    series = price_series(history).select(*QUOTE_KEY, close).repartition(*LISTING)
     quotes = with_trailing_days(series, LISTING, days, past_year, include_current=False)
     is_high, is_low = close > top["close"], -close > bottom["close"]
     record = F.when(is_high, top).otherwise(bottom)
@@ -60,15 +60,19 @@ def year_extreme_alerts(history: DataFrame, days: int = 364, min_quotes: int = 2
 def volume_spike_alerts(history: DataFrame, factor: int = 5, quotes: int = 20) -> DataFrame:
     """The volumes of at least ``factor`` times the median of the listing's previous traded days."""
     volume, earlier = F.col("volume"), F.col("earlier")
-    lags = F.array(*(F.lag(volume, back).over(by_date()) for back in range(1, quotes + 1)))
-    lower, upper = (earlier[place].cast("decimal(20,0)") for place in ((quotes - 1) // 2, quotes // 2))
-    usual = (lower + upper).cast("double") / 2
+    lags = {f"lag_{back}": F.lag(volume, back).over(by_date()) for back in range(1, quotes + 1)}
+    # A spike dwarfs at least half of the earlier volumes. Counting those spares most rows the sort.
+    bound = F.call_function("div", volume, F.lit(factor))
+    dwarfed = sum((F.col(lag) <= bound).cast("int") for lag in lags)
+    twice_usual = earlier[(quotes - 1) // 2].cast("decimal(20)") + earlier[quotes // 2]
+    usual = twice_usual.cast("double") / 2
     return (
         current_quotes(history)
         .where(volume > 0)
-        .withColumn("earlier", F.sort_array(lags))
-        .where(earlier[0].isNotNull())
-        .where(volume.cast("decimal(20,0)") * 2 >= (lower + upper) * factor)
+        .withColumns(lags)
+        .where(dwarfed * 2 >= quotes)
+        .withColumn("earlier", F.sort_array(F.array(*lags)))
+        .where(volume.cast("decimal(20)") * 2 >= twice_usual * factor)
         .select(*QUOTE_KEY, volume, usual.alias("usual_volume"), (volume / usual).alias("ratio"))
     )
 

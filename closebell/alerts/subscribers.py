@@ -1,4 +1,4 @@
-"""What to tell subscribers: a daily digest of their alerts, and which of their rules are useless."""
+"""What to tell subscribers: a daily digest of their alerts, and which rules are useless."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +12,14 @@ def subscriber_alert_digest(alerts: DataFrame) -> DataFrame:
     """One row per subscriber and date. Rules that fired on the same level count once."""
     digest_key = ["subscriber_id", "eod_date"]
     events = alerts.select(*digest_key, *LISTING, "rule_kind", "threshold").dropna().distinct()
-    by_kind = (F.count_if(F.col("rule_kind") == kind).alias(f"{kind}_alerts") for kind in RULE_KINDS)
+    by_kind = [
+        F.count_if(F.col("rule_kind") == kind).alias(f"{kind}_alerts") for kind in RULE_KINDS
+    ]
     return events.groupBy(*digest_key).agg(F.count_distinct(*LISTING).alias("listings"), *by_kind)
 
 
 def rule_audit(rules: DataFrame, history: DataFrame) -> DataFrame:
-    """The rules that can never fire, or only repeat an older rule, each with its first ``fault``."""
+    """The rules that can never fire or only repeat an older one, each with its first ``fault``."""
     listed = history.groupBy(*LISTING).agg(F.min("eod_date").alias("first_date"))
     defined = rules.withColumn("definition", F.struct(*rules.drop("rule_id").columns))
     originals = defined.groupBy("definition").agg(F.min("rule_id").alias("original_id"))

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebell.alerts.incremental import USUAL_GAP_DAYS
 from closebell.functions.dates import closing_time
 from closebell.functions.prices import moved_by
 from closebell.history.splits import with_split_ratio
-from closebell.operators.series import USUAL_GAP_DAYS, by_date, price_series, with_previous_close
+from closebell.operators.series import by_date, price_series, with_previous_close
 from closebell.settings import MOVE_ALERT_PERCENT
 from closebell.tables import QUOTE_KEY
 

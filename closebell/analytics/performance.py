@@ -16,6 +16,7 @@ TRADING_DAYS_PER_YEAR = 252
 def returns_and_volatility(history: DataFrame, returns: int = 20) -> DataFrame:
     """Each daily return, with the annualised standard deviation of the listing's latest returns."""
     spread = F.stddev_samp("daily_return").over(by_date().rowsBetween(1 - returns, 0))
+    annualised = spread * math.sqrt(TRADING_DAYS_PER_YEAR)
     has_enough = F.row_number().over(by_date()) >= returns
     return daily_returns(history).select(
         *QUOTE_KEY,
@@ -23,7 +24,7 @@ def returns_and_volatility(history: DataFrame, returns: int = 20) -> DataFrame:
         "prev_close",
         F.datediff("eod_date", "prev_date").alias("gap_days"),
         "daily_return",
-        F.when(has_enough, spread * math.sqrt(TRADING_DAYS_PER_YEAR)).alias(f"volatility_{returns}"),
+        F.when(has_enough, annualised).alias(f"volatility_{returns}"),
     )
 
 
@@ -39,6 +40,7 @@ def period_bars(history: DataFrame, grains: tuple[str, ...] = ("week", "month"))
     ]
     return (
         current_quotes(history)
+        .repartition(*LISTING)
         .select("*", F.inline(F.array(*periods)))
         .groupBy(*LISTING, "grain", "period_start")
         .agg(
@@ -53,7 +55,7 @@ def period_bars(history: DataFrame, grains: tuple[str, ...] = ("week", "month"))
 
 
 def max_drawdown(history: DataFrame) -> DataFrame:
-    """Each listing's deepest fall from an earlier peak, the first if tied, and when it recovered."""
+    """Each listing's deepest fall from an earlier peak, the first if tied, and its recovery."""
     close, day, peak, worst = F.col("close"), F.col("eod_date"), F.col("peak"), F.col("worst")
     fall = F.when(close < peak, F.struct(ratio_order(close, peak), day, close, peak))
     back_at_peak = close >= worst["peak"]

@@ -43,7 +43,7 @@ def file_log_audit(log: DataFrame, exchanges: DataFrame) -> DataFrame:
 
 
 def log_quote_reconciliation(log: DataFrame, applied: DataFrame, history: DataFrame) -> DataFrame:
-    """The exchange-days that only some of the log, the applied fetches and the quotes call loaded."""
+    """The exchange-days that some but not all of log, applied fetches and quotes call loaded."""
     claims = [
         quote_rows(log).select(*EXCHANGE_DAY, "file_processed_flag"),
         applied.select("se", requested_day().alias("eod_date"), "fetch_ms"),
@@ -68,7 +68,7 @@ def alert_run_audit(history: DataFrame, run_log: DataFrame) -> DataFrame:
     """Per quoted date, whether the alert package ran, finished and saw the date's latest load."""
     finished_at = F.when(F.col("db_processed_flag") == DONE, F.col("db_processed_date"))
     # Run ids are unique and each of these spells a date, so there is at most one row per date.
-    runs = F.broadcast(alert_runs(run_log).select("eod_date", "seq_no", finished_at.alias("ran_at")))
+    runs = alert_runs(run_log).select("eod_date", "seq_no", finished_at.alias("ran_at"))
     listings = history.groupBy(*QUOTE_KEY).agg(F.max("load_date").alias("load_date"))
     unseen = F.count_if(F.col("ran_at").isNull() | (F.col("load_date") > F.col("ran_at")))
     status = (
@@ -78,7 +78,7 @@ def alert_run_audit(history: DataFrame, run_log: DataFrame) -> DataFrame:
         .otherwise("current")
     )
     return (
-        listings.join(runs, "eod_date", "left")
+        listings.join(F.broadcast(runs), "eod_date", "left")
         .groupBy("eod_date")
         .agg(
             F.max("load_date").alias("last_load"),
@@ -103,6 +103,6 @@ def intraday_final_rearm(store: Store, now: datetime) -> DataFrame:
         .where(F.col("last_quote_load") < closing_time(day))
     )
     done = quote_rows(store[FILE_LOG].read(), DONE)
-    rearmed = done.join(materialize(unfinished), EXCHANGE_DAY).select(LOG_ID, "last_quote_load")
+    rearmed = materialize(done.join(unfinished, EXCHANGE_DAY).select(LOG_ID, "last_quote_load"))
     file_log_rearm(store, rearmed, now)
     return rearmed

@@ -14,7 +14,11 @@ from closebell.tables import EXCHANGE_DAY, REQUEST_KEY, RESPONSE_KEY
 
 
 def pending_day_diagnosis(
-    log: DataFrame, holidays: DataFrame, exchanges: DataFrame, payloads: DataFrame, applied: DataFrame
+    log: DataFrame,
+    holidays: DataFrame,
+    exchanges: DataFrame,
+    payloads: DataFrame,
+    applied: DataFrame,
 ) -> DataFrame:
     """The ``reason`` why each pending row is still pending, and what the service last answered.
 
@@ -43,7 +47,7 @@ def pending_day_diagnosis(
 
 
 def landing_retention(payloads: DataFrame, applied: DataFrame) -> DataFrame:
-    """The ``state`` and size of each landed response. No load will read one that is not ``needed``."""
+    """The ``state`` and size of each landed response. Only ``needed`` ones can still add quotes."""
     responses = materialize(_verdicts(payloads))
     fetch_ms = F.col("fetch_ms")
     state = (

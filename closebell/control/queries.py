@@ -14,7 +14,7 @@ from closebell.control.log_rows import PENDING
 from closebell.functions.dates import run_clock
 from closebell.functions.log_ids import file_extraction_id
 from closebell.settings import EXPORT_DAY, EXPORT_TIME, LOOK_BACK_DAYS
-from closebell.sources.store import Store, read_table
+from closebell.sources.store import Store, read_table, read_tables
 from closebell.tables import APPLIED, EXCHANGES, FILE_LOG, HISTORY, HOLIDAYS, PAYLOADS, RUN_LOG
 
 _CYCLE = timedelta(hours=1)
@@ -22,7 +22,7 @@ _CYCLE = timedelta(hours=1)
 
 def trading_calendar(spark: SparkSession, data_dir: str, today: date = EXPORT_DAY) -> DataFrame:
     """Lay out the look-back for every exchange, with the ids under which each day is logged."""
-    exchanges, holidays = read_table(spark, data_dir, EXCHANGES), read_table(spark, data_dir, HOLIDAYS)
+    exchanges, holidays = read_tables(spark, data_dir, EXCHANGES, HOLIDAYS)
     return calendar.trading_calendar(exchanges, holidays, today, LOOK_BACK_DAYS)
 
 
@@ -38,7 +38,7 @@ def unprocessed_days(spark: SparkSession, data_dir: str, today: date = EXPORT_DA
 
 def pending_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each exchange's pending days, however old, in loading order."""
-    log, exchanges = read_table(spark, data_dir, FILE_LOG), read_table(spark, data_dir, EXCHANGES)
+    log, exchanges = read_tables(spark, data_dir, FILE_LOG, EXCHANGES)
     return worklist.pending_worklist(log, exchanges)
 
 
@@ -79,7 +79,7 @@ def db_log_upsert(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIM
     """Arm the alert run of every date that is pending in the file log."""
     store = Store.scratch(spark, data_dir)
     pending = file_log.quote_rows(store[FILE_LOG].read(), PENDING)
-    run_log.db_log_upsert(store, pending, now, "refresh")
+    run_log.db_log_upsert(store, run_log.dates_of(pending), now, "refresh")
     return store[RUN_LOG].read()
 
 
@@ -89,7 +89,7 @@ def db_log_mark_processed(
     """Close the alert runs of the dates loaded in the past week, in this cycle and in the next."""
     store = Store.scratch(spark, data_dir)
     week_ago = run_clock(datetime.combine(now.date() - timedelta(weeks=1), time()))
-    loaded = store[HISTORY].read().where(F.col("load_date") >= week_ago)
+    loaded = run_log.dates_of(store[HISTORY].read().where(F.col("load_date") >= week_ago))
     for clock in (now, now + _CYCLE):
         run_log.db_log_mark_processed(store, loaded, clock)
     return store[RUN_LOG].read()
@@ -112,18 +112,18 @@ def load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the faults in the work queue that make the loader skip a day or load it twice."""
-    return audits.file_log_audit(read_table(spark, data_dir, FILE_LOG), read_table(spark, data_dir, EXCHANGES))
+    return audits.file_log_audit(*read_tables(spark, data_dir, FILE_LOG, EXCHANGES))
 
 
 def log_quote_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the exchange-days on which the log, the applied fetches and the quotes disagree."""
-    tables = (read_table(spark, data_dir, spec) for spec in (FILE_LOG, APPLIED, HISTORY))
+    tables = read_tables(spark, data_dir, FILE_LOG, APPLIED, HISTORY)
     return audits.log_quote_reconciliation(*tables)
 
 
 def alert_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check for each quoted date that its alert run finished after its latest load."""
-    return audits.alert_run_audit(read_table(spark, data_dir, HISTORY), read_table(spark, data_dir, RUN_LOG))
+    return audits.alert_run_audit(*read_tables(spark, data_dir, HISTORY, RUN_LOG))
 
 
 def intraday_final_rearm(
@@ -139,15 +139,15 @@ def intraday_final_rearm(
 
 def pending_day_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain why each pending day is still pending, and so what would close it."""
-    payloads, applied = (read_table(spark, data_dir, spec) for spec in (PAYLOADS, APPLIED))
+    payloads, applied = read_tables(spark, data_dir, PAYLOADS, APPLIED)
     return diagnosis.pending_day_diagnosis(*_control_tables(spark, data_dir), payloads, applied)
 
 
 def landing_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the landed responses that a load still needs from those that can be cleared out."""
-    payloads, applied = (read_table(spark, data_dir, spec) for spec in (PAYLOADS, APPLIED))
+    payloads, applied = read_tables(spark, data_dir, PAYLOADS, APPLIED)
     return diagnosis.landing_retention(payloads, applied)
 
 
 def _control_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, spec) for spec in (FILE_LOG, HOLIDAYS, EXCHANGES)]
+    return read_tables(spark, data_dir, FILE_LOG, HOLIDAYS, EXCHANGES)

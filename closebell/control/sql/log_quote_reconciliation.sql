@@ -5,7 +5,9 @@ WITH applied AS (
     WHERE regexp_full_match(quote_date, '[0-9]{8}') AND day IS NOT NULL
 ),
 quoted AS (
-    SELECT se, eod_date AS day, count(DISTINCT symbol) AS quoted_symbols FROM eod_quotes GROUP BY ALL
+    SELECT se, eod_date AS day, count(DISTINCT symbol) AS quoted_symbols
+    FROM eod_quotes
+    GROUP BY ALL
 ),
 days AS (
     SELECT se, day AS eod_date, is_done IS TRUE AS is_done, fetch_ms IS NOT NULL AS is_applied,

@@ -7,6 +7,8 @@ TICKS_PER_UNIT = 10_000
 # Splits and bad prices give returns that would swamp any average, so statistics clip them here.
 RETURN_CLIP = 0.2
 
+_NINE_DIGITS = 10**9
+
 
 def relative_change(price: Column, base: Column) -> Column:
     return price.cast("double") / base.cast("double") - 1
@@ -34,8 +36,13 @@ def ratio_order(price: Column, base: Column) -> Column:
     first 36 decimals, found by long division, tell them apart.
     """
     dividend, divisor = ((value * TICKS_PER_UNIT).cast("bigint") for value in (price, base))
-    digits = []
-    for _ in range(3):
-        digits.append(F.call_function("div", dividend, divisor))
-        dividend = (dividend % divisor).cast("decimal(18,0)") * F.lit(10**18).cast("decimal(19,0)")
-    return F.array(*digits)
+
+    def long_division(number_type: str) -> Column:
+        rest, digits = dividend, []
+        for _ in range(5):
+            digits.append(F.call_function("div", rest, divisor))
+            rest = (rest % divisor).cast(number_type) * _NINE_DIGITS
+        return F.array(*digits)
+
+    fits_in_bigint = divisor < 2**63 // _NINE_DIGITS
+    return F.when(fits_in_bigint, long_division("bigint")).otherwise(long_division("decimal(18)"))

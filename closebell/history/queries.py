@@ -9,7 +9,7 @@ from closebell.history import listings, quality, revisions, splits, upkeep
 from closebell.operators.series import current_quotes
 from closebell.payloads.parsing import newest, quote_project, unapplied, valid_responses
 from closebell.settings import EXPORT_DAY
-from closebell.sources.store import Store, read_table
+from closebell.sources.store import Store, read_table, read_tables
 from closebell.tables import APPLIED, HISTORY, HOLIDAYS, PAYLOADS, QUOTE_KEY
 
 DEFAULT_MOMENT = datetime(2023, 12, 1, 12)
@@ -68,7 +68,7 @@ def listing_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every listing a close for every trading day of its life."""
-    return listings.quote_gap_fill(read_table(spark, data_dir, HISTORY), read_table(spark, data_dir, HOLIDAYS))
+    return listings.quote_gap_fill(*read_tables(spark, data_dir, HISTORY, HOLIDAYS))
 
 
 def split_adjusted_history(spark: SparkSession, data_dir: str) -> DataFrame:

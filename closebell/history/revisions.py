@@ -14,8 +14,8 @@ from closebell.tables import QUOTE_KEY, VALUES
 def with_change_flag(loads: DataFrame) -> DataFrame:
     """The distinct loads, with ``changed`` true where the values differ from the load before."""
     quotes = Groups.measure(loads, QUOTE_KEY)
-    chained = quotes.with_previous(loads.distinct(), "load_date", VALUES)
-    changed = F.col("previous").isNotNull() & (F.col("previous") != values_of())
+    chained = quotes.with_previous(loads, "load_date", VALUES)
+    changed = F.col("previous").isNotNull() & (values_of("previous") != values_of())
     return chained.withColumn("changed", changed).drop("previous")
 
 

@@ -9,7 +9,8 @@ SELECT se, symbol, eod_date,
        first(close ORDER BY load_date) AS first_close,
        last(close ORDER BY load_date) AS last_close,
        max(load_date) FILTER (restated) AS last_restated,
-       first(five ORDER BY load_date) IS NOT DISTINCT FROM last(five ORDER BY load_date) AS taken_back
+       first(five ORDER BY load_date) IS NOT DISTINCT FROM last(five ORDER BY load_date)
+           AS taken_back
 FROM loads
 GROUP BY se, symbol, eod_date
 HAVING restatements > 0

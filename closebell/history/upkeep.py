@@ -31,11 +31,14 @@ def quote_merge(store: Store, quotes: DataFrame) -> DataFrame:
     """
     target = store[MERGED_QUOTES]
     incoming = materialize(MERGED_QUOTES.conform(quotes))
-    days = target.days(incoming)
-    replaced = target.read(days).join(incoming, EXCHANGE_DAY, "left_semi")
-    target.update(
-        days, lambda stored: stored.join(incoming, EXCHANGE_DAY, "left_anti").unionByName(incoming)
-    )
+    exchange_days = materialize(incoming.select(*EXCHANGE_DAY).distinct())
+    days = target.days(exchange_days)
+    replaced = target.read(days).join(exchange_days, EXCHANGE_DAY, "left_semi")
+
+    def merged(stored: DataFrame) -> DataFrame:
+        return stored.join(exchange_days, EXCHANGE_DAY, "left_anti").unionByName(incoming)
+
+    target.update(days, merged)
     return quote_changes(replaced, incoming)
 
 

@@ -1,4 +1,4 @@
-"""Groups of listings of like price, volume and restlessness, each to get its own alert threshold."""
+"""Groups of listings of like price, volume and restlessness, each for its own alert threshold."""
 
 from concurrent.futures import ThreadPoolExecutor
 

@@ -15,11 +15,13 @@ WARM_UP = 20
 def with_past_means(rows: DataFrame, value: str, spans: Sequence[int]) -> DataFrame:
     """Add the means of a value over each listing's earlier rows, and drop those in its warm-up.
 
-    ``<value>_<n>`` covers the last n rows, or as many as there are, and ``<value>_all`` all of them.
+    ``<value>_<n>`` covers the last n rows, or as many as there are; ``<value>_all`` covers all.
     """
     total, count = F.col("_total"), F.col("_count")
     means = {
-        f"{value}_{span}": F.try_divide(last_n_total(total, span, by_date()), F.least(count, F.lit(span)))
+        f"{value}_{span}": F.try_divide(
+            last_n_total(total, span, by_date()), F.least(count, F.lit(span))
+        )
         for span in spans
     }
     return (

@@ -15,11 +15,12 @@ HOLDOUT_FROM = date(2023, 10, 1)
 
 def large_move_model(spark: SparkSession, data_dir: str, split: date = HOLDOUT_FROM) -> DataFrame:
     """Learn which listings are likely to move 5% or more, and score the later history."""
-    return large_move.large_move_model(Store.scratch(spark), read_table(spark, data_dir, HISTORY), split)
+    history = read_table(spark, data_dir, HISTORY)
+    return large_move.large_move_model(Store.scratch(spark), history, split)
 
 
 def volume_forecast(spark: SparkSession, data_dir: str, split: date = HOLDOUT_FROM) -> DataFrame:
-    """Learn each quote's expected volume from its listing's past, and forecast the later history."""
+    """Learn each quote's expected volume from its listing's past; forecast the later history."""
     return volume.volume_forecast(Store.scratch(spark), read_table(spark, data_dir, HISTORY), split)
 
 

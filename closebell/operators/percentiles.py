@@ -14,7 +14,7 @@ def nearest_rank(
     """Per group, its size ``group_total`` and a column for each named percentage p.
 
     That column holds the value at place ceiling(size * p / 100) in ascending order, in its own
-    type. Equal values are tallied before the shuffle, and no group is held in memory. ``others``
+    type. Equal values are tallied first, and no group is held in memory. ``others``
     are further aggregates over those tallies, that is over the value and its ``count``.
     """
 
@@ -22,7 +22,7 @@ def nearest_rank(
         reached = F.col("position") * 100 >= F.col("group_total") * percent
         return F.min(F.when(reached, F.col(value)))
 
-    tallies = rows.groupBy(*groups.keys, value).count()
+    tallies = groups.gathered(rows).groupBy(*groups.keys, value).count()
     found = [first_reaching(percent).alias(name) for name, percent in percents.items()]
     return (
         groups.with_position(tallies, value, F.col("count"))

@@ -8,12 +8,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from closebell.functions.prices import relative_change
-from closebell.sources.scratch import materialize
 from closebell.tables import LISTING, QUOTE_KEY, VALUES
 
-# Nearly every quote has its previous close within this many calendar days.
-USUAL_GAP_DAYS = 7
-
 
 def by_date() -> WindowSpec:
     """One listing's quotes in date order."""
@@ -67,20 +63,3 @@ def series_arrays(series: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("eod_date", "close")))
     # Partial lists would be no smaller than the rows, so those are shuffled as they are.
     return series.repartition(*LISTING).groupBy(*LISTING).agg(in_order.alias("series"))
-
-
-def recent_moves(recent: DataFrame, wanted: Column, history: DataFrame) -> DataFrame:
-    """The wanted quotes with their ``prev_close``, without shuffling the whole history.
-
-    ``recent`` is a part of the price series that holds each wanted quote and everything its listing
-    has in the ``USUAL_GAP_DAYS`` before it. Only listings that are new or were silent for longer
-    are looked up in ``history``.
-    """
-    near = materialize(with_previous_close(recent).where(wanted))
-    gap = F.datediff("eod_date", "prev_date")
-    settled = gap.isNotNull() & (gap <= USUAL_GAP_DAYS)
-    unsettled = near.where(~settled).select(*QUOTE_KEY)
-    whole_series = price_series(history.join(unsettled, LISTING, "left_semi"))
-    looked_up = with_previous_close(whole_series).join(unsettled, QUOTE_KEY, "left_semi")
-    columns = [*QUOTE_KEY, *VALUES, "prev_close"]
-    return near.where(settled).select(*columns).unionByName(looked_up.select(*columns))

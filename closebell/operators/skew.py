@@ -62,6 +62,10 @@ class Groups:
         }
         return cls(keys, crowded)
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows partitioned by key if that is safe, so that later steps share one shuffle."""
+        return rows if self.crowded else rows.repartition(*self.keys)
+
     def join(
         self, rows: DataFrame, lookup: DataFrame, spread_by: Sequence[str], how: str = "inner"
     ) -> DataFrame:
@@ -74,15 +78,19 @@ class Groups:
         return salted.join(copied, [*self.keys, "_salt"], how).drop("_salt")
 
     def with_previous(self, rows: DataFrame, order: str, columns: Sequence[str]) -> DataFrame:
-        """Add ``previous``: a struct of the columns of the group's row before, or null."""
-        value = F.struct(*columns)
-        previous = _Scan(
+        """Add ``previous``: the order and columns of the group's row before as a struct, or null.
+
+        Rows that are equal in keys and order must be copies, of which one is kept.
+        """
+        value = F.struct(order, *columns)
+        scan = _Scan(
             within=F.lag(value).over,
             summary=F.max_by(value, order),
             across=lambda last, slices: F.lag(last).over(slices),
             combine=F.coalesce,
         )
-        return self._scan(rows, order, {"previous": previous})
+        chained = self._scan(rows, order, {"previous": scan}, drop_copies=True)
+        return chained.where(~F.col("previous")[order].eqNullSafe(F.col(order)))
 
     def with_position(self, rows: DataFrame, order: str, weight: Column | None = None) -> DataFrame:
         """Add ``position``, the group's rows up to this one, and ``group_total``, all its rows.
@@ -106,13 +114,16 @@ class Groups:
         )
         return self._scan(rows, order, {"position": position, "group_total": total})
 
-    def _scan(self, rows: DataFrame, order: str, scans: Mapping[str, _Scan]) -> DataFrame:
+    def _scan(
+        self, rows: DataFrame, order: str, scans: Mapping[str, _Scan], drop_copies: bool = False
+    ) -> DataFrame:
         group = Window.partitionBy(*self.keys).orderBy(order)
         plain = {name: scan.within(group) for name, scan in scans.items()}
         if not self.crowded:
             return rows.withColumns(plain)
         is_crowded = _slot(self.keys).isin(list(self.crowded))
-        sliced = self._scan_in_slices(rows.where(is_crowded), order, scans)
+        crowd = rows.where(is_crowded)
+        sliced = self._scan_in_slices(crowd.distinct() if drop_copies else crowd, order, scans)
         return rows.where(~is_crowded).withColumns(plain).unionByName(sliced)
 
     def _scan_in_slices(self, rows: DataFrame, order: str, scans: Mapping[str, _Scan]) -> DataFrame:

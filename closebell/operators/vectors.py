@@ -28,7 +28,8 @@ def return_vectors(history: DataFrame) -> DataFrame:
     entry = F.struct(F.unix_date("eod_date").alias("days"), daily_return.alias("returns"))
     entries = F.collect_list(F.when(F.col("prev_close").isNotNull(), entry))
     listings = with_previous_close(price_series(history)).groupBy(*LISTING)
-    return listings.agg(entries.alias("entries")).select(*LISTING, "entries.days", "entries.returns")
+    gathered = listings.agg(entries.alias("entries"))
+    return gathered.select(*LISTING, "entries.days", "entries.returns")
 
 
 def day_axis(vectors: DataFrame) -> np.ndarray:
@@ -38,10 +39,11 @@ def day_axis(vectors: DataFrame) -> np.ndarray:
 
 
 def with_blocks(vectors: DataFrame, keys: Sequence[str], block_size: int) -> DataFrame:
-    """Cut each group into ``blocks`` blocks of about ``block_size`` listings; add each's ``block``."""
+    """Cut each group into ``blocks`` blocks of about ``block_size``; add each row's ``block``."""
     needed = F.ceil(F.count("*") / block_size).cast("int").alias("blocks")
     large = vectors.groupBy(*keys).agg(needed).where(F.col("blocks") > 1)
-    sized = Groups.measure(vectors, keys, row_cost=MIN_RETURNS).join(vectors, large, LISTING, "left")
+    groups = Groups.measure(vectors, keys, row_cost=MIN_RETURNS)
+    sized = groups.join(vectors, large, LISTING, "left")
     block = F.pmod(F.xxhash64(*keys, *LISTING), F.col("blocks")).cast("int")
     return sized.fillna(1, ["blocks"]).withColumn("block", block)
 

@@ -70,7 +70,7 @@ def payload_change_chain(payloads: DataFrame) -> DataFrame:
         fingerprint(payload).alias("file_hk"),
     )
     exchange_days = Groups.measure(payloads, REQUEST_KEY)
-    chained = exchange_days.with_previous(polls.distinct(), "fetch_ms", ["fetch_ms", "file_hk"])
+    chained = exchange_days.with_previous(polls, "fetch_ms", ["file_hk"])
     status = (
         F.when(previous.isNull(), "first")
         .when(previous["file_hk"] == F.col("file_hk"), "same")
@@ -91,7 +91,7 @@ def market_hours_filter(
     hours: Collection[int] = EXTENDED_HOURS,
     weekdays: Collection[int] = WHOLE_WEEK,
 ) -> DataFrame:
-    """Keep the rows fetched within the given market hours; add ``local_time``, ``regular_hours``."""
+    """Keep the rows fetched within the given hours; add ``local_time`` and ``regular_hours``."""
     timed = polls.withColumn("local_time", exchange_local_time(F.col("fetch_ms")))
     return timed.where(_falls_within(hours, weekdays)).withColumn(
         "regular_hours", _falls_within(REGULAR_HOURS, WORKING_WEEK)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from closebell.payloads import parsing, profiling, quarantine, snapshots
-from closebell.sources.store import Store, read_table
+from closebell.sources.store import Store, read_table, read_tables
 from closebell.tables import APPLIED, HISTORY, PAYLOADS, RESPONSE_KEY
 
 
@@ -27,7 +27,7 @@ def quote_number_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose each exchange-day's newest valid response, unless it was loaded already."""
-    return parsing.latest_snapshot(read_table(spark, data_dir, PAYLOADS), read_table(spark, data_dir, APPLIED))
+    return parsing.latest_snapshot(*read_tables(spark, data_dir, PAYLOADS, APPLIED))
 
 
 def market_hours_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,5 +58,5 @@ def intraday_increments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def short_snapshot_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot valid snapshots that lack many of the symbols their exchange last quoted."""
-    payloads, history = read_table(spark, data_dir, PAYLOADS), read_table(spark, data_dir, HISTORY)
+    payloads, history = read_tables(spark, data_dir, PAYLOADS, HISTORY)
     return snapshots.short_snapshot_check(payloads, history)

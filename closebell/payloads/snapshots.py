@@ -28,9 +28,10 @@ def snapshot_diff(payloads: DataFrame) -> DataFrame:
     prev_fetch_ms = previous["fetch_ms"].alias("prev_fetch_ms")
     exchange_days = Groups.measure(responses, REQUEST_KEY)
     polls = (
-        exchange_days.with_previous(responses.drop("quotes"), "fetch_ms", ["fetch_ms", "quote_count"])
+        exchange_days.with_previous(responses.drop("quotes"), "fetch_ms", ["quote_count"])
         .where(previous.isNotNull())
-        .select(*RESPONSE_KEY, prev_fetch_ms, "quote_count", previous["quote_count"].alias("before"))
+        .withColumn("prev_count", previous["quote_count"])
+        .select(*RESPONSE_KEY, prev_fetch_ms, "quote_count", "prev_count")
     )
     overlaps = (
         _with_previous_poll(responses)
@@ -48,7 +49,7 @@ def snapshot_diff(payloads: DataFrame) -> DataFrame:
             *RESPONSE_KEY,
             "prev_fetch_ms",
             (F.col("quote_count") - in_both).alias("added"),
-            (F.col("before") - in_both).alias("withdrawn"),
+            (F.col("prev_count") - in_both).alias("withdrawn"),
             (in_both - F.col("unchanged")).alias("changed"),
             "unchanged",
         )
@@ -78,7 +79,10 @@ def short_snapshot_check(payloads: DataFrame, history: DataFrame) -> DataFrame:
     """
     snapshots = materialize(
         newest(valid_responses(payloads)).select(
-            "se", requested_day().alias("eod_date"), "fetch_ms", F.col("quotes.symbol").alias("sent")
+            "se",
+            requested_day().alias("eod_date"),
+            "fetch_ms",
+            F.col("quotes.symbol").alias("sent"),
         )
     )
     checks = materialize(snapshots.join(_baseline_dates(snapshots, history), EXCHANGE_DAY))
@@ -119,7 +123,7 @@ def _distinct_valid(payloads: DataFrame) -> DataFrame:
 def _with_previous_poll(responses: DataFrame) -> DataFrame:
     """One row per quote, with the same symbol's quote in the last earlier poll that lists it."""
     quotes = quote_project(responses, "quote_date", "fetch_ms")
-    return Groups.measure(quotes, QUOTE_KEY).with_previous(quotes, "fetch_ms", ["fetch_ms", *VALUES])
+    return Groups.measure(quotes, QUOTE_KEY).with_previous(quotes, "fetch_ms", VALUES)
 
 
 def _baseline_dates(snapshots: DataFrame, history: DataFrame) -> DataFrame:

@@ -1,9 +1,14 @@
 -- uses: valid_quotes
 WITH snapshots AS (
-    SELECT se, eod_date, fetch_ms, list(symbol) AS sent FROM valid_quotes WHERE is_newest GROUP BY ALL
+    SELECT se, eod_date, fetch_ms, list(symbol) AS sent
+    FROM valid_quotes
+    WHERE is_newest
+    GROUP BY ALL
 ),
 days AS (
-    SELECT se, eod_date AS baseline_date, list(DISTINCT symbol) AS known FROM eod_quotes GROUP BY ALL
+    SELECT se, eod_date AS baseline_date, list(DISTINCT symbol) AS known
+    FROM eod_quotes
+    GROUP BY ALL
 ),
 checks AS (
     SELECT s.*, baseline_date, coalesce(known, []) AS baseline

@@ -82,8 +82,8 @@ def _match_across(
 ) -> DataFrame:
     """Compare each probe with every target of its bucket, one pair of blocks per task.
 
-    A symbol that fills blocks by itself, being listed that widely, keeps to blocks of its own. Those
-    are never compared with each other, as a listing cannot match its namesakes.
+    A symbol that is listed widely enough to fill blocks keeps to blocks of its own. Those are never
+    compared with each other, as a listing cannot match its namesakes.
     """
     probes, targets = (_in_camps(rows, block_size) for rows in (probes, targets))
     probe, target = F.col("probe"), F.col("target")

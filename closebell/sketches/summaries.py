@@ -1,4 +1,4 @@
-"""Distinct counts, quantiles and heavy hitters, each from sketches that merge before the shuffle."""
+"""Distinct counts, quantiles and heavy hitters, from sketches that merge before the shuffle."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -42,7 +42,7 @@ def distinct_between(sketches: DataFrame, first: date, last: date) -> DataFrame:
 def trailing_distinct(sketches: DataFrame, days: int = LOOK_BACK_DAYS) -> DataFrame:
     """Estimated distinct symbols and listings of each date, and of the ``days`` that end on it."""
     unions = {
-        f"{name}_{days}d": Mergeable(F.col(name), _union_of_rows, _union_of_two) for name in _COUNTED
+        f"{name}_{days}d": Mergeable(F.col(name), F.hll_union_agg, _union) for name in _COUNTED
     }
     merged = with_trailing_days(sketches, [], days, unions, include_current=True)
     estimates = (F.hll_sketch_estimate(name).alias(name) for name in [*_COUNTED, *unions])
@@ -85,10 +85,6 @@ def approx_frequent_symbols(history: DataFrame, min_share: float = 0.001) -> Dat
     )
 
 
-def _union_of_rows(sketch: Column) -> Column:
-    return F.hll_union_agg(sketch, True)
-
-
-def _union_of_two(first: Column, second: Column) -> Column:
-    # A union of no rows is an empty sketch of the default size, so sizes must be free to differ.
-    return F.hll_union(first, second, True)
+def _union(newer: Column, older: Column) -> Column:
+    # The union of no rows is an empty sketch of a smaller size, which would cost precision.
+    return F.when(F.hll_sketch_estimate(older) > 0, F.hll_union(newer, older)).otherwise(newer)

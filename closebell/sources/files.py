@@ -19,7 +19,8 @@ class Folder:
         """The names of the files and folders directly inside, sorted."""
         if not self.file_system.exists(self.handle):
             return []
-        return sorted(entry.getPath().getName() for entry in self.file_system.listStatus(self.handle))
+        entries = self.file_system.listStatus(self.handle)
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, name: str) -> str:
         stream = self.file_system.open(self._path_class(self.handle, name))

@@ -22,8 +22,8 @@ def land_payloads(payloads: DataFrame, landing: str) -> int:
     """Write each distinct response that has a payload as a file of exactly that text.
 
     Spark's text writer would add a newline, so the tasks write the files themselves. A file is
-    renamed into place under a name fixed by its keys, so that a retried task doubles nothing.
-    Returns the number of files.
+    renamed into place under a name fixed by its keys, unless it is there already, so that a retried
+    task doubles nothing. Returns the number of responses.
     """
     root = Folder(payloads.sparkSession, landing)
     root.file_system.mkdirs(root.handle)
@@ -66,11 +66,13 @@ def request_folder(base: str, se: str, quote_date: str) -> str:
 
 
 def _write_file(file_system: pyarrow.fs.FileSystem, folder: str, content: bytes) -> None:
-    draft = f"{folder}/_draft-{uuid4().hex}"
+    draft, target = f"{folder}/_draft-{uuid4().hex}", f"{folder}/{FILE_NAME}"
+    if file_system.get_file_info(target).is_file:
+        return
     file_system.create_dir(folder)
     with file_system.open_output_stream(draft) as stream:
         stream.write(content)
-    file_system.move(draft, f"{folder}/{FILE_NAME}")
+    file_system.move(draft, target)
 
 
 def _as_responses(files: DataFrame) -> DataFrame:

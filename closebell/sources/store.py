@@ -42,7 +42,7 @@ class Manifest:
     version: int = 0
     # The load batch that the table last took in, which makes repeating a load harmless.
     batch: str | None = None
-    # Each period's data folders: the table's own by relative path, those of a clone's source in full.
+    # Each period's data folders: its own by relative path, those shared with a source in full.
     folders: dict[str, list[str]] = field(default_factory=dict)
     # Parquet data that was taken over where it lay, and the periods rewritten since.
     adopted: str | None = None
@@ -97,6 +97,8 @@ class Store:
         """Start the core tables that do not exist yet from a data folder, without copying data."""
         source = Folder(self.spark, data_dir)
         offered, existing = source.names(), self.table_names()
+        if not offered:
+            raise FileNotFoundError(f"There are no tables in {data_dir}")
         for spec in (*EXPORTED, STAGING):
             if spec.name in existing:
                 continue
@@ -120,6 +122,10 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
     return spark.read.schema(spec.schema).parquet(spec.export_path(data_dir))
 
 
+def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:
+    return [read_table(spark, data_dir, spec) for spec in specs]
+
+
 class Table:
     """One table of a store. A DataFrame read from it keeps showing the version it was read at."""
 
@@ -180,7 +186,8 @@ class Table:
         """Put rows in place of all stored rows with the same keys, which must fix a row's day."""
 
         def merged(stored: DataFrame) -> DataFrame:
-            return stored.join(rows, list(keys), "left_anti").unionByName(self.spec.conform(rows))
+            kept = stored.join(rows.select(*keys).distinct(), list(keys), "left_anti")
+            return kept.unionByName(self.spec.conform(rows))
 
         self.update(self.days(rows), merged, batch)
 

@@ -2,7 +2,8 @@
 -- uses: xml_tags
 WITH quotes AS (
     SELECT se, quote_date, fetch_ms, tag,
-           row_number() OVER (PARTITION BY se, quote_date, fetch_ms ORDER BY place)::INT AS quote_no,
+           row_number() OVER (PARTITION BY se, quote_date, fetch_ms ORDER BY place)::INT
+               AS quote_no,
            regexp_extract_all(token, '[\w:.-]+\s*=\s*("[^"]*"|''[^'']*'')') AS pairs
     FROM xml_tags
     WHERE depth = 3

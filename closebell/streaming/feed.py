@@ -75,7 +75,7 @@ def hourly_health(responses: DataFrame) -> DataFrame:
 
 
 def update_poll_sessions(store: Store, payloads: DataFrame) -> None:
-    """Record the batch's polls and rebuild each exchange's sessions from the first one they touch."""
+    """Record the batch's polls and rebuild each exchange's sessions from the first they touch."""
     seen, sessions = store[SEEN_POLLS], store[POLL_SESSIONS]
     polls = payloads.select(*RESPONSE_KEY).distinct()
     seen.append(polls.join(seen.read(seen.days(polls)), RESPONSE_KEY, "left_anti"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebell.sources.store import Store, read_table
+from closebell.sources.store import Store
 from closebell.streaming import feed, loader, quotes
 from closebell.streaming.runner import BatchFunction, replay, start
 from closebell.tables import HISTORY, PAYLOADS, TableSpec
@@ -46,5 +46,6 @@ def stream_poll_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _catch_up(spark: SparkSession, data_dir: str, source: TableSpec, job: BatchFunction) -> Store:
     store = Store.scratch(spark, data_dir)
-    start(store, job.__name__, replay(read_table(spark, data_dir, source), source), job).awaitTermination()
+    stream = replay(store[source].read(), source)
+    start(store, job.__name__, stream, job).awaitTermination()
     return store

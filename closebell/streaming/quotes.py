@@ -5,10 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebell.alerts.incremental import USUAL_GAP_DAYS, recent_alerts
 from closebell.alerts.rules import match_rules
 from closebell.functions.numbers import PRICE
 from closebell.functions.prices import moved_by
-from closebell.operators.series import USUAL_GAP_DAYS, latest_values, recent_moves
+from closebell.operators.series import latest_values
 from closebell.settings import MOVE_ALERT_PERCENT
 from closebell.sources.scratch import materialize
 from closebell.sources.store import Store
@@ -52,7 +53,9 @@ def merge_current_quotes(store: Store, loads: DataFrame) -> None:
     store[CURRENT_QUOTES].update(store[CURRENT_QUOTES].days(loads), merged)
 
 
-def maintain_move_alerts(store: Store, loads: DataFrame, percent: float = MOVE_ALERT_PERCENT) -> None:
+def maintain_move_alerts(
+    store: Store, loads: DataFrame, percent: float = MOVE_ALERT_PERCENT
+) -> None:
     """Merge a batch into the current quotes, then add, amend and withdraw the alerts it affects.
 
     A listing's alerts are worked out again from the earliest date on that the batch has for it.
@@ -69,8 +72,8 @@ def maintain_move_alerts(store: Store, loads: DataFrame, percent: float = MOVE_A
         .join(touched, LISTING)
         .where(day >= F.date_sub(since, USUAL_GAP_DAYS))
     )
-    moves = recent_moves(recent.where(F.col("close") > 0), day >= since, quotes.read())
-    raised = MOVE_ALERTS.conform(moves.where(moved_by(percent)))
+    series = recent.where(F.col("close") > 0)
+    raised = recent_alerts(series, day >= since, moved_by(percent), quotes.read())
 
     def renewed(stored: DataFrame) -> DataFrame:
         unaffected = stored.join(touched, LISTING, "left").where(since.isNull() | (day < since))
@@ -84,7 +87,10 @@ def record_first_rule_hits(store: Store, loads: DataFrame) -> None:
     close, level = F.col("close"), F.col("threshold")
     candidates = loads.select(*QUOTE_KEY, "load_date", close, "volume").distinct()
     hits = match_rules(
-        store[ALERT_RULES].read(), candidates, above=close > level, below=(close > 0) & (close < level)
+        store[ALERT_RULES].read(),
+        candidates,
+        above=close > level,
+        below=(close > 0) & (close < level),
     )
     known = store[FIRST_RULE_HITS].read().unionByName(FIRST_RULE_HITS.conform(hits))
     first = F.min(F.struct("load_date", "eod_date", "close", "volume")).alias("first")

@@ -3,7 +3,8 @@ WITH polls AS (
     FROM (SELECT DISTINCT se, quote_date, fetch_ms FROM quote_payloads)
 ),
 sessions AS (
-    SELECT *, count(*) FILTER (silence >= 5400000) OVER (PARTITION BY se ORDER BY fetch_ms) AS stretch
+    SELECT *,
+           count(*) FILTER (silence >= 5400000) OVER (PARTITION BY se ORDER BY fetch_ms) AS stretch
     FROM polls
 )
 SELECT se, min(fetch_ms) AS first_fetch_ms, max(fetch_ms) AS last_fetch_ms,

@@ -26,6 +26,7 @@ SYMBOLS = {
     "GONE": ["WIDE"],
 }
 DAYS = [day for day in weekdays(date(2022, 12, 1), 400) if day <= NOW.date()]
+HOLIDAY_TIMES = [None, at(jan(15), 9, 30), at(jan(15), 0), at(jan(13), 0), at(DAYS[9], 23)]
 BROKEN_PAYLOADS = [
     None,
     "",
@@ -46,10 +47,7 @@ def write_awkward_export(folder: Path) -> None:
     _write(
         folder,
         exchanges=[{"se": se} for se in LISTED],
-        bank_holidays=[
-            {"se_bank_holiday": moment}
-            for moment in (None, at(jan(15), 9, 30), at(jan(15), 0), at(jan(13), 0), at(DAYS[9], 23))
-        ],
+        bank_holidays=[{"se_bank_holiday": moment} for moment in HOLIDAY_TIMES],
         quote_payloads=payloads,
         applied_fetches=_applied(chance, payloads),
         eod_quotes=_history(chance),
@@ -93,7 +91,8 @@ def _loads(chance: random.Random, row: dict) -> Iterator[dict]:
     for hour in [12] if row["eod_date"].day == 6 else hours:
         load = {**row, "load_date": at(row["eod_date"], 0) + timedelta(hours=hour)}
         if chance.random() < (0.01 if len(hours) == 1 else 0.2):
-            load[chance.choice(tables.PRICES)] = price(chance.choice([None, 0, -1, row["close"] + 1]))
+            wrong = chance.choice([None, 0, -1, row["close"] + 1])
+            load[chance.choice(tables.PRICES)] = price(wrong)
         yield load
 
 
@@ -107,7 +106,8 @@ def _payloads(chance: random.Random) -> Iterator[dict]:
 
     for se, day in itertools.product([*SYMBOLS, "ab", ""], DAYS[::17] + DAYS[-4:]):
         for hours in chance.sample([3, 4, 9, 10, 11.5, 13, 16.99, 17, 60], chance.randint(1, 4)):
-            yield from [poll(se, day, at(day, 0) + timedelta(hours=hours))] * chance.choice([1, 1, 2])
+            copies = chance.choice([1, 1, 2])
+            yield from [poll(se, day, at(day, 0) + timedelta(hours=hours))] * copies
     for key in ["20230230", "2024-01-16", "240116", "", "2024011"]:
         yield poll("AB", jan(16), NOW, key)
     for second in range(1, 300):
@@ -140,7 +140,7 @@ def _file_log(chance: random.Random) -> Iterator[dict]:
                 day,
                 chance.choices(["Y", "N", None, "y"], [10, 5, 1, 1])[0],
                 file_extraction_id=f"{day:%Y%m%d}-{clock}:00:00{se}",
-                file_extraction_date=chance.choice([day] * 20 + [day - timedelta(days=1), *undated]),
+                file_extraction_date=chance.choice([day] * 20 + [day - timedelta(1), *undated]),
                 data_package_id=chance.choice(["DP001"] * 15 + ["DP002"]),
                 file_processed_date=chance.choice(
                     [None, at(day, 16) + timedelta(seconds=chance.uniform(-9000, 200_000))]
@@ -151,7 +151,8 @@ def _file_log(chance: random.Random) -> Iterator[dict]:
     for second, flag in zip(range(1, 500), itertools.cycle("NY")):
         done = at(jan(12), 17) + timedelta(seconds=second)
         log_id = f"{done:%Y%m%d-%H:%M:%S}AB"
-        yield log_row(next(numbers), jan(12), flag, file_extraction_id=log_id, file_processed_date=done)
+        columns = {"file_extraction_id": log_id, "file_processed_date": done}
+        yield log_row(next(numbers), jan(12), flag, **columns)
 
 
 def _run_log(chance: random.Random) -> Iterator[dict]:

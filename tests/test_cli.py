@@ -34,7 +34,8 @@ def test_cycles_fetch_load_and_alert_from_a_cold_start(spark, store, tmp_path, c
     assert rows_of(store[STOCK_ALERTS].read(), "eod_date") == [(jan(11),)]
 
     output, version = str(tmp_path / "result"), store[FILE_LOG].version
-    main(["query", "file_log_upsert", "--data", store.root, "--now", "2024-01-12", "--output", output])
+    dry_run = ["--data", store.root, "--now", "2024-01-12", "--output", output]
+    main(["query", "file_log_upsert", *dry_run])
     assert rows_of(spark.read.parquet(output), "file_processed_flag") == [("N",)] + [("Y",)] * 4
     assert store[FILE_LOG].version == version
 
@@ -46,7 +47,8 @@ def test_cycles_fetch_load_and_alert_from_a_cold_start(spark, store, tmp_path, c
 
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(named_queries())
+    purposes = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert list(purposes) == list(named_queries())
 
 
 @pytest.mark.parametrize("command", [["query", "nothing", "--data"], ["backfill", "--store"]])

@@ -63,7 +63,7 @@ ODD_ID = "20240110-16:00:00X"
         (log_row(1, jan(10), "N", file_extraction_date=None), True, False, True),
     ],
 )
-def test_which_rows_account_for_a_day(spark, exchanges, holidays, row, missing, queued, unprocessed):
+def test_which_rows_log_a_day(spark, exchanges, holidays, row, missing, queued, unprocessed):
     arguments = (frame(spark, FILE_LOG, [row]), holidays, exchanges, jan(17), 7)
     others = [11, 12, 16]
     assert days_of(worklist.missing_trading_days(*arguments)) == [10] * missing + others
@@ -87,7 +87,7 @@ def test_new_rows_are_numbered_in_id_order_even_on_a_crowded_date(spark):
     assert rows_of(numbered, "seq_no", "id") == list(enumerate(sorted(ids), start=41))
 
 
-def test_a_file_log_row_keeps_its_time_when_rearmed_or_marked_twice(spark, store, exchanges, holidays):
+def test_a_day_keeps_its_time_when_rearmed_or_marked_twice(store, exchanges, holidays):
     def state():
         columns = ["file_processed_flag", "file_processed_date", "file_modified_flag"]
         return rows_of(store[FILE_LOG].read(), "seq_no", *columns)
@@ -107,7 +107,7 @@ def test_a_run_is_restamped_when_marked_twice_and_cleared_when_rearmed(spark, st
         return rows_of(store[RUN_LOG].read(), "seq_no", "db_processed_flag", "db_processed_date")
 
     store[RUN_LOG].append(frame(spark, RUN_LOG, [run_row(7, jan(16), "N")]))
-    dates = frame(spark, HISTORY, [quote(jan(17), 1), quote(jan(17), 2)])
+    dates = [jan(17), jan(17)]
     run_log.db_log_upsert(store, dates, EARLIER, "test")
     run_log.db_log_mark_processed(store, dates, NOW)
     run_log.db_log_mark_processed(store, dates, LATER)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from closebell.models import anomalies, clusters, factor, large_move, volume
 from closebell.models.queries import HOLDOUT_FROM
 from closebell.sources.store import read_table
-from closebell.tables import HISTORY, LISTING, PRICES, QUOTE_KEY
+from closebell.tables import HISTORY, LISTING, PRICES, QUOTE_KEY, VALUES
 from tests.builders import at, history_of, rows_of
 from tests.matrices import clipped_vectors, returns_by_date
 
@@ -68,7 +68,8 @@ def test_the_volume_forecast_beats_both_simple_forecasts(spark, store, data_root
     errors = {name: np.sqrt((miss**2).mean()) for name, miss in misses.items()}
     assert len(forecasts) == held_out.sum()
     assert min(errors, key=errors.get) == "rmse"
-    assert dict(store[volume.VOLUME_FORECAST.metrics_table].read().collect()) == pytest.approx(errors)
+    reported = store[volume.VOLUME_FORECAST.metrics_table].read()
+    assert dict(reported.collect()) == pytest.approx(errors)
 
 
 @pytest.mark.parametrize(
@@ -80,7 +81,7 @@ def test_the_volume_forecast_beats_both_simple_forecasts(spark, store, data_root
 )
 def test_features_see_neither_their_own_quote_nor_later_ones(history, examples, model):
     from_then_on = F.when(F.expr("eod_date >= DATE '2023-11-01'"), 3).otherwise(1)
-    altered = history.withColumns({name: F.col(name) * from_then_on for name in ("close", "volume")})
+    altered = history.withColumns({name: F.col(name) * from_then_on for name in VALUES})
     before, after = (
         rows_of(examples(rows).where("eod_date = DATE '2023-11-01'"), *LISTING, *model.features)
         for rows in (history, altered)
@@ -89,11 +90,8 @@ def test_features_see_neither_their_own_quote_nor_later_ones(history, examples,
 
 
 def scatter(points: np.ndarray, labels: np.ndarray) -> float:
-    return sum(points[labels == label].var(axis=0).sum() * size for label, size in _sizes(labels))
-
-
-def _sizes(labels: np.ndarray):
-    return zip(*np.unique(labels, return_counts=True))
+    groups = (points[labels == label] for label in np.unique(labels))
+    return sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups)
 
 
 def converged_labels(points: np.ndarray, seed: int) -> np.ndarray:
@@ -108,7 +106,7 @@ def test_clusters_are_nearly_as_tight_as_the_best_of_many_runs(store, history):
     profiles = clusters.listing_profiles(history)
     clusters.train_clusters(store, profiles)
     found = clusters.assign_clusters(store, profiles).toPandas()
-    traits = np.column_stack([np.log(found.mean_close), np.log1p(found.mean_volume), found.mean_move])
+    traits = np.transpose([np.log(found.mean_close), np.log1p(found.mean_volume), found.mean_move])
     points = (traits - traits.mean(axis=0)) / traits.std(axis=0)
     best = min(scatter(points, converged_labels(points, seed)) for seed in range(30))
     assert set(found.cluster) == set(range(5))

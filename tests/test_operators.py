@@ -9,9 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from closebell.alerts.incremental import recent_alerts
 from closebell.operators.components import connected_components, local_roots
 from closebell.operators.percentiles import nearest_rank
-from closebell.operators.series import current_quotes, price_series, recent_moves
+from closebell.operators.series import current_quotes, price_series
 from closebell.operators.skew import Groups
 from closebell.operators.substring_join import substring_join
 from closebell.operators.trailing import Mergeable, with_trailing_days
@@ -37,8 +38,8 @@ def test_only_crowded_keys_are_split_and_by_their_size(groups):
     assert sorted(groups.crowded.values()) == [4, 16]
 
 
-def test_previous_rows_carry_across_slices(skewed, groups):
-    chained = groups.with_previous(skewed, "step", ["step", "value"])
+def test_previous_rows_carry_across_slices_and_copies_count_once(skewed, groups):
+    chained = groups.with_previous(skewed.union(skewed), "step", ["value"])
     assert rows_of(chained, "key", "step", "previous") == sorted(
         (key, step, (step - 1, (step - 1) % 5 or None) if step else None)
         for key, size in SIZES.items()
@@ -145,7 +146,7 @@ def test_the_latest_load_wins_whole(spark):
     assert rows_of(current_quotes(history), "open", "close", "volume") == [(None, 11, None)]
 
 
-def test_recent_moves_look_further_back_only_where_needed(spark):
+def test_alerts_on_one_date_find_a_previous_close_however_far_back(spark):
     closes = {
         "STEADY": {jan(16): 1, jan(17): 2},
         "RESUMED": {date(2020, 3, 2): 3, jan(16): None, jan(17): 4},
@@ -154,9 +155,5 @@ def test_recent_moves_look_further_back_only_where_needed(spark):
     rows = [quote(day, close, name) for name, days in closes.items() for day, close in days.items()]
     history = frame(spark, HISTORY, rows)
     recent = price_series(history.where("eod_date >= DATE '2024-01-10'"))
-    moves = recent_moves(recent, F.expr("eod_date = DATE '2024-01-17'"), history)
-    assert rows_of(moves, "symbol", "close", "prev_close") == [
-        ("NEW", 5, None),
-        ("RESUMED", 4, 3),
-        ("STEADY", 2, 1),
-    ]
+    alerts = recent_alerts(recent, F.expr("eod_date = DATE '2024-01-17'"), F.lit(True), history)
+    assert rows_of(alerts, "symbol", "close", "prev_close") == [("RESUMED", 4, 3), ("STEADY", 2, 1)]

@@ -60,7 +60,13 @@ def test_each_payload_is_parsed_once(plan_of, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["trading_calendar", "missing_trading_days", "unprocessed_days", "pending_worklist", "quote_gap_fill"],
+    [
+        "missing_trading_days",
+        "pending_worklist",
+        "quote_gap_fill",
+        "trading_calendar",
+        "unprocessed_days",
+    ],
 )
 def test_calendar_and_substring_joins_are_equi_joins(plan_of, name):
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(operators(plan_of(name)))

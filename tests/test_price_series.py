@@ -42,7 +42,7 @@ def test_a_trailing_stop_restarts_from_each_alert(spark):
 def test_equal_averages_are_not_a_cross(spark):
     history = history_of(spark, {("X", "A"): ["0.1"] * 5 + ["0.1001"] * 5})
     crosses = signals.average_cross_alerts(history, fast=2, slow=3)
-    assert [direction for _, direction in rows_of(crosses, "eod_date", "direction")] == ["up", "down"]
+    assert [row.direction for row in crosses.orderBy("eod_date").collect()] == ["up", "down"]
 
 
 def test_volume_spikes_compare_exactly_at_the_limit_of_the_type(spark):

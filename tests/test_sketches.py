@@ -53,7 +53,8 @@ def test_distinct_counts_far_beyond_the_size_of_a_sketch(spark):
 
 def test_quantiles_are_within_a_fifth_of_a_percent_in_rank(spark, data_root):
     folder = f"{data_root}/sf0.1"
-    returns = returns_by_date(read_table(spark, folder, HISTORY)).melt().dropna().sort_values("value")
+    history = read_table(spark, folder, HISTORY)
+    returns = returns_by_date(history).melt().dropna().sort_values("value")
     ordered = dict(returns.groupby("se")["value"].agg(list))
     estimates = queries.approx_return_quantiles(spark, folder).collect()
     assert len(estimates) == 7 * len(ordered)
@@ -67,7 +68,8 @@ def test_quantiles_are_within_a_fifth_of_a_percent_in_rank(spark, data_root):
 def assert_finds_frequent_symbols(history):
     month = F.trunc(F.to_date("load_date"), "month").alias("month")
     totals = dict(history.groupBy(month).count().collect())
-    counts = history.groupBy(month, "symbol").count().where(f"count >= {min(totals.values()) / 2000}")
+    not_rare = F.col("count") >= min(totals.values()) / 2000
+    counts = history.groupBy(month, "symbol").count().where(not_rare)
     exact = {(start, symbol): count for start, symbol, count in counts.collect()}
     reported = summaries.approx_frequent_symbols(history).collect()
     required = {key for key, count in exact.items() if count >= totals[key[0]] / 1000}

@@ -42,7 +42,7 @@ def stopping_after(store: Store, last_write: int) -> Store:
 
 @pytest.fixture
 def deliver(spark, store, tmp_path):
-    """Drops rows into an inbox and runs a job twice: stopped after its first write, then in full."""
+    """Drops rows into an inbox and runs a job twice: cut off after one write, then in full."""
     inbox = tmp_path / "inbox"
     inbox.mkdir()
 
@@ -68,7 +68,8 @@ def test_the_loader_follows_a_landing_folder_across_restarts(spark, store, tmp_p
     landing = str(tmp_path / "landing")
     for fetch_ms, payload in [(1, xml(A=1, B=1)), (3, xml(A=3)), (2, xml(A=2, C=2))]:
         land_payloads(frame(spark, PAYLOADS, [response(jan(2), fetch_ms, payload)]), landing)
-        start(store, "load", payload_stream(spark, landing), loader.load_responses).awaitTermination()
+        stream = payload_stream(spark, landing)
+        start(store, "load", stream, loader.load_responses).awaitTermination()
     assert rows_of(store[loader.STAGED_SNAPSHOTS].read(), "symbol", "fetch_ms") == [("A", 3)]
     assert rows_of(store[HISTORY].read(), "symbol", "close") == [("A", 1), ("A", 3), ("B", 1)]
     assert rows_of(store[APPLIED].read()) == [("X", "20240102", 3)]
@@ -84,7 +85,8 @@ def test_a_loader_batch_can_be_repeated_after_any_write(spark):
         with suppress(InterruptedError):
             loader.load_responses(stopping_after(store, last_write), batch)
         loader.load_responses(store, batch)
-        sizes = [store[table].read().count() for table in (loader.STAGED_SNAPSHOTS, HISTORY, APPLIED)]
+        tables = (loader.STAGED_SNAPSHOTS, HISTORY, APPLIED)
+        sizes = [store[table].read().count() for table in tables]
         return sizes, rows_of(store[FILE_LOG].read(), "file_processed_flag")
 
     assert in_parallel(stop_and_repeat, range(1, 8)) == [([1, 1, 1], [("Y",)])] * 7
@@ -94,7 +96,8 @@ def test_an_older_load_that_arrives_later_does_not_overwrite(store, deliver):
     newer, older = quote(jan(2), None, loaded=at(jan(9), 8)), quote(jan(2), 10)
     deliver(quotes.merge_current_quotes, HISTORY, [newer])
     deliver(quotes.merge_current_quotes, HISTORY, [older, older])
-    assert rows_of(store[quotes.CURRENT_QUOTES].read(), "close", "load_date", "first_load_date") == [
+    current = store[quotes.CURRENT_QUOTES].read()
+    assert rows_of(current, "close", "load_date", "first_load_date") == [
         (None, at(jan(9), 8), at(jan(2), 17))
     ]
 
@@ -122,7 +125,8 @@ def test_a_rule_keeps_its_earliest_hit(spark, store, deliver):
 
 
 def test_feed_health_counts_a_repeat_in_a_later_batch_once(store, deliver):
-    failed, good = response(jan(2), MINUTE_MS, None), response(jan(2), 59 * MINUTE_MS, xml(A=1, B=2))
+    failed = response(jan(2), MINUTE_MS, None)
+    good = response(jan(2), 59 * MINUTE_MS, xml(A=1, B=2))
     deliver(feed.update_feed_health, PAYLOADS, [failed])
     assert rows_of(store[feed.FEED_HEALTH].read()) == [(0, 1, 0, 0, 0, 1, 1)]
     deliver(feed.update_feed_health, PAYLOADS, [failed, good])
