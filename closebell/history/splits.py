@@ -19,23 +19,27 @@ SPLIT_RATIOS = (2, 3, 4, 5, 6, 8, 10, 15, 20, 25, 50, 100)
 LEVEL_QUOTES = 5
 # How far the jump itself may be from the ratio, to allow for that day's own move.
 JUMP_TOLERANCE = 0.15
+# How far the log price may drift in a day. After a long silence even a doubling proves nothing.
+DAILY_DRIFT = 0.25
 
 
-def with_split_ratio(series: DataFrame) -> DataFrame:
+def with_split_ratio(quotes: DataFrame) -> DataFrame:
     """Add ``split_ratio``: new shares per old share on a split's first day, and otherwise 1.
 
-    A jump stays unconfirmed until most of a level's quotes have arrived on both sides of it.
+    ``quotes`` come from ``with_previous_close``. A jump stays unconfirmed until most of a level's
+    quotes have arrived on both sides of it.
     """
     level = F.log("close")
     earlier = F.array(*(F.lag(level, n).over(by_date()) for n in range(1, LEVEL_QUOTES + 1)))
     later = F.array(*(F.lead(level, n).over(by_date()) for n in range(LEVEL_QUOTES)))
-    framed = series.withColumns({"_earlier": earlier, "_later": later})
+    framed = quotes.withColumns({"_earlier": earlier, "_later": later})
 
     old, new = F.col("_earlier")[0], F.col("_later")[0]
     size = F.abs(old - new)
     ratio = _nearest_ratio(size)
     is_split = (
         (F.abs(size - F.log(ratio)) <= math.log1p(JUMP_TOLERANCE))
+        & (size > DAILY_DRIFT * F.sqrt(F.datediff("eod_date", "prev_date")))
         & _level_holds(F.col("_earlier"), size)
         & _level_holds(F.col("_later"), size)
     )

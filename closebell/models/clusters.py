@@ -55,9 +55,7 @@ def train_clusters(store: Store, profiles: DataFrame, clusters: int = 5) -> None
         {"cluster": number, "centre": centre, "means": means, "deviations": deviations}
         for number, centre in enumerate(sorted(map(list, best.clusterCenters())))
     ]
-    store[CLUSTER_CENTRES].overwrite(
-        store.spark.createDataFrame(pa.Table.from_pylist(centres)).coalesce(1)
-    )
+    store[CLUSTER_CENTRES].overwrite(store.spark.createDataFrame(pa.Table.from_pylist(centres)))
 
 
 def assign_clusters(store: Store, profiles: DataFrame) -> DataFrame:

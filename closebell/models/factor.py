@@ -37,7 +37,7 @@ def market_factor(store: Store, history: DataFrame, basis_cells: int = BASIS_CEL
     axis = day_axis(vectors)
     factor = _leading_direction(vectors, axis, basis_cells) if len(axis) else np.empty(0)
     values = pa.table({"eod_date": pa.array(axis, pa.date32()), "factor": factor})
-    store[MARKET_FACTOR].overwrite(store.spark.createDataFrame(values).coalesce(1))
+    store[MARKET_FACTOR].overwrite(store.spark.createDataFrame(values))
     return exposures(store, vectors)
 
 

@@ -69,4 +69,4 @@ class LinearModel:
 
 def _store_numbers(store: Store, table: TableSpec, numbers: Mapping[str, float | None]) -> None:
     rows = pa.table({"name": list(numbers), "value": pa.array(numbers.values(), pa.float64())})
-    store[table].overwrite(store.spark.createDataFrame(rows).coalesce(1))
+    store[table].overwrite(store.spark.createDataFrame(rows))

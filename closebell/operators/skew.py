@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from closebell.sources.scratch import materialize
 
 ROWS_PER_TASK_SETTING = "spark.closebell.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 1_000_000
+DEFAULT_ROWS_PER_TASK = 100_000
 
 # Keys are counted by hash slot: that shuffles next to nothing and bounds what is collected.
 _SLOTS = 16_384

@@ -15,6 +15,7 @@ from closebell.tables import PAYLOADS, RESPONSE_KEY
 FILE_NAME = "payload.xml"
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_KEYS_IN_PATH = "/se=([^/]*)/quote_date=([^/]*)/fetch_ms=(-?[0-9]+)/[^/]*$"
 _SCAN_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.xml"}
 
 
@@ -77,9 +78,11 @@ def _write_file(file_system: pyarrow.fs.FileSystem, folder: str, content: bytes)
 
 def _as_responses(files: DataFrame) -> DataFrame:
     keys = {name: _path_key(place) for place, name in enumerate(RESPONSE_KEY, start=1)}
-    return PAYLOADS.conform(files.withColumns({**keys, "payload": F.col("content")}))
+    landed = files.where(F.col("path").rlike(_KEYS_IN_PATH))
+    return PAYLOADS.conform(landed.withColumns({**keys, "payload": F.col("content")}))
 
 
 def _path_key(place: int) -> Column:
-    pattern = "/se=([^/]*)/quote_date=([^/]*)/fetch_ms=([^/]*)/[^/]*$"
-    return F.url_decode(F.regexp_extract("path", pattern, place))
+    encoded = F.regexp_extract("path", _KEYS_IN_PATH, place)
+    # In a folder name a plus sign is itself, not a space as in a web form.
+    return F.coalesce(F.try_url_decode(F.regexp_replace(encoded, r"\+", "%2B")), encoded)

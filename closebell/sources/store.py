@@ -19,7 +19,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.functions.dates import date_literal, is_among
+from closebell.functions.dates import date_literal
 from closebell.sources.files import Folder
 from closebell.sources.scratch import scratch_path
 from closebell.tables import EXPORTED, STAGING, TableSpec
@@ -107,6 +107,10 @@ class Store:
             elif f"{spec.name}.parquet" in offered:
                 self[spec].adopt(spec.export_path(source.uri))
 
+    def exists(self) -> bool:
+        """Whether any core table has been written under the root."""
+        return not {spec.name for spec in EXPORTED}.isdisjoint(self.table_names())
+
     def table_names(self) -> list[str]:
         return [name for name in Folder(self.spark, self.root).names() if name[0].isalpha()]
 
@@ -117,7 +121,7 @@ class Store:
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """A table of a data folder, which is a store or an export of ``<table>.parquet`` files."""
     store = Store(spark, data_dir)
-    if spec.name in store.table_names():
+    if store.exists():
         return store[spec].read()
     return spark.read.schema(spec.schema).parquet(spec.export_path(data_dir))
 
@@ -203,7 +207,8 @@ class Table:
 
     def adopt(self, path: str) -> None:
         """Make existing Parquet data the table's whole content. It is only ever read."""
-        self._commit(replace(self._manifest().emptied(), adopted=path))
+        data = Folder(self.store.spark, path)
+        self._commit(replace(self._manifest().emptied(), adopted=data.uri))
 
     def clone(self, source: "Table") -> None:
         """Continue from another table's current version, whose data is only ever read."""
@@ -219,16 +224,16 @@ class Table:
 
     def _read(self, manifest: Manifest, days: Days | None) -> DataFrame:
         periods = None if days is None else manifest.periods(days)
-        rows = self._scan(manifest.paths(periods))
-        if not manifest.adopted:
-            return rows
-        adopted = self.store.spark.read.schema(self.spec.schema).parquet(manifest.adopted)
-        filed = adopted.withColumn("period", self._period(manifest))
-        if periods is None:
-            live = ~is_among("period", manifest.rewritten)
-        else:
-            live = is_among("period", periods.difference(manifest.rewritten))
-        return filed.where(live).drop("period").unionByName(rows)
+        folders = manifest.paths(periods)
+        remaining = None if periods is None else periods.difference(manifest.rewritten)
+        if not manifest.adopted or remaining == set():
+            return self._scan(folders)
+        adopted = self._scan([manifest.adopted])
+        if remaining:
+            adopted = adopted.where(self._period(manifest).isin(*remaining))
+        elif manifest.rewritten:
+            adopted = adopted.where(~self._period(manifest).isin(*manifest.rewritten))
+        return adopted.union(self._scan(folders)) if folders else adopted
 
     def _scan(self, folders: Collection[str]) -> DataFrame:
         paths = map(self._locate, sorted(folders))

@@ -5,6 +5,9 @@ import pytest
 from closebell.session import build_session
 from closebell.sources.store import Store
 
+# Tiny jobs end before the optimising compiler pays off.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -12,10 +15,10 @@ def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "8g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder} -XX:TieredStopAtLevel=1"
-            " -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.system.home={folder}",
+            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.leafNodeDefaultParallelism": "2",
             # Far from both UTC and New York, so that any reliance on the session's zone shows.
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),

@@ -58,6 +58,7 @@ def test_weighted_positions_carry_across_slices(skewed, groups):
 
 def test_a_salted_join_keeps_its_rows_and_spreads_the_hot_key(spark):
     session = cramped(spark, rows_per_task=100)
+    session.conf.set("spark.sql.shuffle.partitions", 8)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = session.range(3000).withColumn("key", F.greatest(F.col("id") - 2000, F.lit(0)))
     lookup = session.range(0, 1000, 2).selectExpr("id AS key", "-id AS found")
