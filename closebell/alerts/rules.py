@@ -1,5 +1,7 @@
 """Subscribers' own rules: a level for one listing's close or volume, over a period."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +44,9 @@ def rejection_reason() -> Column:
     )
 
 
-def match_rules(rules: DataFrame, quotes: DataFrame, above: Column, below: Column) -> DataFrame:
+def match_rules(
+    rules: DataFrame, quotes: DataFrame, above: Column, below: Column, on: Sequence[str] = LISTING
+) -> DataFrame:
     """Each usable rule with the quotes of its listing and period that set it off.
 
     ``above`` and ``below`` say when the price rules do. The rules of a much-watched listing are
@@ -56,7 +60,7 @@ def match_rules(rules: DataFrame, quotes: DataFrame, above: Column, below: Colum
         .when(kind == "below", below)
         .otherwise(F.col("volume") > F.col("threshold"))
     )
-    listings = Groups.measure(usable, LISTING, row_cost=_QUOTES_PER_RULE)
+    listings = Groups.measure(usable, on, row_cost=_QUOTES_PER_RULE)
     return listings.join(usable, quotes, ["rule_id"]).where(in_period & fires)
 
 

@@ -30,6 +30,7 @@ from closebell.tables import LISTING
 
 # Sums of squares lose digits, so the screen lets near misses through to the exact computation.
 _SCREEN_SLACK = 1e-9
+_ROWS_PER_SCREEN = 512
 _PAIRS_IN_MEMORY = 4096
 
 
@@ -118,7 +119,8 @@ def _linked_pairs(tile: pa.Table, search: PairSearch) -> Pairs:
     returns = dense(tile, days_in(tile), missing=np.nan)
     block, low, high = (tile[name].to_numpy() for name in ("block", "low", "high"))
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    promising = _screen(returns[left], returns[right], search)
+    strips = np.array_split(left, len(left) // _ROWS_PER_SCREEN + 1)
+    promising = np.vstack([_screen(returns[strip], returns[right], search) for strip in strips])
     rows, columns = np.nonzero(np.triu(promising, 1) if low[0] == high[0] else promising)
     first, second = np.sort([left[rows], right[columns]], axis=0)
 

@@ -5,7 +5,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,7 +76,7 @@ def run_upkeep(args: Arguments) -> None:
     """Queue the past days that were only loaded before the close, and compact the history."""
     store = _store(args)
     intraday_final_rearm(store, args.now)
-    history_compaction(store, args.now.date(), args.days_back)
+    history_compaction(store, args.now.date(), args.days_back, args.period)
 
 
 def run_obsolete(args: Arguments) -> None:
@@ -119,6 +119,11 @@ _OPTIONS = {
     "--rule": {"help": "alert rule in SQL, like 'close > 2 * prev_close' (default: a 10%% move)"},
     "--client": {"type": pkgutil.resolve_name, "help": "module:function(se, quote_date) to fetch"},
     "--max-concurrent": {"type": int, "default": 4, "help": "limit on simultaneous requests"},
+    "--period": {
+        "type": date.fromisoformat,
+        "action": "append",
+        "help": "compact only the period of this date; may be repeated",
+    },
     "--landing": {"required": True, "help": "the landing folder"},
     "--every": {"help": "interval like '1 hour' (default: stop when caught up)"},
 }
@@ -132,7 +137,7 @@ _COMMANDS = {
     "alerts": (run_alerts, [*_ON_STORE, "--now", "--rule"]),
     "stream": (run_stream, [*_ON_STORE, "--landing", "--every"]),
     "vault": (run_vault, _ON_STORE),
-    "upkeep": (run_upkeep, [*_ON_STORE, "--now", "--days-back"]),
+    "upkeep": (run_upkeep, [*_ON_STORE, "--now", "--days-back", "--period"]),
     "obsolete": (run_obsolete, _ON_STORE),
     "query": (run_query, ["name", "--data", "--now", "--output"]),
     "list": (run_list, []),

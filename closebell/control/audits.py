@@ -15,7 +15,7 @@ from closebell.functions.log_ids import date_key_in_id, day_in_id, file_extracti
 from closebell.operators.skew import Groups
 from closebell.sources.scratch import materialize
 from closebell.sources.store import Store
-from closebell.tables import EXCHANGE_DAY, FILE_LOG, HISTORY, QUOTE_KEY, requested_day
+from closebell.tables import EXCHANGE_DAY, FILE_LOG, HISTORY, LISTING, QUOTE_KEY, requested_day
 
 
 def file_log_audit(log: DataFrame, exchanges: DataFrame) -> DataFrame:
@@ -69,8 +69,9 @@ def alert_run_audit(history: DataFrame, run_log: DataFrame) -> DataFrame:
     finished_at = F.when(F.col("db_processed_flag") == DONE, F.col("db_processed_date"))
     # Run ids are unique and each of these spells a date, so there is at most one row per date.
     runs = alert_runs(run_log).select("eod_date", "seq_no", finished_at.alias("ran_at"))
-    listings = history.groupBy(*QUOTE_KEY).agg(F.max("load_date").alias("load_date"))
-    unseen = F.count_if(F.col("ran_at").isNull() | (F.col("load_date") > F.col("ran_at")))
+    # Rows that the run saw lose their listing here, so they collapse before the shuffle.
+    is_unseen = F.isnull("ran_at") | (F.col("load_date") > F.col("ran_at"))
+    unseen = F.count_distinct(*(F.when(is_unseen, F.col(name)) for name in LISTING))
     status = (
         F.when(F.count("seq_no") == 0, "never_run")
         .when(F.count("ran_at") == 0, "open")
@@ -78,7 +79,7 @@ def alert_run_audit(history: DataFrame, run_log: DataFrame) -> DataFrame:
         .otherwise("current")
     )
     return (
-        listings.join(F.broadcast(runs), "eod_date", "left")
+        history.join(F.broadcast(runs), "eod_date", "left")
         .groupBy("eod_date")
         .agg(
             F.max("load_date").alias("last_load"),

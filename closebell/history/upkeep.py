@@ -9,7 +9,7 @@ from closebell.functions.dates import closing_time, date_literal, look_back_star
 from closebell.operators.series import current_quotes, values_of
 from closebell.settings import LOOK_BACK_DAYS
 from closebell.sources.scratch import materialize
-from closebell.sources.store import Store
+from closebell.sources.store import Days, Store
 from closebell.tables import (
     EXCHANGE_DAY,
     HISTORY,
@@ -56,15 +56,24 @@ def quote_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def history_compaction(store: Store, today: date, days_back: int = LOOK_BACK_DAYS) -> None:
-    """Rewrite the history without copies and without superseded intraday loads of old days.
+def history_compaction(
+    store: Store, today: date, days_back: int = LOOK_BACK_DAYS, only: Days | None = None
+) -> None:
+    """Rewrite the history, or ``only`` the periods of some days, without what nobody needs.
 
-    Days within the look-back keep all their loads, and no current quote changes. The rewrite also
-    gathers the small files that hourly loads leave behind.
+    That is copies, and superseded intraday loads of days before the look-back. No current quote
+    changes. The rewrite also gathers the small files that hourly loads leave behind.
     """
-    history = store[HISTORY].read()
     is_old = F.col("eod_date") < date_literal(look_back_start(today, days_back))
     is_intraday = F.col("load_date") < closing_time(F.col("eod_date"))
-    always_kept = history.where(~(is_old & is_intraday)).distinct()
-    never_superseded = current_quotes(history.where(is_old)).where(is_intraday)
-    store[HISTORY].overwrite(always_kept.unionByName(never_superseded))
+
+    def compacted(loads: DataFrame) -> DataFrame:
+        always_kept = loads.where(~(is_old & is_intraday)).distinct()
+        never_superseded = current_quotes(loads.where(is_old)).where(is_intraday)
+        return always_kept.unionByName(never_superseded)
+
+    history = store[HISTORY]
+    if only is None:
+        history.overwrite(compacted(history.read()))
+    else:
+        history.update(only, compacted)

@@ -72,11 +72,19 @@ class Groups:
         """An inner or left join on the keys. A crowded key's rows are spread by other columns."""
         if not self.crowded:
             return rows.join(lookup, list(self.keys), how)
-        slices = self._slices()
-        salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), slices))
-        copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+        salted, copied = self.salt(rows, lookup, spread_by, "_salt")
         return salted.join(copied, [*self.keys, "_salt"], how).drop("_salt")
 
+    def salt(
+        self, rows: DataFrame, lookup: DataFrame, spread_by: Sequence[str], name: str
+    ) -> tuple[DataFrame, DataFrame]:
+        """Give both sides a further join key: one value for a row, all of them for a lookup row."""
+        slices = self._slices()
+        return (
+            rows.withColumn(name, F.pmod(F.hash(*spread_by), slices)),
+            lookup.withColumn(name, F.explode(F.sequence(F.lit(0), slices - 1))),
+        )
+
     def with_previous(self, rows: DataFrame, order: str, columns: Sequence[str]) -> DataFrame:
         """Add ``previous``: the order and columns of the group's row before as a struct, or null.
 

@@ -236,9 +236,10 @@ class Table:
         return adopted.union(self._scan(folders)) if folders else adopted
 
     def _scan(self, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return self.spec.empty(self.store.spark)
         paths = map(self._locate, sorted(folders))
-        rows = self.store.spark.read.schema(self.spec.schema).parquet(*paths)
-        return rows if folders else rows.limit(0)
+        return self.store.spark.read.schema(self.spec.schema).parquet(*paths)
 
     def _write(self, base: Manifest, rows: DataFrame, batch: str | None) -> None:
         filed = self.spec.conform(rows).withColumn("period", self._period(base))

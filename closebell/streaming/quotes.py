@@ -10,6 +10,7 @@ from closebell.alerts.rules import match_rules
 from closebell.functions.numbers import PRICE
 from closebell.functions.prices import moved_by
 from closebell.operators.series import latest_values
+from closebell.operators.skew import Groups
 from closebell.settings import MOVE_ALERT_PERCENT
 from closebell.sources.scratch import materialize
 from closebell.sources.store import Store
@@ -85,13 +86,15 @@ def maintain_move_alerts(
 def record_first_rule_hits(store: Store, loads: DataFrame) -> None:
     """Keep, for each of the store's rules, the earliest load that was beyond its level."""
     close, level = F.col("close"), F.col("threshold")
-    candidates = loads.select(*QUOTE_KEY, "load_date", close, "volume").distinct()
-    hits = match_rules(
-        store[ALERT_RULES].read(),
-        candidates,
-        above=close > level,
-        below=(close > 0) & (close < level),
+    candidates = loads.groupBy(*QUOTE_KEY, close, "volume").agg(
+        F.min("load_date").alias("load_date")
     )
+    # Unlike a series, one listing's loads have no bound, so they are spread as well as its rules.
+    spread, rules = Groups.measure(loads, LISTING).salt(
+        candidates, store[ALERT_RULES].read(), ["eod_date", "load_date"], "part"
+    )
+    above, below = close > level, (close > 0) & (close < level)
+    hits = match_rules(rules, spread, above, below, on=[*LISTING, "part"])
     known = store[FIRST_RULE_HITS].read().unionByName(FIRST_RULE_HITS.conform(hits))
     first = F.min(F.struct("load_date", "eod_date", "close", "volume")).alias("first")
     earliest = known.groupBy("rule_id", "subscriber_id").agg(first)

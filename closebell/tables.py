@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import parse_date_key
@@ -43,6 +43,11 @@ class TableSpec:
     def export_path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
 
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """No rows in this table's shape, which the optimiser then drops from any join or union."""
+        nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.types.items())
+        return spark.range(1).selectExpr(*nulls).limit(0)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Cut rows down to this table's columns, in order and with their declared types."""
         casts = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.types.items())

@@ -1,5 +1,7 @@
 """Alerts and analytics on single series, at the edges of their rules and of the price type."""
 
+from datetime import date
+
 import numpy as np
 import pytest
 
@@ -95,11 +97,19 @@ def test_compaction_changes_no_current_quote_and_settles(store, data_root):
     assert rows_of(store[HISTORY].read()) == rows_of(once)
 
 
+def test_compaction_can_be_limited_to_some_periods(spark, store):
+    february = date(2024, 2, 1)
+    store[HISTORY].append(frame(spark, HISTORY, [quote(jan(2), 1), quote(february, 2)] * 2))
+    upkeep.history_compaction(store, february, only=[jan(31)])
+    assert rows_of(store[HISTORY].read(), "close") == [(1,), (2,), (2,)]
+
+
 def test_splits_are_told_from_bad_prices_and_crashes(spark):
     closes = {
         ("X", "TWICE"): [60] * 6 + [20] * 6 + [200] * 6,
         ("X", "TYPO"): [10] * 6 + [100, 100] + [10] * 6,
         ("X", "CRASH"): [100] * 6 + [65] * 6,
+        ("X", "RESUMED"): [100] * 6 + [None] * 20 + [50] * 6,
         ("X", "TOO_NEW"): [100] * 6 + [50, 50],
     }
     adjusted = split_adjusted_history(history_of(spark, closes))
