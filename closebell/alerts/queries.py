@@ -8,54 +8,90 @@ from closebell.tables import ALERT_RULES, HISTORY
 
 
 def rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluate all subscribers' rules against the history, and set the unusable ones aside."""
+    """Find every occasion on which a subscriber's rule fired.
+
+    One row per rule and date within its period: the close crossed the level, or the volume exceeded
+    it. Unusable rules are stored apart.
+    """
     store = Store.scratch(spark, data_dir)
     rules.rule_alerts(store)
     return store[rules.RULE_ALERTS].read()
 
 
 def alert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out which move alerts must be withdrawn, added or amended because of reloads."""
+    """Tell subscribers which 10% move alerts did not survive later loads.
+
+    One row per quote whose alert is ``withdrawn``, ``added`` or ``amended`` when latest loads
+    replace first loads, with the old and new figures.
+    """
     return moves.alert_corrections(read_table(spark, data_dir, HISTORY))
 
 
 def alert_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the move alert at 5%, 10% and 20% and see what prices did next."""
+    """Help choose a threshold for the move alert, by trying 5%, 10% and 20% on the past.
+
+    One row per exchange, threshold, direction and horizon of 1, 5 or 20 quotes, with how often the
+    move continued and the mean growth.
+    """
     return moves.alert_backtest(read_table(spark, data_dir, HISTORY))
 
 
 def average_cross_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert when a listing's 20-quote average close crosses its 50-quote average."""
+    """Signal a change of trend, by the 20-quote and 50-quote moving averages.
+
+    One row per quote at which the fast average goes ``up`` through the slow one or comes back
+    ``down``.
+    """
     return signals.average_cross_alerts(read_table(spark, data_dir, HISTORY))
 
 
 def year_extreme_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert on new 52-week closing highs and lows."""
+    """Signal a close that beats everything in the listing's past 52 weeks.
+
+    One row per new ``high`` or ``low``, with the record that it broke. That year must hold at least
+    200 quotes.
+    """
     return signals.year_extreme_alerts(read_table(spark, data_dir, HISTORY))
 
 
 def volume_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert when a listing trades at least five times its usual volume."""
+    """Signal unusually heavy trading.
+
+    One row per quote whose volume is five times the median of the listing's 20 previous traded
+    days, or more.
+    """
     return signals.volume_spike_alerts(read_table(spark, data_dir, HISTORY))
 
 
 def trailing_stop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert each time a listing falls 15% from its highest close since its previous alert."""
+    """Signal where a 15% trailing stop would have been hit.
+
+    One row per hit, with the peak it fell from. After a hit, the stop starts again from that close.
+    """
     return signals.trailing_stop_alerts(read_table(spark, data_dir, HISTORY))
 
 
 def alert_triage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell the move alerts that are real from those due to splits, bad prices and gaps."""
+    """Tell the move alerts that are real from those due to splits, bad prices and gaps.
+
+    One row per 10% move, with its most likely ``cause``.
+    """
     return triage.alert_triage(read_table(spark, data_dir, HISTORY))
 
 
 def subscriber_alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up each subscriber's rule alerts by date, so as to send one message a day."""
+    """Sum up each subscriber's rule alerts by date, so as to send one message a day.
+
+    One row per subscriber and date, with the listings involved and the alerts of each kind.
+    """
     watched, history = read_tables(spark, data_dir, ALERT_RULES, HISTORY)
     return subscribers.subscriber_alert_digest(rules.fired_rules(watched, history))
 
 
 def rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the subscribers' rules that can never fire or that repeat another of theirs."""
+    """List the subscribers' rules that can never fire or that repeat another of theirs.
+
+    One row per such rule, with its first fault.
+    """
     watched, history = read_tables(spark, data_dir, ALERT_RULES, HISTORY)
     return subscribers.rule_audit(watched, history)

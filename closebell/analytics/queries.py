@@ -8,40 +8,70 @@ from closebell.tables import HISTORY
 
 
 def returns_and_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each listing's daily return and its rolling, annualised volatility."""
+    """Provide the basic risk figures of every listing.
+
+    One row per series quote after the first: its return, and the annualised standard deviation of
+    the last 20 returns.
+    """
     return performance.returns_and_volatility(read_table(spark, data_dir, HISTORY))
 
 
 def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll daily quotes up into weekly and monthly bars."""
+    """Provide weekly and monthly candles for charts.
+
+    One row per listing, grain and period. Weeks start on Monday, and missing values are skipped.
+    """
     return performance.period_bars(read_table(spark, data_dir, HISTORY))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each listing's worst fall from an earlier peak, and when it recovered."""
+    """Show the most that a holder of each listing could have lost.
+
+    One row per listing that ever fell, with the peak, the trough and the date on which the peak was
+    regained.
+    """
     return performance.max_drawdown(read_table(spark, data_dir, HISTORY))
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the five biggest gainers and losers of every exchange-day."""
+    """Compile each exchange's daily list of winners and losers.
+
+    Up to five rows per exchange-day and side, ranked by the size of the return.
+    """
     return market.top_movers(read_table(spark, data_dir, HISTORY))
 
 
 def exchange_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the breadth, volume and turnover of every exchange-day."""
+    """Describe the mood and activity of each exchange, day by day.
+
+    One row per exchange-day: how many listings rose, fell or stood still, what was traded, and
+    risers less fallers to date.
+    """
     return market.exchange_daily_summary(read_table(spark, data_dir, HISTORY))
 
 
 def smoothed_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the 12- and 26-quote exponential averages and the 14-quote relative strength."""
+    """Provide momentum indicators for alert rules to build on.
+
+    One row per series quote, with its 12- and 26-quote exponential averages and its 14-quote
+    relative strength index.
+    """
     return trend.smoothed_trend(read_table(spark, data_dir, HISTORY))
 
 
 def correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find all pairs of listings on one exchange whose returns correlate by 0.9 or more."""
+    """Find the listings that would raise each other's alerts.
+
+    One row per pair on an exchange whose returns correlate by 0.9 or more over at least 60 shared
+    dates.
+    """
     return correlation.correlated_pairs(read_table(spark, data_dir, HISTORY))
 
 
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the listings that are chained by such correlations, so as to alert once per group."""
+    """Bundle share classes and trackers, so that one alert can stand for all of them.
+
+    One row per listing with a series. A group is whatever a chain of correlated pairs connects, and
+    is named by its smallest symbol.
+    """
     return correlation.comovement_groups(read_table(spark, data_dir, HISTORY))

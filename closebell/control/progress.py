@@ -31,6 +31,7 @@ def load_coverage(
 ) -> DataFrame:
     """Per exchange, how the look-back's trading days stand, and how old its backlog is."""
     look_back = trading_days_only(date_spine(log.sparkSession.range(1), today, days_back), holidays)
+    # No more rows than the look-back has days.
     wanted = look_back.select(F.col(DAY).alias("eod_date"), F.lit(True).alias("counts"))
     counts, done, pending, day = map(F.col, ["counts", "is_done", "is_pending", "eod_date"])
     totals = (

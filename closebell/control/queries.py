@@ -21,34 +21,56 @@ _CYCLE = timedelta(hours=1)
 
 
 def trading_calendar(spark: SparkSession, data_dir: str, today: date = EXPORT_DAY) -> DataFrame:
-    """Lay out the look-back for every exchange, with the ids under which each day is logged."""
+    """Spell out the look-back day by day, for checking what the loader should expect.
+
+    One row per exchange and calendar day before today, open or closed, with its ids in both logs.
+    """
     exchanges, holidays = read_tables(spark, data_dir, EXCHANGES, HOLIDAYS)
     return calendar.trading_calendar(exchanges, holidays, today, LOOK_BACK_DAYS)
 
 
 def missing_trading_days(spark: SparkSession, data_dir: str, today: date = EXPORT_DAY) -> DataFrame:
-    """Find the trading days of the look-back that each exchange has never logged."""
+    """Show the holes that the next backfill will find.
+
+    One row per exchange and trading day of the look-back that has neither its own log row nor any
+    done row.
+    """
     return worklist.missing_trading_days(*_control_tables(spark, data_dir), today, LOOK_BACK_DAYS)
 
 
 def unprocessed_days(spark: SparkSession, data_dir: str, today: date = EXPORT_DAY) -> DataFrame:
-    """Find the look-back's trading days without a done row that mentions the exchange."""
+    """Show the look-back's days that are not done, under a lenient match of ids to exchanges.
+
+    One row per exchange and trading day. A done row counts for every exchange whose code its id
+    contains, in any case.
+    """
     return worklist.unprocessed_days(*_control_tables(spark, data_dir), today, LOOK_BACK_DAYS)
 
 
 def pending_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each exchange's pending days, however old, in loading order."""
+    """Show the queue that each exchange has to work through.
+
+    One row per pending log row and exchange whose code its id contains, numbered by id. There is no
+    age limit.
+    """
     log, exchanges = read_tables(spark, data_dir, FILE_LOG, EXCHANGES)
     return worklist.pending_worklist(log, exchanges)
 
 
 def oldest_pending(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the head of the work queue, overall and for each exchange."""
+    """Show how far behind the loader is.
+
+    One row for the whole queue and one per exchange, with the first id, its date and the number of
+    pending rows.
+    """
     return worklist.oldest_pending(read_table(spark, data_dir, FILE_LOG))
 
 
 def file_log_append(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME) -> DataFrame:
-    """Queue a numbered pending row for every missing trading day."""
+    """Run the backfill's first step, queueing, and show the whole log afterwards.
+
+    Each missing trading day gains a pending row, numbered on from the highest ``seq_no``.
+    """
     store = Store.scratch(spark, data_dir)
     days = worklist.days_to_queue(*_control_tables(spark, data_dir), now.date(), LOOK_BACK_DAYS)
     file_log.file_log_append(store, days, now, "backfill")
@@ -56,7 +78,11 @@ def file_log_append(spark: SparkSession, data_dir: str, now: datetime = EXPORT_T
 
 
 def file_log_upsert(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME) -> DataFrame:
-    """Insert or re-arm today's log row for every exchange, so that today is loaded again."""
+    """Run the refresh's first step, arming today, and show the whole log afterwards.
+
+    On a trading day, each exchange's row for today is set back to pending or, failing that,
+    inserted.
+    """
     store = Store.scratch(spark, data_dir)
     today = calendar.today_candidate(store[EXCHANGES].read(), store[HOLIDAYS].read(), now.date())
     file_log.file_log_upsert(store, today, now, "refresh")
@@ -66,7 +92,11 @@ def file_log_upsert(spark: SparkSession, data_dir: str, now: datetime = EXPORT_T
 def file_log_mark_processed(
     spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME
 ) -> DataFrame:
-    """Mark the pending rows of applied days done, in this cycle and, to no effect, in the next."""
+    """Bring the log in line with the applied fetches, and show the whole log afterwards.
+
+    Pending rows of applied days become done. The step runs in this cycle and the next; the second
+    time it finds nothing to do.
+    """
     store = Store.scratch(spark, data_dir)
     applied_id = file_extraction_id(F.col("quote_date"), F.col("se"))
     ids = store[APPLIED].read().select(applied_id.alias(LOG_ID))
@@ -76,7 +106,10 @@ def file_log_mark_processed(
 
 
 def db_log_upsert(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME) -> DataFrame:
-    """Arm the alert run of every date that is pending in the file log."""
+    """Request an alert run for each date that is pending in the file log.
+
+    Returns the whole run log, in which those dates' rows were set back to pending or inserted.
+    """
     store = Store.scratch(spark, data_dir)
     pending = file_log.quote_rows(store[FILE_LOG].read(), PENDING)
     run_log.db_log_upsert(store, run_log.dates_of(pending), now, "refresh")
@@ -86,7 +119,11 @@ def db_log_upsert(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIM
 def db_log_mark_processed(
     spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME
 ) -> DataFrame:
-    """Close the alert runs of the dates loaded in the past week, in this cycle and in the next."""
+    """Sign off the alert runs of every date that had a load in the past week.
+
+    Returns the whole run log. The step runs in this cycle and the next, and the rows keep the later
+    time.
+    """
     store = Store.scratch(spark, data_dir)
     week_ago = run_clock(datetime.combine(now.date() - timedelta(weeks=1), time()))
     loaded = run_log.dates_of(store[HISTORY].read().where(F.col("load_date") >= week_ago))
@@ -96,40 +133,66 @@ def db_log_mark_processed(
 
 
 def load_coverage(spark: SparkSession, data_dir: str, today: date = EXPORT_DAY) -> DataFrame:
-    """Report how much of each exchange's look-back is done, pending or missing."""
+    """Give each exchange a scorecard for the look-back.
+
+    One row per listed exchange. Its trading days are split into done, pending, unknown and missing,
+    beside its latest done and earliest pending day of any age.
+    """
     return progress.load_coverage(*_control_tables(spark, data_dir), today, LOOK_BACK_DAYS)
 
 
 def load_gap_ranges(spark: SparkSession, data_dir: str, today: date = EXPORT_DAY) -> DataFrame:
-    """Find each exchange's outages, including those too old for the backfill to notice."""
+    """List the outages, so that those beyond the look-back can be queued by hand.
+
+    One row per exchange and unbroken run of trading days that are not done.
+    """
     return progress.load_gap_ranges(*_control_tables(spark, data_dir), today, LOOK_BACK_DAYS)
 
 
 def load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how long after the close each exchange's days were done, month by month."""
+    """Track how soon after the close the quotes were available.
+
+    One row per exchange and month, with the median, 95th percentile and worst delay in seconds, and
+    the loads more than a day late.
+    """
     return progress.load_latency(read_table(spark, data_dir, FILE_LOG))
 
 
 def file_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the faults in the work queue that make the loader skip a day or load it twice."""
+    """Find the log rows that need repair.
+
+    One row per log row and fault: a malformed id, a missing or contradictory date, an unlisted
+    exchange, an unknown flag, no done time, or a day logged twice.
+    """
     return audits.file_log_audit(*read_tables(spark, data_dir, FILE_LOG, EXCHANGES))
 
 
 def log_quote_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the exchange-days on which the log, the applied fetches and the quotes disagree."""
+    """Cross-check the three records of a load: done flag, applied fetch and stored quotes.
+
+    One row per exchange-day that has one or two of them but not all three.
+    """
     tables = read_tables(spark, data_dir, FILE_LOG, APPLIED, HISTORY)
     return audits.log_quote_reconciliation(*tables)
 
 
 def alert_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check for each quoted date that its alert run finished after its latest load."""
+    """Find the dates whose alerts may be out of date.
+
+    One row per quoted date. Its run is ``never_run``, ``open``, ``stale`` or ``current``, with the
+    number of listings loaded since.
+    """
     return audits.alert_run_audit(*read_tables(spark, data_dir, HISTORY, RUN_LOG))
 
 
 def intraday_final_rearm(
     spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME
 ) -> DataFrame:
-    """Queue again the past days that were only ever loaded before the close."""
+    """Stop a midday snapshot from standing as a past day's final quotes.
+
+    One row per done log row that was set back to pending because all its day's loads came before
+    the close.
+    """
     store = Store.scratch(spark, data_dir)
     rearmed = audits.intraday_final_rearm(store, now)
     rows = file_log.quote_rows(store[FILE_LOG].read(), PENDING).join(rearmed, LOG_ID)
@@ -138,13 +201,21 @@ def intraday_final_rearm(
 
 
 def pending_day_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain why each pending day is still pending, and so what would close it."""
+    """Explain why each pending day is still pending, and so what would close it.
+
+    One row per pending log row, with the reason, the number of responses that landed and the status
+    of the last.
+    """
     payloads, applied = read_tables(spark, data_dir, PAYLOADS, APPLIED)
     return diagnosis.pending_day_diagnosis(*_control_tables(spark, data_dir), payloads, applied)
 
 
 def landing_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell the landed responses that a load still needs from those that can be cleared out."""
+    """Tell the landed responses that a load still needs from those that can be cleared out.
+
+    One row per response, with its size. It is ``needed``, ``loaded``, ``superseded`` or
+    ``invalid``.
+    """
     payloads, applied = read_tables(spark, data_dir, PAYLOADS, APPLIED)
     return diagnosis.landing_retention(payloads, applied)
 

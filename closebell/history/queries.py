@@ -18,17 +18,29 @@ DEFAULT_MOMENT = datetime(2023, 12, 1, 12)
 def quotes_as_known(
     spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_MOMENT
 ) -> DataFrame:
-    """Reproduce the quotes as they were known at a past moment, and flag later changes."""
+    """Go back in time, to see the data on which a past decision was made.
+
+    One row per quote that had been loaded by the moment, as it stood then, with the time it next
+    changed and whether it is the same today.
+    """
     return revisions.quotes_as_known(read_table(spark, data_dir, HISTORY), moment)
 
 
 def quote_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the quotes whose values the provider changed after the close."""
+    """Show how often final quotes were corrected afterwards.
+
+    One row per quote that differs between two loads after the close, with its first and last close
+    and whether it ended where it began.
+    """
     return revisions.quote_restatements(read_table(spark, data_dir, HISTORY))
 
 
 def quote_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the unapplied snapshots into a table of current quotes, and list each change."""
+    """Apply the snapshots not yet loaded to a table of current quotes, as a change feed.
+
+    One row per ``insert``, ``update`` or ``delete``. A snapshot stands for its whole exchange-day,
+    so a symbol that it omits is deleted.
+    """
     store = Store.scratch(spark)
     store[upkeep.MERGED_QUOTES].overwrite(current_quotes(read_table(spark, data_dir, HISTORY)))
     snapshots = newest(valid_responses(read_table(spark, data_dir, PAYLOADS)))
@@ -37,14 +49,22 @@ def quote_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_compaction(spark: SparkSession, data_dir: str, today: date = EXPORT_DAY) -> DataFrame:
-    """Rewrite the history by month, without copies and without old superseded intraday loads."""
+    """Shrink the history without changing any current quote, and return what remains.
+
+    Copies go, and so do intraday loads of days before the look-back that a later load replaced. The
+    result is partitioned by month.
+    """
     store = Store.scratch(spark, data_dir)
     upkeep.history_compaction(store, today)
     return store[HISTORY].read()
 
 
 def quote_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside the current quotes with missing or impossible values, and list their faults."""
+    """Keep implausible quotes away from users, and say what is wrong with them.
+
+    One row per current quote and fault: a missing value, a price or volume of the wrong sign,
+    prices that contradict each other, or a closed day.
+    """
     store = Store.scratch(spark, data_dir)
     quality.quote_quality_checks(store)
     faulty = store[quality.QUOTE_QUARANTINE].read()
@@ -52,25 +72,44 @@ def quote_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find stretches of five or more quotes in which a listing's close does not move."""
+    """Detect halted listings and frozen feeds.
+
+    One row per run of at least five quotes with the same close, with how many of them had volume
+    and whether the run still lasts.
+    """
     return quality.stale_price_runs(read_table(spark, data_dir, HISTORY))
 
 
 def cross_listing_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch closes that are more than 2% from the symbol's median across exchanges."""
+    """Check each close against what other exchanges say about the same symbol.
+
+    One row per close that is more than 2% from that day's median over the symbol's exchanges.
+    """
     return quality.cross_listing_deviation(read_table(spark, data_dir, HISTORY))
 
 
 def listing_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the directory of listings, with their first, last and skipped days."""
+    """Keep a register of listings, for noticing new and vanished ones.
+
+    One row per listing. It counts as delisted once its exchange has quoted ten further days without
+    it.
+    """
     return listings.listing_lifecycle(read_table(spark, data_dir, HISTORY))
 
 
 def quote_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every listing a close for every trading day of its life."""
+    """Provide a price series without holes, for valuations and charts.
+
+    One row per listing and trading day between its first and last close. A day without a close
+    repeats the last one and names its date.
+    """
     return listings.quote_gap_fill(*read_tables(spark, data_dir, HISTORY, HOLIDAYS))
 
 
 def split_adjusted_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer share splits from lasting price jumps and restate earlier prices and volumes."""
+    """Make prices comparable across share splits, which the feed does not announce.
+
+    One row per series quote, with prices and volume restated in today's shares, the split found on
+    that day, if any, and a return that ignores it.
+    """
     return splits.split_adjusted_history(read_table(spark, data_dir, HISTORY))

@@ -14,18 +14,30 @@ HOLDOUT_FROM = date(2023, 10, 1)
 
 
 def large_move_model(spark: SparkSession, data_dir: str, split: date = HOLDOUT_FROM) -> DataFrame:
-    """Learn which listings are likely to move 5% or more, and score the later history."""
+    """Estimate the chance of a 5% move before it happens, by logistic regression.
+
+    One row per quote from the split date on that has 20 earlier returns, with the estimate and what
+    happened.
+    """
     history = read_table(spark, data_dir, HISTORY)
     return large_move.large_move_model(Store.scratch(spark), history, split)
 
 
 def volume_forecast(spark: SparkSession, data_dir: str, split: date = HOLDOUT_FROM) -> DataFrame:
-    """Learn each quote's expected volume from its listing's past; forecast the later history."""
+    """Forecast each day's volume from the listing's earlier days, by linear regression.
+
+    One row per traded quote from the split date on that has 20 before it, with actual and forecast
+    log volume.
+    """
     return volume.volume_forecast(Store.scratch(spark), read_table(spark, data_dir, HISTORY), split)
 
 
 def listing_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort listings into five groups of like price, volume and restlessness."""
+    """Divide the listings into five peer groups, by k-means.
+
+    One row per listing with at least 20 returns: its mean close, volume and size of move, and its
+    group.
+    """
     store = Store.scratch(spark)
     profiles = materialize(clusters.listing_profiles(read_table(spark, data_dir, HISTORY)))
     clusters.train_clusters(store, profiles)
@@ -33,11 +45,19 @@ def listing_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_factor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the common daily movement of all listings, and each listing's exposure to it."""
+    """Separate market-wide moves from a listing's own, by the leading principal direction.
+
+    One row per listing with at least 60 returns. ``exposure`` over ``row_norm`` says how closely it
+    follows the market.
+    """
     return factor.market_factor(Store.scratch(spark), read_table(spark, data_dir, HISTORY))
 
 
 def bad_quote_scores(spark: SparkSession, data_dir: str, split: date = HOLDOUT_FROM) -> DataFrame:
-    """Learn what normal loads look like, and score each later load for likely feed errors."""
+    """Rank new loads by how unlike their listing's usual quotes they are.
+
+    One row per load from the split date on. A ``score`` above 1 is outside the normal range and has
+    a ``reason``; from 3 the load ``is_suspect``.
+    """
     history, new_from = read_table(spark, data_dir, HISTORY), datetime.combine(split, time())
     return anomalies.bad_quote_scores(Store.scratch(spark), history, new_from)

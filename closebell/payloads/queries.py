@@ -8,12 +8,19 @@ from closebell.tables import APPLIED, HISTORY, PAYLOADS, RESPONSE_KEY
 
 
 def quote_xml_shred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split every well-formed response into one row of raw attribute text per quote."""
+    """Show what the feed really sent for each quote, before any conversion.
+
+    One row per quote of each well-formed response, numbered in document order. A missing attribute
+    is null and an empty one is empty.
+    """
     return parsing.quote_xml_shred(read_table(spark, data_dir, PAYLOADS))
 
 
 def payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every response as accepted or quarantined, and list the verdicts."""
+    """Sort the landed responses into accepted and quarantined, so that no bad one closes a day.
+
+    One row per response, with its first fault or ``valid``, and its number of quotes if it parses.
+    """
     store = Store.scratch(spark, data_dir)
     quarantine.screen_landed_responses(store)
     accepted = store[quarantine.ACCEPTED_PAYLOADS].read()
@@ -21,42 +28,72 @@ def payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quote_number_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the price and volume texts that cannot be converted, to send back to the provider."""
+    """Collect the unusable price and volume texts, as evidence for the provider.
+
+    One row per attribute that is ``not_numeric`` or would ``overflow`` its column.
+    """
     return profiling.quote_number_rejects(read_table(spark, data_dir, PAYLOADS))
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose each exchange-day's newest valid response, unless it was loaded already."""
+    """Preview the next load: the response that each exchange-day would be loaded from.
+
+    One row per exchange-day whose newest valid response is later than its last applied fetch.
+    """
     return parsing.latest_snapshot(*read_tables(spark, data_dir, PAYLOADS, APPLIED))
 
 
 def market_hours_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the polls made within extended market hours, and flag those within regular hours."""
+    """Pick out the polls that were made while the market could move, in New York time.
+
+    One row per response fetched from 04:00 to before 17:00. ``regular_hours`` narrows that to
+    weekdays from 09:00.
+    """
     polls = read_table(spark, data_dir, PAYLOADS).select(*RESPONSE_KEY).distinct()
     return profiling.market_hours_filter(polls)
 
 
 def payload_change_chain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link each poll to the one before by fingerprint, so that unchanged ones can be skipped."""
+    """Tell, without parsing, which polls only repeat the poll before them.
+
+    One row per response that has a payload, with its fingerprint, that of the exchange-day's
+    previous poll, and whether it is the ``first``, the ``same`` or ``changed``.
+    """
     return profiling.payload_change_chain(read_table(spark, data_dir, PAYLOADS))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the tags and attributes that each exchange's feed sends, to notice format changes."""
+    """Give early warning that a feed has changed its format.
+
+    One row per exchange, quote tag and attribute, with how often and from when until when it was
+    seen, and whether the loader reads it.
+    """
     return profiling.payload_schema_drift(read_table(spark, data_dir, PAYLOADS))
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the symbols that each poll added, withdrew, changed and left alone."""
+    """Measure how much each poll changed its exchange-day.
+
+    One row per valid response after a day's first, counting symbols by what happened to them.
+    Values compare as numbers, so a new layout is no change.
+    """
     return snapshots.snapshot_diff(read_table(spark, data_dir, PAYLOADS))
 
 
 def intraday_increments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn a day's cumulative polls into the price change and volume between polls."""
+    """Derive hourly trading from polls that each cover the day so far.
+
+    One row per quote polled on its own trading day, with the change in close and volume since the
+    symbol's previous poll.
+    """
     return snapshots.intraday_increments(read_table(spark, data_dir, PAYLOADS))
 
 
 def short_snapshot_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot valid snapshots that lack many of the symbols their exchange last quoted."""
+    """Catch truncated snapshots that validation lets through.
+
+    One row per exchange-day with a valid response. It ``is_short`` if its newest one lacks over a
+    fifth of the symbols of the exchange's last quoted day.
+    """
     payloads, history = read_tables(spark, data_dir, PAYLOADS, HISTORY)
     return snapshots.short_snapshot_check(payloads, history)

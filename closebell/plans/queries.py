@@ -20,21 +20,33 @@ from closebell.tables import EXCHANGES, FILE_LOG, HISTORY, QUOTE_TYPES, STAGING,
 
 
 def load_quotes(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME) -> DataFrame:
-    """Stage the typed quotes of every pending exchange-day from its newest valid response."""
+    """Stage the backlog as typed quotes, to inspect it or hand it on before it is published.
+
+    One row per quote in the newest valid response of each pending exchange-day, applied or not. A
+    day with no valid response gives nothing.
+    """
     store = Store.scratch(spark, data_dir)
     loading.load_quotes(store, now)
     return store[STAGING].read().select(*QUOTE_TYPES)
 
 
 def backfill(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME) -> DataFrame:
-    """Queue the missing trading days, load every pending day and show the log afterwards."""
+    """Catch up after an outage, and show the quote log that results.
+
+    One row per log row of a listed exchange, old or newly queued. ``quotes_loaded`` is what the run
+    added to the history for the row's day, which is 0 if that response had been loaded before.
+    """
     store = Store.scratch(spark, data_dir)
     exchanges, before = store[EXCHANGES].read(), store[HISTORY].version
     return reports.backfill_report(store, exchanges, run_backfill(store, exchanges, now), before)
 
 
 def refresh_today(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME) -> DataFrame:
-    """Re-arm today, load each exchange's oldest loadable day and raise that day's alerts."""
+    """Run the intraday refresh with the 10% move rule, and sum it up by exchange.
+
+    One row per listed exchange: the day it picked, if any, the quotes and alerts of that day, and
+    how many of its log rows are still pending.
+    """
     store = Store.scratch(spark, data_dir)
     exchanges, before = store[EXCHANGES].read(), store[HISTORY].version
     picked = refresh.refresh_today(store, exchanges, now, moved_by(MOVE_ALERT_PERCENT))
@@ -42,7 +54,10 @@ def refresh_today(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIM
 
 
 def load_cycle(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME) -> DataFrame:
-    """Run one hourly cycle, from landed XML to alerts and logs, and show the current quotes."""
+    """Run the whole hourly job, and show the quotes that users would see afterwards.
+
+    One row per listing and date. ``loaded_now`` marks the quotes that came from this cycle.
+    """
     store = Store.scratch(spark, data_dir)
     before = store[HISTORY].version
     cycle.load_cycle(store, store[EXCHANGES].read(), now, moved_by(MOVE_ALERT_PERCENT))
@@ -50,7 +65,11 @@ def load_cycle(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME)
 
 
 def backfill_restart(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME) -> DataFrame:
-    """Rehearse a recovery: stop a backfill just after it writes its quotes, and start it again."""
+    """Rehearse a recovery: stop a backfill just after it writes its quotes, and start it again.
+
+    One row per exchange-day that was to be loaded. ``rows_added`` counts over both starts, so a
+    load that was lost or doubled would show there.
+    """
 
     def stop_after_history(written: TableSpec) -> None:
         if written is HISTORY:
@@ -66,7 +85,11 @@ def backfill_restart(spark: SparkSession, data_dir: str, now: datetime = EXPORT_
 
 
 def stock_alert_load(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME) -> DataFrame:
-    """Serve every pending alert run with the rule "moved by 10% or more", and close it."""
+    """Raise the 10% move alerts of the dates whose alert run is pending, and close those runs.
+
+    One row per alert, under the id of its run. The previous close is the series' last one, however
+    long ago.
+    """
     store = Store.scratch(spark, data_dir)
     alert_package.stock_alert_load(store, moved_by(MOVE_ALERT_PERCENT), now)
     return store[alert_package.STOCK_ALERTS].read()

@@ -8,22 +8,36 @@ from closebell.tables import HISTORY
 
 
 def approx_distinct_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the symbols and listings of each day and its look-back, from stored sketches."""
+    """Follow the size of the quoted universe from stored sketches rather than from the quotes.
+
+    One row per date, with the distinct symbols and listings of that day and of the 180 days ending
+    on it, to about 1%.
+    """
     sketches = Store.scratch(spark)[summaries.DAILY_SKETCHES]
     sketches.overwrite(summaries.daily_sketches(read_table(spark, data_dir, HISTORY)))
     return summaries.trailing_distinct(sketches.read())
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distribution of daily returns on each exchange, to set alert thresholds."""
+    """Show what counts as a large move on each exchange.
+
+    One row per exchange and percentile of its daily returns, from the 1st to the 99th.
+    """
     return summaries.approx_return_quantiles(read_table(spark, data_dir, HISTORY))
 
 
 def approx_frequent_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the widely listed and often reloaded symbols that dominate each month's loads."""
+    """Name the symbols that account for most of the loading work.
+
+    One row per month and symbol with about a thousandth of that month's loaded rows or more.
+    """
     return summaries.approx_frequent_symbols(read_table(spark, data_dir, HISTORY))
 
 
 def approx_similar_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for each listing a differently named one, on any exchange, that moves almost alike."""
+    """Suggest duplicates, aliases and trackers across all exchanges.
+
+    At most one row per listing, naming a listing of another symbol whose returns have a cosine of
+    0.9 or more with its own.
+    """
     return lookalikes.approx_similar_listings(read_table(spark, data_dir, HISTORY))

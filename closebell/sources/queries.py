@@ -14,7 +14,10 @@ from closebell.tables import PAYLOADS, RESPONSE_KEY
 
 
 def payload_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every response as a file, then read the folder back with sizes and checksums."""
+    """Write the responses out as a landing folder and read it back, to show that no byte changes.
+
+    One row per response that has any text, with the size and SHA-256 of its file.
+    """
     folder, payload = scratch_path(spark), F.col("payload")
     landing.land_payloads(read_table(spark, data_dir, PAYLOADS).where(payload != ""), folder)
     return landing.payload_scan(spark, folder).select(

@@ -9,37 +9,59 @@ from closebell.tables import HISTORY, PAYLOADS, TableSpec
 
 
 def quote_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load snapshots as they land, late or repeated, and show what is staged in the end."""
+    """Run the loader as a stream, and show what it has staged in the end.
+
+    One row per quote of each exchange-day's newest valid response, unless that had been applied
+    before the stream began.
+    """
     store = _catch_up(spark, data_dir, PAYLOADS, loader.load_responses)
     return store[loader.STAGED_SNAPSHOTS].read()
 
 
 def stream_current_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a table of current quotes up to date from the stream of loads."""
+    """Maintain the current quotes from the stream of loads, in whatever order those arrive.
+
+    One row per listing and date, with the values and time of its latest load and the time of its
+    first.
+    """
     store = _catch_up(spark, data_dir, HISTORY, quotes.merge_current_quotes)
     return store[quotes.CURRENT_QUOTES].read()
 
 
 def stream_move_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the 10% move alerts right while corrections and late days stream in."""
+    """Maintain the 10% move alerts from the stream of loads, taking back those that stop holding.
+
+    One row per alert that stands once all loads have arrived.
+    """
     store = _catch_up(spark, data_dir, HISTORY, quotes.maintain_move_alerts)
     return store[quotes.MOVE_ALERTS].read()
 
 
 def stream_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record the first load, intraday ones too, that passed each subscriber's level."""
+    """Notify each subscriber once, on the first load beyond their level, even during trading.
+
+    One row per rule that was ever met, with that load. A later correction does not undo it.
+    """
     store = _catch_up(spark, data_dir, HISTORY, quotes.record_first_rule_hits)
     return store[quotes.FIRST_RULE_HITS].read()
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitor hour by hour how many answers the quote service gave and how many were usable."""
+    """Feed a dashboard of the quote service's reliability.
+
+    One row per clock hour, with responses, valid responses, quotes and bytes, and the exchanges
+    that got no valid answer.
+    """
     store = _catch_up(spark, data_dir, PAYLOADS, feed.update_feed_health)
     return store[feed.FEED_HEALTH].read()
 
 
 def stream_poll_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each exchange's polls into unbroken stretches; the gaps are stops of the poller."""
+    """Reveal when the poller was down.
+
+    One row per exchange and stretch of polls less than 90 minutes apart. The time between two rows
+    is a stop.
+    """
     store = _catch_up(spark, data_dir, PAYLOADS, feed.update_poll_sessions)
     return store[feed.POLL_SESSIONS].read()
 

@@ -1,12 +1,11 @@
 """Tables kept up to date from a stream of loads, which come late, out of order and twice."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.alerts.incremental import USUAL_GAP_DAYS, recent_alerts
 from closebell.alerts.rules import match_rules
+from closebell.functions.dates import with_days_before
 from closebell.functions.numbers import PRICE
 from closebell.functions.prices import moved_by
 from closebell.operators.series import latest_values
@@ -69,7 +68,7 @@ def maintain_move_alerts(
     quotes, alerts = store[CURRENT_QUOTES], store[MOVE_ALERTS]
     day, since = F.col("eod_date"), F.col("since")
     recent = (
-        quotes.read_from(earliest - timedelta(days=USUAL_GAP_DAYS))
+        quotes.read_from(min(with_days_before([earliest], USUAL_GAP_DAYS)))
         .join(touched, LISTING)
         .where(day >= F.date_sub(since, USUAL_GAP_DAYS))
     )

@@ -17,7 +17,11 @@ CUTOVER = datetime(2023, 7, 1)
 
 
 def vault_load(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME) -> DataFrame:
-    """Load the unapplied responses into a vault of the history, and list the versions they add."""
+    """Build a vault of the history, then feed it the responses that are not loaded yet.
+
+    One row per quote version that the second step adds, saying whether its symbol or listing is new
+    and whether it replaces a version.
+    """
     store = Store.scratch(spark, data_dir)
     loading.load_vault(store, store[HISTORY].read(), HISTORY.name)
     before = store[QUOTE_SATELLITE].version
@@ -26,7 +30,10 @@ def vault_load(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME)
 
 
 def vault_hub_load(spark: SparkSession, data_dir: str, cutover: datetime = CUTOVER) -> DataFrame:
-    """Register every exchange and symbol of the history in its hub, once."""
+    """Register every exchange and symbol of the history in its hub, once.
+
+    One row per hub and business key, with its hash key and the time it was first loaded.
+    """
     store = Store.scratch(spark)
     for loads in _two_runs(spark, data_dir, cutover):
         for hub in HUBS:
@@ -35,7 +42,10 @@ def vault_hub_load(spark: SparkSession, data_dir: str, cutover: datetime = CUTOV
 
 
 def vault_link_load(spark: SparkSession, data_dir: str, cutover: datetime = CUTOVER) -> DataFrame:
-    """Register every listing of the history in the link between the hubs, once."""
+    """Register every listing of the history in the link between the hubs, once.
+
+    One row per listing, with its own hash key, those of its hubs and the time it was first loaded.
+    """
     store = Store.scratch(spark)
     for loads in _two_runs(spark, data_dir, cutover):
         loading.register_listings(store, loads, HISTORY.name)
@@ -46,7 +56,11 @@ def vault_link_load(spark: SparkSession, data_dir: str, cutover: datetime = CUTO
 def vault_satellite_load(
     spark: SparkSession, data_dir: str, cutover: datetime = CUTOVER
 ) -> DataFrame:
-    """Keep a numbered version of each quote for every load that changed its values."""
+    """Boil the history down to the loads that changed something.
+
+    One row per version of a quote, numbered from 1. A value that is changed and then restored makes
+    three versions.
+    """
     store = Store.scratch(spark)
     for loads in _two_runs(spark, data_dir, cutover):
         loading.load_vault(store, loads, HISTORY.name)
@@ -54,7 +68,10 @@ def vault_satellite_load(
 
 
 def vault_current_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the history as a vault and read the latest version of every quote out of it."""
+    """Store the history as a vault, and rebuild the current quotes from the vault alone.
+
+    One row per listing and date, with the values of its latest version.
+    """
     store = Store.scratch(spark)
     loading.load_vault(store, read_table(spark, data_dir, HISTORY), HISTORY.name)
     return reading.vault_current_quotes(store)

@@ -41,8 +41,8 @@ BROKEN_PAYLOADS = [
 ]
 
 
-def write_awkward_export(folder: Path) -> None:
-    chance = random.Random(7)
+def write_awkward_export(folder: Path, seed: int = 7) -> None:
+    chance = random.Random(seed)
     payloads = list(_payloads(chance))
     _write(
         folder,

@@ -14,7 +14,10 @@ from tests.builders import arrow_table, jan, rows_of
 
 
 def make_client():
-    """A made-up quote service whose one symbol closes at the day of the month."""
+    """A made-up quote service whose one symbol closes at the day of the month.
+
+    It is a closure, so that it travels to the tasks without their having to import the tests.
+    """
     return lambda se, quote_date: f"<R><L><Q Symbol='A' Close='{quote_date[-2:]}'/></L></R>"
 
 
@@ -45,10 +48,12 @@ def test_cycles_fetch_load_and_alert_from_a_cold_start(spark, store, tmp_path, c
     assert obsolete and all(Path(folder).is_dir() and folder not in in_use for folder in obsolete)
 
 
-def test_every_query_is_listed_with_its_purpose(capsys):
+def test_every_query_is_listed_and_documented_with_its_purpose(capsys):
     main(["list"])
     purposes = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert list(purposes) == list(named_queries())
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert all(f"### {name}\n\n{purpose}" in guide for name, purpose in purposes.items())
 
 
 @pytest.mark.parametrize("command", [["query", "nothing", "--data"], ["backfill", "--store"]])
