@@ -1,7 +1,5 @@
 """Alerts from a listing's own recent prices and volumes."""
 
-import operator
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,13 +40,13 @@ def year_extreme_alerts(history: DataFrame, days: int = 364, min_quotes: int = 2
     past_year = {
         "top": Mergeable(F.struct(close, "eod_date"), F.max, F.greatest),
         "bottom": Mergeable(F.struct((-close).alias("close"), "eod_date"), F.max, F.greatest),
-        "quotes": Mergeable(close, F.count, operator.add),
     }
-    series = price_series(history).select(*QUOTE_KEY, close).repartition(*LISTING)
+    has_enough = F.datediff("eod_date", F.lag("eod_date", min_quotes).over(by_date())) <= days
+    series = price_series(history).select(*QUOTE_KEY, close, has_enough.alias("has_enough"))
     quotes = with_trailing_days(series, LISTING, days, past_year, include_current=False)
     is_high, is_low = close > top["close"], -close > bottom["close"]
     record = F.when(is_high, top).otherwise(bottom)
-    return quotes.where((F.col("quotes") >= min_quotes) & (is_high | is_low)).select(
+    return quotes.where(F.col("has_enough") & (is_high | is_low)).select(
         *QUOTE_KEY,
         F.when(is_high, "high").otherwise("low").alias("kind"),
         close,

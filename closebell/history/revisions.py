@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import closing_time, run_clock
@@ -11,52 +11,47 @@ from closebell.operators.skew import Groups
 from closebell.tables import QUOTE_KEY, VALUES
 
 
-def with_change_flag(loads: DataFrame) -> DataFrame:
-    """The distinct loads, with ``changed`` true where the values differ from the load before."""
-    quotes = Groups.measure(loads, QUOTE_KEY)
-    chained = quotes.with_previous(loads, "load_date", VALUES)
-    changed = F.col("previous").isNotNull() & (values_of("previous") != values_of())
-    return chained.withColumn("changed", changed).drop("previous")
+def summarise_loads(loads: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregate each quote's distinct loads; one is ``changed`` if unlike the load before it."""
+
+    def summary(quotes: Groups, rows: DataFrame) -> DataFrame:
+        changed = F.isnotnull("previous") & (values_of("previous") != values_of())
+        chained = quotes.with_previous(rows, "load_date", VALUES).withColumn("changed", changed)
+        return chained.groupBy(*QUOTE_KEY).agg(*aggregates)
+
+    return Groups.measure(loads, QUOTE_KEY).apply(summary, loads)
 
 
 def quotes_as_known(history: DataFrame, moment: datetime) -> DataFrame:
     """The quotes as they stood at a moment, when each next changed, and whether it stands today."""
     loaded, then = F.col("load_date"), run_clock(moment)
     known_since = F.when(loaded <= then, loaded)
-    quotes = (
-        with_change_flag(history)
-        .groupBy(*QUOTE_KEY)
-        .agg(
-            F.max_by(values_of(), known_since).alias("known"),
-            F.max_by(values_of(), loaded).alias("latest"),
-            F.max(known_since).alias("load_date"),
-            F.min(F.when(F.col("changed") & (loaded > then), loaded)).alias("changed_at"),
-        )
-    )
-    still_current = (F.col("known") == F.col("latest")).alias("still_current")
-    return quotes.where(loaded.isNotNull()).select(
-        *QUOTE_KEY, "known.*", "load_date", "changed_at", still_current
+    known = [F.max_by(name, known_since).alias(name) for name in VALUES]
+    quotes = summarise_loads(
+        history,
+        *known,
+        F.max(known_since).alias("load_date"),
+        F.min(F.when(F.col("changed") & (loaded > then), loaded)).alias("changed_at"),
+        _equal_latest_values(known).alias("still_current"),
     )
+    return quotes.where(loaded.isNotNull())
 
 
 def quote_restatements(history: DataFrame) -> DataFrame:
     """The quotes that changed between loads after the close, and whether that was taken back."""
     loaded = F.col("load_date")
-    quotes = (
-        with_change_flag(history.where(loaded >= closing_time(F.col("eod_date"))))
-        .groupBy(*QUOTE_KEY)
-        .agg(
-            F.count_if("changed").alias("restatements"),
-            F.min_by(values_of(), loaded).alias("first"),
-            F.max_by(values_of(), loaded).alias("last"),
-            F.max(F.when(F.col("changed"), loaded)).alias("last_restated"),
-        )
-    )
-    return quotes.where(F.col("restatements") > 0).select(
-        *QUOTE_KEY,
-        "restatements",
-        F.col("first.close").alias("first_close"),
-        F.col("last.close").alias("last_close"),
-        "last_restated",
-        (F.col("first") == F.col("last")).alias("taken_back"),
+    first = [F.min_by(name, loaded).alias(name) for name in VALUES]
+    quotes = summarise_loads(
+        history.where(loaded >= closing_time(F.col("eod_date"))),
+        F.count_if("changed").alias("restatements"),
+        F.min_by("close", loaded).alias("first_close"),
+        F.max_by("close", loaded).alias("last_close"),
+        F.max(F.when(F.col("changed"), loaded)).alias("last_restated"),
+        _equal_latest_values(first).alias("taken_back"),
     )
+    return quotes.where(F.col("restatements") > 0)
+
+
+def _equal_latest_values(values: list[Column]) -> Column:
+    latest = (F.max_by(name, "load_date").alias(name) for name in VALUES)
+    return F.struct(*values) == F.struct(*latest)

@@ -22,10 +22,13 @@ def nearest_rank(
         reached = F.col("position") * 100 >= F.col("group_total") * percent
         return F.min(F.when(reached, F.col(value)))
 
-    tallies = groups.gathered(rows).groupBy(*groups.keys, value).count()
-    found = [first_reaching(percent).alias(name) for name, percent in percents.items()]
-    return (
-        groups.with_position(tallies, value, F.col("count"))
-        .groupBy(*groups.keys)
-        .agg(F.max("group_total").alias("group_total"), *found, *others)
-    )
+    def percentiles(part: Groups, values: DataFrame) -> DataFrame:
+        tallies = part.gathered(values).groupBy(*part.keys, value).count()
+        found = [first_reaching(percent).alias(name) for name, percent in percents.items()]
+        return (
+            part.with_position(tallies, value, F.col("count"))
+            .groupBy(*part.keys)
+            .agg(F.max("group_total").alias("group_total"), *found, *others)
+        )
+
+    return groups.apply(percentiles, rows)

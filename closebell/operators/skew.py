@@ -8,7 +8,7 @@ the same either way, provided that the keys of an ordered pass are never null.
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -44,6 +44,7 @@ class Groups:
 
     keys: Sequence[str]
     crowded: Mapping[int, int] = field(default_factory=dict)
+    has_ordinary_keys: bool = True
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], row_cost: int = 1) -> "Groups":
@@ -62,6 +63,18 @@ class Groups:
         }
         return cls(keys, crowded)
 
+    def apply(self, work: Callable[["Groups", DataFrame], DataFrame], rows: DataFrame) -> DataFrame:
+        """Do work that treats each group by itself, separately for ordinary and for crowded keys.
+
+        However many steps it has, the ordinary keys then pay nothing for the crowded ones.
+        """
+        if not (self.crowded and self.has_ordinary_keys):
+            return work(self, rows)
+        is_crowded = _slot(self.keys).isin(list(self.crowded))
+        ordinary = work(Groups(self.keys), rows.where(~is_crowded))
+        crowd = work(replace(self, has_ordinary_keys=False), rows.where(is_crowded))
+        return ordinary.unionByName(crowd)
+
     def gathered(self, rows: DataFrame) -> DataFrame:
         """The rows partitioned by key if that is safe, so that later steps share one shuffle."""
         return rows if self.crowded else rows.repartition(*self.keys)
@@ -125,17 +138,18 @@ class Groups:
     def _scan(
         self, rows: DataFrame, order: str, scans: Mapping[str, _Scan], drop_copies: bool = False
     ) -> DataFrame:
-        group = Window.partitionBy(*self.keys).orderBy(order)
-        plain = {name: scan.within(group) for name, scan in scans.items()}
-        if not self.crowded:
-            return rows.withColumns(plain)
-        is_crowded = _slot(self.keys).isin(list(self.crowded))
-        crowd = rows.where(is_crowded)
-        sliced = self._scan_in_slices(crowd.distinct() if drop_copies else crowd, order, scans)
-        return rows.where(~is_crowded).withColumns(plain).unionByName(sliced)
+        def scanned(groups: Groups, part: DataFrame) -> DataFrame:
+            if groups.crowded:
+                return self._scan_in_slices(part.distinct() if drop_copies else part, order, scans)
+            group = Window.partitionBy(*self.keys).orderBy(order)
+            return part.withColumns({name: scan.within(group) for name, scan in scans.items()})
+
+        return self.apply(scanned, rows)
 
     def _scan_in_slices(self, rows: DataFrame, order: str, scans: Mapping[str, _Scan]) -> DataFrame:
-        ranges = rows.repartitionByRange(sum(self.crowded.values()), *self.keys, order)
+        # The number of tasks is fixed, or adaptive execution would merge slices that compress well.
+        tasks = sum(self.crowded.values())
+        ranges = rows.repartitionByRange(tasks, *self.keys, order)
         # Range bounds differ from one evaluation to the next, so the slices are written down.
         sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
         slice_key = [*self.keys, "_slice"]
@@ -149,7 +163,8 @@ class Groups:
         finished = {
             name: scan.combine(scan.within(one_slice), F.col(name)) for name, scan in scans.items()
         }
-        return sliced.join(carried, slice_key).withColumns(finished).drop("_slice")
+        spread = sliced.repartition(tasks, *slice_key)
+        return spread.join(carried, slice_key).withColumns(finished).drop("_slice")
 
     def _slices(self) -> Column:
         slices = F.lit(1)

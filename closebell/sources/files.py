@@ -9,7 +9,7 @@ class Folder:
     """A folder on a local disk, HDFS or an object store. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._path_class(path)
         self.file_system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.handle = self.file_system.makeQualified(given)

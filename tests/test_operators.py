@@ -2,6 +2,7 @@
 
 import operator
 import random
+from collections import Counter
 from datetime import date, timedelta
 from itertools import accumulate
 
@@ -56,6 +57,12 @@ def test_weighted_positions_carry_across_slices(skewed, groups):
     )
 
 
+def test_no_task_gets_most_of_a_crowded_key(skewed, groups):
+    placed = groups.with_position(skewed, "step").withColumn("task", F.spark_partition_id())
+    tasks = Counter(row.task for row in placed.collect() if row.key == "hot")
+    assert max(tasks.values()) < SIZES["hot"] / 3
+
+
 def test_a_salted_join_keeps_its_rows_and_spreads_the_hot_key(spark):
     session = cramped(spark, rows_per_task=100)
     session.conf.set("spark.sql.shuffle.partitions", 8)
