@@ -25,7 +25,7 @@ LARGE_MOVE = LinearModel(
     {INTERCEPT: 7.5, "move_5": 0.0, "move_20": 2.5, "move_60": 0.0, "move_all": 0.0},
 )
 _STILLNESS_FLOOR = 0.002
-_ROC_BINS = 10_000
+_ROC_BINS = 1_000
 
 
 def move_examples(history: DataFrame) -> DataFrame:

@@ -53,9 +53,9 @@ def update_feed_health(store: Store, payloads: DataFrame) -> None:
         F.zeroifnull(F.octet_length("payload")).alias("payload_bytes"),
     )
     seen.append(judged.distinct().join(seen.read(days), RESPONSE_KEY, "left_anti"))
-    touched = _with_hour(seen.read(days)).join(
-        _with_hour(payloads).select("hour_ms").distinct(), "hour_ms", "left_semi"
-    )
+    # At most 24 rows for each calendar day.
+    hours = F.broadcast(_with_hour(payloads).select("hour_ms").distinct())
+    touched = _with_hour(seen.read(days)).join(hours, "hour_ms", "left_semi")
     store[FEED_HEALTH].upsert(materialize(hourly_health(touched)), ["hour_ms"])
 
 
@@ -82,9 +82,8 @@ def update_poll_sessions(store: Store, payloads: DataFrame) -> None:
 
     since = F.col("since")
     arrivals = polls.groupBy("se").agg(F.min("fetch_ms").alias("since"))
-    within_reach = sessions.read().join(arrivals, "se").where(
-        F.col("last_fetch_ms") > since - SESSION_GAP_MS
-    )
+    is_within_reach = F.col("last_fetch_ms") > since - SESSION_GAP_MS
+    within_reach = sessions.read().join(arrivals, "se").where(is_within_reach)
     starts = arrivals.union(within_reach.select("se", "first_fetch_ms"))
     touched = materialize(starts.groupBy("se").agg(F.min(since).alias("since")))
     (earliest,) = touched.agg(utc_day(F.min(since))).first()
