@@ -22,6 +22,9 @@ class Folder:
         entries = self.file_system.listStatus(self.handle)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def holds(self, name: str) -> bool:
+        return self.file_system.exists(self._path_class(self.handle, name))
+
     def read_text(self, name: str) -> str:
         stream = self.file_system.open(self._path_class(self.handle, name))
         try:
@@ -38,5 +41,5 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.file_system.exists(target) or not self.file_system.rename(draft, target):
+        if self.holds(name) or not self.file_system.rename(draft, target):
             raise FileExistsError(f"{self.uri}/{name} was created by another writer")

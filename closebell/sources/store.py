@@ -11,6 +11,7 @@ Callers name those by their days, of which there are never more than the calenda
 
 import json
 import logging
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
@@ -33,6 +34,8 @@ UNDATED = date(1900, 1, 1)
 
 Days = Collection[date]
 
+_MANIFEST_NAME = "{:010}.json"
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -141,9 +144,15 @@ class Table:
 
     @property
     def version(self) -> int:
-        """The number of writes so far."""
-        numbers = (name.removesuffix(".json") for name in self._versions.names())
-        return max((int(number) for number in numbers if number.isdigit()), default=0)
+        """The number of writes so far. Hourly jobs leave too many to list, so it is bisected."""
+
+        def is_missing(version: int) -> bool:
+            return not self._versions.holds(_MANIFEST_NAME.format(version))
+
+        limit = 1
+        while not is_missing(limit):
+            limit *= 2
+        return bisect_left(range(1, limit), True, lo=limit // 2, key=is_missing)
 
     @property
     def batch(self) -> str | None:
@@ -267,7 +276,8 @@ class Table:
 
     def _commit(self, changed: Manifest) -> None:
         manifest = replace(changed, version=changed.version + 1)
-        self._versions.publish_text(f"{manifest.version:010}.json", json.dumps(asdict(manifest)))
+        name = _MANIFEST_NAME.format(manifest.version)
+        self._versions.publish_text(name, json.dumps(asdict(manifest)))
         logger.info("Wrote version %d of %s", manifest.version, self.spec.name)
         if self.store.on_commit:
             self.store.on_commit(self.spec)
@@ -276,7 +286,7 @@ class Table:
         version = self.version if version is None else version
         if not version:
             return Manifest(self.store.grain)
-        return Manifest(**json.loads(self._versions.read_text(f"{version:010}.json")))
+        return Manifest(**json.loads(self._versions.read_text(_MANIFEST_NAME.format(version))))
 
     def _day(self) -> Column:
         undated = date_literal(UNDATED)

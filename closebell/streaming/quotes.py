@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from closebell.alerts.incremental import USUAL_GAP_DAYS, recent_alerts
 from closebell.alerts.rules import match_rules
-from closebell.functions.dates import with_days_before
+from closebell.functions.dates import is_among, with_days_before
 from closebell.functions.numbers import PRICE
 from closebell.functions.prices import moved_by
 from closebell.operators.series import latest_values
@@ -44,13 +44,18 @@ FIRST_RULE_HITS = TableSpec(
 
 def merge_current_quotes(store: Store, loads: DataFrame) -> None:
     """Merge a batch into the current quotes. The latest ``load_date`` wins, whenever it arrives."""
+    table = store[CURRENT_QUOTES]
+    days = table.days(loads)
+    is_touched = is_among("eod_date", days)
     arrived = loads.withColumn("first_load_date", F.col("load_date"))
+    first_load = F.min("first_load_date").alias("first_load_date")
 
     def merged(stored: DataFrame) -> DataFrame:
-        first_load = F.min("first_load_date").alias("first_load_date")
-        return stored.unionByName(arrived).groupBy(*QUOTE_KEY).agg(*latest_values(), first_load)
+        rivals = stored.where(is_touched).unionByName(arrived)
+        winners = rivals.groupBy(*QUOTE_KEY).agg(*latest_values(), first_load)
+        return stored.where(~is_touched).unionByName(winners)
 
-    store[CURRENT_QUOTES].update(store[CURRENT_QUOTES].days(loads), merged)
+    table.update(days, merged)
 
 
 def maintain_move_alerts(

@@ -30,6 +30,12 @@ def test_a_table_that_was_never_written_is_empty(store):
     assert rows.isEmpty()
 
 
+def test_the_version_counts_every_write(store, tmp_path):
+    for writes in range(20):
+        assert store[HISTORY].version == writes
+        store[HISTORY].adopt(str(tmp_path))
+
+
 def test_readers_keep_the_version_they_started_with(spark, store):
     table = store[HISTORY]
     table.append(quotes(spark, {jan(2): 1}))
