@@ -1,4 +1,4 @@
-"""The named queries: the public functions of each package's ``queries`` module.
+"""The named queries on quotes: the public functions of each package's ``queries`` module.
 
 A query takes a session and a data folder. Where DuckDB SQL can state its result, that
 statement lies in the package's ``sql`` folder under the query's name, as an independent check.
@@ -14,6 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+PACKAGES = (
+    "alerts",
+    "analytics",
+    "control",
+    "history",
+    "models",
+    "payloads",
+    "plans",
+    "sketches",
+    "sources",
+    "streaming",
+    "vault",
+)
+
 _PACKAGE_DIR = Path(__file__).parent
 _USES = re.compile(r"^-- uses: (.*)$", re.MULTILINE)
 
@@ -21,8 +35,8 @@ _USES = re.compile(r"^-- uses: (.*)$", re.MULTILINE)
 def named_queries() -> dict[str, Query]:
     """Every query by name, grouped by package."""
     found = {}
-    for path in sorted(_PACKAGE_DIR.glob("*/queries.py")):
-        module = import_module(f"{__package__}.{path.parent.name}.queries")
+    for package in PACKAGES:
+        module = import_module(f"{__package__}.{package}.queries")
         for name, function in inspect.getmembers(module, inspect.isfunction):
             if function.__module__ == module.__name__ and not name.startswith("_"):
                 found[name] = function
@@ -31,7 +45,7 @@ def named_queries() -> dict[str, Query]:
 
 def sql_statements() -> dict[str, str]:
     """A self-contained DuckDB statement over the exported tables, for each query that has one."""
-    paths = sorted(_PACKAGE_DIR.glob("*/sql/*.sql"))
+    paths = sorted(path for name in PACKAGES for path in _PACKAGE_DIR.glob(f"{name}/sql/*.sql"))
     return {path.stem: with_shared_views(path.read_text()) for path in paths}
 
 

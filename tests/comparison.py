@@ -1,17 +1,17 @@
 """Comparing a query's result with that of its SQL statement in DuckDB."""
 
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from closebell.tables import EXPORTED
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
-        for spec in EXPORTED:
-            database.read_parquet(spec.export_path(data_dir)).create_view(spec.name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path)).create_view(path.stem)
         return pa.table(database.sql(sql))
 
 
