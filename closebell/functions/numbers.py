@@ -8,8 +8,8 @@ PRICE = "decimal(18,4)"
 _MANTISSA = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _PLAIN_NUMBER = _MANTISSA + r" *+\z"
 _NUMBER = _MANTISSA + r"(?:[eE][+-]?[0-9]++)? *+\z"
-# Zero with an exponent, and exponents far below zero, which a cast refuses or takes very long on.
-_VANISHING = r"^ *+[+-]?[0.]++[eE]|[eE]-0*+[0-9]{6}"
+_ZERO = r"^ *+[+-]?[0.]++[eE]"
+_WIDEST_TYPE_DIGITS = 20
 
 
 def is_number(text: Column) -> Column:
@@ -28,5 +28,8 @@ def to_volume(text: Column) -> Column:
 
 
 def _castable(text: Column) -> Column:
-    scientific = F.when(text.rlike(_VANISHING), "0").otherwise(text)
+    """Even ``try_cast`` throws on extreme exponents, so those are settled here."""
+    exponent = F.regexp_extract(text, "[eE]([+-]?[0-9]+)", 1).try_cast("double")
+    reach = F.length(text) + _WIDEST_TYPE_DIGITS
+    scientific = F.when(text.rlike(_ZERO) | (exponent < -reach), "0").when(exponent <= reach, text)
     return F.when(text.rlike(_PLAIN_NUMBER), text).when(is_number(text), scientific)
