@@ -1,5 +1,6 @@
 """Small files and folder listings, through the file system that Spark itself is set up to use."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,12 @@ class Folder:
         entries = self.file_system.listStatus(self.handle)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def matching(self, glob: str) -> list[str]:
+        """The paths below this folder that a glob matches."""
+        own = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri)
+        entries = self.file_system.globStatus(self._path_class(f"{own}/{glob}")) or []
+        return [entry.getPath().toString() for entry in entries]
+
     def holds(self, name: str) -> bool:
         return self.file_system.exists(self._path_class(self.handle, name))
 

@@ -1,6 +1,7 @@
 """The landing folder: one file per response, under ``se=/quote_date=/fetch_ms=`` folders."""
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from datetime import date
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -14,6 +15,9 @@ from closebell.tables import PAYLOADS, RESPONSE_KEY
 
 FILE_NAME = "payload.xml"
 
+# Spark would silently skip files a week older than the newest, such as a backlog that was moved in.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _KEYS_IN_PATH = "/se=([^/]*)/quote_date=([^/]*)/fetch_ms=(-?[0-9]+)/[^/]*$"
 _SCAN_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.xml"}
@@ -43,16 +47,34 @@ def land_payloads(payloads: DataFrame, landing: str) -> int:
     return contents.mapInArrow(write_files, "files bigint").agg(F.sum("files")).first()[0] or 0
 
 
-def payload_scan(spark: SparkSession, landing: str) -> DataFrame:
-    """Read every landed file whole, with the request keys that its path carries."""
+def payload_scan(
+    spark: SparkSession,
+    landing: str,
+    exchanges: Collection[str] | None = None,
+    days: Collection[date] | None = None,
+) -> DataFrame:
+    """Read the landed files whole, with the request keys that their paths carry.
+
+    Spark keeps an entry for every file that it lists. So name the ``exchanges`` or ``days`` of a
+    large landing folder, and only their folders are listed.
+    """
+    folders = [landing]
+    if exchanges is not None or days is not None:
+        dates = None if days is None else [f"{day:%Y%m%d}" for day in days]
+        folders = Folder(spark, landing).matching(
+            f"se={_any_of(exchanges)}/quote_date={_any_of(dates)}"
+        )
+    if not folders:
+        return PAYLOADS.empty(spark)
     reader = spark.read.format("binaryFile").schema(_FILE_SCHEMA).options(**_SCAN_OPTIONS)
-    return _as_responses(reader.load(landing))
+    return _as_responses(reader.load(folders))
 
 
-def payload_stream(spark: SparkSession, landing: str) -> DataFrame:
-    """The same rows as ``payload_scan``, as a stream of the files that land."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**_SCAN_OPTIONS)
-    return _as_responses(reader.load(landing))
+def payload_stream(spark: SparkSession, landing: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
+    """The same rows as ``payload_scan``, as a stream of the files that land, however old."""
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    limited = reader.options(**_SCAN_OPTIONS, **ANY_FILE_AGE, maxBytesPerTrigger=bytes_per_batch)
+    return _as_responses(limited.load(landing))
 
 
 def open_landing(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -66,6 +88,10 @@ def request_folder(base: str, se: str, quote_date: str) -> str:
     return f"{base}/se={quote(se, safe='')}/quote_date={quote(quote_date, safe='')}"
 
 
+def _any_of(keys: Collection[str] | None) -> str:
+    return "*" if keys is None else "{" + ",".join(quote(key, safe="") for key in set(keys)) + "}"
+
+
 def _write_file(file_system: pyarrow.fs.FileSystem, folder: str, content: bytes) -> None:
     draft, target = f"{folder}/_draft-{uuid4().hex}", f"{folder}/{FILE_NAME}"
     if file_system.get_file_info(target).is_file:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebell.sources.store import Store
 from closebell.streaming import feed, loader, quotes
-from closebell.streaming.runner import BatchFunction, replay, start
+from closebell.streaming.runner import BatchFunction, replay_table, start
 from closebell.tables import HISTORY, PAYLOADS, TableSpec
 
 
@@ -68,6 +68,6 @@ def stream_poll_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _catch_up(spark: SparkSession, data_dir: str, source: TableSpec, job: BatchFunction) -> Store:
     store = Store.scratch(spark, data_dir)
-    stream = replay(store[source].read(), source)
+    stream = replay_table(spark, data_dir, source)
     start(store, job.__name__, stream, job).awaitTermination()
     return store

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from closebell.sources.landing import ANY_FILE_AGE
 from closebell.sources.scratch import scratch_path, scratch_scope
-from closebell.sources.store import Store
+from closebell.sources.store import Store, read_table
 from closebell.tables import TableSpec
 
 BatchFunction = Callable[[Store, DataFrame], None]
@@ -17,8 +18,8 @@ BatchFunction = Callable[[Store, DataFrame], None]
 def read_inbox(
     spark: SparkSession, inbox: str, spec: TableSpec, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of the Parquet files that appear anywhere under a folder, as a stream."""
-    reader = spark.readStream.schema(spec.schema).option("recursiveFileLookup", "true")
+    """The rows of the Parquet files of any age that appear under a folder, as a stream."""
+    reader = spark.readStream.schema(spec.schema).options(recursiveFileLookup=True, **ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(inbox)
@@ -34,6 +35,17 @@ def replay(rows: DataFrame, spec: TableSpec, batches: int = 2) -> DataFrame:
     return read_inbox(spark, inbox, spec, math.ceil(files / batches))
 
 
+def replay_table(
+    spark: SparkSession, data_dir: str, spec: TableSpec, batches: int = 2
+) -> DataFrame:
+    """Replay a table of a data folder. An export with a file per batch is read in place."""
+    rows = read_table(spark, data_dir, spec)
+    files = len(rows.inputFiles())
+    if files < batches or Store(spark, data_dir).exists():
+        return replay(rows, spec, batches)
+    return read_inbox(spark, spec.export_path(data_dir), spec, math.ceil(files / batches))
+
+
 def start(
     store: Store, name: str, stream: DataFrame, apply_batch: BatchFunction, every: str | None = None
 ) -> StreamingQuery:

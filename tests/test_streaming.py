@@ -1,5 +1,7 @@
 """The streaming jobs: late and repeated rows, restarts, and stops in the middle of a batch."""
 
+import os
+import time
 from contextlib import suppress
 from datetime import date
 from itertools import count
@@ -12,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from closebell.sources.landing import land_payloads, payload_stream
 from closebell.sources.store import Store
 from closebell.streaming import feed, loader, quotes
-from closebell.streaming.runner import read_inbox, replay, start
+from closebell.streaming.runner import read_inbox, replay, replay_table, start
 from closebell.tables import ALERT_RULES, APPLIED, FILE_LOG, HISTORY, PAYLOADS
 from tests.builders import (
     arrow_table,
@@ -77,6 +79,36 @@ def test_the_loader_follows_a_landing_folder_across_restarts(spark, store, tmp_p
     assert flags == [("Y", "Y")]
 
 
+@pytest.mark.parametrize("reader", ["inbox", "landing"])
+def test_a_file_that_is_a_year_old_when_it_is_moved_in_is_read(spark, store, tmp_path, reader):
+    folder, seen = tmp_path / reader, []
+    folder.mkdir()
+    for fetch_ms, age_days in [(1, 0), (2, 400)]:
+        rows, before = [response(jan(2), fetch_ms, xml(A=1))], set(folder.rglob("*"))
+        if reader == "inbox":
+            pq.write_table(arrow_table(PAYLOADS, rows), folder / f"{fetch_ms}.parquet")
+        else:
+            land_payloads(frame(spark, PAYLOADS, rows), str(folder))
+        for path in set(folder.rglob("*")) - before:
+            os.utime(path, (time.time() - age_days * 86_400,) * 2)
+        inbox = read_inbox(spark, str(folder), PAYLOADS)
+        stream = inbox if reader == "inbox" else payload_stream(spark, str(folder))
+        start(
+            store, "job", stream, lambda _, batch: seen.extend(batch.collect())
+        ).awaitTermination()
+    assert [row.fetch_ms for row in seen] == [1, 2]
+
+
+def test_an_export_of_several_files_is_replayed_where_it_lies(spark, store, tmp_path):
+    history = frame(spark, HISTORY, [quote(jan(day), day) for day in range(1, 31)])
+    history.repartition(4).write.parquet(HISTORY.export_path(str(tmp_path)))
+    batches = []
+    stream = replay_table(spark, str(tmp_path), HISTORY).selectExpr("input_file_name()")
+    start(store, "job", stream, lambda _, batch: batches.append(batch.collect())).awaitTermination()
+    files = [name for batch in batches for (name,) in batch]
+    assert len(batches) == 2 and len(files) == 30 and all(str(tmp_path) in name for name in files)
+
+
 def test_a_loader_batch_can_be_repeated_after_any_write(spark):
     batch = frame(spark, PAYLOADS, [response(jan(2), 1, xml(A=1)), response(jan(3), 1, None)])
 
