@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.prices import differs_by, moved_by
-from closebell.operators.series import by_date, price_series, with_previous_close
+from closebell.operators.series import by_date, by_listing, listing_series, with_previous_close
 from closebell.operators.trailing import before
 from closebell.settings import MOVE_ALERT_PERCENT
 from closebell.tables import QUOTE_KEY
@@ -21,7 +21,7 @@ def alert_corrections(history: DataFrame, percent: float = MOVE_ALERT_PERCENT) -
         figures = F.struct(usable.alias("close"), previous.alias("prev_close"))
         return F.when(differs_by(usable, previous, percent), figures)
 
-    closes = history.groupBy(*QUOTE_KEY).agg(
+    closes = by_listing(history).groupBy(*QUOTE_KEY).agg(
         F.min_by("close", "load_date").alias("old"), F.max_by("close", "load_date").alias("new")
     )
     old, new = F.col("old"), F.col("new")
@@ -48,7 +48,7 @@ def alert_backtest(
     ahead = F.array(*(F.lead(close, quotes).over(by_date()) for quotes in horizons))
     rose = close > F.col("prev_close")
     return (
-        with_previous_close(price_series(history))
+        with_previous_close(listing_series(history))
         .withColumn("ahead", F.map_from_arrays(F.lit(list(horizons)), ahead))
         .where(moved_by(min(percents)))
         .withColumn("threshold_pct", F.explode(F.lit(list(percents))))

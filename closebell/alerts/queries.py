@@ -74,7 +74,8 @@ def trailing_stop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the move alerts that are real from those due to splits, bad prices and gaps.
 
-    One row per 10% move, with its most likely ``cause``.
+    One row per 10% move, with its most likely ``cause``. A jump that only later quotes can tell
+    from a split or a feed error is ``unconfirmed``.
     """
     return triage.alert_triage(read_table(spark, data_dir, HISTORY))
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.numbers import PRICE
-from closebell.operators.series import by_date, current_quotes, price_series, series_arrays
+from closebell.operators.series import by_date, listing_quotes, listing_series, series_arrays
 from closebell.operators.trailing import Mergeable, last_n_total, so_far, with_trailing_days
 from closebell.tables import LISTING, QUOTE_KEY
 
@@ -15,7 +15,7 @@ def average_cross_alerts(history: DataFrame, fast: int = 20, slow: int = 50) ->
     """The quotes at which the fast average close rises above the slow one, or stops being above."""
     fast_sum, slow_sum, is_high = F.col("fast_sum"), F.col("slow_sum"), F.col("is_high")
     return (
-        price_series(history)
+        listing_series(history)
         .withColumn("total", F.sum("close").over(so_far(by_date())))
         .withColumn("quote_no", F.row_number().over(by_date()))
         .withColumn("fast_sum", last_n_total(F.col("total"), fast, by_date()))
@@ -42,7 +42,7 @@ def year_extreme_alerts(history: DataFrame, days: int = 364, min_quotes: int = 2
         "bottom": Mergeable(F.struct((-close).alias("close"), "eod_date"), F.max, F.greatest),
     }
     has_enough = F.datediff("eod_date", F.lag("eod_date", min_quotes).over(by_date())) <= days
-    series = price_series(history).select(*QUOTE_KEY, close, has_enough.alias("has_enough"))
+    series = listing_series(history).select(*QUOTE_KEY, close, has_enough.alias("has_enough"))
     quotes = with_trailing_days(series, LISTING, days, past_year, include_current=False)
     is_high, is_low = close > top["close"], -close > bottom["close"]
     record = F.when(is_high, top).otherwise(bottom)
@@ -65,7 +65,7 @@ def volume_spike_alerts(history: DataFrame, factor: int = 5, quotes: int = 20) -
     twice_usual = earlier[(quotes - 1) // 2].cast("decimal(20)") + earlier[quotes // 2]
     usual = twice_usual.cast("double") / 2
     return (
-        current_quotes(history)
+        listing_quotes(history)
         .where(volume > 0)
         .withColumns(lags)
         .where(dwarfed * 2 >= quotes)
@@ -95,7 +95,7 @@ def trailing_stop_alerts(history: DataFrame, fall_percent: int = 15) -> DataFram
             .otherwise(reached)
         )
 
-    listings = series_arrays(price_series(history))
+    listings = series_arrays(listing_series(history))
     start = state(F.col("series")[0], F.array().cast(_STOP_ALERTS))
     alerts = F.aggregate("series", start, step)["alerts"]
     return listings.select(*LISTING, F.posexplode(alerts).alias("place", "alert")).select(

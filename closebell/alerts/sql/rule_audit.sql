@@ -3,6 +3,7 @@ SELECT rule_id, subscriber_id,
             WHEN se IS NULL OR symbol IS NULL THEN 'no_listing'
             WHEN threshold IS NULL THEN 'no_threshold'
             WHEN valid_to < valid_from THEN 'empty_period'
+            WHEN rule_kind = 'below' AND threshold <= 0.0001 THEN 'unreachable_level'
             WHEN first_date IS NULL THEN 'unknown_listing'
             WHEN valid_to < first_date THEN 'ends_before_listing'
             WHEN row_number() OVER alike > 1 THEN 'duplicate' END AS fault

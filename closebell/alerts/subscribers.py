@@ -1,9 +1,10 @@
 """What to tell subscribers: a daily digest of their alerts, and which rules are useless."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.alerts.rules import RULE_KINDS, rejection_reason
+from closebell.functions.prices import TICKS_PER_UNIT
 from closebell.operators.skew import Groups
 from closebell.tables import LISTING
 
@@ -26,6 +27,7 @@ def rule_audit(rules: DataFrame, history: DataFrame) -> DataFrame:
     compared = Groups.measure(defined, ["definition"]).join(defined, originals, ["rule_id"])
     fault = (
         F.when(F.col("valid_to") < F.col("valid_from"), "empty_period")
+        .when(_is_out_of_reach(), "unreachable_level")
         .when(F.isnull("first_date"), "unknown_listing")
         .when(F.col("valid_to") < F.col("first_date"), "ends_before_listing")
         .when(F.col("original_id") < F.col("rule_id"), "duplicate")
@@ -36,3 +38,8 @@ def rule_audit(rules: DataFrame, history: DataFrame) -> DataFrame:
         .select("rule_id", "subscriber_id", F.coalesce(rejection_reason(), fault).alias("fault"))
         .dropna(subset="fault")
     )
+
+
+def _is_out_of_reach() -> Column:
+    """Whether a rule waits for a close below the smallest that counts, which is one tick."""
+    return (F.col("rule_kind") == "below") & (F.col("threshold") * TICKS_PER_UNIT <= 1)

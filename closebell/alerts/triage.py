@@ -1,38 +1,88 @@
-"""Sorting move alerts into real moves and artefacts of the data, before anyone is woken up."""
+"""Sorting move alerts into real moves and artefacts of the data, before anyone is woken up.
 
-from pyspark.sql import DataFrame
+An alert is sent when its quote is the listing's newest, so most evidence comes from that very day:
+the quote's own range, the symbol's other exchanges and the size of the jump. Where only later
+quotes can decide, the cause is ``unconfirmed`` until they arrive.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.alerts.incremental import USUAL_GAP_DAYS
 from closebell.functions.dates import closing_time
-from closebell.functions.prices import moved_by
+from closebell.functions.prices import differs_by, moved_by
 from closebell.history.splits import with_split_ratio
-from closebell.operators.series import by_date, price_series, with_previous_close
+from closebell.operators.series import by_date, listing_series, with_previous_close
+from closebell.operators.skew import Groups
 from closebell.settings import MOVE_ALERT_PERCENT
+from closebell.sources.scratch import materialize
 from closebell.tables import QUOTE_KEY
 
-# A close that is this many times above or below both its neighbours is taken for a feed error.
+# A jump by this factor is taken for a feed error if it is undone within so many quotes.
 BAD_PRICE_FACTOR = 3
+BAD_PRICE_QUOTES = 2
+# A jump by this factor is one too if most of the symbol's other exchanges did not move.
+LONE_JUMP_FACTOR = 1.5
+
+_SECURITY_DAY = ["symbol", "eod_date"]
 
 
 def alert_triage(history: DataFrame, percent: float = MOVE_ALERT_PERCENT) -> DataFrame:
     """Every move alert with its most likely ``cause``; only ``market`` is a plain price move."""
+    series = with_split_ratio(with_previous_close(listing_series(history)))
+    judged = _with_own_cause(series, percent).select(*QUOTE_KEY, "close", "prev_close", "cause")
+    quotes = materialize(judged.where(F.col("prev_close").isNotNull()))
+    # The alerting exchange is among those that moved, so a tie means that most others did not.
+    calm = F.count_if(~moved_by(percent)) >= F.count_if(moved_by(percent))
+    securities = quotes.groupBy(*_SECURITY_DAY).agg(calm.alias("calm_elsewhere"))
+    alerts = quotes.where(moved_by(percent))
+    is_lone = F.col("calm_elsewhere") & _apart(
+        F.col("close"), F.col("prev_close"), LONE_JUMP_FACTOR
+    )
+    is_open = F.col("cause").isin("unconfirmed", "unfinished_day", "market")
+    cause = F.when(is_lone & is_open, "bad_price").otherwise(F.col("cause"))
+    compared = Groups.measure(alerts, _SECURITY_DAY).join(alerts, securities, ["se"])
+    return compared.select(*QUOTE_KEY, "close", "prev_close", cause.alias("cause"))
+
+
+def _with_own_cause(series: DataFrame, percent: float) -> DataFrame:
+    """Add the ``cause`` that a move would have by the listing's own quotes."""
     close, is_bad = F.col("close"), F.col("is_bad")
-    before, after = F.col("prev_close"), F.lead(close).over(by_date())
-    spike = (close >= before * BAD_PRICE_FACTOR) & (close >= after * BAD_PRICE_FACTOR)
-    dip = (close * BAD_PRICE_FACTOR <= before) & (close * BAD_PRICE_FACTOR <= after)
+    low, high = F.col("low"), F.col("high")
+    nearest_in_range = F.when((low > 0) & (low <= high), F.greatest(low, F.least(close, high)))
+    is_young = _close_at(BAD_PRICE_QUOTES).isNull()
+    is_doubtful = is_young & _apart(close, F.col("prev_close"), BAD_PRICE_FACTOR)
     cause = (
         F.when(F.col("split_ratio") != 1, "split")
         .when(is_bad, "bad_price")
         .when(F.lag(is_bad).over(by_date()), "after_bad_price")
+        .when(F.col("may_be_split") | is_doubtful, "unconfirmed")
         .when(F.datediff("eod_date", "prev_date") > USUAL_GAP_DAYS, "after_gap")
         .when(F.col("load_date") < closing_time(F.col("eod_date")), "unfinished_day")
         .otherwise("market")
     )
-    return (
-        with_split_ratio(with_previous_close(price_series(history)))
-        .withColumn("is_bad", spike | dip)
-        .withColumn("cause", cause)
-        .where(moved_by(percent))
-        .select(*QUOTE_KEY, "close", "prev_close", "cause")
+    flagged = series.withColumn(
+        "is_bad", differs_by(close, nearest_in_range, percent) | _is_undone()
     )
+    return flagged.withColumn("cause", cause)
+
+
+def _is_undone() -> Column:
+    """Whether the close is part of a short run far above or below the closes on both sides."""
+    close, runs = F.col("close"), []
+    for back in range(1, BAD_PRICE_QUOTES + 1):
+        for ahead in range(1, BAD_PRICE_QUOTES + 2 - back):
+            before, after = _close_at(-back), _close_at(ahead)
+            is_far = _apart(close, before, BAD_PRICE_FACTOR) & _apart(
+                close, after, BAD_PRICE_FACTOR
+            )
+            runs.append(is_far & ((close > before) == (close > after)))
+    return F.greatest(*runs)
+
+
+def _close_at(offset: int) -> Column:
+    return F.lead("close", offset).over(by_date())
+
+
+def _apart(first: Column, second: Column, factor: float) -> Column:
+    return (first >= second * factor) | (second >= first * factor)

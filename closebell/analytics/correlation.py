@@ -1,36 +1,32 @@
 """Listings of one exchange whose returns move almost as one.
 
-Each pair's correlation is taken over just the dates that both have, so no index can rule a pair
-out beforehand. Instead of joining listings into pairs, each exchange is cut into blocks, and every
-two blocks meet in one task as a few matrix products. A task's memory is bounded by the block size,
-a large exchange is spread over many tasks, and only the pairs that qualify ever become rows.
+Each pair's correlation is taken over just the dates that both have, so no index can rule a pair out
+beforehand. Instead of joining listings into pairs, each exchange is cut into blocks, and every two
+blocks meet in one task. A listing is shuffled once per block, so blocks are as large as a task's
+memory allows. The task cuts them into strips of listings that started at about the same time, and
+multiplies the strips that have enough dates in common. Only pairs that qualify ever become rows.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import combinations_with_replacement, product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.operators.components import connected_components, local_roots
 from closebell.operators.skew import Groups
-from closebell.operators.vectors import (
-    BLOCK_SIZE,
-    MIN_RETURNS,
-    days_in,
-    dense,
-    return_vectors,
-    with_blocks,
-)
+from closebell.operators.vectors import MIN_RETURNS, days_in, dense, return_vectors, with_blocks
 from closebell.sources.scratch import materialize
 from closebell.tables import LISTING
 
 # Sums of squares lose digits, so the screen lets near misses through to the exact computation.
 _SCREEN_SLACK = 1e-9
-_ROWS_PER_SCREEN = 512
+_RETURNS_PER_BLOCK = 4_000_000
 _PAIRS_IN_MEMORY = 4096
 
 
@@ -45,11 +41,15 @@ class Pairs(NamedTuple):
 
 @dataclass(frozen=True)
 class PairSearch:
-    """When two listings count as linked, and how many listings a task compares with how many."""
+    """When two listings count as linked, and how many of them make a block and a strip.
+
+    Without a ``block_size``, a block holds a fixed number of returns.
+    """
 
     min_correlation: float = 0.9
     min_common_days: int = MIN_RETURNS
-    block_size: int = BLOCK_SIZE
+    block_size: int | None = None
+    strip_size: int = 768
 
 
 def correlated_pairs(history: DataFrame, search: PairSearch = PairSearch()) -> DataFrame:
@@ -99,29 +99,54 @@ def comovement_groups(history: DataFrame, search: PairSearch = PairSearch()) ->
 def _search_tiles(
     vectors: DataFrame, search: PairSearch, report: Callable[[pa.Table, Pairs], dict], schema: str
 ) -> DataFrame:
-    """Search each tile, that is each two blocks of an exchange, and ``report`` on its pairs."""
+    """Search each tile, that is each two strips of an exchange, and ``report`` on its pairs."""
 
-    def search_tile(tile: pa.Table) -> pa.Table:
-        in_order = tile.sort_by("symbol")
-        return pa.table(report(in_order, _linked_pairs(in_order, search)))
+    def search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile, left, right in _tiles(pa.Table.from_batches(batches), search):
+            yield from pa.table(report(tile, _linked_pairs(tile, left, right, search))).to_batches()
 
     eligible = vectors.where(F.size("days") >= search.min_common_days)
+    (length,) = eligible.agg(F.avg(F.size("days"))).first()
+    block_size = search.block_size or int(_RETURNS_PER_BLOCK / (length or 1)) + 1
     return (
-        with_blocks(eligible, ["se"], search.block_size)
+        with_blocks(eligible, ["se"], block_size)
+        .withColumn("first_day", F.array_min("days"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        # Otherwise the join on the exchange would leave all its blocks in one task.
+        .repartition("se", "low", "high")
         .groupBy("se", "low", "high")
-        .applyInArrow(search_tile, schema)
+        .applyInArrow(search_blocks, schema)
     )
 
 
-def _linked_pairs(tile: pa.Table, search: PairSearch) -> Pairs:
+def _tiles(
+    blocks: pa.Table, search: PairSearch
+) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+    """Each two strips that could hold a pair, in symbol order, with the places of either's rows."""
+
+    def strips(block: pa.Scalar) -> list[tuple[pa.Table, np.ndarray]]:
+        rows = blocks.filter(pc.equal(blocks["block"], block)).sort_by("first_day")
+        parts = (rows.slice(at, search.strip_size) for at in range(0, len(rows), search.strip_size))
+        return [(part, days_in(part)) for part in parts]
+
+    low, high = blocks["low"][0], blocks["high"][0]
+    if low == high:
+        meetings = combinations_with_replacement(strips(low), 2)
+    else:
+        meetings = product(strips(low), strips(high))
+    for (left, left_days), (right, right_days) in meetings:
+        if len(np.intersect1d(left_days, right_days)) >= search.min_common_days:
+            both = left if left is right else pa.concat_tables([left, right])
+            order = pc.sort_indices(both["symbol"])
+            places = np.argsort(order.to_numpy())
+            yield both.take(order), places[: len(left)], places[-len(right) :]
+
+
+def _linked_pairs(tile: pa.Table, left: np.ndarray, right: np.ndarray, search: PairSearch) -> Pairs:
     returns = dense(tile, days_in(tile), missing=np.nan)
-    block, low, high = (tile[name].to_numpy() for name in ("block", "low", "high"))
-    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    strips = np.array_split(left, len(left) // _ROWS_PER_SCREEN + 1)
-    promising = np.vstack([_screen(returns[strip], returns[right], search) for strip in strips])
-    rows, columns = np.nonzero(np.triu(promising, 1) if low[0] == high[0] else promising)
+    promising = _screen(returns[left], returns[right], search)
+    rows, columns = np.nonzero(np.triu(promising, 1) if len(left) == len(tile) else promising)
     first, second = np.sort([left[rows], right[columns]], axis=0)
 
     common_days, correlation = np.empty(len(first), np.int64), np.empty(len(first))

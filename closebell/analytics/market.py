@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.functions.prices import ratio_order
-from closebell.operators.series import daily_returns, price_series, with_previous_close
+from closebell.operators.series import daily_returns, listing_series, with_previous_close
 from closebell.operators.trailing import so_far
 from closebell.tables import EXCHANGE_DAY
 
@@ -33,7 +33,7 @@ def exchange_daily_summary(history: DataFrame) -> DataFrame:
     close, prev_close = F.col("close"), F.col("prev_close")
     traded = F.greatest("volume", F.lit(0))
     days = (
-        with_previous_close(price_series(history))
+        with_previous_close(listing_series(history))
         .groupBy(*EXCHANGE_DAY)
         .agg(
             F.count("*").alias("listings"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.functions.prices import ratio_order, relative_change
-from closebell.operators.series import by_date, current_quotes, daily_returns, price_series
+from closebell.operators.series import by_date, daily_returns, listing_quotes, listing_series
 from closebell.operators.trailing import so_far
 from closebell.tables import LISTING, QUOTE_KEY
 
@@ -39,7 +39,7 @@ def period_bars(history: DataFrame, grains: tuple[str, ...] = ("week", "month"))
         for grain in grains
     ]
     return (
-        current_quotes(history)
+        listing_quotes(history)
         .repartition(*LISTING)
         .select("*", F.inline(F.array(*periods)))
         .groupBy(*LISTING, "grain", "period_start")
@@ -60,7 +60,7 @@ def max_drawdown(history: DataFrame) -> DataFrame:
     fall = F.when(close < peak, F.struct(ratio_order(close, peak), day, close, peak))
     back_at_peak = close >= worst["peak"]
     listings = (
-        price_series(history)
+        listing_series(history)
         .withColumn("peak", F.max(close).over(so_far(by_date())))
         .withColumn("worst", F.min(fall).over(Window.partitionBy(*LISTING)))
         .where(back_at_peak)

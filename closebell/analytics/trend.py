@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebell.operators.series import price_series, series_arrays
+from closebell.operators.series import listing_series, series_arrays
 from closebell.tables import LISTING
 
 
@@ -24,7 +24,9 @@ def smoothed_trend(
     closes = F.col("series.close").cast("array<double>")
     indicators = [exponential_average(closes, span).alias(f"ema_{span}") for span in spans]
     indicators.append(relative_strength(closes, rsi_span).alias(f"rsi_{rsi_span}"))
-    listings = series_arrays(price_series(history)).select(*LISTING, "series.eod_date", *indicators)
+    listings = series_arrays(listing_series(history)).select(
+        *LISTING, "series.eod_date", *indicators
+    )
     return listings.select(*LISTING, F.inline(F.arrays_zip(*listings.drop(*LISTING).columns)))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.control.calendar import trading_days_only
-from closebell.operators.series import by_date, price_series
+from closebell.operators.series import by_date, listing_series
 from closebell.operators.skew import Groups
 from closebell.tables import LISTING, QUOTE_KEY
 
@@ -37,7 +37,7 @@ def listing_lifecycle(history: DataFrame) -> DataFrame:
 def quote_gap_fill(history: DataFrame, holidays: DataFrame) -> DataFrame:
     """Carry each close forward over the trading days until the listing's next quote."""
     days_until_next = F.datediff(F.lead("eod_date").over(by_date()), "eod_date")
-    sources = price_series(history).select(
+    sources = listing_series(history).select(
         *LISTING,
         "close",
         F.col("eod_date").alias("source_date"),

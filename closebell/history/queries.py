@@ -110,6 +110,7 @@ def split_adjusted_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make prices comparable across share splits, which the feed does not announce.
 
     One row per series quote, with prices and volume restated in today's shares, the split found on
-    that day, if any, and a return that ignores it.
+    that day, if any, and a return that ignores it. ``may_be_split`` marks a jump too recent to
+    confirm.
     """
     return splits.split_adjusted_history(read_table(spark, data_dir, HISTORY))

@@ -1,50 +1,111 @@
-"""Share splits, inferred from the prices alone because the feed does not announce them.
+"""Share splits, inferred from the quotes because the feed does not announce them.
 
-A split is a jump by a simple ratio between two price levels that each last. That tells it from a
-bad price, which is gone a quote or two later, and from a crash, whose size is arbitrary.
+A split is a jump between two price levels that each last, which tells it from a bad price. What
+tells it from a crash is its size: a simple fraction, to within what that listing moves in a day. A
+lasting change of volume in the opposite direction supports it, but is not required, as many feeds
+show none.
 """
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebell.operators.series import by_date, price_series, with_previous_close
+from closebell.operators.series import by_date, listing_series, with_previous_close
 from closebell.operators.trailing import before
 from closebell.tables import LISTING, PRICES, QUOTE_KEY
 
-# New shares per old share; a reverse split is the inverse. Smaller ratios look like a bad day.
-SPLIT_RATIOS = (2, 3, 4, 5, 6, 8, 10, 15, 20, 25, 50, 100)
-# How many quotes on either side of a jump make up a price level.
+
+class RatioFamily(NamedTuple):
+    """Ratios up to ``largest`` that are multiples of ``step``, and what it takes to believe in one.
+
+    ``rarity`` is minus the log of the family's odds, and its n-th multiple is n times rarer still.
+    ``clear_alone`` is how many daily moves the jump must measure if the volume does not support it.
+    """
+
+    step: float
+    largest: float
+    rarity: float
+    clear_alone: float
+
+
+RATIO_FAMILIES = (
+    RatioFamily(50, math.inf, 0, 6),
+    RatioFamily(10, math.inf, 0.5, 6),
+    RatioFamily(5, math.inf, 1.5, 6),
+    RatioFamily(1, 5, 0, 6),
+    RatioFamily(1, math.inf, 3, 6),
+    RatioFamily(1 / 2, 2.5, 3, 12),
+    RatioFamily(1 / 3, 1.7, 5, math.inf),
+    RatioFamily(1 / 4, 1.25, 5, math.inf),
+)
+
+# How many quotes on either side of a jump make up a level of price or volume.
 LEVEL_QUOTES = 5
-# How far the jump itself may be from the ratio, to allow for that day's own move.
-JUMP_TOLERANCE = 0.15
 # How far the log price may drift in a day. After a long silence even a doubling proves nothing.
-DAILY_DRIFT = 0.25
+DAILY_DRIFT = 0.16
+
+# How far a jump may be from its ratio, in daily moves and at most. Volume support doubles it.
+_TOLERATED_MOVES = 3.5
+_LARGEST_TOLERANCE = 0.1
+_CLEAR_WITH_VOLUME = 8
+_VOLUME_SHARE = 0.7
+_SMALLEST_MOVE = 0.005
+_SMALLEST_JUMP = math.log(1.2)
+# The median size of normally distributed moves is this share of their standard deviation.
+_MEDIAN_SIZE = 0.6745
 
 
 def with_split_ratio(quotes: DataFrame) -> DataFrame:
     """Add ``split_ratio``: new shares per old share on a split's first day, and otherwise 1.
 
-    ``quotes`` come from ``with_previous_close``. A jump stays unconfirmed until most of a level's
-    quotes have arrived on both sides of it.
+    ``quotes`` come from ``with_previous_close``. ``may_be_split`` marks a jump that looks like a
+    split but is too recent for most of the new level's quotes to have arrived.
     """
-    level = F.log("close")
-    earlier = F.array(*(F.lag(level, n).over(by_date()) for n in range(1, LEVEL_QUOTES + 1)))
-    later = F.array(*(F.lead(level, n).over(by_date()) for n in range(LEVEL_QUOTES)))
-    framed = quotes.withColumns({"_earlier": earlier, "_later": later})
-
-    old, new = F.col("_earlier")[0], F.col("_later")[0]
-    size = F.abs(old - new)
-    ratio = _nearest_ratio(size)
-    is_split = (
-        (F.abs(size - F.log(ratio)) <= math.log1p(JUMP_TOLERANCE))
-        & (size > DAILY_DRIFT * F.sqrt(F.datediff("eod_date", "prev_date")))
-        & _level_holds(F.col("_earlier"), size)
-        & _level_holds(F.col("_later"), size)
+    level, volume = F.log("close"), F.log("volume")
+    jump = F.log("prev_close") - level
+    frame = {
+        "_earlier": _shifted(level, range(-1, -LEVEL_QUOTES - 1, -1)),
+        "_later": _shifted(level, range(LEVEL_QUOTES)),
+        "_old_volumes": _shifted(volume, range(-LEVEL_QUOTES, 0)),
+        "_new_volumes": _shifted(volume, range(1, LEVEL_QUOTES + 1)),
+    }
+    habits = {
+        "_move": F.greatest(_usual_size(jump), F.lit(_SMALLEST_MOVE)),
+        "_volume_move": _usual_size(F.col("_new_volumes")[0] - volume),
+    }
+    size, earlier, later = F.abs(jump), F.col("_earlier"), F.col("_later")
+    silent_days = F.greatest(F.datediff("eod_date", "prev_date") - 2, F.lit(1))
+    is_jump = size > F.greatest(DAILY_DRIFT * F.sqrt(silent_days), F.lit(_SMALLEST_JUMP))
+    majority = LEVEL_QUOTES // 2 + 1
+    volume_shift = _middle(F.col("_new_volumes")) - _middle(F.col("_old_volumes"))
+    # Where volumes vary by as much from day to day, even a fitting change says nothing.
+    supported = (volume_shift * F.sign(jump) >= _VOLUME_SHARE * size) & (
+        F.col("_volume_move") <= size / 2
+    )
+    evidence = F.struct(
+        size.alias("size"),
+        (F.col("_move") * F.sqrt(silent_days)).alias("move"),
+        F.coalesce(supported, F.lit(False)).alias("supported"),
+    )
+    fitted = F.transform(F.array(evidence), _likeliest_ratio)[0]
+    ratio = F.col("_ratio")
+    steady, unseen = _steady_quotes(later, size), LEVEL_QUOTES - F.size(F.array_compact(later))
+    return (
+        quotes.withColumns(frame)
+        .withColumns(habits)
+        .withColumn("_ratio", F.when(is_jump & (_steady_quotes(earlier, size) >= majority), fitted))
+        .withColumns(
+            {
+                "split_ratio": F.when(ratio.isNull() | (steady < majority), 1.0).otherwise(
+                    F.pow(ratio, F.sign(jump))
+                ),
+                "may_be_split": ratio.isNotNull() & steady.between(majority - unseen, majority - 1),
+            }
+        )
+        .drop("_ratio", *frame, *habits)
     )
-    split_ratio = F.when(is_split, F.pow(ratio, F.sign(old - new))).otherwise(1.0)
-    return framed.withColumn("split_ratio", split_ratio).drop("_earlier", "_later")
 
 
 def split_adjusted_history(history: DataFrame) -> DataFrame:
@@ -53,7 +114,7 @@ def split_adjusted_history(history: DataFrame) -> DataFrame:
     ``adjustment`` is the product of all later splits: prices are divided by it and volumes
     multiplied, so that turnover is preserved.
     """
-    quotes = with_split_ratio(with_previous_close(price_series(history)))
+    quotes = with_split_ratio(with_previous_close(listing_series(history)))
     later_quotes = before(Window.partitionBy(*LISTING).orderBy(F.desc("eod_date")))
     later_splits = F.coalesce(F.product("split_ratio").over(later_quotes), F.lit(1.0))
     adjustment = F.col("adjustment")
@@ -67,17 +128,43 @@ def split_adjusted_history(history: DataFrame) -> DataFrame:
         *((F.col(price) / adjustment).alias(f"adjusted_{price}") for price in PRICES),
         (F.col("volume") * adjustment).alias("adjusted_volume"),
         (growth - 1).alias("adjusted_return"),
+        "may_be_split",
     )
 
 
-def _nearest_ratio(log_size: Column) -> Column:
-    nearest = F.lit(float(SPLIT_RATIOS[-1]))
-    for ratio, larger in reversed(list(zip(SPLIT_RATIOS, SPLIT_RATIOS[1:]))):
-        nearest = F.when(log_size < math.log(ratio * larger) / 2, float(ratio)).otherwise(nearest)
-    return nearest
+def _likeliest_ratio(jump: Column) -> Column:
+    """Of each family's ratio nearest to a jump, the likeliest believable one, or null."""
+    size, move, supported = jump["size"], jump["move"], jump["supported"]
+    tolerance = F.least(_TOLERATED_MOVES * move, F.lit(_LARGEST_TOLERANCE))
+
+    def candidate(family: RatioFamily) -> Column:
+        ratio = F.round(F.exp(size) / family.step) * family.step
+        miss = F.abs(size - F.log(ratio))
+        alone = (miss <= tolerance) & (size >= family.clear_alone * move)
+        helped = supported & (miss <= 2 * tolerance) & (size >= _CLEAR_WITH_VOLUME * move)
+        doubt = (miss / move) ** 2 / 2 + family.rarity + F.log(ratio / family.step)
+        believable = (ratio > 1) & (ratio <= family.largest) & (alone | helped)
+        return F.when(believable, F.struct(doubt.alias("doubt"), ratio.alias("ratio")))
+
+    return F.least(*map(candidate, RATIO_FAMILIES))["ratio"]
+
+
+def _usual_size(move: Column) -> Column:
+    """The standard deviation of a listing's moves, from their median, which no jump affects."""
+    return F.percentile_approx(F.abs(move), 0.5, 100).over(
+        Window.partitionBy(*LISTING)
+    ) / _MEDIAN_SIZE
+
+
+def _shifted(value: Column, offsets: range) -> Column:
+    return F.array(*(F.lead(value, offset).over(by_date()) for offset in offsets))
+
+
+def _middle(values: Column) -> Column:
+    present = F.array_sort(F.array_compact(values))
+    return F.get(present, F.floor(F.size(present) / 2).cast("int"))
 
 
-def _level_holds(levels: Column, jump: Column) -> Column:
-    """Whether most quotes on one side of a jump stay nearer to that side than to the other."""
-    steady = F.filter(levels, lambda level: F.abs(level - levels[0]) < jump / 2)
-    return F.size(steady) > LEVEL_QUOTES // 2
+def _steady_quotes(levels: Column, jump: Column) -> Column:
+    """How many quotes on one side of a jump stay nearer to that side than to the other."""
+    return F.size(F.filter(levels, lambda level: F.abs(level - levels[0]) < jump / 2))

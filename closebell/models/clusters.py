@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions.prices import clipped, relative_change
 from closebell.models.features import WARM_UP
-from closebell.operators.series import price_series, with_previous_close
+from closebell.operators.series import listing_series, with_previous_close
 from closebell.sources.store import Store
 from closebell.tables import LISTING, TableSpec
 
@@ -30,7 +30,7 @@ def listing_profiles(history: DataFrame) -> DataFrame:
     """The mean close, volume and size of move of each listing with enough returns."""
     move = F.abs(clipped(relative_change(F.col("close"), F.col("prev_close"))))
     profiles = (
-        with_previous_close(price_series(history))
+        with_previous_close(listing_series(history))
         .groupBy(*LISTING)
         .agg(
             F.avg(F.col("close").cast("double")).alias("mean_close"),

@@ -5,7 +5,6 @@ subspace iteration: in each pass the tasks multiply their listings into ``A'A @
 product is collected, and its size is fixed whatever the number of listings or dates.
 """
 
-import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,18 +20,23 @@ from closebell.sources.scratch import materialize
 from closebell.sources.store import Store
 from closebell.tables import LISTING, TableSpec
 
-logger = logging.getLogger(__name__)
-
 MARKET_FACTOR = TableSpec("market_factor", {"eod_date": "date", "factor": "double"})
 
 # With up to a thousand dates a basis of this many numbers spans them all, and one pass is exact.
 BASIS_CELLS = 1_000_000
 _TOLERANCE = 1e-5
-_MAX_PASSES = 100
+# Equally strong factors leave no gap, and any mix of them is right once this is reached.
+_ROUNDING = 1e-12
+# Several directions at once keep nearly equal factors from slowing each other down.
+_MIN_WIDTH = 8
+_MAX_PASSES = 1000
 
 
 def market_factor(store: Store, history: DataFrame, basis_cells: int = BASIS_CELLS) -> DataFrame:
-    """Learn and store the factor, one value per date, and return the exposures to it."""
+    """Learn and store the factor, one value per date, and return the exposures to it.
+
+    A factor that does not settle is an error, and nothing is stored.
+    """
     vectors = materialize(return_vectors(history).where(F.size("days") >= MIN_RETURNS))
     axis = day_axis(vectors)
     factor = _leading_direction(vectors, axis, basis_cells) if len(axis) else np.empty(0)
@@ -59,7 +63,7 @@ def exposures(store: Store, vectors: DataFrame) -> DataFrame:
 
 
 def _leading_direction(vectors: DataFrame, axis: np.ndarray, basis_cells: int) -> np.ndarray:
-    width = min(len(axis), max(basis_cells // len(axis), 2))
+    width = min(len(axis), max(basis_cells // len(axis), _MIN_WIDTH))
     image = np.random.default_rng(0).standard_normal((len(axis), width))
     for _ in range(_MAX_PASSES):
         basis = np.linalg.qr(image).Q
@@ -68,11 +72,10 @@ def _leading_direction(vectors: DataFrame, axis: np.ndarray, basis_cells: int) -
         direction = basis @ mixes[:, -1]
         # The angle to the true direction is about this residual over the gap to the runner-up.
         residual = np.linalg.norm(image @ mixes[:, -1] - strengths[-1] * direction)
-        if width == len(axis) or residual <= _TOLERANCE * (strengths[-1] - strengths[-2]):
-            break
-    else:
-        logger.warning("No single market factor stands out after %d passes", _MAX_PASSES)
-    return direction if day_totals @ direction >= 0 else -direction
+        allowed = max(_TOLERANCE * (strengths[-1] - strengths[-2]), _ROUNDING * strengths[-1])
+        if width == len(axis) or residual <= allowed:
+            return direction if day_totals @ direction >= 0 else -direction
+    raise RuntimeError(f"The factor has not settled after {_MAX_PASSES} passes; raise basis_cells")
 
 
 def _multiply(

@@ -16,7 +16,8 @@ from closebell.tables import TableSpec
 logger = logging.getLogger(__name__)
 
 INTERCEPT = "intercept"
-_NAMED_NUMBERS = {"name": "string", "value": "double"}
+# ``is_learnt`` is false for default weights, and for the metrics of a model that runs on them.
+_NAMED_NUMBERS = {"name": "string", "value": "double", "is_learnt": "boolean"}
 
 
 @dataclass(frozen=True)
@@ -43,19 +44,20 @@ class LinearModel:
         return TableSpec(f"{self.name}_metrics", _NAMED_NUMBERS)
 
     def train(self, store: Store, examples: DataFrame, estimator: Predictor) -> None:
-        """Fit the estimator and store its weights."""
-        weights = self.default_weights
-        if not examples.isEmpty():
-            assembler = VectorAssembler(inputCols=self.features, outputCol="features")
-            labelled = examples.withColumn("label", F.col(self.label).cast("double"))
-            fitted = estimator.fit(assembler.transform(labelled))
-            slopes = dict(zip(self.features, fitted.coefficients.toArray()))
-            weights = {INTERCEPT: fitted.intercept, **slopes}
-        _store_numbers(store, self.weights_table, weights)
+        """Fit the estimator and store its weights, or without examples the marked defaults."""
+        if examples.isEmpty():
+            logger.warning("%s has nothing to learn from and keeps its default weights", self.name)
+            _store_numbers(store, self.weights_table, self.default_weights, is_learnt=False)
+            return
+        assembler = VectorAssembler(inputCols=self.features, outputCol="features")
+        labelled = examples.withColumn("label", F.col(self.label).cast("double"))
+        fitted = estimator.fit(assembler.transform(labelled))
+        weights = dict(zip([INTERCEPT, *self.features], [fitted.intercept, *fitted.coefficients]))
+        _store_numbers(store, self.weights_table, weights, is_learnt=True)
 
     def score(self, store: Store) -> Column:
         """The weighted sum of the features, by the stored weights."""
-        weights = dict(store[self.weights_table].read().collect())
+        weights = dict(store[self.weights_table].read().select("name", "value").collect())
         if not weights:
             raise LookupError(f"{self.name} has not been trained in {store.root}")
         intercept = F.lit(weights.pop(INTERCEPT))
@@ -63,10 +65,15 @@ class LinearModel:
 
     def report(self, store: Store, metrics: Mapping[str, float | None]) -> None:
         """Log and store how well the model did."""
-        logger.info("%s: %s", self.name, metrics)
-        _store_numbers(store, self.metrics_table, metrics)
+        is_learnt = store[self.weights_table].read().first().is_learnt
+        logger.info("%s%s: %s", self.name, "" if is_learnt else " (default weights)", metrics)
+        _store_numbers(store, self.metrics_table, metrics, is_learnt)
 
 
-def _store_numbers(store: Store, table: TableSpec, numbers: Mapping[str, float | None]) -> None:
+def _store_numbers(
+    store: Store, table: TableSpec, numbers: Mapping[str, float | None], is_learnt: bool
+) -> None:
     rows = pa.table({"name": list(numbers), "value": pa.array(numbers.values(), pa.float64())})
-    store[table].overwrite(store.spark.createDataFrame(rows))
+    store[table].overwrite(
+        store.spark.createDataFrame(rows).withColumn("is_learnt", F.lit(is_learnt))
+    )

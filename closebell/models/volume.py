@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from closebell.functions.dates import date_literal
 from closebell.models.features import with_past_means
 from closebell.models.linear import INTERCEPT, LinearModel
-from closebell.operators.series import current_quotes
+from closebell.operators.series import listing_quotes
 from closebell.sources.scratch import materialize
 from closebell.sources.store import Store
 from closebell.tables import QUOTE_KEY
@@ -28,7 +28,7 @@ VOLUME_FORECAST = LinearModel(
 
 def volume_examples(history: DataFrame) -> DataFrame:
     """Each traded quote after its listing's warm-up, with the features and its ``log_volume``."""
-    traded = current_quotes(history).where(F.col("volume") > 0)
+    traded = listing_quotes(history).where(F.col("volume") > 0)
     volumes = traded.select(*QUOTE_KEY, F.log("volume").alias("log_volume"))
     weekdays = {
         name: (F.weekday("eod_date") == number).cast("double")

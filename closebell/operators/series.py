@@ -1,13 +1,14 @@
 """From the append-only history to current quotes and per-listing price series.
 
-Reloads and copies collapse in a partial aggregate before anything is shuffled. After that a listing
-has at most one row per calendar date, which is what makes a window per listing safe at any scale.
+Once reloads and copies have collapsed, a listing has at most one row per calendar date, which is
+what makes a window per listing safe at any scale.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from closebell.functions.prices import relative_change
+from closebell.operators.skew import Groups
 from closebell.tables import LISTING, QUOTE_KEY, VALUES
 
 
@@ -42,6 +43,25 @@ def price_series(history: DataFrame) -> DataFrame:
     return current_quotes(history).where(F.col("close") > 0)
 
 
+def by_listing(history: DataFrame) -> DataFrame:
+    """A stored history, ready to be collapsed by date and then worked through listing by listing.
+
+    One shuffle by listing serves both steps. If some listing has too many loads for a task, the
+    loads collapse first instead, at the price of a second shuffle.
+    """
+    return Groups.measure(history, LISTING).gathered(history)
+
+
+def listing_quotes(history: DataFrame) -> DataFrame:
+    """The current quotes, for work that goes on listing by listing."""
+    return current_quotes(by_listing(history))
+
+
+def listing_series(history: DataFrame) -> DataFrame:
+    """The ``listing_quotes`` that have a usable close."""
+    return listing_quotes(history).where(F.col("close") > 0)
+
+
 def with_previous_close(series: DataFrame) -> DataFrame:
     """Add ``prev_close`` and ``prev_date``, null for a listing's first quote."""
     return series.withColumns(
@@ -54,7 +74,7 @@ def with_previous_close(series: DataFrame) -> DataFrame:
 
 def daily_returns(history: DataFrame) -> DataFrame:
     """Every series quote but a listing's first, with its previous close and ``daily_return``."""
-    moves = with_previous_close(price_series(history)).where(F.col("prev_close").isNotNull())
+    moves = with_previous_close(listing_series(history)).where(F.col("prev_close").isNotNull())
     return moves.withColumn("daily_return", relative_change(F.col("close"), F.col("prev_close")))
 
 

@@ -18,9 +18,11 @@ from closebell.sources.scratch import materialize
 ROWS_PER_TASK_SETTING = "spark.closebell.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 100_000
 
-# Keys are counted by hash slot: that shuffles next to nothing and bounds what is collected.
-_SLOTS = 16_384
-_CROWDING_FACTOR = 4
+# Rows are sampled so that a key at the limit is seen this often, which sizes it to within 10%.
+_SAMPLED_AT_LIMIT = 1_000
+# At most this many crowded keys are listed, each in its own hash slot. More share as many slots.
+_MAX_LISTED = 16_384
+_OWN_SLOTS = 2**62
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -44,24 +46,34 @@ class Groups:
 
     keys: Sequence[str]
     crowded: Mapping[int, int] = field(default_factory=dict)
+    slots: int = _OWN_SLOTS
+    tasks: int = 0
     has_ordinary_keys: bool = True
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], row_cost: int = 1) -> "Groups":
-        """Find the crowded keys in one scan of the key columns.
+        """Find the keys over the limit, in a table of any size, in one scan of the key columns.
 
         ``rows`` may be any cheap table that is at least as crowded as the one to be processed.
         ``row_cost`` is how many ordinary rows' worth of work each of them stands for.
         """
         limit = max(rows_per_task(rows.sparkSession) // row_cost, 1)
-        full = rows.groupBy(_slot(keys)).count().where(F.col("count") > limit).collect()
-        usual = sum(count for _, count in full) / _SLOTS
-        crowded = {
-            slot: 2 ** math.ceil(math.log2(count / max(limit, usual)))
-            for slot, count in full
-            if count > _CROWDING_FACTOR * usual
-        }
-        return cls(keys, crowded)
+        seen = min(limit, _SAMPLED_AT_LIMIT)
+
+        def slices(count: int) -> int:
+            return 2 ** math.ceil(math.log2(count / seen))
+
+        sample = rows.select(cls(keys)._slot().alias("slot")).sample(seen / limit, seed=0)
+        sizes = sample.groupBy("slot").count()
+        over = sizes.where(F.col("count") > seen).orderBy("slot").limit(_MAX_LISTED + 1).collect()
+        if len(over) <= _MAX_LISTED:
+            crowded = {slot: slices(count) for slot, count in over}
+            return cls(keys, crowded, tasks=sum(crowded.values()))
+        shared = sizes.groupBy(F.col("slot") % _MAX_LISTED)
+        totals = shared.agg(F.max("count").alias("largest"), F.sum("count"))
+        over = totals.where(F.col("largest") > seen).collect()
+        crowded = {slot: slices(largest) for slot, largest, _ in over}
+        return cls(keys, crowded, _MAX_LISTED, sum(slices(total) for _, _, total in over))
 
     def apply(self, work: Callable[["Groups", DataFrame], DataFrame], rows: DataFrame) -> DataFrame:
         """Do work that treats each group by itself, separately for ordinary and for crowded keys.
@@ -70,7 +82,7 @@ class Groups:
         """
         if not (self.crowded and self.has_ordinary_keys):
             return work(self, rows)
-        is_crowded = _slot(self.keys).isin(list(self.crowded))
+        is_crowded = self._slot().isin(list(self.crowded))
         ordinary = work(Groups(self.keys), rows.where(~is_crowded))
         crowd = work(replace(self, has_ordinary_keys=False), rows.where(is_crowded))
         return ordinary.unionByName(crowd)
@@ -148,8 +160,7 @@ class Groups:
 
     def _scan_in_slices(self, rows: DataFrame, order: str, scans: Mapping[str, _Scan]) -> DataFrame:
         # The number of tasks is fixed, or adaptive execution would merge slices that compress well.
-        tasks = sum(self.crowded.values())
-        ranges = rows.repartitionByRange(tasks, *self.keys, order)
+        ranges = rows.repartitionByRange(self.tasks, *self.keys, order)
         # Range bounds differ from one evaluation to the next, so the slices are written down.
         sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
         slice_key = [*self.keys, "_slice"]
@@ -163,16 +174,15 @@ class Groups:
         finished = {
             name: scan.combine(scan.within(one_slice), F.col(name)) for name, scan in scans.items()
         }
-        spread = sliced.repartition(tasks, *slice_key)
+        spread = sliced.repartition(self.tasks, *slice_key)
         return spread.join(carried, slice_key).withColumns(finished).drop("_slice")
 
     def _slices(self) -> Column:
         slices = F.lit(1)
         for count in set(self.crowded.values()):
             slots = [slot for slot, wanted in self.crowded.items() if wanted == count]
-            slices = F.when(_slot(self.keys).isin(slots), count).otherwise(slices)
+            slices = F.when(self._slot().isin(slots), count).otherwise(slices)
         return slices
 
-
-def _slot(keys: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
+    def _slot(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.slots))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.prices import relative_change
-from closebell.operators.series import price_series, with_previous_close
+from closebell.operators.series import listing_series, with_previous_close
 from closebell.operators.skew import Groups
 from closebell.tables import LISTING
 
@@ -27,7 +27,7 @@ def return_vectors(history: DataFrame) -> DataFrame:
     daily_return = relative_change(F.col("close"), F.col("prev_close"))
     entry = F.struct(F.unix_date("eod_date").alias("days"), daily_return.alias("returns"))
     entries = F.collect_list(F.when(F.col("prev_close").isNotNull(), entry))
-    listings = with_previous_close(price_series(history)).groupBy(*LISTING)
+    listings = with_previous_close(listing_series(history)).groupBy(*LISTING)
     gathered = listings.agg(entries.alias("entries"))
     return gathered.select(*LISTING, "entries.days", "entries.returns")
 

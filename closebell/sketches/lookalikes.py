@@ -1,9 +1,11 @@
 """Differently named listings that move almost alike: likely duplicates, aliases or trackers.
 
-Random hyperplanes (Charikar, 2002) hash the return vectors into buckets, once per band, and true
-cosines are computed within the buckets. There are enough bands for even a borderline match to share
-a bucket in 99.5% of cases. A bucket too large for one task is searched in blocks, and whichever of
-its listings finds no match that way is then compared with the whole bucket.
+Random hyperplanes (Charikar, 2002) hash the return vectors into buckets, once per band. There are
+enough bands for even a borderline match to share a bucket in 99.5% of cases. What is shuffled per
+band is not the vector but a signature of 64 bytes, from which a task picks each listing's likeliest
+match. Vectors are fetched to check that one. Only a listing for which it proves wrong, or that
+found nothing in its block of a crowded bucket, is then compared in full with its buckets' plausible
+listings.
 """
 
 import math
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.prices import RETURN_CLIP
+from closebell.operators.skew import Groups
 from closebell.operators.vectors import (
     BLOCK_SIZE,
     MIN_RETURNS,
@@ -31,29 +34,32 @@ from closebell.tables import LISTING
 _MISS_RATE = 0.005
 _MIN_BITS = 2
 _SEED = 20_221_003
+_SIGNATURE_BITS = 512
+# A borderline match's signature is this many standard deviations off in 3 of 100,000 cases.
+_SIGNATURE_SLACK = 4
 _MATCH_SCHEMA = "se string, symbol string, match_se string, match_symbol string, similarity double"
 
 
 def approx_similar_listings(
     history: DataFrame, min_similarity: float = 0.9, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """For each listing that has one, the best match found on any exchange, with its true cosine."""
+    """For each listing that has one, a match on any exchange, with its true cosine."""
     moves = F.exists("returns", lambda value: value != 0)
     vectors = materialize(return_vectors(history).where((F.size("days") >= MIN_RETURNS) & moves))
-    hashed = materialize(_with_buckets(vectors, min_similarity, block_size // 2))
+    hashed = materialize(_signatures(vectors, min_similarity, block_size // 2))
     entries = hashed.withColumn("bucket", F.explode("buckets")).drop("buckets")
-    blocked = with_blocks(entries, ["bucket"], block_size)
-
-    def match_within(block: pa.Table) -> pa.Table:
-        return _best_matches(block, block, min_similarity)
+    plausible = materialize(
+        _plausible(with_blocks(entries, ["bucket"], block_size), min_similarity)
+    )
+    found = materialize(_check_likeliest(plausible, vectors, min_similarity))
 
-    found = _best_of(blocked.groupBy("bucket", "block").applyInArrow(match_within, _MATCH_SCHEMA))
-    if entries.groupBy("bucket").count().where(F.col("count") > block_size).isEmpty():
+    members = plausible.select("bucket", *LISTING)
+    unmatched = members.join(found, LISTING, "left_anti")
+    if unmatched.isEmpty():
         return found
-    found = materialize(found)
-    crowded = materialize(blocked.where(F.col("blocks") > 1).drop("block", "blocks"))
-    unmatched = materialize(crowded.join(found, LISTING, "left_anti"))
-    return found.union(_best_of(_match_across(unmatched, crowded, min_similarity, block_size)))
+    rivals = members.join(unmatched, "bucket", "left_semi")
+    probes, targets = (materialize(rows.join(vectors, LISTING)) for rows in (unmatched, rivals))
+    return found.union(_best_of(_match_across(probes, targets, min_similarity, block_size)))
 
 
 def hash_shape(listings: int, min_similarity: float, bucket_size: int) -> tuple[int, int]:
@@ -63,18 +69,65 @@ def hash_shape(listings: int, min_similarity: float, bucket_size: int) -> tuple[
     return math.ceil(math.log(_MISS_RATE) / math.log(max(1 - same_bucket, _MISS_RATE))), bits
 
 
-def _with_buckets(vectors: DataFrame, min_similarity: float, bucket_size: int) -> DataFrame:
+def _signatures(vectors: DataFrame, min_similarity: float, bucket_size: int) -> DataFrame:
+    """Each listing's ``signature`` and its ``buckets``, from hyperplanes of their own."""
     axis = day_axis(vectors)
     bands, bits = hash_shape(vectors.count(), min_similarity, bucket_size)
 
-    def add_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes = np.random.default_rng(_SEED).standard_normal((len(axis), bands * bits))
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shape = (len(axis), _SIGNATURE_BITS + bands * bits)
+        planes = np.random.default_rng(_SEED).standard_normal(shape)
         for block in in_blocks(batches):
-            sides = (_unit_rows(block, axis) @ planes > 0).reshape(-1, bands, bits)
-            buckets = sides @ (1 << np.arange(bits)) + (np.arange(bands) << bits)
-            yield block.append_column("buckets", pa.array(list(buckets), pa.list_(pa.int64())))
+            own, banded = np.hsplit(_unit_rows(block, axis) @ planes > 0, [_SIGNATURE_BITS])
+            signatures = pa.array(map(bytes, np.packbits(own, axis=1)), pa.binary())
+            codes = banded.reshape(-1, bands, bits) @ (1 << np.arange(bits))
+            buckets = pa.array(list(codes + (np.arange(bands) << bits)), pa.list_(pa.int64()))
+            columns = [*block.select(LISTING).columns, signatures, buckets]
+            yield pa.record_batch(columns, [*LISTING, "signature", "buckets"])
+
+    return vectors.mapInArrow(
+        sign, "se string, symbol string, signature binary, buckets array<long>"
+    )
+
+
+def _plausible(blocked: DataFrame, min_similarity: float) -> DataFrame:
+    """The entries that may have a match in their bucket, with the likeliest of their block."""
+    share = math.acos(min_similarity) / math.pi
+    farthest = share + _SIGNATURE_SLACK * math.sqrt(share * (1 - share) / _SIGNATURE_BITS)
+
+    def screen(block: pa.Table) -> pa.Table:
+        packed = np.frombuffer(b"".join(block["signature"].to_pylist()), np.uint8)
+        signs = 2 * np.unpackbits(packed).reshape(-1, _SIGNATURE_BITS).astype(np.float32) - 1
+        nearest = _nearest_of_other_symbols(block, block, signs @ signs.T / _SIGNATURE_BITS)
+        is_near = nearest["similarity"].to_numpy() >= 1 - 2 * farthest
+        flagged = nearest.append_column(
+            "bucket", block["bucket"]
+        ).append_column("is_near", [is_near])
+        return flagged.filter(is_near | (block["blocks"].to_numpy() > 1))
+
+    # Without the explicit shuffle, the join on the bucket would leave all its blocks in one task.
+    apart = blocked.repartition("bucket", "block").groupBy("bucket", "block")
+    return apart.applyInArrow(screen, f"{_MATCH_SCHEMA}, bucket long, is_near boolean")
 
-    return vectors.mapInArrow(add_buckets, f"{vectors.schema.toDDL()}, buckets array<bigint>")
+
+def _check_likeliest(plausible: DataFrame, vectors: DataFrame, min_similarity: float) -> DataFrame:
+    """The listings whose likeliest match is one, with the true cosine."""
+    match_key = ["match_se", "match_symbol"]
+    guesses = materialize(_best_of(plausible.where("is_near")).drop("similarity"))
+    theirs = vectors.toDF(*match_key, "match_days", "match_returns")
+    pairs = Groups.measure(guesses, match_key, MIN_RETURNS).join(guesses, theirs, LISTING)
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(batches):
+            other = block.select(
+                ["match_days", "match_returns"]
+            ).rename_columns(["days", "returns"])
+            axis = days_in(block, other)
+            cosines = np.minimum((_unit_rows(block, axis) * _unit_rows(other, axis)).sum(axis=1), 1)
+            checked = block.select([*LISTING, *match_key]).append_column("similarity", cosines)
+            yield checked.filter(cosines >= min_similarity)
+
+    return pairs.join(vectors, LISTING).mapInArrow(check, _MATCH_SCHEMA)
 
 
 def _match_across(
@@ -122,14 +175,18 @@ def _best_of(matches: DataFrame) -> DataFrame:
 def _best_matches(probes: pa.Table, targets: pa.Table, min_similarity: float) -> pa.Table:
     axis = days_in(probes, targets)
     cosines = _unit_rows(probes, axis) @ _unit_rows(targets, axis).T
+    nearest = _nearest_of_other_symbols(probes, targets, cosines)
+    return nearest.filter(nearest["similarity"].to_numpy() >= min_similarity)
+
+
+def _nearest_of_other_symbols(probes: pa.Table, targets: pa.Table, scores: np.ndarray) -> pa.Table:
     names = pa.chunked_array([*probes["symbol"].chunks, *targets["symbol"].chunks])
     codes = names.combine_chunks().dictionary_encode().indices.to_numpy()
-    cosines[np.equal.outer(codes[: probes.num_rows], codes[probes.num_rows :])] = -1
-    similarity = np.minimum(cosines.max(axis=1), 1)
-    matches = targets.select(LISTING).take(cosines.argmax(axis=1))
+    scores[np.equal.outer(codes[: probes.num_rows], codes[probes.num_rows :])] = -np.inf
+    similarity = np.minimum(scores.max(axis=1), 1).astype(float)
+    matches = targets.select(LISTING).take(scores.argmax(axis=1))
     columns = [*probes.select(LISTING).columns, *matches.columns, similarity]
-    table = pa.table(columns, names=[*LISTING, "match_se", "match_symbol", "similarity"])
-    return table.filter(similarity >= min_similarity)
+    return pa.table(columns, names=[*LISTING, "match_se", "match_symbol", "similarity"])
 
 
 def _unit_rows(vectors: pa.Table | pa.RecordBatch, axis: np.ndarray) -> np.ndarray:

@@ -13,6 +13,7 @@ from tests.builders import history_of, rows_of
 from tests.matrices import clipped_vectors, prices_from, returns_by_date
 
 CHAIN = [f"C{number:02}" for number in np.random.default_rng(0).permutation(14)]
+SEARCHES = [PairSearch(), PairSearch(block_size=4), PairSearch(block_size=12, strip_size=2)]
 
 
 @pytest.fixture(scope="module")
@@ -35,8 +36,8 @@ def history(spark):
     return history_of(spark, closes)
 
 
-@pytest.mark.parametrize("block_size", [1000, 4])
-def test_pairs_equal_brute_force_however_the_exchange_is_cut(history, block_size):
+@pytest.mark.parametrize("search", SEARCHES)
+def test_pairs_equal_brute_force_however_the_exchange_is_cut(history, search):
     returns = returns_by_date(history)["X"]
     correlations = returns.corr(min_periods=60)
     expected = [
@@ -44,14 +45,14 @@ def test_pairs_equal_brute_force_however_the_exchange_is_cut(history, block_size
         for a, b in combinations(returns.columns, 2)
         if correlations[a][b] >= 0.9
     ]
-    found = rows_of(correlated_pairs(history, PairSearch(block_size=block_size)).drop("se"))
+    found = rows_of(correlated_pairs(history, search).drop("se"))
     assert found == expected
     assert ("EARLY", "SIXTY", 60) in [row[:3] for row in found]
 
 
-@pytest.mark.parametrize("block_size", [1000, 4])
-def test_groups_follow_chains_across_blocks(history, block_size):
-    groups = comovement_groups(history, PairSearch(block_size=block_size)).where("se = 'X'")
+@pytest.mark.parametrize("search", SEARCHES)
+def test_groups_follow_chains_across_blocks(history, search):
+    groups = comovement_groups(history, search).where("se = 'X'")
     assert {symbol: tuple(group) for _, symbol, *group in groups.collect()} == {
         **dict.fromkeys(CHAIN, ("C00", 14)),
         **dict.fromkeys(["EARLY", "OUTLIER", "SIXTY"], ("EARLY", 3)),

@@ -11,8 +11,8 @@ from closebell.models import anomalies, clusters, factor, large_move, volume
 from closebell.models.queries import HOLDOUT_FROM
 from closebell.sources.store import read_table
 from closebell.tables import HISTORY, LISTING, PRICES, QUOTE_KEY, VALUES
-from tests.builders import at, history_of, rows_of
-from tests.matrices import clipped_vectors, returns_by_date
+from tests.builders import at, frame, history_of, jan, quote, rows_of
+from tests.matrices import clipped_vectors, prices_from, returns_by_date
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +38,7 @@ def test_large_moves_are_ranked_as_well_as_by_recent_restlessness(spark, store,
     assert auc >= exact_auc(simple, scored.moved) - 0.02
     assert scored.probability.mean() == pytest.approx(scored.moved.mean(), abs=0.05)
     reported = rows_of(store[large_move.LARGE_MOVE.metrics_table].read())
-    assert reported == [("area_under_roc", pytest.approx(auc, abs=1e-3))]
+    assert reported == [("area_under_roc", pytest.approx(auc, abs=1e-3), True)]
 
 
 @pytest.mark.parametrize("holdout_from", [date(2020, 1, 1), date(2023, 2, 15)])
@@ -48,6 +48,9 @@ def test_models_cope_with_nothing_or_only_constants_to_learn_from(spark, store,
     assert len(chances) and chances.between(0, 0.01).all()
     forecasts = volume.volume_forecast(store, history, holdout_from).toPandas()
     assert list(forecasts.predicted_log_volume) == pytest.approx(list(forecasts.log_volume))
+    for model in (large_move.LARGE_MOVE, volume.VOLUME_FORECAST):
+        for table in (model.weights_table, model.metrics_table):
+            assert set(rows_of(store[table].read(), "is_learnt")) == {(holdout_from.year == 2023,)}
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
@@ -69,7 +72,7 @@ def test_the_volume_forecast_beats_both_simple_forecasts(spark, store, data_root
     assert len(forecasts) == held_out.sum()
     assert min(errors, key=errors.get) == "rmse"
     reported = store[volume.VOLUME_FORECAST.metrics_table].read()
-    assert dict(reported.collect()) == pytest.approx(errors)
+    assert dict(rows_of(reported, "name", "value")) == pytest.approx(errors)
 
 
 @pytest.mark.parametrize(
@@ -131,6 +134,37 @@ def test_exposures_match_a_singular_value_decomposition(store, history, basis_ce
         assert exposure == pytest.approx(expected[se, symbol], abs=1e-4 * row_norm)
 
 
+@pytest.fixture(scope="module")
+def two_factors(spark):
+    """Five years of listings that follow either of two factors of nearly the same strength."""
+    chance = np.random.default_rng(4)
+    first, second = np.linalg.qr(chance.standard_normal((1300, 2))).Q.T
+    moves = [0.5 * first] * 15 + [0.4995 * second] * 15 + list(chance.normal(0, 0.03, (30, 1300)))
+    return history_of(spark, {("X", f"S{n}"): 1000 * prices_from(m) for n, m in enumerate(moves)})
+
+
+@pytest.mark.parametrize("basis_cells", [factor.BASIS_CELLS, 1])
+def test_nearly_equal_factors_over_many_dates_are_told_apart(store, two_factors, basis_cells):
+    test_exposures_match_a_singular_value_decomposition(store, two_factors, basis_cells)
+
+
+def test_a_factor_that_has_not_settled_is_not_stored(store, two_factors, monkeypatch):
+    monkeypatch.setattr(factor, "_MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        factor.market_factor(store, two_factors, basis_cells=1)
+    assert store[factor.MARKET_FACTOR].version == 0
+
+
+def test_a_later_correction_does_not_change_what_a_load_is_measured_against(spark):
+    loads = [quote(jan(2), 10), quote(jan(3), 100)]
+    correction = quote(jan(2), 100, loaded=at(jan(9), 8), volume=5)
+    before, after = (
+        rows_of(anomalies.measure_loads(frame(spark, HISTORY, rows)).where("day(eod_date) = 3"))
+        for rows in (loads, [*loads, correction])
+    )
+    assert before == after
+
+
 def test_planted_feed_errors_are_suspect_and_sound_loads_are_not(store, history):
     # The misplaced decimal points are made up for the test.
     planted = F.pmod(F.xxhash64(*QUOTE_KEY), F.lit(200)) == 0

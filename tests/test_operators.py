@@ -10,10 +10,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from closebell.alerts.incremental import recent_alerts
+from closebell.operators import skew
 from closebell.operators.components import connected_components, local_roots
 from closebell.operators.percentiles import nearest_rank
-from closebell.operators.series import current_quotes, price_series
+from closebell.operators.series import current_quotes
 from closebell.operators.skew import Groups
 from closebell.operators.substring_join import substring_join
 from closebell.operators.trailing import Mergeable, with_trailing_days
@@ -39,6 +39,24 @@ def test_only_crowded_keys_are_split_and_by_their_size(groups):
     assert sorted(groups.crowded.values()) == [4, 16]
 
 
+@pytest.mark.parametrize(("limit", "hot_rows", "slices"), [(10, 300, 32), (5000, 15_000, 4)])
+def test_the_limit_holds_among_millions_of_other_keys(spark, limit, hot_rows, slices):
+    rows = cramped(spark, limit).range(2_000_000).selectExpr(f"greatest(id, {hot_rows - 1}) AS key")
+    assert list(Groups.measure(rows, ["key"]).crowded.values()) == [slices]
+
+
+def test_more_crowded_keys_than_can_be_listed_are_all_still_split(spark, monkeypatch):
+    monkeypatch.setattr(skew, "_MAX_LISTED", 2)
+    rows = cramped(spark, rows_per_task=20).range(180).selectExpr("id % 6 AS key", "id")
+    groups = Groups.measure(rows, ["key"])
+    assert len(groups.crowded) <= 2
+    salted, _ = groups.salt(rows, rows, ["id"], "part")
+    assert salted.select("key", "part").distinct().count() == 12
+    assert rows_of(groups.with_position(rows, "id"), "id", "position") == [
+        (row, row // 6 + 1) for row in range(180)
+    ]
+
+
 def test_previous_rows_carry_across_slices_and_copies_count_once(skewed, groups):
     chained = groups.with_previous(skewed.union(skewed), "step", ["value"])
     assert rows_of(chained, "key", "step", "previous") == sorted(
@@ -152,16 +170,3 @@ def test_the_latest_load_wins_whole(spark):
     late = quote(jan(2), 11, loaded=at(jan(9), 8), open=None, volume=None)
     history = frame(spark, HISTORY, [late, quote(jan(2), 10), late])
     assert rows_of(current_quotes(history), "open", "close", "volume") == [(None, 11, None)]
-
-
-def test_alerts_on_one_date_find_a_previous_close_however_far_back(spark):
-    closes = {
-        "STEADY": {jan(16): 1, jan(17): 2},
-        "RESUMED": {date(2020, 3, 2): 3, jan(16): None, jan(17): 4},
-        "NEW": {jan(17): 5},
-    }
-    rows = [quote(day, close, name) for name, days in closes.items() for day, close in days.items()]
-    history = frame(spark, HISTORY, rows)
-    recent = price_series(history.where("eod_date >= DATE '2024-01-10'"))
-    alerts = recent_alerts(recent, F.expr("eod_date = DATE '2024-01-17'"), F.lit(True), history)
-    assert rows_of(alerts, "symbol", "close", "prev_close") == [("RESUMED", 4, 3), ("STEADY", 2, 1)]

@@ -12,7 +12,7 @@ from closebell.history import quality, upkeep
 from closebell.history.splits import split_adjusted_history
 from closebell.operators.series import current_quotes
 from closebell.tables import HISTORY
-from tests.builders import at, frame, history_of, jan, price, quote, rows_of
+from tests.builders import at, frame, history_of, jan, price, quote, rows_of, weekdays
 
 
 def test_movers_are_ranked_by_exact_ratio_and_then_by_symbol(spark):
@@ -121,6 +121,30 @@ def test_splits_are_told_from_bad_prices_and_crashes(spark):
         assert (row.adjusted_return or 0) == pytest.approx(0)
 
 
+def test_any_simple_ratio_is_found_and_a_crash_stays_a_crash(spark):
+    ratios = {"A": 3 / 2, "B": 7, "C": 1 / 12, "D": 1 / 30, "E": 1 / 250, "CRASH": 1 / 0.56}
+    wobble = np.exp(np.random.default_rng(7).normal(0, 0.01, 40).cumsum())
+    closes = {
+        (se, symbol): 840 * path / np.where(np.arange(40) < 20, 1, ratio)
+        for symbol, ratio in ratios.items()
+        for se, path in [("STILL", 1), ("NOISY", wobble)]
+    }
+    splits = split_adjusted_history(history_of(spark, closes)).where("split_ratio != 1")
+    expected = [(symbol, pytest.approx(ratios[symbol])) for symbol in "AABBCCDDEE"]
+    assert rows_of(splits, "symbol", "split_ratio") == expected
+
+
+def test_a_small_ratio_needs_a_lasting_change_of_volume(spark):
+    volumes = {"SPLIT": [400] * 6 + [500] * 6, "BAD_DAY": [400] * 6 + [3000, 900] + [400] * 4}
+    rows = [
+        quote(day, close, symbol, volume=volume)
+        for symbol, traded in volumes.items()
+        for day, close, volume in zip(weekdays(jan(1), 12), [100] * 6 + [80] * 6, traded)
+    ]
+    splits = split_adjusted_history(frame(spark, HISTORY, rows)).where("split_ratio != 1")
+    assert rows_of(splits, "symbol", "split_ratio") == [("SPLIT", 1.25)]
+
+
 def test_planted_splits_are_found_in_noisy_series(spark):
     chance = np.random.default_rng(5)
     closes, planted = {}, set()
@@ -156,3 +180,32 @@ def test_triage_names_the_cause_of_each_move_alert(spark):
         ("TYPO", "after_bad_price"),
         ("TYPO", "bad_price"),
     ]
+
+
+def test_triage_on_the_newest_date_calls_no_artefact_a_market_move(spark):
+    closes = {
+        ("X", "SPLIT"): [60] * 5 + [30],
+        ("X", "TENFOLD"): [10] * 5 + [100],
+        ("X", "ODD_FACTOR"): [10] * 5 + [63.7],
+        ("X", "OFF_RANGE"): [10] * 5,
+        ("X", "LONE"): [10] * 5 + [17],
+        ("Y", "LONE"): [10] * 6,
+        ("X", "CRASH"): [100] * 5 + [56],
+        ("Y", "CRASH"): [100] * 5 + [57],
+    }
+    off_range = {**quote(date(2023, 1, 9), 10, "OFF_RANGE"), "close": price(13)}
+    history = history_of(spark, closes).union(frame(spark, HISTORY, [off_range]))
+    assert rows_of(alert_triage(history), "symbol", "cause") == [
+        ("CRASH", "market"),
+        ("CRASH", "market"),
+        ("LONE", "bad_price"),
+        ("ODD_FACTOR", "unconfirmed"),
+        ("OFF_RANGE", "bad_price"),
+        ("SPLIT", "unconfirmed"),
+        ("TENFOLD", "unconfirmed"),
+    ]
+
+
+def test_an_error_that_lasts_two_quotes_is_a_bad_price_afterwards(spark):
+    causes = alert_triage(history_of(spark, {("X", "A"): [10] * 4 + [100, 101] + [10] * 4}))
+    assert rows_of(causes, "close", "cause") == [(10, "after_bad_price"), (100, "bad_price")]
