@@ -1,4 +1,5 @@
 """Operators that prepare a corpus of text, web pages and embeddings for training language models.
 
-The rest of closebell does not depend on this package. ``README.md`` beside this file gives the tour.
+The rest of closebell does not depend on this package. ``README.md`` beside this file gives the
+tour.
 """

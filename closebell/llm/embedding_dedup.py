@@ -30,13 +30,14 @@ def embedding_groups(
 ) -> DataFrame:
     """Link vectors of equal ``label`` whose cosine, in double precision, is ``threshold`` or more.
 
-    One row per ``vec_id``: ``n_links``, the other vectors linked to it directly; ``component_id``, the
-    smallest id that links lead to; ``kept``, whether that is its own; and the search's ``audited_recall``.
-
-    An ``embedding`` that is null, empty, zero or not finite throughout links with nothing, and neither
-    does a null label. Vectors of different lengths never link. Rows without an id are left out, and an
-    id with several rows counts once, with its greatest usable label and vector. Other columns are
-    ignored, and no rows give none.
+    One row per ``vec_id``: ``n_links``, the other vectors linked to it directly; ``component_id``,
+    the smallest id that links lead to; ``kept``, whether that is its own; and the search's
+    ``audited_recall``.
+
+    An ``embedding`` that is null, empty, zero or not finite throughout links with nothing, and
+    neither does a null label. Vectors of different lengths never link. Rows without an id are left
+    out, and an id with several rows counts once, with its greatest usable label and vector. Other
+    columns are ignored, and no rows give none.
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie between 0 and 1")
@@ -70,7 +71,7 @@ def embedding_groups(
 
 
 def _one_row_per_id(embeddings: DataFrame) -> DataFrame:
-    """Exact copies share a ``digest`` of 128 bits. It is null for a row that can link with nothing."""
+    """Exact copies share a ``digest`` of 128 bits. It is null for a row that cannot link."""
     scope = F.struct("label", F.size("embedding").alias("dimension"))
     content = F.struct(scope.alias("scope"), F.col("embedding").alias("vector"))
     usable = F.col("label").isNotNull() & is_usable("embedding")
@@ -96,9 +97,13 @@ def _link_counts(
     else:
         members = materialize(_members_of_crowds(nodes, crowded, parents, threshold))
         dense = members.where("item.dense").select("item.node")
-        sparse = listed.join(dense, "node", "left_anti").join(dense.toDF("other"), "other", "left_anti")
+        sparse = listed.join(dense, "node", "left_anti").join(
+            dense.toDF("other"), "other", "left_anti"
+        )
         counts = sparse.join(copies, "other").select("node", "count")
-        counts = counts.union(_core_counts(members)).union(_tile_counts(members, threshold, tile_size))
+        counts = counts.union(_core_counts(members)).union(
+            _tile_counts(members, threshold, tile_size)
+        )
     return counts.groupBy("node").agg(F.sum("count").alias("count"))
 
 
@@ -107,11 +112,14 @@ def _members_of_crowds(
 ) -> DataFrame:
     """The nodes of each ``component`` that has a crowded node, one of which serves as its centre.
 
-    The ``core`` lies within half the threshold's angle of the centre, so any two of its nodes link. The
-    links of core and crowded nodes, together ``dense``, are counted here and not taken from the lists.
+    The ``core`` lies within half the threshold's angle of the centre, so any two of its nodes link.
+    The links of core and crowded nodes, together ``dense``, are counted here and not taken from the
+    lists.
     """
     flagged = crowded.withColumn("crowded", F.lit(True))
-    placed = nodes.join(parents, "node", "left").join(flagged, "node", "left").fillna(False, "crowded")
+    placed = nodes.join(
+        parents, "node", "left"
+    ).join(flagged, "node", "left").fillna(False, "crowded")
     placed = materialize(placed.withColumn("component", F.coalesce("parent", "node")))
     centre = F.min_by("vector", F.xxhash64("node"))
     centres = placed.where("crowded").groupBy("component").agg(centre.alias("centre"))
@@ -154,8 +162,12 @@ def _tile_counts(members: DataFrame, threshold: float, tile_size: int) -> DataFr
                 once = field(dense, "core")[:, None] | ~field(outer, "dense")
                 counts = [(linked & once) @ field(outer, "copies"), field(dense, "copies") @ linked]
                 nodes = [field(dense, "node"), field(outer, "node")]
-                yield pa.record_batch([np.concatenate(nodes), np.concatenate(counts)], ["node", "count"])
+                yield pa.record_batch(
+                    [np.concatenate(nodes), np.concatenate(counts)], ["node", "count"]
+                )
 
-    met = tiles(members.where("item.dense"), members.where("NOT item.core"), ["component"], tile_size)
+    met = tiles(
+        members.where("item.dense"), members.where("NOT item.core"), ["component"], tile_size
+    )
     met = met.where((F.size("left") > 0) & (F.size("right") > 0))
     return met.mapInArrow(count, "node long, count long")

@@ -2,7 +2,8 @@
 
 Each language has a binary codeword, and one logistic classifier over hashed letter n-grams predicts
 each bit. A text gets the language whose codeword is nearest by loss-weighted decoding (Escalera,
-Pujol and Radeva, 2010): a bit's loss counts as much as its classifier is reliable for that language.
+Pujol and Radeva, 2010): a bit's loss counts as much as its classifier is reliable for that
+language.
 """
 
 import math
@@ -36,7 +37,7 @@ _CONVINCING_NGRAMS = 400
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``codewords`` (of +1 and -1) and ``trust`` have a row per language, ``weights`` one per bit."""
+    """``codewords`` (signs) and ``trust`` have a row per language, ``weights`` one per bit."""
 
     languages: Sequence[str]
     codewords: np.ndarray
@@ -86,10 +87,10 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn the languages of the rows that have a label and a letter, one task per bit.
 
-    ``sample_size`` bounds the number of excerpts that are learnt from. The languages share it evenly,
-    so allow a thousand or more for each. Excerpts are drawn by hash from anywhere in the texts: the
-    model depends neither on the order of rows nor on their repeats. Without any such row it knows no
-    language. More than ``MAX_LANGUAGES`` labels are an error.
+    ``sample_size`` bounds the number of excerpts that are learnt from. The languages share it
+    evenly, so allow a thousand or more for each. Excerpts are drawn by hash from anywhere in the
+    texts: the model depends neither on the order of rows nor on their repeats. Without any such row
+    it knows no language. More than ``MAX_LANGUAGES`` labels are an error.
     """
     labelled = docs.select(F.col(label).cast("string").alias("lang"), readable(text).alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -111,9 +112,9 @@ def identify_languages(
 
     A text is ambiguous if its score leads the next language's by less than ``min_lead``, as with an
     even mixture, a word that languages share or an unknown script. Ties go to the first language in
-    alphabetical order. A text that is null or has no letter is ``und``, ambiguous and scores 0, and so
-    is every text if the model knows no language. Every row is kept, repeated ones too, and so is every
-    column but those of these three names. No shuffle.
+    alphabetical order. A text that is null or has no letter is ``und``, ambiguous and scores 0, and
+    so is every text if the model knows no language. Every row is kept, repeated ones too, and so is
+    every column but those of these three names. No shuffle.
     """
     result_type = "struct<lang_pred string, score double, ambiguous boolean>"
 
@@ -194,7 +195,7 @@ def _sample_excerpts(labelled: DataFrame, sample_size: int) -> list[tuple[str, s
 def _train_bits(
     spark: SparkSession, excerpts: Sequence[str], classes: np.ndarray, codewords: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each bit's weights, and its accuracy for each language on excerpts that it did not learn from."""
+    """Each bit's weights, and its accuracy for each language on excerpts held back from it."""
     count, bits = codewords.shape
     if not bits:
         return np.zeros((0, 1 << _FEATURE_BITS), np.float32), np.ones((count, 0))

@@ -1,8 +1,8 @@
 """Find licence texts and notices by the Dice coefficient of their word bigrams with templates.
 
-A licence is usually a small part of its document, so the comparison is made on passages: stretches in
-which bigrams of the templates lie close together. Sets of sizes a and b have a coefficient of at most
-2 min(a, b) / (a + b), which rules out most templates for a passage by their size alone.
+A licence is usually a small part of its document, so the comparison is made on passages: stretches
+in which bigrams of the templates lie close together. Sets of sizes a and b have a coefficient of at
+most 2 min(a, b) / (a + b), which rules out most templates for a passage by their size alone.
 """
 
 import re
@@ -56,11 +56,11 @@ def scan_licenses(
 ) -> DataFrame:
     """Add the ``matches`` of each whole text, and the ``license`` and ``dice`` of the strongest.
 
-    A match is a passage, from word ``start`` up to word ``end`` of the normalised text, whose coefficient
-    with a template is ``threshold`` or more. Matches do not overlap. The one with more evidence wins and
-    comes first, so a full text beats the notice that it contains; ties go to the earlier passage, then
-    to the identifier that sorts first. ``templates`` are pairs of identifier and wording, by default
-    ``common_templates()``.
+    A match is a passage, from word ``start`` up to word ``end`` of the normalised text, whose
+    coefficient with a template is ``threshold`` or more. Matches do not overlap. The one with more
+    evidence wins and comes first, so a full text beats the notice that it contains; ties go to the
+    earlier passage, then to the identifier that sorts first. ``templates`` are pairs of identifier
+    and wording, by default ``common_templates()``.
 
     Null and empty texts have no matches, a null licence and a null coefficient. Every row is kept,
     repeated ones too, and so is every column but those of these three names. No shuffle.
@@ -78,7 +78,7 @@ def scan_licenses(
 
 
 def normalised_words(text: str) -> list[str]:
-    """Runs of letters and digits, without regard to case, layout, punctuation or spelling variants."""
+    """Runs of letters and digits, whatever the case, layout, punctuation or spelling variant."""
     text = unicodedata.normalize("NFKC", text).lower()
     for variant, standard in _EQUIVALENTS.items():
         text = text.replace(variant, standard)
@@ -125,7 +125,9 @@ class Matcher:
         small = [number for numbers in holders for number in numbers[: bisect_right(numbers, last)]]
         if not small:
             return []
-        return [number for number, shared in Counter(small).items() if shared >= self.needed[number]]
+        return [
+            number for number, shared in Counter(small).items() if shared >= self.needed[number]
+        ]
 
     def _passages(self, words: Sequence[str]) -> Iterator[dict[int, Bigram]]:
         """For each passage, its bigrams that some template holds, by position."""
@@ -153,9 +155,10 @@ def _densest_stretches(
 ) -> Iterator[tuple[int, int]]:
     """The first and last position of each stretch that is best placed to reach the threshold.
 
-    The coefficient reaches t where 2 shared - t size reaches t times the template's size. So this is
-    Kadane's search for the greatest sums, with 2 - t for a hit and -t for any other bigram. A hit beyond
-    the template's own count of it costs a little, so that the search moves on to the next copy.
+    The coefficient reaches t where 2 shared - t size reaches t times the template's size. So this
+    is Kadane's search for the greatest sums, with 2 - t for a hit and -t for any other bigram. A
+    hit beyond the template's own count of it costs a little, so that the search moves on to the
+    next copy.
     """
     first = 0
     while first < len(hits):

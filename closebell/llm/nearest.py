@@ -1,8 +1,8 @@
 """Nearest neighbours by a block matrix join on vectors quantised to int8.
 
 A product of two tiles of codes gives all their distances, each off by no more than what rounding
-moved its two vectors. Only pairs that could still be among a query's nearest are recomputed from the
-original vectors and merged into its heap. As the bound is strict, no neighbour is missed.
+moved its two vectors. Only pairs that could still be among a query's nearest are recomputed from
+the original vectors and merged into its heap. As the bound is strict, no neighbour is missed.
 """
 
 import heapq
@@ -35,16 +35,16 @@ def nearest_neighbours(
     max_broadcast_cells: int = MAX_BROADCAST_CELLS,
     block_cells: int = BLOCK_CELLS,
 ) -> DataFrame:
-    """Each query's ``k`` nearest corpus rows: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
+    """Each query's ``k`` nearest corpus rows: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Both tables have ``vec_id`` and ``embedding``; other columns are ignored. The score is the Euclidean
-    distance in double precision, and ties go to the smaller id. A query never finds its own id, nor a
-    vector of another length, and gets fewer rows or none if candidates are lacking. Rows without an id,
-    and vectors that are null, empty, zero or not finite throughout, take no part. Repeated rows count
-    once.
+    Both tables have ``vec_id`` and ``embedding``; other columns are ignored. The score is the
+    Euclidean distance in double precision, and ties go to the smaller id. A query never finds its
+    own id, nor a vector of another length, and gets fewer rows or none if candidates are lacking.
+    Rows without an id, and vectors that are null, empty, zero or not finite throughout, take no
+    part. Repeated rows count once.
 
-    Few enough queries are broadcast, and the corpus is then scanned without a shuffle. Otherwise both
-    sides are cut into blocks, and each pair of blocks meets in some task.
+    Few enough queries are broadcast, and the corpus is then scanned without a shuffle. Otherwise
+    both sides are cut into blocks, and each pair of blocks meets in some task.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -77,7 +77,7 @@ def nearest_neighbours(
         found = tiles(queries.distinct(), corpus.distinct(), ["dimension"], size)
         found = found.mapInArrow(scan_blocks, schema)
 
-    # Spark keeps only k ranks per query before the shuffle. Repeats share a rank, and collapse after.
+    # Spark keeps k ranks per query before the shuffle. Repeats share a rank and collapse after.
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k).distinct()

@@ -1,12 +1,13 @@
 """A cosine neighbour graph, refined by NN-descent (Dong, Charikar and Li, 2011).
 
-The leaves of a few random projection trees give each node a first list of neighbours. Each iteration
-then introduces the neighbours of a node, forward and reverse, to each other, and every node keeps the
-best it has met. A *link* is a neighbour at or above the threshold. A list that holds nothing but links
-is saturated and doubles in length. An audit against brute force decides whether the search is over.
-
-The nodes are a stored table of distinct ``node`` ids with a ``vector`` and the ``scope`` within which
-they are compared. The vectors of a scope have one length.
+The leaves of a few random projection trees give each node a first list of neighbours. Each
+iteration then introduces the neighbours of a node, forward and reverse, to each other, and every
+node keeps the best it has met. A *link* is a neighbour at or above the threshold. A list that holds
+nothing but links is saturated and doubles in length. An audit against brute force decides whether
+the search is over.
+
+The nodes are a stored table of distinct ``node`` ids with a ``vector`` and the ``scope`` within
+which they are compared. The vectors of a scope have one length.
 """
 
 import math
@@ -30,10 +31,11 @@ _ROWS_PER_AUDIT_STEP = 2048
 class Descent:
     """The settings of a search.
 
-    Lists grow from ``neighbours`` to ``max_neighbours``. There are as many trees, with leaves of about
-    ``leaf_size``, as it takes for two vectors at the threshold to share a leaf with the chance
-    ``seed_recall``. The audit compares ``audit_size`` nodes with all others. While it finds less than
-    ``min_recall`` of their links, the search goes on from new trees, and fails after ``max_attempts``.
+    Lists grow from ``neighbours`` to ``max_neighbours``. There are as many trees, with leaves of
+    about ``leaf_size``, as it takes for two vectors at the threshold to share a leaf with the
+    chance ``seed_recall``. The audit compares ``audit_size`` nodes with all others. While it finds
+    less than ``min_recall`` of their links, the search goes on from new trees, and fails after
+    ``max_attempts``.
     """
 
     neighbours: int = 8
@@ -50,9 +52,10 @@ class Descent:
 class NeighbourGraph:
     """What a search found.
 
-    ``lists`` has ``node``, ``other``, their ``cosine``, and the node's number of listed ``links``. If that
-    is ``max_neighbours``, the node is ``crowded`` and may have more. ``spanning`` leads from a ``node`` to
-    a smaller ``parent``, and connects all that any link connects, whether a list had room for it or not.
+    ``lists`` has ``node``, ``other``, their ``cosine``, and the node's number of listed ``links``.
+    If that is ``max_neighbours``, the node is ``crowded`` and may have more. ``spanning`` leads
+    from a ``node`` to a smaller ``parent``, and connects all that any link connects, whether a list
+    had room for it or not.
     """
 
     lists: DataFrame
@@ -172,7 +175,9 @@ def _tree_paths(threshold: float, recall: float, seed: int) -> Column:
             rows = np.flatnonzero((shapes == (dimension, depth)).all(axis=1))
             matrix = as_matrix(vectors.take(rows))
             planes = np.random.default_rng(seed).standard_normal((trees, dimension, depth))
-            leaves = np.column_stack([(matrix @ tree > 0) @ 2 ** np.arange(depth) for tree in planes])
+            leaves = np.column_stack(
+                [(matrix @ tree > 0) @ 2 ** np.arange(depth) for tree in planes]
+            )
             order.append(rows)
             parts.append(pa.array(list(leaves), pa.list_(pa.int64())))
         return pa.concat_arrays(parts).take(np.argsort(np.concatenate(order)))
@@ -181,7 +186,7 @@ def _tree_paths(threshold: float, recall: float, seed: int) -> Column:
 
 
 def _compare(groups: DataFrame, threshold: float, settings: Descent) -> DataFrame:
-    """Each member's best offers from its group, and spanning edges of the links, without a cosine."""
+    """Each member's best offers from its group, and the links' spanning edges without a cosine."""
 
     def local_join(items: pa.StructArray) -> Iterator[tuple[np.ndarray, ...]]:
         order = np.argsort(field(items, "node"))
@@ -193,7 +198,9 @@ def _compare(groups: DataFrame, threshold: float, settings: Descent) -> DataFram
         others = np.argpartition(cosines, -longest, axis=1)[:, -longest:]
         best = np.take_along_axis(cosines, others, axis=1)
         needed = np.minimum(np.sort(best)[:, -min(settings.neighbours, longest)], threshold)
-        wanted = (best >= needed[:, None]) & (best > bars[:, None]) & (fresh[:, None] | fresh[others])
+        wanted = (best >= needed[:, None]) & (best > bars[:, None]) & (
+            fresh[:, None] | fresh[others]
+        )
         yield ids[np.nonzero(wanted)[0]], ids[others[wanted]], best[wanted]
         if best.max() >= threshold:
             roots = ids[local_roots(len(ids), *np.nonzero(np.triu(cosines >= threshold)))]
@@ -213,7 +220,7 @@ def _compare(groups: DataFrame, threshold: float, settings: Descent) -> DataFram
 
 def _count_links(nodes: DataFrame, probes: pa.Table, threshold: float) -> DataFrame:
     """Rows of (``node``, ``count``) that add up to each probe's true number of links."""
-    # A pair within rounding of the threshold may fall on either side, and is not held against lists.
+    # A pair within rounding of the threshold may fall on either side, so it is not counted.
     certain = threshold + 1e-12
 
     def by_scope(rows: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -228,7 +235,9 @@ def _count_links(nodes: DataFrame, probes: pa.Table, threshold: float) -> DataFr
             for step in pa.table(batch).to_batches(_ROWS_PER_AUDIT_STEP):
                 for scope, others, vectors in by_scope(pa.table(step)):
                     ids, units, counts = asked[scope]
-                    counts += ((units @ vectors.T >= certain) & (ids[:, None] != others)).sum(axis=1)
+                    counts += (
+                        (units @ vectors.T >= certain) & (ids[:, None] != others)
+                    ).sum(axis=1)
         for ids, _, counts in asked.values():
             yield pa.RecordBatch.from_pydict({"node": ids, "count": counts}).filter(counts > 0)
 

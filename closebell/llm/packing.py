@@ -1,8 +1,8 @@
 """Harmonic packing of documents into training sequences (Lee and Lee, 1985).
 
-A piece longer than 1/(k+1) of a sequence and at most 1/k of it is of class k, and a sequence of that
-class takes exactly k pieces. That needs no sorting and no coordination: each task packs its own
-documents as it reads them, with one open sequence per class, and nothing is shuffled.
+A piece longer than 1/(k+1) of a sequence and at most 1/k of it is of class k, and a sequence of
+that class takes exactly k pieces. That needs no sorting and no coordination: each task packs its
+own documents as it reads them, with one open sequence per class, and nothing is shuffled.
 """
 
 from collections import defaultdict
@@ -90,13 +90,14 @@ class Layout:
 def pack_documents(docs: DataFrame, tokenizer: Tokenizer, layout: Layout = Layout()) -> DataFrame:
     """Tokenize each ``text``, end it with the layout's ``end_id`` and pack it into sequences.
 
-    One row per sequence: ``sequence_id`` (unique, not consecutive), ``n_tokens`` before padding, the
-    padded ``token_ids``, and the ``pieces`` that say where they came from. Every token lies in exactly
-    one piece. A sequence is a single row from a single task, so a retried task cannot tear it.
+    One row per sequence: ``sequence_id`` (unique, not consecutive), ``n_tokens`` before padding,
+    the padded ``token_ids``, and the ``pieces`` that say where they came from. Every token lies in
+    exactly one piece. A sequence is a single row from a single task, so a retried task cannot tear
+    it.
 
     A null or empty text is its end id alone, and a long one fills as many sequences as it needs.
-    Repeated rows are each packed, a null ``doc_id`` stays null and other columns are ignored. Pieces
-    of one class are placed in the order they are read. No documents give no sequences.
+    Repeated rows are each packed, a null ``doc_id`` stays null and other columns are ignored.
+    Pieces of one class are placed in the order they are read. No documents give no sequences.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -42,7 +42,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode and decode every document, and give the digests of its ids and of the bytes decoded."""
+    """Encode and decode every document, and give the digests of its ids and its bytes."""
     vocabulary = byte_bpe.ByteBpe.from_file(vocabulary_path(MULTILINGUAL_VOCABULARY))
     encoded = byte_bpe.encode_texts(read_table(spark, data_dir, "documents"), vocabulary)
     return byte_bpe.decode_tokens(encoded, vocabulary).select(
@@ -54,7 +54,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict every document's language. A quarter is ``held_out`` of training, to measure accuracy."""
+    """Predict every document's language. A quarter is ``held_out`` of training, as a test."""
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", fold.eqNullSafe(2))
     model = language.train_language_model(docs.where(~F.col("held_out")))
@@ -65,7 +65,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and list every document's secrets as ``kind:start:end``, without repeating any of them.
 
-    ``base_sha256`` is the digest of that list without the spans that only the efficiency test found.
+    ``base_sha256`` is the digest of that list without the spans that only the efficiency test
+    found.
     """
     test = secret_scan.EfficiencyTest.from_file(vocabulary_path(SECRET_SCAN_VOCABULARY))
     found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"), test)
@@ -97,7 +98,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every page by its site's ``rule``, or else by a general ``pattern`` for low-value URLs."""
+    """Judge every page by its site's ``rule``, or else by a ``pattern`` for low-value URLs."""
     rules = url_filter.rule_table(spark, [*SITE_RULES, *url_filter.LOW_VALUE_RULES])
     judged = url_filter.judge_urls(read_table(spark, data_dir, "pages"), rules)
     site_rule = F.when(F.col("priority") == SITE_PRIORITY, F.col("pattern"))

@@ -73,12 +73,13 @@ class EfficiencyTest:
 
 
 def find_secrets(docs: DataFrame, test: EfficiencyTest, text: str = "text") -> DataFrame:
-    """Add or replace ``secrets``: the ``kind``, ``start`` and ``end`` of each secret in a whole text.
+    """Add or replace ``secrets``: the ``kind``, ``start`` and ``end`` of each secret in a text.
 
     ``assign`` is a key's name together with a value of 12 characters or more, ``access`` a cloud
     access key id, and ``hex`` a run of 16 hex digits or more. These may overlap. ``random`` is a
     string that they do not cover, is no known digest or identifier and fails the efficiency test.
-    Offsets count code points, end exclusive. Spans are ordered by start, then by kind as named here.
+    Offsets count code points, end exclusive. Spans are ordered by start, then by kind as named
+    here.
 
     Null and empty texts have no secrets. Every row is kept, repeated ones too. No shuffle.
     """
@@ -123,7 +124,7 @@ class Scanner:
         )
 
     def scan(self, texts: pa.Array) -> list[list[Span]]:
-        """The spans of each text. One pass of an automaton clears those in which nothing can match."""
+        """The spans of each text. One pass of an automaton first clears most texts."""
         patterns = (_ACCESS_KEY, _HEX_RUN, self.candidates)
         signs = "|".join([f"(?i:{_KEYWORDS})", *(pattern.pattern for pattern in patterns)])
         suspects = zip(texts, pc.match_substring_regex(texts, signs).to_pylist(), strict=True)

@@ -37,8 +37,8 @@ def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Colum
     """The 64 bits of a whole text, as a signed long.
 
     Words are parted by ASCII white space, with A to Z lower-cased. Each run of ``shingle_words`` of
-    them is hashed with XXH64, repeats included, and a bit is set if over half of the hashes have it.
-    A shorter text is one shingle. A text that is null or has no word gets 0.
+    them is hashed with XXH64, repeats included, and a bit is set if over half of the hashes have
+    it. A shorter text is one shingle. A text that is null or has no word gets 0.
     """
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word")
@@ -52,10 +52,10 @@ def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Colum
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Group the documents whose fingerprints are chained by at most ``max_distance`` differing bits.
+    """Group the documents whose fingerprints are chained by ``max_distance`` bits or fewer.
 
-    Only ``doc_id`` and ``text`` are read; ``group_fingerprints`` describes the result. Null and empty
-    texts share the fingerprint 0, and link like any other.
+    Only ``doc_id`` and ``text`` are read; ``group_fingerprints`` describes the result. Null and
+    empty texts share the fingerprint 0, and link like any other.
     """
     prints = docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
     return group_fingerprints(materialize(prints), max_distance)
@@ -117,8 +117,8 @@ def drop_near_duplicates(
 def block_masks(fingerprints: int, max_distance: int) -> list[int]:
     """Bit masks such that any two close fingerprints are equal under at least one.
 
-    The more fingerprints there are, the more blocks are joined on at once, so that few share a bucket
-    by chance. That changes the cost and never the result.
+    The more fingerprints there are, the more blocks are joined on at once, so that few share a
+    bucket by chance. That changes the cost and never the result.
     """
     joined = 1
     while joined < min(max_distance + 2, 64 - max_distance):

@@ -25,13 +25,13 @@ def join_spread(
 
 
 def blocks(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
-    """Each key's rows as arrays ``items`` of about ``size`` at most. Every row is in one of them."""
+    """Each key's rows as arrays ``items`` of about ``size`` at most. Every row is in one."""
     placed = _with_block_counts(rows, keys, size).withColumn("block", _block(keys, "blocks"))
     return _gather(placed, [*keys, "block"], items=F.lit(True))
 
 
 def self_tiles(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
-    """Arrays ``left`` and ``right``, such that any two rows of a key face each other in one tile."""
+    """Arrays ``left`` and ``right``, in which any two rows of a key face each other once."""
     own, other = F.col("own"), F.col("other")
     placed = (
         _with_block_counts(rows, keys, size)
@@ -43,7 +43,7 @@ def self_tiles(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
 
 
 def tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
-    """Arrays ``left`` and ``right``, such that two rows of equal keys face each other exactly once."""
+    """Arrays ``left`` and ``right``, in which two rows of equal keys face each other once."""
     is_left, own, other = F.col("is_left"), F.col("own"), F.col("other")
     sides = left.select(*keys, "item", F.lit(True).alias("is_left")).union(
         right.select(*keys, "item", F.lit(False))
@@ -80,6 +80,6 @@ def _either(condition: Column, first: str, second: str) -> Column:
 
 
 def _gather(placed: DataFrame, cell: Sequence[str], **members: Column) -> DataFrame:
-    """The explicit shuffle parts a key's cells, which a join on that key would leave in one task."""
+    """The explicit shuffle parts a key's cells, which the join would leave in one task."""
     lists = (F.collect_list(F.when(test, F.col("item"))).alias(n) for n, test in members.items())
     return placed.repartition(*cell).groupBy(*cell).agg(*lists).select(*members)

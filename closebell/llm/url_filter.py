@@ -1,7 +1,7 @@
 """Allow or block URLs by pattern rules that are indexed by their rarest literal token.
 
-A URL's tokens, its runs of ASCII letters and digits, fetch candidate rules through an equi-join, and
-only those candidates run their regular expressions. The cost per URL thus hardly depends on the
+A URL's tokens, its runs of ASCII letters and digits, fetch candidate rules through an equi-join,
+and only those candidates run their regular expressions. The cost per URL thus hardly depends on the
 number of rules.
 
 A pattern is matched against a URL's host, path and query:
@@ -72,10 +72,11 @@ def judge_urls(
 ) -> DataFrame:
     """Give each distinct (``page_id``, ``url``) its ``host``, ``path`` and ``verdict``.
 
-    ``rules`` has ``action``, ``pattern`` and ``priority``. Of those that fit, the highest priority wins,
-    then the longest pattern, then ``block``; its ``pattern`` and ``priority`` are returned. If none
-    fits, they are null and the verdict is ``default``. A URL that is null or lacks ``://`` has an empty
-    host and path. Rules without a pattern or a known action are ignored, as are other columns.
+    ``rules`` has ``action``, ``pattern`` and ``priority``. Of those that fit, the highest priority
+    wins, then the longest pattern, then ``block``; its ``pattern`` and ``priority`` are returned.
+    If none fits, they are null and the verdict is ``default``. A URL that is null or lacks ``://``
+    has an empty host and path. Rules without a pattern or a known action are ignored, as are other
+    columns.
     """
     urls = pages.select("page_id", "url", _subject(F.col("url")).alias("subject"))
     tokens = F.regexp_extract_all(_ascii_lower(F.col("subject")), F.lit("[a-z0-9]+"), 0)
@@ -85,7 +86,9 @@ def judge_urls(
     if (index.agg(F.sum(row_bytes)).first()[0] or 0) <= max_broadcast_bytes:
         candidates = probes.join(F.broadcast(index), "token", "left")
     else:
-        candidates = Groups.measure(probes, ["token"]).join(probes, index, ["page_id", "url"], "left")
+        candidates = Groups.measure(probes, ["token"]).join(
+            probes, index, ["page_id", "url"], "left"
+        )
     fitting = F.when(F.regexp_like("subject", "regex"), F.col("rule"))
     judged = (
         candidates.where(F.col("regex").isNotNull() | (F.col("token") == _ANY_TOKEN))

@@ -56,18 +56,18 @@ _RECORDS_PER_BATCH = 256
 
 
 def derive_records(records: DataFrame) -> DataFrame:
-    """Replace each response in the binary column ``record`` with its derivatives, without a shuffle.
-
-    Every response gives a row of ``warc_type`` ``metadata``, whose JSON block keeps all its WARC and HTTP
-    headers, its digests and the page's title, meta tags and links. A successful one with HTML or plain
-    text, of any length or empty, also gives a ``conversion``. Beside the new ``record`` stand its
-    ``record_id``, ``refers_to``, ``target_uri`` and ``block_digest``; ``source_block_digest`` and
-    ``source_payload_digest``, as declared or else computed; and ``source_intact``, whether the declared
-    ones hold (null if there are none).
-
-    ``problem`` says why a body could not be read. A null or damaged record gives one row with a problem
-    and nothing else; records of other types give none. Repeated responses give repeated rows. Other
-    columns are carried along, unless they have one of these names.
+    """Replace each response in the binary column ``record`` with its derivatives. No shuffle.
+
+    Every response gives a row of ``warc_type`` ``metadata``, whose JSON block keeps all its WARC
+    and HTTP headers, its digests and the page's title, meta tags and links. A successful one with
+    HTML or plain text, of any length or empty, also gives a ``conversion``. Beside the new
+    ``record`` stand its ``record_id``, ``refers_to``, ``target_uri`` and ``block_digest``;
+    ``source_block_digest`` and ``source_payload_digest``, as declared or else computed; and
+    ``source_intact``, whether the declared ones hold (null if there are none).
+
+    ``problem`` says why a body could not be read. A null or damaged record gives one row with a
+    problem and nothing else; records of other types give none. Repeated responses give repeated
+    rows. Other columns are carried along, unless they have one of these names.
     """
 
     def derive(chunk: pa.Array) -> pa.Array:
@@ -98,7 +98,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_derivatives(derivatives: DataFrame, path: str) -> None:
-    """Write gzipped WAT files to ``warc_type=metadata`` and WET files to ``warc_type=conversion``."""
+    """Write gzipped files: WAT to ``warc_type=metadata``, WET to ``warc_type=conversion``."""
     body = F.substring("record", 1, F.octet_length("record") - len(RECORD_END)).cast("string")
     rows = derivatives.where(F.col("record").isNotNull()).select("warc_type", body.alias("value"))
     rows.write.partitionBy("warc_type").text(path, "gzip", RECORD_END.decode())
@@ -164,10 +164,14 @@ def _provenance(warc: Mapping[str, str], block: bytes, body: bytes, payload: byt
     }
 
 
-def _linked_records(warc: Mapping[str, str], blocks: Mapping[str, tuple[str, str]]) -> Iterator[dict]:
+def _linked_records(
+    warc: Mapping[str, str], blocks: Mapping[str, tuple[str, str]]
+) -> Iterator[dict]:
     """A record for each type's block, which refers to the response and to its sibling."""
     source_id = warc["warc-record-id"]
-    ids = {kind: f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{source_id}#{kind}').urn}>" for kind in blocks}
+    ids = {
+        kind: f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{source_id}#{kind}').urn}>" for kind in blocks
+    }
     for kind, (content_type, text) in blocks.items():
         block = text.encode(errors="replace")
         fields = {

@@ -9,7 +9,7 @@ from typing import BinaryIO, NamedTuple
 
 RECORD_END = b"\r\n\r\n"
 
-# A compressed body that unpacks to more than this is taken for an attack and reported as unreadable.
+# A compressed body that unpacks to more than this is reported as unreadable.
 MAX_UNPACKED_BYTES = 256 << 20
 
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")

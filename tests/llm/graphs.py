@@ -2,7 +2,7 @@ import numpy as np
 
 
 def smallest_reachable(ids, linked):
-    """For each id, the smallest one that a symmetric matrix of links leads to, by plain spreading."""
+    """For each id, the smallest one that a symmetric matrix of links leads to."""
     labels = np.array(ids)
     while True:
         spread = np.where(linked, labels, labels[:, None]).min(axis=1).clip(max=labels)

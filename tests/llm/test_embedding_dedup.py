@@ -33,14 +33,18 @@ def test_pairs_chains_copies_and_crowds_against_all_pairs(spark, small_tasks):
     vectors = np.array(vectors + vectors[:20], np.float32)
     labels = (np.arange(len(vectors)) >= len(vectors) - 20).astype(int)
     ids = rng.permutation(len(vectors)).tolist()
-    table = spark.createDataFrame(zip(ids, vectors.tolist(), labels.tolist(), strict=True), EMBEDDINGS)
+    table = spark.createDataFrame(
+        zip(ids, vectors.tolist(), labels.tolist(), strict=True), EMBEDDINGS
+    )
 
     rows = embedding_groups(table, settings=Descent(leaf_size=64), tile_size=50).collect()
 
     linked = (cosines(vectors) >= 0.93) & (labels[:, None] == labels)
     components = smallest_reachable(ids, linked)
     degrees = zip(ids, linked.sum(axis=1).tolist(), strict=True)
-    assert sorted(rows) == sorted((i, n, components[i], components[i] == i, 1.0) for i, n in degrees)
+    assert sorted(rows) == sorted(
+        (i, n, components[i], components[i] == i, 1.0) for i, n in degrees
+    )
 
 
 @pytest.fixture(scope="module")
@@ -71,10 +75,17 @@ def test_odd_and_repeated_rows(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 1.0]]
     rows = [(i, vector, 1) for i, vector in enumerate(unusable * 2, 10)]
-    rows += [(5, [1.0, 0.0], None), (6, [1.0, 0.0], None), (7, [1.0, 0.0, 0.0], 1), (8, [1.0, 0.0], 2)]
+    rows += [
+        (5, [1.0, 0.0], None),
+        (6, [1.0, 0.0], None),
+        (7, [1.0, 0.0, 0.0], 1),
+        (8, [1.0, 0.0], 2),
+    ]
     alone = [(row[0], 0, row[0], True) for row in rows]
     rows += [(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, [3e38, 1e37], 1), (None, [1.0, 0.0], 1)]
-    table = spark.createDataFrame(rows, EMBEDDINGS).withColumns({"node": F.lit(0), "kept": F.lit("x")})
+    table = spark.createDataFrame(rows, EMBEDDINGS).withColumns(
+        {"node": F.lit(0), "kept": F.lit("x")}
+    )
     found = sorted(row[:4] for row in embedding_groups(table).collect())
     assert found == [(1, 1, 1, True), (2, 1, 1, False), *sorted(alone)]
 

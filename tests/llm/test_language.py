@@ -32,7 +32,9 @@ def predict(model, *texts):
     return model.predict(pa.array(texts), 0.2).to_pylist()
 
 
-@pytest.mark.parametrize(("count", "distance"), [(2, 1), (3, 2), (4, 4), (5, 8), (12, 12), (100, 18)])
+@pytest.mark.parametrize(
+    ("count", "distance"), [(2, 1), (3, 2), (4, 4), (5, 8), (12, 12), (100, 18)]
+)
 def test_codewords_lie_far_apart(count, distance):
     assert code_distance(design_codewords(count)) >= distance
 
@@ -94,7 +96,9 @@ def test_order_and_repeats_do_not_change_the_model(spark, model):
     assert np.array_equal(again.weights, model.weights)
 
 
-@pytest.mark.parametrize(("languages", "expected"), [([], "und"), (["cc"], "cc"), (["aa", "cc"], "aa")])
+@pytest.mark.parametrize(
+    ("languages", "expected"), [([], "und"), (["cc"], "cc"), (["aa", "cc"], "aa")]
+)
 def test_no_one_or_two_languages(spark, languages, expected):
     few = train_language_model(labelled(spark, languages), sample_size=200)
     assert predict(few, prose(99, 20, "aa"))[0]["lang_pred"] == expected
@@ -102,7 +106,9 @@ def test_no_one_or_two_languages(spark, languages, expected):
 
 def test_held_out_accuracy_on_the_sample(spark, data_root):
     folder = f"{data_root}/sf0.01"
-    truth = {d["doc_id"]: d["lang"] for d in pq.read_table(f"{folder}/documents.parquet").to_pylist()}
+    truth = {
+        d["doc_id"]: d["lang"] for d in pq.read_table(f"{folder}/documents.parquet").to_pylist()
+    }
     rows = queries.document_languages(spark, folder).collect()
     assert len(rows) == len(truth)
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)

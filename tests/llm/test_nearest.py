@@ -45,7 +45,9 @@ def test_odd_and_repeated_rows_and_empty_tables(spark, plan):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     rows = [(1, [1.0, 0.0]), (2, [1.0, 3.0]), (3, [1.0, -3.0]), (4, [5.0, 0.0]), (5, [1.0])]
     rows = rows * 3 + [(None, [1.0, 0.0]), *enumerate(unusable, 10)]
-    table = spark.createDataFrame(rows, EMBEDDINGS).withColumns({"rank": F.lit(0), "item": F.lit("x")})
+    table = spark.createDataFrame(rows, EMBEDDINGS).withColumns(
+        {"rank": F.lit(0), "item": F.lit("x")}
+    )
     asked = table.where("vec_id NOT BETWEEN 2 AND 4")
     found = nearest_neighbours(asked, table, k=4, **PLANS[plan]).collect()
     assert sorted(found) == [(1, 1, 2, 3.0), (1, 2, 3, 3.0), (1, 3, 4, 4.0)]

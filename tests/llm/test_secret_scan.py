@@ -21,7 +21,12 @@ TEST = EfficiencyTest.from_file(vocabulary_path(queries.SECRET_SCAN_VOCABULARY))
 SCANNER = Scanner(TEST)
 RANDOM_KEY = "q7Xv2LpZ9kTfW3mB8sYc1HdJ"
 PLAIN_PATTERNS = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 12),
+    (
+        "assign",
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""",
+        2,
+        12,
+    ),
     ("access", "AKIA[A-Z0-9]+", 0, 18),
     ("hex", "[0-9a-f]+", 0, 16),
 ]
@@ -41,7 +46,20 @@ def scan(text):
     return SCANNER.scan(pa.array([text]))[0]
 
 
-FRAGMENTS = ["token", "API_KEY", "ſecret", "=", ":", " ", '"', "AKIA", "Z9Z9Z9Z", "0123abcd", "😀", "\n"]
+FRAGMENTS = [
+    "token",
+    "API_KEY",
+    "ſecret",
+    "=",
+    ":",
+    " ",
+    '"',
+    "AKIA",
+    "Z9Z9Z9Z",
+    "0123abcd",
+    "😀",
+    "\n",
+]
 
 
 @settings(max_examples=500, deadline=None)

@@ -23,7 +23,9 @@ def test_blocks_are_bounded_and_hold_every_row_once(spark, small_tasks):
 
 def test_all_rows_of_a_key_meet_in_bounded_tiles(spark, small_tasks):
     found = self_tiles(keyed(spark, 0, 200), ["key"], 20).collect()
-    met = {(min(pair), max(pair)) for tile in found for pair in product(*tile) if pair[0] != pair[1]}
+    met = {
+        (min(pair), max(pair)) for tile in found for pair in product(*tile) if pair[0] != pair[1]
+    }
     assert met == set(filter(same_key, combinations(range(200), 2)))
     assert max(len(side) for tile in found for side in tile) <= 40
 

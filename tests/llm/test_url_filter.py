@@ -70,7 +70,12 @@ def test_priority_then_length_then_block_wins(spark):
 def test_rules_are_indexed_by_their_rarest_closed_token(spark):
     tokens = ["org"] * 9 + ["example"] * 5 + ["en"] * 7 + ["es"]
     probes = spark.createDataFrame([(token,) for token in tokens], "token string")
-    expected = {"example.org/es/": "es", "example.org/en/1": "example", "*ample*": "", "new.org": "new"}
+    expected = {
+        "example.org/es/": "es",
+        "example.org/en/1": "example",
+        "*ample*": "",
+        "new.org": "new",
+    }
     index = index_rules(rule_table(spark, [Rule(BLOCK, pattern) for pattern in expected]), probes)
     assert dict(index.select("rule.pattern", "token").collect()) == expected
 

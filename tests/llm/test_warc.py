@@ -50,7 +50,8 @@ def test_both_derivatives_keep_the_source_and_refer_to_it():
     (metadata, described), (conversion, text) = (opened(row["record"]) for row in rows)
     assert text == "A boldly set head\n1 < 2 & more\né"
     assert (metadata["WARC-Type"], conversion["WARC-Type"]) == ("metadata", "conversion")
-    assert metadata["WARC-Concurrent-To"] == conversion["WARC-Record-ID"] != metadata["WARC-Record-ID"]
+    assert metadata["WARC-Concurrent-To"] == conversion["WARC-Record-ID"]
+    assert metadata["WARC-Record-ID"] != conversion["WARC-Record-ID"]
     for fields, row in zip((metadata, conversion), rows, strict=True):
         assert fields["WARC-Refers-To"] == row["refers_to"] == "<urn:test:1>"
         assert fields["WARC-Date"] == "2024-01-02T03:04:05Z"
@@ -62,7 +63,10 @@ def test_both_derivatives_keep_the_source_and_refer_to_it():
     assert http["Headers"] == {"Content-Type": "text/html", "Set-Cookie": ["a", "b"]}
     assert http["HTML-Metadata"] == {
         "Head": {"Title": "Café", "Metas": [{"charset": "utf-8"}]},
-        "Links": [{"path": "SCRIPT@/src", "url": "/t.js"}, {"path": "A@/href", "url": "/x?a=1&b=2"}],
+        "Links": [
+            {"path": "SCRIPT@/src", "url": "/t.js"},
+            {"path": "A@/href", "url": "/x?a=1&b=2"},
+        ],
     }
 
 
@@ -88,7 +92,10 @@ def test_bodies_are_decoded(body, headers):
         (response(b""), [("metadata", None), ("conversion", None)]),
         (response(b"gone", status="404 Not Found"), [("metadata", None)]),
         (response(b"\x89PNG", "Content-Type: image/png"), [("metadata", None)]),
-        (response(b"\xff\xff", "Content-Encoding: gzip"), [("metadata", "body cannot be decompressed")]),
+        (
+            response(b"\xff\xff", "Content-Encoding: gzip"),
+            [("metadata", "body cannot be decompressed")],
+        ),
         (response(b"x", kind="request"), []),
         (response(b"a longer body")[:-9], [(None, "block is cut short")]),
         (b"junk", [(None, "not a WARC record")]),
@@ -96,7 +103,9 @@ def test_bodies_are_decoded(body, headers):
     ],
 )
 def test_which_records_are_derived(record, expected):
-    assert [(row.get("warc_type"), row.get("problem")) for row in derivatives_of(record)] == expected
+    assert [
+        (row.get("warc_type"), row.get("problem")) for row in derivatives_of(record)
+    ] == expected
 
 
 def test_a_changed_body_keeps_its_declared_digest_and_is_flagged():
@@ -112,7 +121,9 @@ def test_no_damage_raises(at, noise):
         assert row.get("record") or row["problem"]
 
 
-@pytest.mark.parametrize("unit", ["<", "<a ", "<a b='", "<!--", "<script>", "<title></title ", "&#9", "9"])
+@pytest.mark.parametrize(
+    "unit", ["<", "<a ", "<a b='", "<!--", "<script>", "<title></title ", "&#9", "9"]
+)
 def test_hostile_markup_takes_linear_time(unit):
     started = time.process_time()
     read_page("&#" + unit * 200_000)
@@ -134,7 +145,9 @@ def test_odd_long_and_repeated_rows_without_a_shuffle(spark):
 
 def test_from_archive_files_to_derivative_files_and_back(spark, tmp_path):
     texts = [PAGE, "x\r\n\r\nWARC/1.0\r\n\r\n", ""]
-    records = [response(t.encode(), "Content-Type: text/plain", number=n) for n, t in enumerate(texts)]
+    records = [
+        response(t.encode(), "Content-Type: text/plain", number=n) for n, t in enumerate(texts)
+    ]
     (tmp_path / "in").mkdir()
     (tmp_path / "in/a.warc").write_bytes(response(b"", kind="warcinfo") + records[0])
     (tmp_path / "in/b.warc.gz").write_bytes(b"".join(map(gzip.compress, records[1:])))
