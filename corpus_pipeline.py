@@ -2,9 +2,10 @@
 
     language ID -> SimHash near-dedup -> secret redaction -> packing
 
-Each stage takes the session, the documents that the one before kept, and the data folder. Its result
-is written to the shared folder as Parquet and read again, so a lost executor costs only its own tasks.
-All stages but the last return the columns that they were given, and no documents give none.
+Each stage takes the session, the documents that the one before kept, and the data folder. Its
+result is written to the shared folder as Parquet and read again, so a lost executor costs only its
+own tasks. All stages but the last return the columns that they were given, and no documents give
+none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,16 +21,18 @@ from closebell.sources.scratch import materialize
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without letters or of ambiguous language, and put the prediction in ``lang``.
+    """Drop the documents without letters or of ambiguous language; put the prediction in ``lang``.
 
-    The model learns from the documents that have a ``lang``. If none has, only those without letters,
-    null and empty ones among them, go. Repeated rows are judged alike.
+    The model learns from the documents that have a ``lang``. If none has, only those without
+    letters, null and empty ones among them, go. Repeated rows are judged alike.
     """
     model = train_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = identify_languages(_wrapped(docs), model).where(~F.col("ambiguous"))
-    return judged.select(F.col("doc").withField("lang", F.col("lang_pred")).alias("doc")).select("doc.*")
+    return judged.select(
+        F.col("doc").withField("lang", F.col("lang_pred")).alias("doc")
+    ).select("doc.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +41,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Redact every secret and correct ``n_chars``. Any other row, null text included, is unchanged."""
+    """Redact every secret and correct ``n_chars``. Other rows, null texts too, are unchanged."""
     test = EfficiencyTest.from_file(vocabulary_path(SECRET_SCAN_VOCABULARY))
     text, doc = F.col("text"), F.col("doc")
     length = F.when(text != doc["text"], F.length(text)).otherwise(doc["n_chars"])
