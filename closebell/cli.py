@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import os
 import pkgutil
 from collections.abc import Sequence
 from datetime import date, datetime
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from closebell.catalog import named_queries
 from closebell.control.audits import intraday_final_rearm
+from closebell.control.repair import CHANGES, file_log_repair
 from closebell.functions.dates import market_now
 from closebell.functions.prices import moved_by
 from closebell.history.upkeep import history_compaction
@@ -19,14 +21,18 @@ from closebell.plans.alert_package import stock_alert_load
 from closebell.plans.backfill import backfill
 from closebell.plans.cycle import load_cycle
 from closebell.plans.refresh import refresh_today
+from closebell.plans.warehouse import Warehouse
 from closebell.session import build_session
 from closebell.settings import LOOK_BACK_DAYS, MOVE_ALERT_PERCENT
+from closebell.sources.control_database import DatabaseStore
+from closebell.sources.database import Connection
 from closebell.sources.fetch import Feed
 from closebell.sources.landing import payload_stream
 from closebell.sources.store import GRAINS, Store
 from closebell.streaming.loader import load_responses
 from closebell.streaming.runner import start
 from closebell.tables import EXCHANGES, TableSpec
+from closebell.vault.business import business_vault_refresh
 from closebell.vault.loading import load_new_history
 
 Arguments = argparse.Namespace
@@ -40,24 +46,28 @@ def run_init(args: Arguments) -> None:
 def run_cycle(args: Arguments) -> None:
     """Backfill, refresh today and raise alerts. Schedule this hourly."""
     store = _store(args)
-    load_cycle(store, _exchanges(store, args), args.now, _rule(args), args.days_back, _feed(args))
+    exchanges, rule = _exchanges(store, args), _rule(args)
+    load_cycle(store, exchanges, args.now, rule, args.days_back, _feed(args), _warehouse(args))
 
 
 def run_backfill(args: Arguments) -> None:
     """Queue the missing trading days and load every pending day."""
     store = _store(args)
-    backfill(store, _exchanges(store, args), args.now, args.days_back, _feed(args))
+    backfill(
+        store, _exchanges(store, args), args.now, args.days_back, _feed(args), _warehouse(args)
+    )
 
 
 def run_refresh(args: Arguments) -> None:
     """Re-arm today, load one day per exchange and raise its alerts."""
     store = _store(args)
-    refresh_today(store, _exchanges(store, args), args.now, _rule(args), _feed(args))
+    exchanges = _exchanges(store, args)
+    refresh_today(store, exchanges, args.now, _rule(args), _feed(args), _warehouse(args))
 
 
 def run_alerts(args: Arguments) -> None:
     """Serve and close the pending alert runs."""
-    stock_alert_load(_store(args), _rule(args), args.now)
+    stock_alert_load(_store(args), _rule(args), args.now, warehouse=_warehouse(args))
 
 
 def run_stream(args: Arguments) -> None:
@@ -72,6 +82,17 @@ def run_vault(args: Arguments) -> None:
     load_new_history(_store(args))
 
 
+def run_consolidate(args: Arguments) -> None:
+    """Rebuild the quotes per security for the dates that are newly done."""
+    business_vault_refresh(_store(args), args.now)
+
+
+def run_repair(args: Arguments) -> None:
+    """Mend the file log from the stored quotes."""
+    store = _store(args)
+    file_log_repair(store, _exchanges(store, args), args.now).groupBy(*CHANGES).count().show()
+
+
 def run_upkeep(args: Arguments) -> None:
     """Queue the past days that were only loaded before the close, and compact the history."""
     store = _store(args)
@@ -124,20 +145,28 @@ _OPTIONS = {
         "action": "append",
         "help": "compact only the period of this date; may be repeated",
     },
+    "--vault": {"action": "store_true", "help": "load the vault too, and raise alerts from it"},
+    "--database-env": {
+        "metavar": "VARIABLE",
+        "help": "environment variable with the JDBC URL of the holidays, the logs and table eod",
+    },
     "--landing": {"required": True, "help": "the landing folder"},
     "--every": {"help": "interval like '1 hour' (default: stop when caught up)"},
 }
 _ON_STORE = ["--store", "--grain"]
-_LOADING = [*_ON_STORE, "--now", "--exchange", "--client", "--max-concurrent"]
+_ON_LOGS = [*_ON_STORE, "--database-env", "--now"]
+_LOADING = [*_ON_LOGS, "--vault", "--exchange", "--client", "--max-concurrent"]
 _COMMANDS = {
     "init": (run_init, [*_ON_STORE, "--data"]),
     "cycle": (run_cycle, [*_LOADING, "--days-back", "--rule"]),
     "backfill": (run_backfill, [*_LOADING, "--days-back"]),
     "refresh": (run_refresh, [*_LOADING, "--rule"]),
-    "alerts": (run_alerts, [*_ON_STORE, "--now", "--rule"]),
+    "alerts": (run_alerts, [*_ON_LOGS, "--vault", "--rule"]),
     "stream": (run_stream, [*_ON_STORE, "--landing", "--every"]),
     "vault": (run_vault, _ON_STORE),
-    "upkeep": (run_upkeep, [*_ON_STORE, "--now", "--days-back", "--period"]),
+    "consolidate": (run_consolidate, _ON_LOGS),
+    "repair": (run_repair, [*_ON_LOGS, "--exchange"]),
+    "upkeep": (run_upkeep, [*_ON_LOGS, "--days-back", "--period"]),
     "obsolete": (run_obsolete, _ON_STORE),
     "query": (run_query, ["name", "--data", "--now", "--output"]),
     "list": (run_list, []),
@@ -149,7 +178,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run, now=market_now())
+        command.set_defaults(run=run, now=market_now(), database_env=None)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
     args = parser.parse_args(argv)
@@ -159,7 +188,19 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _store(args: Arguments) -> Store:
-    return Store(build_session(), args.store, args.grain)
+    store, connection = Store(build_session(), args.store, args.grain), _connection(args)
+    return store if connection is None else DatabaseStore(store, connection)
+
+
+def _connection(args: Arguments) -> Connection | None:
+    """The URL may hold a password, so it is taken from the environment and not from an argument."""
+    if args.database_env and args.database_env not in os.environ:
+        raise SystemExit(f"closebell found no environment variable {args.database_env}")
+    return Connection(os.environ[args.database_env]) if args.database_env else None
+
+
+def _warehouse(args: Arguments) -> Warehouse:
+    return Warehouse(_connection(args), args.vault)
 
 
 def _exchanges(store: Store, args: Arguments) -> DataFrame:

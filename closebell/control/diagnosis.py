@@ -46,18 +46,24 @@ def pending_day_diagnosis(
     )
 
 
-def landing_retention(payloads: DataFrame, applied: DataFrame) -> DataFrame:
-    """The ``state`` and size of each landed response. Only ``needed`` ones can still add quotes."""
+def landing_retention(payloads: DataFrame, applied: DataFrame, log: DataFrame) -> DataFrame:
+    """The ``state`` and size of each landed response. Only ``needed`` ones matter to a load.
+
+    A day's newest valid response is needed while it is unapplied. It is also needed while the day
+    is pending, applied or not, because a day is closed only if it has a valid response.
+    """
     responses = materialize(_verdicts(payloads))
+    pending = quote_rows(log, PENDING).select(*REQUEST_KEY, F.lit(True).alias("is_pending"))
+    days = _answers(responses, applied).join(pending.distinct(), REQUEST_KEY, "left")
     fetch_ms = F.col("fetch_ms")
     state = (
         F.when(~is_valid(), "invalid")
+        .when(F.col("is_pending") & (fetch_ms == F.col("newest_valid_ms")), "needed")
         .when(fetch_ms == F.col("applied_ms"), "loaded")
         .when(fetch_ms < F.greatest("applied_ms", "newest_valid_ms"), "superseded")
         .otherwise("needed")
     )
-    exchange_days = Groups.measure(responses, REQUEST_KEY)
-    judged = exchange_days.join(responses, _answers(responses, applied), ["fetch_ms"])
+    judged = Groups.measure(responses, REQUEST_KEY).join(responses, days, ["fetch_ms"])
     return judged.select(*RESPONSE_KEY, state.alias("state"), "payload_bytes")
 
 

@@ -49,8 +49,10 @@ def quote_rows(log: DataFrame, flag: str | None = None) -> DataFrame:
     )
 
 
-def file_log_rows(days: DataFrame, now: datetime, record_source: str) -> DataFrame:
-    """Expand numbered exchange-days to whole pending log rows."""
+def file_log_rows(
+    days: DataFrame, now: datetime, record_source: str | Column, **others: Column
+) -> DataFrame:
+    """Expand numbered exchange-days to whole log rows, pending unless ``others`` say otherwise."""
     filled = {
         "seq_no": F.col("seq_no"),
         "load_date": run_clock(now),
@@ -64,6 +66,7 @@ def file_log_rows(days: DataFrame, now: datetime, record_source: str) -> DataFra
         "file_extraction_date": F.col(DAY),
         "file_read_date": run_clock(now),
         "file_processed_flag": F.lit(PENDING),
+        **others,
     }
     return FILE_LOG.conform(days.withColumns(dict.fromkeys(FILE_LOG.columns, F.lit(None)) | filled))
 
@@ -74,14 +77,16 @@ def file_log_append(store: Store, days: DataFrame, now: datetime, record_source:
     log.append(file_log_rows(sequence_new_rows(days, log.read(), LOG_ID), now, record_source))
 
 
-def file_log_upsert(store: Store, days: DataFrame, now: datetime, record_source: str) -> None:
+def file_log_upsert(
+    store: Store, days: DataFrame, now: datetime, record_source: str | Column
+) -> None:
     """Make distinct exchange-days pending: re-arm the row with the day's id, or insert one."""
     log = store[FILE_LOG]
 
     def upserted(stored: DataFrame) -> DataFrame:
         unlogged = days.join(stored.where(is_quote_row()), LOG_ID, "left_anti")
         numbered = sequence_new_rows(unlogged, log.read(), LOG_ID)
-        return _rearmed(stored, days, now).unionByName(file_log_rows(numbered, now, record_source))
+        return rearmed(stored, days, now).unionByName(file_log_rows(numbered, now, record_source))
 
     log.update(log.days(days), upserted)
 
@@ -89,19 +94,26 @@ def file_log_upsert(store: Store, days: DataFrame, now: datetime, record_source:
 def file_log_rearm(store: Store, ids: DataFrame, now: datetime) -> None:
     """Set the rows with these ids back to pending. They keep the time they were last done."""
     log = store[FILE_LOG]
-    log.update(log.days(ids), lambda stored: _rearmed(stored, ids, now))
+    log.update(log.days(ids), lambda stored: rearmed(stored, ids, now))
 
 
 def file_log_mark_processed(store: Store, ids: DataFrame, now: datetime) -> None:
     """Mark the pending rows with these ids as done. Repeating it changes nothing."""
-    log = store[FILE_LOG]
-    is_open = is_quote_row() & is_pending()
-    days = log.days(log.read().where(is_open).join(ids, LOG_ID, "left_semi"))
+    pending = quote_rows(store[FILE_LOG].read(), PENDING)
+    close_pending_rows(store, pending.join(ids, LOG_ID, "left_semi"), now)
+
+
+def close_pending_rows(store: Store, pending: DataFrame, now: datetime) -> None:
+    """Mark rows that are known to be pending as done, reading only their periods of the log."""
+    log, is_open = store[FILE_LOG], is_quote_row() & is_pending()
     done = {"file_processed_flag": F.lit(DONE), "file_processed_date": run_clock(now)}
-    log.update(days, lambda stored: update_matching(stored, ids, LOG_ID, done, is_open))
+    log.update(
+        log.days(pending), lambda rows: update_matching(rows, pending, LOG_ID, done, is_open)
+    )
 
 
-def _rearmed(log: DataFrame, ids: DataFrame, now: datetime) -> DataFrame:
+def rearmed(log: DataFrame, ids: DataFrame, now: datetime) -> DataFrame:
+    """The log with the quote rows of these ids pending again, and stamped as modified."""
     times = dict.fromkeys(["load_date", "file_read_date", "file_modification_date"], run_clock(now))
     flags = {"file_modified_flag": F.lit(YES), "file_processed_flag": F.lit(PENDING)}
     return update_matching(log, ids, LOG_ID, times | flags, is_quote_row())

@@ -8,7 +8,16 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.control import audits, calendar, diagnosis, file_log, progress, run_log, worklist
+from closebell.control import (
+    audits,
+    calendar,
+    diagnosis,
+    file_log,
+    progress,
+    repair,
+    run_log,
+    worklist,
+)
 from closebell.control.file_log import LOG_ID
 from closebell.control.log_rows import PENDING
 from closebell.functions.dates import run_clock
@@ -200,6 +209,19 @@ def intraday_final_rearm(
     return rows.select(LOG_ID, "se", "file_extraction_date", "last_quote_load", *state)
 
 
+def file_log_repair(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME) -> DataFrame:
+    """Mend the queue from the stored quotes, so that no day is skipped or left unrecorded.
+
+    One row per log row that got its id's date back, was set back to pending, or was inserted for a
+    day that has quotes but no row.
+    """
+    store = Store.scratch(spark, data_dir)
+    changes = repair.file_log_repair(store, store[EXCHANGES].read(), now)
+    state = ["file_extraction_date", "file_processed_flag", "file_processed_date"]
+    rows = file_log.quote_rows(store[FILE_LOG].read()).join(changes, LOG_ID)
+    return rows.select(LOG_ID, "se", *state, *repair.CHANGES)
+
+
 def pending_day_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain why each pending day is still pending, and so what would close it.
 
@@ -216,8 +238,7 @@ def landing_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per response, with its size. It is ``needed``, ``loaded``, ``superseded`` or
     ``invalid``.
     """
-    payloads, applied = read_tables(spark, data_dir, PAYLOADS, APPLIED)
-    return diagnosis.landing_retention(payloads, applied)
+    return diagnosis.landing_retention(*read_tables(spark, data_dir, PAYLOADS, APPLIED, FILE_LOG))
 
 
 def _control_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:

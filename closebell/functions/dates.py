@@ -44,6 +44,12 @@ def is_among(column: str, dates: Collection[date | str]) -> Column:
     return F.expr(f"{column} IN ({literals})") if dates else F.lit(False)
 
 
+def is_key_among(column: str, dates: Collection[date]) -> Column:
+    """The same for a column that holds dates as ``yyyyMMdd``."""
+    literals = ", ".join(f"'{day}'".replace("-", "") for day in sorted(dates))
+    return F.expr(f"{column} IN ({literals})") if dates else F.lit(False)
+
+
 def date_key(day: Column) -> Column:
     """A date as ``yyyyMMdd``."""
     return F.replace(day.cast("string"), F.lit("-"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions.numbers import to_price, to_volume
 from closebell.functions.xml import QUOTE_ATTRIBUTES, quote_attributes
+from closebell.sources.scratch import materialize
 from closebell.tables import (
     PRICES,
     QUOTE_KEY,
@@ -22,10 +23,25 @@ VALID = "valid"
 # The converter of each value column; the feed's attribute is the column name, capitalised.
 CONVERTERS = {**dict.fromkeys(PRICES, to_price), "volume": to_volume}
 
+_MAX_BROADCAST_KEYS = 8_000_000
+
+
+def distinct_responses(payloads: DataFrame) -> DataFrame:
+    """Each response once. Only the XML of those that are repeated is shuffled."""
+    key = F.xxhash64(*RESPONSE_KEY)
+    repeated = materialize(
+        payloads.groupBy(key.alias("key")).count().where("count > 1").select("key")
+    )
+    if repeated.count() > _MAX_BROADCAST_KEYS:
+        return payloads.distinct()
+    listed, is_listed = F.broadcast(repeated), key == F.col("key")
+    copies = payloads.join(listed, is_listed, "left_semi")
+    return payloads.join(listed, is_listed, "left_anti").union(copies.distinct())
+
 
 def quote_xml_shred(payloads: DataFrame) -> DataFrame:
     """One row of raw attribute text per quote of each distinct, well-formed response."""
-    quotes = payloads.distinct().select(
+    quotes = distinct_responses(payloads).select(
         *RESPONSE_KEY, F.posexplode(quote_attributes(F.col("payload"))).alias("place", "quote")
     )
     texts = (F.col("quote")[name].alias(name.lower()) for name in QUOTE_ATTRIBUTES)

@@ -7,7 +7,7 @@ from closebell.functions.dates import exchange_local_time
 from closebell.operators.series import values_of
 from closebell.operators.skew import Groups
 from closebell.operators.trailing import before
-from closebell.payloads.parsing import newest, quote_project, valid_responses
+from closebell.payloads.parsing import distinct_responses, newest, quote_project, valid_responses
 from closebell.sources.scratch import materialize
 from closebell.tables import (
     EXCHANGE_DAY,
@@ -117,7 +117,7 @@ def short_snapshot_check(payloads: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def _distinct_valid(payloads: DataFrame) -> DataFrame:
-    return materialize(valid_responses(payloads.distinct()))
+    return materialize(valid_responses(distinct_responses(payloads)))
 
 
 def _with_previous_poll(responses: DataFrame) -> DataFrame:

@@ -8,15 +8,20 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebell.control.file_log import quote_rows
+from closebell.control.file_log import LOG_ID, quote_rows
 from closebell.control.log_rows import PENDING
+from closebell.control.run_log import dates_of, due_dates
 from closebell.control.worklist import exchange_filter
 from closebell.functions.prices import moved_by
 from closebell.plans import alert_package, cycle, loading, refresh, reports
 from closebell.plans.backfill import backfill as run_backfill
 from closebell.settings import EXPORT_TIME, MOVE_ALERT_PERCENT
+from closebell.sources.control_database import DatabaseStore, copy_control_tables
+from closebell.sources.database import Connection, in_memory_database
 from closebell.sources.store import Store
-from closebell.tables import EXCHANGES, FILE_LOG, HISTORY, QUOTE_TYPES, STAGING, TableSpec
+from closebell.tables import EXCHANGES, FILE_LOG, HISTORY, QUOTE_TYPES, RUN_LOG, STAGING, TableSpec
+from closebell.vault.loading import load_new_history
+from closebell.vault.model import QUOTE_SATELLITE
 
 
 def load_quotes(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME) -> DataFrame:
@@ -64,6 +69,48 @@ def load_cycle(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME)
     return reports.quotes_report(store, before)
 
 
+def warehouse_cycle(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME) -> DataFrame:
+    """Take landed XML through staging and the vault to alerts, closing no day the vault lacks.
+
+    One row per exchange-day served: the quotes loaded, the versions that they added, the symbols
+    that the vault now has for it, and its 10% move alerts if its date had an alert run.
+    """
+    store = Store.scratch(spark, data_dir)
+    load_new_history(store)
+    versions = store[HISTORY].version, store[QUOTE_SATELLITE].version
+    rule = moved_by(MOVE_ALERT_PERCENT)
+    served, picked = cycle.warehouse_cycle(store, store[EXCHANGES].read(), now, rule)
+    return reports.warehouse_report(store, served.unionByName(picked), *versions)
+
+
+def database_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = EXPORT_TIME,
+    connection: Connection | None = None,
+) -> DataFrame:
+    """Rehearse the hourly jobs on a database filled with the folder's holidays and logs.
+
+    One row per row of either log that was inserted, re-armed or closed, as the database has it
+    afterwards, with the quotes staged for its day. Without a connection to an empty database this
+    uses one in memory, which only a local session can reach.
+    """
+    connection = connection or in_memory_database()
+    store = Store.scratch(spark, data_dir)
+    copy_control_tables(store, connection)
+    exchanges, since, rule = store[EXCHANGES].read(), store[HISTORY].version, moved_by(
+        MOVE_ALERT_PERCENT
+    )
+    served, picked = cycle.database_cycle(connection, store, exchanges, now, rule)
+
+    after, old_runs = DatabaseStore(store, connection), store[RUN_LOG].read()
+    touched = served.select(LOG_ID).union(refresh.todays_rows(after, exchanges, now).select(LOG_ID))
+    days = reports.file_log_report(after, store[FILE_LOG].read(), touched, since)
+    return days.union(
+        reports.run_log_report(after, old_runs, due_dates(old_runs) | dates_of(picked))
+    )
+
+
 def backfill_restart(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME) -> DataFrame:
     """Rehearse a recovery: stop a backfill just after it writes its quotes, and start it again.
 

@@ -1,7 +1,5 @@
 """Round trips of a data folder through the landing folder and through a database."""
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +36,7 @@ def quote_database_sink(
     Without a connection this uses an in-memory Derby database. Only its own process can see that,
     so on a cluster a connection must be given.
     """
-    connection = connection or database.Connection(f"jdbc:derby:memory:{uuid4().hex};create=true")
+    connection = connection or database.in_memory_database()
     quotes = quote_project(newest(valid_responses(read_table(spark, data_dir, PAYLOADS))))
     database.quote_jdbc_sink(quotes, connection, table, "replace")
     return database.read_database_table(

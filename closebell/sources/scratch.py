@@ -50,11 +50,11 @@ def _make_folder(spark: SparkSession) -> Folder:
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """The cluster's shared folder. Only a local session, on one machine, can do without."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if shared:
         return shared
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="closebell-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"

@@ -12,6 +12,7 @@ Callers name those by their days, of which there are never more than the calenda
 import json
 import logging
 from bisect import bisect_left
+from calendar import monthrange
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
@@ -54,6 +55,17 @@ class Manifest:
     def periods(self, days: Days) -> set[str]:
         return {day.replace(**GRAINS[self.grain]).isoformat() for day in days}
 
+    def spans(self, periods: Collection[str]) -> list[tuple[date, date]]:
+        """The first and last day of each run of consecutive periods."""
+        spans: list[tuple[date, date]] = []
+        for first in map(date.fromisoformat, sorted(periods)):
+            last = first.replace(month=12) if self.grain == "year" else first
+            if self.grain != "day":
+                last = last.replace(day=monthrange(last.year, last.month)[1])
+            follows = spans and (first - spans[-1][1]).days == 1
+            spans.append((spans.pop()[0] if follows else first, last))
+        return spans
+
     def paths(self, periods: Collection[str] | None = None) -> set[str]:
         wanted = self.folders if periods is None else periods
         return {path for period in wanted for path in self.folders.get(period, [])}
@@ -172,10 +184,13 @@ class Table:
         manifest = self._manifest()
         later = [day for day in map(date.fromisoformat, manifest.folders) if day > first_day]
         rows = self._read(manifest, None if manifest.adopted else [first_day, *later])
-        return rows.where(self.spec.day() >= date_literal(first_day))
+        in_range = rows.where(self.spec.within([(first_day, date.max)]))
+        return in_range.where(self.spec.day() >= date_literal(first_day))
 
     def appended_since(self, version: int) -> DataFrame:
         """The rows written after a version: the new ones, as long as the table only grew."""
+        if not version:
+            return self.read()
         return self._scan(self._manifest().paths() - self._manifest(version).paths())
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
@@ -240,6 +255,9 @@ class Table:
         adopted = self._scan([manifest.adopted])
         if remaining:
             adopted = adopted.where(self._period(manifest).isin(*remaining))
+            # Undated rows lie in no range, so asking for them means reading everything.
+            if remaining.isdisjoint(manifest.periods([UNDATED])):
+                adopted = adopted.where(self.spec.within(manifest.spans(remaining)))
         elif manifest.rewritten:
             adopted = adopted.where(~self._period(manifest).isin(*manifest.rewritten))
         return adopted.union(self._scan(folders)) if folders else adopted

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebell.alerts.incremental import USUAL_GAP_DAYS, recent_alerts
+from closebell.alerts.incremental import USUAL_GAP_DAYS, QuoteSource, recent_alerts
 from closebell.alerts.rules import match_rules
 from closebell.functions.dates import is_among, with_days_before
 from closebell.functions.numbers import PRICE
@@ -78,7 +78,7 @@ def maintain_move_alerts(
         .where(day >= F.date_sub(since, USUAL_GAP_DAYS))
     )
     series = recent.where(F.col("close") > 0)
-    raised = recent_alerts(series, day >= since, moved_by(percent), quotes.read())
+    raised = recent_alerts(series, day >= since, moved_by(percent), QuoteSource(quotes))
 
     def renewed(stored: DataFrame) -> DataFrame:
         unaffected = stored.join(touched, LISTING, "left").where(since.isNull() | (day < since))

@@ -1,7 +1,8 @@
 """The loader's core tables. A table that only one job writes is declared beside that job."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +27,15 @@ QUOTE_TYPES = {**QUOTE_KEY_TYPES, **VALUE_TYPES}
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name and column types, and the date by which its rows are partitioned, if any."""
+    """A table's name and column types, and the date by which its rows are partitioned, if any.
+
+    ``day_column`` is that date itself, or text that starts with it as ``yyyyMMdd``.
+    """
 
     name: str
     types: Mapping[str, str]
     day: Callable[[], Column] | None = None
+    day_column: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -43,6 +48,17 @@ class TableSpec:
     def export_path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
 
+    def within(self, spans: Collection[tuple[date, date]]) -> Column:
+        """A test for the rows within any of the spans of days that reaches the Parquet scan."""
+        if self.day_column is None:
+            return F.lit(True)
+        bounds = [(f"DATE '{first}'", f"DATE '{last}'") for first, last in spans]
+        test = "{0} >= {1} AND {0} <= {2}"
+        if self.types[self.day_column] != "date":
+            bounds = [(f"'{_key(first):08}'", f"'{_key(last) + 1:08}'") for first, last in spans]
+            test = "{0} >= {1} AND {0} < {2}"
+        return F.expr(" OR ".join(test.format(self.day_column, *pair) for pair in bounds))
+
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows in this table's shape, which the optimiser then drops from any join or union."""
         nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.types.items())
@@ -54,6 +70,10 @@ class TableSpec:
         return rows.selectExpr(*casts)
 
 
+def _key(day: date) -> int:
+    return int(day.isoformat().replace("-", ""))
+
+
 def trading_day() -> Column:
     return F.col("eod_date")
 
@@ -73,16 +93,20 @@ HOLIDAYS = TableSpec(
 )
 
 # Raw answers of the quote service, each a snapshot of one exchange-day.
-PAYLOADS = TableSpec("quote_payloads", {**RESPONSE_KEY_TYPES, "payload": "string"}, requested_day)
+PAYLOADS = TableSpec(
+    "quote_payloads", {**RESPONSE_KEY_TYPES, "payload": "string"}, requested_day, "quote_date"
+)
 
 # The last fetch that was loaded for each exchange-day.
-APPLIED = TableSpec("applied_fetches", RESPONSE_KEY_TYPES, requested_day)
+APPLIED = TableSpec("applied_fetches", RESPONSE_KEY_TYPES, requested_day, "quote_date")
 
 # The batch being loaded, with the response that each quote came from.
 STAGING = TableSpec("staging", {**QUOTE_TYPES, **RESPONSE_KEY_TYPES, "load_date": "timestamp_ntz"})
 
 # Every batch that has passed through staging, appended as it came.
-HISTORY = TableSpec("eod_quotes", {**QUOTE_TYPES, "load_date": "timestamp_ntz"}, trading_day)
+HISTORY = TableSpec(
+    "eod_quotes", {**QUOTE_TYPES, "load_date": "timestamp_ntz"}, trading_day, "eod_date"
+)
 
 # Work queue and audit trail: one row per package and id.
 FILE_LOG = TableSpec(
@@ -115,6 +139,7 @@ FILE_LOG = TableSpec(
         "bv_refresh_end_date": "timestamp_ntz",
     },
     logged_day,
+    "file_extraction_id",
 )
 
 # Runs of the alert package: one row per date, shared by all exchanges.

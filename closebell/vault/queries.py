@@ -9,7 +9,7 @@ from closebell.functions.dates import run_clock
 from closebell.settings import EXPORT_TIME
 from closebell.sources.store import Store, read_table
 from closebell.tables import HISTORY, LISTING, PAYLOADS
-from closebell.vault import loading, reading
+from closebell.vault import business, loading, reading
 from closebell.vault.model import HUBS, QUOTE_SATELLITE
 
 # The history is migrated in two runs: an initial load up to this time, then an incremental one.
@@ -77,6 +77,19 @@ def vault_current_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reading.vault_current_quotes(store)
 
 
+def business_vault_refresh(
+    spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME
+) -> DataFrame:
+    """Give each security one quote a day across its exchanges, for the dates that are newly done.
+
+    One row per symbol and such date, with its total volume, its widest range, and the open and
+    close of the exchange that traded most.
+    """
+    store = Store.scratch(spark, data_dir)
+    business.business_vault_refresh(store, now)
+    return store[business.CONSOLIDATED_QUOTES].read()
+
+
 def _two_runs(spark: SparkSession, data_dir: str, cutover: datetime) -> list[DataFrame]:
     history = read_table(spark, data_dir, HISTORY)
     is_initial = F.col("load_date") < run_clock(cutover)

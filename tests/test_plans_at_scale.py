@@ -3,10 +3,12 @@
 import io
 import re
 from contextlib import redirect_stdout
+from datetime import date
 
 import pytest
 
 from closebell.catalog import named_queries
+from closebell.tables import APPLIED, FILE_LOG, HISTORY, PAYLOADS
 from tests.builders import cramped
 
 QUERIES = named_queries()
@@ -14,9 +16,8 @@ QUERIES = named_queries()
 
 @pytest.fixture(scope="module")
 def plan_of(spark, data_root):
-    session = cramped(spark, rows_per_task=10**9)
-
-    def explain(name: str) -> str:
+    def explain(name: str, rows_per_task: int = 10**9) -> str:
+        session = cramped(spark, rows_per_task)
         with redirect_stdout(io.StringIO()) as text:
             QUERIES[name](session, f"{data_root}/sf0.001").explain("formatted")
         return text.getvalue()
@@ -43,12 +44,12 @@ def operators(plan: str) -> list[str]:
         "year_extreme_alerts",
     ],
 )
-def test_series_queries_scan_once_shuffle_twice_and_stay_in_the_jvm(plan_of, name):
-    plan = plan_of(name)
-    steps = operators(plan)
-    assert steps.count("Scan") == 1 and steps.count("Exchange") == 2
+def test_series_queries_shuffle_once_unless_crowded_loads_must_collapse_first(plan_of, name):
+    for shuffles, plan in enumerate([plan_of(name), plan_of(name, rows_per_task=10)], start=1):
+        steps = operators(plan)
+        assert steps.count("Scan") == 1 and steps.count("Exchange") == shuffles
+        assert "Python" not in plan and "SinglePartition" not in plan
     assert steps.index("HashAggregate") < steps.index("Exchange")
-    assert "Python" not in plan and "SinglePartition" not in plan
 
 
 @pytest.mark.parametrize(
@@ -85,3 +86,24 @@ def test_the_look_back_is_pushed_down_to_the_log_scan(plan_of):
     plan = plan_of("missing_trading_days")
     assert "EqualTo(data_package_id,DP001)" in plan
     assert "GreaterThanOrEqual(file_extraction_date,2023-07-21)" in plan
+
+
+@pytest.mark.parametrize(
+    ("spec", "first", "last"),
+    [
+        (HISTORY, "2023-11-01", "2023-12-31"),
+        (PAYLOADS, "20231101", "20231232"),
+        (APPLIED, "20231101", "20231232"),
+        (FILE_LOG, "20231101", "20231232"),
+    ],
+)
+def test_the_periods_of_an_adopted_table_are_pushed_down(
+    store, data_root, capsys, spec, first, last
+):
+    store.adopt(f"{data_root}/sf0.001")
+    months = store[spec].read([date(2023, 11, 5), date(2023, 12, 9)])
+    months.explain("formatted")
+    (pushed,) = re.findall("PushedFilters: .*", capsys.readouterr().out)
+    assert f"({spec.day_column},{first})" in pushed and f"({spec.day_column},{last})" in pushed
+    wanted = store[spec].read().where(spec.day().between(date(2023, 11, 1), date(2023, 12, 31)))
+    assert months.count() == wanted.count() > 0
