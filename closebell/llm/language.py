@@ -7,6 +7,7 @@ language.
 """
 
 import math
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -16,12 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from closebell.llm.texts import Words, map_chunks, readable, with_fields
+from closebell.llm.texts import Words, chunks, map_chunks, readable, with_fields
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 
 _LONGEST_NGRAM = 4
+_LONGEST_WORD = 10_000
+_WORD = re.compile(rf"\S{{1,{_LONGEST_WORD}}}", re.ASCII)
 _FEATURE_BITS = 18
 _MIX = np.uint32(0x9E3779B1)
 
@@ -68,18 +71,24 @@ class LanguageModel:
         return belief / belief.sum(axis=1, keepdims=True)
 
     def _margins(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """No n-gram spans two words, so each distinct word is scored once."""
-        words = Words.of(pc.ascii_split_whitespace(texts))
-        features, owners = hashed_ngrams(words.distinct.to_pylist())
-        text_of_word = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
+        """Each text's margin for each bit, and whether it has a letter.
 
-        def totals(values: np.ndarray | None) -> np.ndarray:
-            by_word = np.bincount(owners, values, len(words.distinct))
-            return np.bincount(text_of_word, by_word[words.indices], len(texts))
+        No n-gram spans two words, so each distinct word is scored once. It counts with the square
+        root of its occurrences in a text, so that one endlessly repeated phrase does not decide.
+        """
+        words = _words_of(texts)
+        by_word = np.hstack([self._word_sums(some.to_pylist()) for some in chunks(words.distinct)])
+        text_of_word = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
+        uses, counts = np.unique(text_of_word << 32 | words.indices, return_counts=True)
+        (users, used), damped = np.divmod(uses, 1 << 32), np.sqrt(counts)
+        sums = np.array([np.bincount(users, row[used] * damped) for row in by_word])
+        return (sums[1:] * _evidence_scale(sums[0])).T, sums[0] > 0
 
-        counts = totals(None)
-        sums = np.reshape([totals(bit[features]) for bit in self.weights], (-1, len(texts)))
-        return (sums * _evidence_scale(counts)).T, counts > 0
+    def _word_sums(self, words: Sequence[str]) -> np.ndarray:
+        """A row with each word's number of n-grams, then for each bit a row with their weight."""
+        features, owners = hashed_ngrams(words)
+        weighed = (np.bincount(owners, bit[features], len(words)) for bit in self.weights)
+        return np.array([np.bincount(owners, minlength=len(words)), *weighed])
 
 
 def train_language_model(
@@ -166,6 +175,15 @@ def hashed_ngrams(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(features) >> 32 - _FEATURE_BITS).astype(np.intp), np.concatenate(holders)
 
 
+def _words_of(texts: pa.Array) -> Words:
+    """Endless runs, as in scripts without spaces, are cut up, so that no word needs much memory."""
+    lists = pc.ascii_split_whitespace(texts)
+    if pc.max(pc.binary_length(lists.flatten())).as_py() >= _LONGEST_WORD:
+        cut_up = (_WORD.findall(text) or [""] for text in texts.to_pylist())
+        lists = pa.array(cut_up, pa.list_(pa.string()))
+    return Words.of(lists)
+
+
 def _evidence_scale(ngrams: np.ndarray) -> np.ndarray:
     return np.sqrt(np.minimum(ngrams, _CONVINCING_NGRAMS)) / np.maximum(ngrams, 1)
 

@@ -67,6 +67,12 @@ def test_the_whole_text_decides(model):
     assert found["lang_pred"] == "cc" and found["score"] > 0.9
 
 
+def test_a_text_of_one_endless_word_does_not_affect_its_neighbours(model):
+    endless, *others = predict(model, "eauoiment" * 400_000, prose(1, 9, "bb"), "")
+    assert endless["lang_pred"] == "cc"
+    assert others == [pytest.approx(row) for row in predict(model, prose(1, 9, "bb"), "")]
+
+
 def test_even_mixtures_and_unknown_scripts_are_ambiguous(model):
     mixtures = [prose(1, n, "aa") + " " + prose(1, 400 - n, "cc") for n in range(0, 401, 2)]
     flags = [row["ambiguous"] for row in predict(model, *mixtures)]
