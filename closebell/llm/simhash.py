@@ -100,10 +100,10 @@ def drop_near_duplicates(
     # An id that is null or shared does not say which row is meant; its rows are told apart below.
     set_aside = materialize(ids.where("NOT kept OR rows > 1 OR doc_id IS NULL"))
     total, unclear = set_aside.agg(F.count("*"), F.count_if("kept")).first()
-    listed = set_aside.select("doc_id")
+    listed = set_aside.select(F.col("doc_id").alias("listed_id"))
     listed = F.broadcast(listed) if total <= MAX_BROADCAST_IDS else listed
-    columns = [docs[index] for index in range(len(docs.columns))]
-    kept = docs.dropna(subset="doc_id").join(listed, "doc_id", "left_anti").select(columns)
+    named = docs.where(docs["doc_id"].isNotNull())
+    kept = named.join(listed, docs["doc_id"] == listed["listed_id"], "left_anti")
     if not unclear:
         return kept
     wanted = _having_id(groups.where("kept"), set_aside.where("kept"))
