@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.numbers import PRICE
-from closebell.operators.series import price_series, with_previous_close
+from closebell.operators.series import listing_series, with_previous_close
 from closebell.operators.skew import Groups
 from closebell.sources.store import Store
 from closebell.tables import ALERT_RULES, HISTORY, LISTING, TableSpec, trading_day
@@ -69,7 +69,7 @@ def fired_rules(rules: DataFrame, history: DataFrame) -> DataFrame:
     close, prev_close, level = F.col("close"), F.col("prev_close"), F.col("threshold")
     return match_rules(
         rules,
-        with_previous_close(price_series(history)),
+        with_previous_close(listing_series(history)),
         above=(prev_close <= level) & (level < close),
         below=(prev_close >= level) & (level > close),
     )

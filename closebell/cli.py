@@ -7,6 +7,7 @@ import os
 import pkgutil
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,7 +75,8 @@ def run_stream(args: Arguments) -> None:
     """Load the XML files of a landing folder as they arrive."""
     store = _store(args)
     stream = payload_stream(store.spark, args.landing)
-    start(store, "loader", stream, load_responses, args.every).awaitTermination()
+    load = partial(load_responses, warehouse=_warehouse(args))
+    start(store, "loader", stream, load, args.every).awaitTermination()
 
 
 def run_vault(args: Arguments) -> None:
@@ -162,7 +164,7 @@ _COMMANDS = {
     "backfill": (run_backfill, [*_LOADING, "--days-back"]),
     "refresh": (run_refresh, [*_LOADING, "--rule"]),
     "alerts": (run_alerts, [*_ON_LOGS, "--vault", "--rule"]),
-    "stream": (run_stream, [*_ON_STORE, "--landing", "--every"]),
+    "stream": (run_stream, [*_ON_STORE, "--vault", "--landing", "--every"]),
     "vault": (run_vault, _ON_STORE),
     "consolidate": (run_consolidate, _ON_LOGS),
     "repair": (run_repair, [*_ON_LOGS, "--exchange"]),

@@ -81,9 +81,8 @@ def with_split_ratio(quotes: DataFrame) -> DataFrame:
     majority = LEVEL_QUOTES // 2 + 1
     volume_shift = _middle(F.col("_new_volumes")) - _middle(F.col("_old_volumes"))
     # Where volumes vary by as much from day to day, even a fitting change says nothing.
-    supported = (volume_shift * F.sign(jump) >= _VOLUME_SHARE * size) & (
-        F.col("_volume_move") <= size / 2
-    )
+    is_telling = F.col("_volume_move") <= size / 2
+    supported = is_telling & (volume_shift * F.sign(jump) >= _VOLUME_SHARE * size)
     evidence = F.struct(
         size.alias("size"),
         (F.col("_move") * F.sqrt(silent_days)).alias("move"),
@@ -92,18 +91,13 @@ def with_split_ratio(quotes: DataFrame) -> DataFrame:
     fitted = F.transform(F.array(evidence), _likeliest_ratio)[0]
     ratio = F.col("_ratio")
     steady, unseen = _steady_quotes(later, size), LEVEL_QUOTES - F.size(F.array_compact(later))
+    is_split = ratio.isNotNull() & (steady >= majority)
     return (
         quotes.withColumns(frame)
         .withColumns(habits)
         .withColumn("_ratio", F.when(is_jump & (_steady_quotes(earlier, size) >= majority), fitted))
-        .withColumns(
-            {
-                "split_ratio": F.when(ratio.isNull() | (steady < majority), 1.0).otherwise(
-                    F.pow(ratio, F.sign(jump))
-                ),
-                "may_be_split": ratio.isNotNull() & steady.between(majority - unseen, majority - 1),
-            }
-        )
+        .withColumn("split_ratio", F.when(is_split, F.pow(ratio, F.sign(jump))).otherwise(1.0))
+        .withColumn("may_be_split", ratio.isNotNull() & ~is_split & (steady + unseen >= majority))
         .drop("_ratio", *frame, *habits)
     )
 
@@ -151,9 +145,8 @@ def _likeliest_ratio(jump: Column) -> Column:
 
 def _usual_size(move: Column) -> Column:
     """The standard deviation of a listing's moves, from their median, which no jump affects."""
-    return F.percentile_approx(F.abs(move), 0.5, 100).over(
-        Window.partitionBy(*LISTING)
-    ) / _MEDIAN_SIZE
+    median = F.percentile_approx(F.abs(move), 0.5, accuracy=100)
+    return median.over(Window.partitionBy(*LISTING)) / _MEDIAN_SIZE
 
 
 def _shifted(value: Column, offsets: range) -> Column:

@@ -100,9 +100,8 @@ def _plausible(blocked: DataFrame, min_similarity: float) -> DataFrame:
         signs = 2 * np.unpackbits(packed).reshape(-1, _SIGNATURE_BITS).astype(np.float32) - 1
         nearest = _nearest_of_other_symbols(block, block, signs @ signs.T / _SIGNATURE_BITS)
         is_near = nearest["similarity"].to_numpy() >= 1 - 2 * farthest
-        flagged = nearest.append_column(
-            "bucket", block["bucket"]
-        ).append_column("is_near", [is_near])
+        placed = nearest.append_column("bucket", block["bucket"])
+        flagged = placed.append_column("is_near", [is_near])
         return flagged.filter(is_near | (block["blocks"].to_numpy() > 1))
 
     # Without the explicit shuffle, the join on the bucket would leave all its blocks in one task.
@@ -119,9 +118,7 @@ def _check_likeliest(plausible: DataFrame, vectors: DataFrame, min_similarity: f
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches):
-            other = block.select(
-                ["match_days", "match_returns"]
-            ).rename_columns(["days", "returns"])
+            other = pa.table({"days": block["match_days"], "returns": block["match_returns"]})
             axis = days_in(block, other)
             cosines = np.minimum((_unit_rows(block, axis) * _unit_rows(other, axis)).sum(axis=1), 1)
             checked = block.select([*LISTING, *match_key]).append_column("similarity", cosines)

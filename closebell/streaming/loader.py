@@ -10,7 +10,8 @@ from closebell.control.file_log import file_log_mark_processed, file_log_upsert
 from closebell.functions.dates import market_now
 from closebell.payloads.parsing import quote_project
 from closebell.payloads.quarantine import screen_responses
-from closebell.plans.loading import load_snapshots, new_snapshots
+from closebell.plans.loading import finish_staged_load, load_snapshots, new_snapshots
+from closebell.plans.warehouse import Warehouse
 from closebell.sources.scratch import materialize
 from closebell.sources.store import Store
 from closebell.tables import (
@@ -30,19 +31,23 @@ STAGED_SNAPSHOTS = TableSpec("staged_snapshots", {**QUOTE_TYPES, "fetch_ms": "bi
 
 
 def load_responses(
-    store: Store, payloads: DataFrame, clock: Callable[[], datetime] = market_now
+    store: Store,
+    payloads: DataFrame,
+    clock: Callable[[], datetime] = market_now,
+    warehouse: Warehouse = Warehouse(),
 ) -> None:
     """Load each exchange-day's newest valid response in a batch, unless a newer one was loaded.
 
-    The day's log row is pending during the load and done after it.
+    The day's log row is pending during the load, and done once the warehouse has its quotes.
     """
     now = clock()
+    finish_staged_load(store, warehouse.deliver)
     responses = screen_responses(store, payloads)
     days = store[APPLIED].days(responses)
     snapshots = materialize(new_snapshots(store, responses, days))
     file_log_upsert(store, _log_days(snapshots), now, RECORD_SOURCE)
     store[STAGED_SNAPSHOTS].upsert(quote_project(snapshots, "fetch_ms"), EXCHANGE_DAY)
-    load_snapshots(store, snapshots, days, now)
+    load_snapshots(store, snapshots, days, now, warehouse.deliver)
     # Asking the applied fetches also closes the days that an interrupted attempt has loaded.
     loaded = responses.join(store[APPLIED].read(days), RESPONSE_KEY, "left_semi")
     file_log_mark_processed(store, _log_days(loaded), now)

@@ -4,6 +4,7 @@ import os
 import time
 from contextlib import suppress
 from datetime import date
+from functools import partial
 from itertools import count
 from uuid import uuid4
 
@@ -11,11 +12,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from closebell.plans.warehouse import Warehouse
 from closebell.sources.landing import land_payloads, payload_stream
 from closebell.sources.store import Store
 from closebell.streaming import feed, loader, quotes
 from closebell.streaming.runner import read_inbox, replay, replay_table, start
 from closebell.tables import ALERT_RULES, APPLIED, FILE_LOG, HISTORY, PAYLOADS
+from closebell.vault.reading import vault_current_quotes
 from tests.builders import (
     arrow_table,
     at,
@@ -71,7 +74,9 @@ def test_the_loader_follows_a_landing_folder_across_restarts(spark, store, tmp_p
     for fetch_ms, payload in [(1, xml(A=1, B=1)), (3, xml(A=3)), (2, xml(A=2, C=2))]:
         land_payloads(frame(spark, PAYLOADS, [response(jan(2), fetch_ms, payload)]), landing)
         stream = payload_stream(spark, landing)
-        start(store, "load", stream, loader.load_responses).awaitTermination()
+        load = partial(loader.load_responses, warehouse=Warehouse(vault=True))
+        start(store, "load", stream, load).awaitTermination()
+    assert rows_of(vault_current_quotes(store), "symbol", "close") == [("A", 3), ("B", 1)]
     assert rows_of(store[loader.STAGED_SNAPSHOTS].read(), "symbol", "fetch_ms") == [("A", 3)]
     assert rows_of(store[HISTORY].read(), "symbol", "close") == [("A", 1), ("A", 3), ("B", 1)]
     assert rows_of(store[APPLIED].read()) == [("X", "20240102", 3)]
@@ -93,9 +98,8 @@ def test_a_file_that_is_a_year_old_when_it_is_moved_in_is_read(spark, store, tmp
             os.utime(path, (time.time() - age_days * 86_400,) * 2)
         inbox = read_inbox(spark, str(folder), PAYLOADS)
         stream = inbox if reader == "inbox" else payload_stream(spark, str(folder))
-        start(
-            store, "job", stream, lambda _, batch: seen.extend(batch.collect())
-        ).awaitTermination()
+        job = start(store, "job", stream, lambda _, batch: seen.extend(batch.collect()))
+        job.awaitTermination()
     assert [row.fetch_ms for row in seen] == [1, 2]
 
 
