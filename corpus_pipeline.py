@@ -30,9 +30,8 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = identify_languages(_wrapped(docs), model).where(~F.col("ambiguous"))
-    return judged.select(
-        F.col("doc").withField("lang", F.col("lang_pred")).alias("doc")
-    ).select("doc.*")
+    labelled = F.col("doc").withField("lang", F.col("lang_pred"))
+    return judged.select(labelled.alias("doc")).select("doc.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
