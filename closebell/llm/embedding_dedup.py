@@ -97,13 +97,10 @@ def _link_counts(
     else:
         members = materialize(_members_of_crowds(nodes, crowded, parents, threshold))
         dense = members.where("item.dense").select("item.node")
-        sparse = listed.join(dense, "node", "left_anti").join(
-            dense.toDF("other"), "other", "left_anti"
-        )
-        counts = sparse.join(copies, "other").select("node", "count")
-        counts = counts.union(_core_counts(members)).union(
-            _tile_counts(members, threshold, tile_size)
-        )
+        sparse = listed.join(dense, "node", "left_anti")
+        sparse = sparse.join(dense.toDF("other"), "other", "left_anti")
+        exact = _core_counts(members).union(_tile_counts(members, threshold, tile_size))
+        counts = sparse.join(copies, "other").select("node", "count").union(exact)
     return counts.groupBy("node").agg(F.sum("count").alias("count"))
 
 
@@ -117,9 +114,7 @@ def _members_of_crowds(
     lists.
     """
     flagged = crowded.withColumn("crowded", F.lit(True))
-    placed = nodes.join(
-        parents, "node", "left"
-    ).join(flagged, "node", "left").fillna(False, "crowded")
+    placed = nodes.join(parents, "node", "left").join(flagged, "node", "left").fillna(False)
     placed = materialize(placed.withColumn("component", F.coalesce("parent", "node")))
     centre = F.min_by("vector", F.xxhash64("node"))
     centres = placed.where("crowded").groupBy("component").agg(centre.alias("centre"))
@@ -166,8 +161,7 @@ def _tile_counts(members: DataFrame, threshold: float, tile_size: int) -> DataFr
                     [np.concatenate(nodes), np.concatenate(counts)], ["node", "count"]
                 )
 
-    met = tiles(
-        members.where("item.dense"), members.where("NOT item.core"), ["component"], tile_size
-    )
+    sides = members.where("item.dense"), members.where("NOT item.core")
+    met = tiles(*sides, ["component"], tile_size)
     met = met.where((F.size("left") > 0) & (F.size("right") > 0))
     return met.mapInArrow(count, "node long, count long")

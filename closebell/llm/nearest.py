@@ -96,10 +96,6 @@ class Tile:
 
     @classmethod
     def of(cls, ids: np.ndarray, vectors: np.ndarray) -> "Tile":
-        if len(np.unique(ids)) < len(ids):
-            rows = np.column_stack([ids, (vectors + 0.0).view(np.int64)])
-            _, first = np.unique(rows, axis=0, return_index=True)
-            ids, vectors = ids[first], vectors[first]
         scales = np.abs(vectors).max(axis=1) / 127
         codes = np.rint(vectors / scales[:, None]).astype(np.int8)
         rounded = codes * scales[:, None]
@@ -125,10 +121,14 @@ class Search:
 
     def __init__(self, queries: pa.StructArray, k: int):
         self.k = k
-        self.parts = [(tile, [[] for _ in tile.ids]) for tile in _cut(queries, _QUERY_TILE)]
+        parts = _cut(queries, _QUERY_TILE)
+        self.parts = [(Tile.of(ids, vectors), [[] for _ in ids]) for ids, vectors in parts]
 
     def scan(self, corpus: pa.StructArray) -> None:
-        for candidates in _cut(corpus, _CORPUS_TILE):
+        for ids, vectors in _cut(corpus, _CORPUS_TILE):
+            # Ties go to the smallest ids, one of which may be the query's own.
+            contenders = _first_copies(ids, vectors, self.k + 1)
+            candidates = Tile.of(ids[contenders], vectors[contenders])
             for queries, heaps in self.parts:
                 rows, columns = self._survivors(queries, heaps, candidates)
                 distances = _distances(queries.vectors, rows, candidates.vectors, columns)
@@ -154,7 +154,7 @@ class Search:
 
     def _merge(self, heaps: list, rows: np.ndarray, ids: np.ndarray, distances: np.ndarray) -> None:
         order = np.lexsort((ids, distances, rows))
-        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < self.k]
+        best = order[_places_in_runs(rows) < self.k]
         offers = zip(rows[best].tolist(), distances[best].tolist(), ids[best].tolist(), strict=True)
         for row, distance, vec_id in offers:
             heap, entry = heaps[row], (-distance, -vec_id)
@@ -174,10 +174,21 @@ def _by_dimension(rows: pa.Table) -> Iterator[tuple[int, pa.StructArray]]:
         yield dimension, rows["item"].filter(dimensions == dimension).combine_chunks()
 
 
-def _cut(items: pa.StructArray, size: int) -> Iterator[Tile]:
+def _cut(items: pa.StructArray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for start in range(0, len(items), size):
         part = items[start : start + size]
-        yield Tile.of(field(part, "id"), as_matrix(part.field("vector")))
+        yield field(part, "id"), as_matrix(part.field("vector"))
+
+
+def _first_copies(ids: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
+    """For each distinct vector, one row for each of its ``count`` smallest ids."""
+    _, kinds = np.unique((vectors + 0.0).view(f"V{vectors[0].nbytes}"), return_inverse=True)
+    pairs, rows = np.unique(np.column_stack([kinds, ids]), axis=0, return_index=True)
+    return rows[_places_in_runs(pairs[:, 0]) < count]
+
+
+def _places_in_runs(ascending: np.ndarray) -> np.ndarray:
+    return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)
 
 
 def _distances(

@@ -198,9 +198,8 @@ def _compare(groups: DataFrame, threshold: float, settings: Descent) -> DataFram
         others = np.argpartition(cosines, -longest, axis=1)[:, -longest:]
         best = np.take_along_axis(cosines, others, axis=1)
         needed = np.minimum(np.sort(best)[:, -min(settings.neighbours, longest)], threshold)
-        wanted = (best >= needed[:, None]) & (best > bars[:, None]) & (
-            fresh[:, None] | fresh[others]
-        )
+        is_news = fresh[:, None] | fresh[others]
+        wanted = is_news & (best >= needed[:, None]) & (best > bars[:, None])
         yield ids[np.nonzero(wanted)[0]], ids[others[wanted]], best[wanted]
         if best.max() >= threshold:
             roots = ids[local_roots(len(ids), *np.nonzero(np.triu(cosines >= threshold)))]
@@ -235,9 +234,8 @@ def _count_links(nodes: DataFrame, probes: pa.Table, threshold: float) -> DataFr
             for step in pa.table(batch).to_batches(_ROWS_PER_AUDIT_STEP):
                 for scope, others, vectors in by_scope(pa.table(step)):
                     ids, units, counts = asked[scope]
-                    counts += (
-                        (units @ vectors.T >= certain) & (ids[:, None] != others)
-                    ).sum(axis=1)
+                    linked = (units @ vectors.T >= certain) & (ids[:, None] != others)
+                    counts += linked.sum(axis=1)
         for ids, _, counts in asked.values():
             yield pa.RecordBatch.from_pydict({"node": ids, "count": counts}).filter(counts > 0)
 

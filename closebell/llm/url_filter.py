@@ -86,9 +86,8 @@ def judge_urls(
     if (index.agg(F.sum(row_bytes)).first()[0] or 0) <= max_broadcast_bytes:
         candidates = probes.join(F.broadcast(index), "token", "left")
     else:
-        candidates = Groups.measure(probes, ["token"]).join(
-            probes, index, ["page_id", "url"], "left"
-        )
+        by_token = Groups.measure(probes, ["token"])
+        candidates = by_token.join(probes, index, ["page_id", "url"], "left")
     fitting = F.when(F.regexp_like("subject", "regex"), F.col("rule"))
     judged = (
         candidates.where(F.col("regex").isNotNull() | (F.col("token") == _ANY_TOKEN))

@@ -82,9 +82,8 @@ def test_odd_long_and_repeated_rows_come_back_whole_without_a_shuffle(spark):
 
 def test_bytes_that_are_no_utf8_null_ids_and_empty_tables(spark):
     broken = spark.sql("SELECT CAST(NULL AS LONG) AS doc_id, CAST(X'61FF' AS STRING) AS text")
-    assert decode_tokens(
-        encode_texts(broken, VOCABULARY), VOCABULARY
-    ).first().decoded == "a\ufffd".encode()
+    (mended,) = decode_tokens(encode_texts(broken, VOCABULARY), VOCABULARY).collect()
+    assert mended.decoded == "a\ufffd".encode()
     nothing = spark.sql("SELECT CAST(NULL AS BINARY) AS token_ids")
     assert decode_tokens(nothing, VOCABULARY).first().decoded == b""
     assert encode_texts(documents(spark, []), VOCABULARY).collect() == []

@@ -103,9 +103,8 @@ def test_bodies_are_decoded(body, headers):
     ],
 )
 def test_which_records_are_derived(record, expected):
-    assert [
-        (row.get("warc_type"), row.get("problem")) for row in derivatives_of(record)
-    ] == expected
+    rows = derivatives_of(record)
+    assert [(row.get("warc_type"), row.get("problem")) for row in rows] == expected
 
 
 def test_a_changed_body_keeps_its_declared_digest_and_is_flagged():
