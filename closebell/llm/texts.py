@@ -36,7 +36,7 @@ def map_chunks(values: Column, make_kernel: Callable[[], Kernel], result_type: s
     def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = make_kernel()
         for batch in batches:
-            yield pa.concat_arrays([kernel(chunk) for chunk in chunks(batch)])
+            yield from map(kernel, chunks(batch))
 
     return F.arrow_udf(in_chunks, result_type)(values)
 
