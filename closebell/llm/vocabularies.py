@@ -6,7 +6,9 @@ what training loaders map into memory.
 
 import base64
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 from typing import Protocol
 
@@ -23,7 +25,8 @@ TOKEN_ID = np.dtype("<u4")
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _REMEMBERED_BYTES = 24 << 20
-_WORDS_PER_CALL = 1024
+_CLOSING_MARKS = ".,;:!?"
+_COMMON_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 
 
 class Tokenizer(Protocol):
@@ -49,22 +52,22 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
 class WordTokenizer:
     """A model of the ``tokenizers`` library that drops white space and encodes word by word.
 
-    A word's ids then do not depend on its neighbours, so a task asks the library about each word
-    only once. Strings of special tokens within a text become those tokens, as in the library.
+    A word's ids then depend neither on its neighbours nor on a full stop or comma after it, so a
+    task asks the library about each word only once. Strings of special tokens within a text become
+    those tokens, as in the library.
     """
 
     definition: str
 
     @classmethod
     def from_file(cls, path: str | Path) -> "WordTokenizer":
-        """Read a ``tokenizer.json``. One that encodes white space is refused."""
+        """Read a ``tokenizer.json``. One that would give other ids word by word is refused."""
         tokenizer = tokenizers.Tokenizer.from_file(str(path))
         tokenizer.no_padding()
         tokenizer.no_truncation()
-        probe = " One word,\tthen\n\nanother. "
-        whole = tokenizer.encode(probe, add_special_tokens=False)
-        apart = tokenizer.encode(probe.split(), is_pretokenized=True, add_special_tokens=False)
-        if whole.ids != apart.ids:
+        probe = "".join(f"{_COMMON_LETTERS}{mark} \tWord{mark}\n" for mark in _CLOSING_MARKS)
+        expected = _packed([tokenizer.encode(probe, add_special_tokens=False).ids])
+        if not tokenizer.pre_tokenizer or _WordEncoder(tokenizer)(pa.array([probe])) != expected:
             raise ValueError(f"{path} does not encode words independently of white space")
         return cls(tokenizer.to_str())
 
@@ -76,27 +79,52 @@ class _WordEncoder:
     """Remembers words until its memory is full. The frequent ones are among the first it meets."""
 
     def __init__(self, tokenizer: tokenizers.Tokenizer):
-        # No word holds a line break, so as a token of its own it shows where each word's ids end.
-        tokenizer.add_tokens([tokenizers.AddedToken("\n", normalized=False)])
-        self.tokenizer, self.word_end = tokenizer, tokenizer.token_to_id("\n")
+        self.tokenizer = tokenizer
+        self.spellings = {
+            ord(letter): self._as_the_model_sees(letter) for letter in _COMMON_LETTERS
+        }
         self.words = pa.array([], pa.string())
         self.ids = pa.array([], pa.binary())
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words = Words.of(pc.ascii_split_whitespace(texts.cast(pa.string())))
-        places = pc.index_in(words.distinct, self.words).fill_null(-1).to_numpy().copy()
-        unknown = words.distinct.filter(places < 0)
-        places[places < 0] = len(self.words) + np.arange(len(unknown))
-        starts = range(0, len(unknown), _WORDS_PER_CALL)
-        found = (self._encode(unknown[start : start + _WORDS_PER_CALL]) for start in starts)
-        ids = pa.concat_arrays([self.ids, *found])
-        if self.words.nbytes + unknown.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
-            self.words, self.ids = pa.concat_arrays([self.words, unknown]), ids
-        return words.spell(ids.take(places))
-
-    def _encode(self, words: pa.Array) -> pa.Array:
-        lines = "\n".join([*words.to_numpy(zero_copy_only=False), ""])
-        (encoded,) = self.tokenizer.encode_batch_fast([lines], add_special_tokens=False)
-        ids = np.array(encoded.ids, TOKEN_ID)
-        ends = ids == self.word_end
-        return binary_array(ids[~ends], np.append(0, np.cumsum(~ends)[ends]))
+        is_marked = pc.match_substring_regex(
+            words.distinct, f"[{_COMMON_LETTERS}][{_CLOSING_MARKS}]$"
+        )
+        parted = pc.binary_replace_slice(words.distinct, -1, -1, " ")
+        parts = Words.of(pc.ascii_split_whitespace(pc.if_else(is_marked, parted, words.distinct)))
+        return words.spell(parts.spell(self._recall(parts.distinct)))
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, from memory where possible."""
+        places = np.full(len(words), -1)
+        wanted = pc.index_in(self.words, words).fill_null(-1).to_numpy()
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        new = np.flatnonzero(places < 0)
+        is_plain = np.array(pc.match_substring_regex(words.take(new), f"^[{_COMMON_LETTERS}]+$"))
+        plain, others = words.take(new[is_plain]), words.take(new[~is_plain])
+        places[np.append(new[is_plain], new[~is_plain])] = len(self.words) + np.arange(len(new))
+        ids = pa.concat_arrays([self.ids, self._encode_letters(plain), self._encode_any(others)])
+        if self.words.nbytes + words.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self.words, self.ids = pa.concat_arrays([self.words, plain, others]), ids
+        return ids.take(places)
+
+    def _encode_letters(self, words: pa.Array) -> pa.Array:
+        """A run of common letters needs no splitting, which is two thirds of the library's time."""
+        merge = self.tokenizer.model.tokenize
+        spelt = " ".join(words.to_numpy(zero_copy_only=False)).translate(self.spellings).split()
+        return _packed([[token.id for token in merge(word)] for word in spelt])
+
+    def _encode_any(self, words: pa.Array) -> pa.Array:
+        encode = self.tokenizer.encode
+        return _packed([encode(word, add_special_tokens=False).ids for word in words.to_pylist()])
+
+    def _as_the_model_sees(self, letter: str) -> str:
+        if self.tokenizer.normalizer:
+            letter = self.tokenizer.normalizer.normalize_str(letter)
+        return "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(letter))
+
+
+def _packed(ids: Sequence[Sequence[int]]) -> pa.Array:
+    counts = np.fromiter(map(len, ids), np.int64)
+    return binary_array(np.fromiter(chain.from_iterable(ids), TOKEN_ID), bounds_of(counts))

@@ -45,8 +45,8 @@ def assert_packs(pieces, texts, capacity=4096):
     return list(ends.values())
 
 
-@settings(max_examples=150, deadline=None)
-@given(st.lists(st.text(), max_size=4))
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.text() | st.text("aJsİé÷\u030c'.,!1 \n"), max_size=4))
 def test_word_by_word_encoding_equals_the_library(texts):
     encoded = ENCODE(pa.array(texts, pa.string())).to_pylist()
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == list(map(library_ids, texts))
@@ -56,7 +56,8 @@ def test_a_full_word_memory_changes_nothing(monkeypatch):
     monkeypatch.setattr(vocabularies, "_REMEMBERED_BYTES", 8000)
     encode = TOKENIZER.encoder()
     for text in map(prose, range(6)):
-        assert np.frombuffer(encode(pa.array([text]))[0].as_py(), "<u4").tolist() == library_ids(text)
+        (ids,) = encode(pa.array([text])).to_pylist()
+        assert np.frombuffer(ids, "<u4").tolist() == library_ids(text)
 
 
 def test_a_tokenizer_that_encodes_white_space_is_refused():
@@ -88,7 +89,9 @@ def test_odd_and_long_texts_are_packed_without_a_shuffle(spark):
     assert "Exchange" not in plan_of(pieces)
 
 
-@pytest.mark.parametrize(("text", "ids"), [("abc", [97, 98, 99, 300]), ("ab", [97, 98, 300] + [9] * 5)])
+@pytest.mark.parametrize(
+    ("text", "ids"), [("abc", [97, 98, 99, 300]), ("ab", [97, 98, 300] + [9] * 5)]
+)
 def test_sequences_are_padded_except_at_a_power_of_two(spark, text, ids):
     single_bytes = ByteBpe({bytes([byte]): byte for byte in range(256)})
     layout = Layout(capacity=8, end_id=300, pad_id=9)
