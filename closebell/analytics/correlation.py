@@ -7,6 +7,7 @@ memory allows. The task cuts them into strips of listings that started at about
 multiplies the strips that have enough dates in common. Only pairs that qualify ever become rows.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import combinations_with_replacement, product
@@ -43,7 +44,7 @@ class Pairs(NamedTuple):
 class PairSearch:
     """When two listings count as linked, and how many of them make a block and a strip.
 
-    Without a ``block_size``, a block holds a fixed number of returns.
+    Without a ``block_size``, it follows from the data and the number of cores.
     """
 
     min_correlation: float = 0.9
@@ -106,8 +107,7 @@ def _search_tiles(
             yield from pa.table(report(tile, _linked_pairs(tile, left, right, search))).to_batches()
 
     eligible = vectors.where(F.size("days") >= search.min_common_days)
-    (length,) = eligible.agg(F.avg(F.size("days"))).first()
-    block_size = search.block_size or int(_RETURNS_PER_BLOCK / (length or 1)) + 1
+    block_size = search.block_size or max(_largest_useful_block(eligible), search.strip_size)
     return (
         with_blocks(eligible, ["se"], block_size)
         .withColumn("first_day", F.array_min("days"))
@@ -120,6 +120,14 @@ def _search_tiles(
     )
 
 
+def _largest_useful_block(vectors: DataFrame) -> int:
+    """As many listings as fit a task, unless the largest exchange would then leave cores idle."""
+    exchanges = vectors.groupBy("se").agg(F.count("*"), F.avg(F.size("days"))).drop("se")
+    listings, length = exchanges.agg(F.max(F.struct("*"))).first()[0] or (0, 1)
+    blocks = math.sqrt(4 * vectors.sparkSession.sparkContext.defaultParallelism)
+    return int(min(_RETURNS_PER_BLOCK / length, listings / blocks))
+
+
 def _tiles(
     blocks: pa.Table, search: PairSearch
 ) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
