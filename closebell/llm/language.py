@@ -25,6 +25,8 @@ MAX_LANGUAGES = 1000
 _LONGEST_NGRAM = 4
 _LONGEST_WORD = 10_000
 _WORD = re.compile(rf"\S{{1,{_LONGEST_WORD}}}", re.ASCII)
+# The n-grams of this much text fit the processor's cache.
+_BYTES_IN_CACHE = 8 << 10
 _FEATURE_BITS = 18
 _MIX = np.uint32(0x9E3779B1)
 
@@ -77,17 +79,18 @@ class LanguageModel:
         root of its occurrences in a text, so that one endlessly repeated phrase does not decide.
         """
         words = _words_of(texts)
-        by_word = np.hstack([self._word_sums(some.to_pylist()) for some in chunks(words.distinct)])
+        portions = chunks(words.distinct, _BYTES_IN_CACHE)
+        by_word = np.hstack([self._word_sums(portion.to_pylist()) for portion in portions])
         text_of_word = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
         uses, counts = np.unique(text_of_word << 32 | words.indices, return_counts=True)
         (users, used), damped = np.divmod(uses, 1 << 32), np.sqrt(counts)
-        sums = np.array([np.bincount(users, row[used] * damped) for row in by_word])
+        sums = np.array([np.bincount(users, row.take(used) * damped) for row in by_word])
         return (sums[1:] * _evidence_scale(sums[0])).T, sums[0] > 0
 
     def _word_sums(self, words: Sequence[str]) -> np.ndarray:
         """A row with each word's number of n-grams, then for each bit a row with their weight."""
         features, owners = hashed_ngrams(words)
-        weighed = (np.bincount(owners, bit[features], len(words)) for bit in self.weights)
+        weighed = (np.bincount(owners, bit.take(features), len(words)) for bit in self.weights)
         return np.array([np.bincount(owners, minlength=len(words)), *weighed])
 
 

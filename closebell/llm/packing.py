@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from closebell.llm.texts import chunks, readable
+from closebell.llm.texts import chunks, readable, use_small_batches
 from closebell.llm.vocabularies import TOKEN_ID, Tokenizer
 
 _WIDTH = TOKEN_ID.itemsize
@@ -111,6 +111,7 @@ def pack_documents(docs: DataFrame, tokenizer: Tokenizer, layout: Layout = Layou
                 yield _as_rows(bins.fill(pieces), numbers, layout)
         yield _as_rows(bins.drain(), numbers, layout)
 
+    use_small_batches()
     texts = docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
     return texts.mapInArrow(pack, from_arrow_schema(_SEQUENCES))
 

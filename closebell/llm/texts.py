@@ -8,12 +8,14 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A task's working memory is a multiple of this, or of its longest text, whatever the batch size.
 CHUNK_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Kernel = Callable[[pa.Array], pa.Array]
 
 
@@ -22,10 +24,20 @@ def readable(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def chunks(values: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of about ``CHUNK_BYTES``. No value is ever cut."""
+def use_small_batches() -> None:
+    """Have the session send Python about a chunk at a time, unless its user has chosen a size.
+
+    Spark's default is 64 MB, of which each task holds several copies outside the JVM's heap.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
+
+
+def chunks(values: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
+    """Consecutive slices of about ``size`` bytes. No value is ever cut."""
     sizes = pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64)
-    numbers = (np.cumsum(sizes) - sizes) // CHUNK_BYTES
+    numbers = (np.cumsum(sizes) - sizes) // size
     cuts = [0, *(np.flatnonzero(np.diff(numbers)) + 1), len(values)]
     return (values[start:end] for start, end in pairwise(cuts))
 
@@ -38,6 +50,7 @@ def map_chunks(values: Column, make_kernel: Callable[[], Kernel], result_type: s
         for batch in batches:
             yield from map(kernel, chunks(batch))
 
+    use_small_batches()
     return F.arrow_udf(in_chunks, result_type)(values)
 
 
