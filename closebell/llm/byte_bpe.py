@@ -22,6 +22,7 @@ from closebell.llm.texts import (
     Words,
     binary_array,
     bounds_of,
+    computed_once,
     concatenate_runs,
     map_chunks,
     raw_bytes,
@@ -45,7 +46,7 @@ def encode_texts(docs: DataFrame, vocabulary: "ByteBpe", text: str = "text") ->
     """
     ids = map_chunks(readable(text), vocabulary.encoder, "binary")
     count = (F.octet_length("token_ids") / TOKEN_ID.itemsize).cast("long")
-    return docs.withColumn("token_ids", ids).withColumn("n_tokens", count)
+    return docs.withColumn("token_ids", computed_once(ids)).withColumn("n_tokens", count)
 
 
 def decode_tokens(rows: DataFrame, vocabulary: "ByteBpe", ids: str = "token_ids") -> DataFrame:

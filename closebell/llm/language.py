@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from closebell.llm.texts import Words, chunks, map_chunks, readable, with_fields
+from closebell.llm.texts import Words, chunks, computed_once, map_chunks, readable, with_fields
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -133,7 +133,8 @@ def identify_languages(
     def predict(texts: pa.Array) -> pa.Array:
         return model.predict(texts, min_lead)
 
-    return with_fields(docs, map_chunks(readable(text), lambda: predict, result_type))
+    prediction = map_chunks(readable(text), lambda: predict, result_type)
+    return with_fields(docs, computed_once(prediction))
 
 
 def design_codewords(count: int) -> np.ndarray:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from closebell.llm.license_templates import Template, common_templates
-from closebell.llm.texts import map_chunks, readable
+from closebell.llm.texts import computed_once, map_chunks, readable
 
 THRESHOLD = 0.8
 
@@ -72,7 +72,7 @@ def scan_licenses(
 
     matches = map_chunks(readable(text), lambda: scan, from_arrow_type(_MATCHES).simpleString())
     best = F.get("matches", 0)
-    return docs.withColumn("matches", matches).withColumns(
+    return docs.withColumn("matches", computed_once(matches)).withColumns(
         {"license": best["license"], "dice": best["dice"]}
     )
 

@@ -16,7 +16,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebell.llm.texts import Kernel, map_chunks, readable
+from closebell.llm.texts import Kernel, computed_once, map_chunks, readable
 from closebell.llm.vocabularies import SPLIT_PATTERN, read_ranks
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -90,7 +90,8 @@ def find_secrets(docs: DataFrame, test: EfficiencyTest, text: str = "text") -> D
         return lambda texts: pa.array(scanner.scan(texts), pa.list_(span))
 
     result_type = "array<struct<kind string, start long, end long>>"
-    return docs.withColumn("secrets", map_chunks(readable(text), make_kernel, result_type))
+    secrets = map_chunks(readable(text), make_kernel, result_type)
+    return docs.withColumn("secrets", computed_once(secrets))
 
 
 def redact_secrets(docs: DataFrame, test: EfficiencyTest, text: str = "text") -> DataFrame:

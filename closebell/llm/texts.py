@@ -54,6 +54,11 @@ def map_chunks(values: Column, make_kernel: Callable[[], Kernel], result_type: s
     return F.arrow_udf(in_chunks, result_type)(values)
 
 
+def computed_once(result: Column) -> Column:
+    """The same value as a new column, which Spark does not compute again for a filter on it."""
+    return F.explode(F.array(result))
+
+
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add each field of a struct as a column, in place of any column of that name."""
     name = f"result_{uuid4().hex}"

@@ -86,7 +86,7 @@ def test_odd_and_repeated_rows_without_a_shuffle(spark, model):
     found = identify_languages(docs.union(docs), model)
     rows = found.collect()
     assert len(rows) == 2 * docs.count() and "Exchange" not in plan_of(found)
-    assert plan_of(found).count("ArrowEvalPython") <= 2
+    assert plan_of(found.where("NOT ambiguous")).count("ArrowEvalPython") == 1
     for row in rows:
         if any(map(str.isalpha, row.text or "")):
             assert row.lang_pred in SYLLABLES and 0.25 <= row.score <= 1

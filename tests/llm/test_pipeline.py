@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from closebell.sources.scratch import materialize
-from tests.llm.corpus import DOCUMENTS, prose
+from tests.llm.corpus import DOCUMENTS, plan_of, prose
 from tests.llm.test_packing import assert_packs
 
 CLEAN = {i: (prose(i, 150, lang), lang) for i, lang in enumerate(["aa", "cc"] * 15)}
@@ -30,7 +30,9 @@ def test_each_stage_takes_effect_and_leaves_other_columns_alone(spark):
     docs = spark.createDataFrame(ROWS + ROWS[:2], DOCUMENTS).withColumns(extras)
     kept = []
     for _, stage in corpus_pipeline.STAGES[:-1]:
-        result = materialize(stage(spark, docs, "unused"))
+        planned = stage(spark, docs, "unused")
+        assert plan_of(planned).count("ArrowEvalPython") == 1
+        result = materialize(planned)
         assert result.dtypes == docs.dtypes
         kept.append(sorted((docs := result).collect(), key=lambda row: row.doc_id))
     identified, distinct, redacted = kept
