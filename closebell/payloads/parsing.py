@@ -27,7 +27,12 @@ _MAX_BROADCAST_KEYS = 8_000_000
 
 
 def distinct_responses(payloads: DataFrame) -> DataFrame:
-    """Each response once. Only the XML of those that are repeated is shuffled."""
+    """Each response of a stored table once. Only the XML of those that are repeated is shuffled.
+
+    A table of fewer splits than there are cores is shuffled whole, which also spreads its parsing.
+    """
+    if payloads.rdd.getNumPartitions() < payloads.sparkSession.sparkContext.defaultParallelism:
+        return payloads.distinct()
     key = F.xxhash64(*RESPONSE_KEY)
     repeated = materialize(
         payloads.groupBy(key.alias("key")).count().where("count > 1").select("key")
