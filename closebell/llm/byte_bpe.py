@@ -6,7 +6,9 @@ hash table of id pairs supplies. Rows then close up, and finished rows leave the
 """
 
 import heapq
+import sys
 from collections.abc import Mapping
+from functools import cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -14,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -97,7 +100,7 @@ class PairTable:
 class ByteBpe:
     """A byte-level vocabulary whose ranks are its ids, with the pattern that splits its texts.
 
-    Letters and digits are those of the Unicode version that the ``regex`` package knows.
+    A letter or digit that is newer than tiktoken's Unicode tables is a symbol, as it is there.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
@@ -111,6 +114,7 @@ class ByteBpe:
             if token[:cut] in ranks and token[cut:] in ranks
         ]
         self.pattern = regex.compile(pattern)
+        self.too_new = _characters_new_to_tiktoken()
         self.tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
         self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self.pairs = PairTable(*np.array(merges, np.int32).reshape(-1, 3).T)
@@ -123,10 +127,20 @@ class ByteBpe:
         return self.encode
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        matches = [self.pattern.findall(text) for text in texts.to_pylist()]
-        pieces = Words.of(pa.array(matches, pa.list_(pa.string())))
+        pieces = Words.of(pa.array(self.split(texts), pa.list_(pa.string())))
         return pieces.spell(self._encode_pieces(pieces.distinct.cast(pa.binary())))
 
+    def split(self, texts: pa.Array) -> list[list[str]]:
+        """The matches of the pattern in each text."""
+        too_new = f"[{self.too_new}]"
+        if not (self.too_new and pc.match_substring_regex(texts, too_new).true_count):
+            return [self.pattern.findall(text) for text in texts.to_pylist()]
+        as_symbols = pc.replace_substring_regex(texts, too_new, "\N{REPLACEMENT CHARACTER}")
+        return [
+            [text[match.start() : match.end()] for match in self.pattern.finditer(masked)]
+            for text, masked in zip(texts.to_pylist(), as_symbols.to_pylist(), strict=True)
+        ]
+
     def decode(self, packed: pa.Array) -> pa.Array:
         data, bounds = raw_bytes(packed)
         if (bounds % TOKEN_ID.itemsize).any():
@@ -182,6 +196,18 @@ class ByteBpe:
         return pa.array([np.array(ids, TOKEN_ID).tobytes() for ids in encoded], pa.binary())
 
 
+@cache
+def _characters_new_to_tiktoken() -> str:
+    """The letters and digits of the ``regex`` package that the installed tiktoken does not know."""
+    wanted = r"[\p{L}\p{N}]"
+    ours = regex.findall(wanted, "".join(map(chr, range(sys.maxunicode + 1))))
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    # An encoding leaves out whatever its pattern does not match.
+    sieve = tiktoken.Encoding("sieve", pat_str=wanted, mergeable_ranks=ranks, special_tokens={})
+    theirs = sieve.decode(sieve.encode_ordinary("".join(ours)))
+    return "".join(sorted(set(ours).difference(theirs)))
+
+
 def _merge_from_heap(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """The same merges in the same order as in a matrix, in n log n steps for one long piece."""
     size = len(piece)

@@ -38,11 +38,19 @@ def encode(texts, vocabulary=VOCABULARY):
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.text(st.characters(exclude_categories=["Cs", "Cn"])), max_size=5))
+@given(st.lists(st.text(st.characters(exclude_categories=["Cs"])), max_size=5))
 def test_any_text_gets_the_ids_of_the_library(texts):
     assert encode(texts) == [LIBRARY.encode_ordinary(text) for text in texts]
 
 
+def test_every_code_point_is_split_as_the_library_splits_it():
+    # Only a letter or digit parts from the apostrophe, which can then merge with the s.
+    ranks = BYTES | {b"'s": 256}
+    points = [*range(0xD800), *range(0xE000, 0x110000)]
+    texts = ["'s".join(map(chr, points[at : at + 4096])) for at in range(0, len(points), 4096)]
+    assert encode(texts, ByteBpe(ranks)) == list(map(library(ranks).encode_ordinary, texts))
+
+
 def test_pieces_on_either_side_of_every_bucket_edge():
     rng = random.Random(1)
     lengths = [width + step for width in BUCKET_WIDTHS for step in (-1, 0, 1)] + [20_000]
