@@ -5,13 +5,10 @@ ids are derived from the response's, so a task that is run again writes the same
 """
 
 import codecs
-import gzip
-import io
 import json
 import re
 import uuid
-from collections.abc import Iterator, Mapping
-from itertools import islice
+from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from closebell.llm.html_text import Page, read_page
-from closebell.llm.texts import map_chunks, with_fields
+from closebell.llm.texts import CHUNK_BYTES, map_chunks, use_small_batches, with_fields
+from closebell.llm.warc_files import file_records
 from closebell.llm.warc_records import (
     RECORD_END,
     Message,
@@ -29,7 +27,6 @@ from closebell.llm.warc_records import (
     entity_body,
     format_record,
     parse_record,
-    split_records,
     unpacked,
 )
 
@@ -52,7 +49,7 @@ _DERIVATIVES = pa.list_(
 _HTML_TYPES = ("text/html", "application/xhtml+xml", "")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.ASCII | re.IGNORECASE)
 _CHARSET_REACH = 1024
-_RECORDS_PER_BATCH = 256
+_STORED_RECORDS = pa.schema({"path": pa.string(), "record": pa.binary()})
 
 
 def derive_records(records: DataFrame) -> DataFrame:
@@ -81,18 +78,17 @@ def derive_records(records: DataFrame) -> DataFrame:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The ``path`` and ``record`` of every record in the plain or gzipped WARC files under a path.
 
-    A task holds one file as it is stored, and unpacks it record by record.
+    A task holds one file as it is stored, and unpacks it record by record. A gzip member that is
+    damaged or cut short gives a null ``record``, and the members around it are read as usual.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                stored = io.BufferedReader(pa.BufferReader(content.as_buffer()))
-                packed = stored.peek(2).startswith(b"\x1f\x8b")
-                records = split_records(gzip.GzipFile(fileobj=stored) if packed else stored)
-                while some := list(islice(records, _RECORDS_PER_BATCH)):
-                    yield pa.RecordBatch.from_pydict({"path": [name] * len(some), "record": some})
+                for some in _in_chunks(file_records(content.as_buffer())):
+                    yield pa.record_batch([[name] * len(some), some], _STORED_RECORDS)
 
+    use_small_batches()
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     return files.select("path", "content").mapInArrow(split, "path string, record binary")
 
@@ -150,6 +146,16 @@ def derivatives_of(data: bytes | None) -> list[dict]:
     return [shared | derived for derived in _linked_records(warc, blocks)]
 
 
+def _in_chunks(records: Iterable[bytes | None]) -> Iterator[list[bytes | None]]:
+    chunk, size = [], 0
+    for record in records:
+        chunk.append(record)
+        if (size := size + len(record or b"")) >= CHUNK_BYTES:
+            yield chunk
+            chunk, size = [], 0
+    yield chunk
+
+
 def _provenance(warc: Mapping[str, str], block: bytes, body: bytes, payload: bytes) -> dict:
     """Crawlers differ on whether a payload's digest covers its chunk framing; either will do."""
     of_block, of_payload = warc.get("warc-block-digest"), warc.get("warc-payload-digest")

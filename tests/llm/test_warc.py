@@ -4,8 +4,10 @@ import base64
 import gzip
 import hashlib
 import json
+import random
 import time
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from closebell.llm.html_text import read_page
 from closebell.llm.warc import derivatives_of, derive_records, read_archives, write_derivatives
+from closebell.llm.warc_files import file_records
 from tests.llm.corpus import plan_of
 
 PAGE = """<!DOCTYPE html><html><head><meta charset="utf-8"><TITLE>Caf&eacute;</TITLE>
@@ -156,3 +159,39 @@ def test_from_archive_files_to_derivative_files_and_back(spark, tmp_path):
         expected = [derivatives_of(record)[place]["record"] for record in records]
         assert sorted(row.record for row in stored) == sorted(expected)
     assert [opened(record)[1] for record in expected] == texts
+
+
+ARCHIVED = [
+    response(body, number=n)
+    for n, body in enumerate([b"", random.Random(1).randbytes(40_000), b"a" * 900_000, b"end"])
+]
+
+
+@pytest.mark.parametrize("member_size", [1000, 65_536, 10**9])
+def test_gzip_members_need_not_end_with_records(member_size):
+    whole = b"".join(ARCHIVED)
+    parts = (whole[at : at + member_size] for at in range(0, len(whole), member_size))
+    assert list(file_records(pa.py_buffer(b"".join(map(gzip.compress, parts))))) == ARCHIVED
+
+
+@settings(max_examples=200, deadline=None, derandomize=True)
+@given(st.integers(0, len(ARCHIVED) - 1), st.floats(0, 0.999), st.booleans())
+def test_a_damaged_gzip_member_costs_no_other_record(victim, share, is_cut):
+    members = [gzip.compress(record, mtime=0) for record in ARCHIVED]
+    sound = members[victim]
+    at = 10 + int(share * (len(sound) - 10))
+    members[victim] = sound[:at] + (b"" if is_cut else bytes([sound[at] ^ 255]) + sound[at + 1 :])
+    found = list(file_records(pa.py_buffer(b"".join(members))))
+    others = ARCHIVED[:victim] + ARCHIVED[victim + 1 :]
+    assert [record for record in found if record in others] == others
+    assert None in found or found == ARCHIVED
+
+
+def test_cut_and_empty_files_stop_no_job(spark, tmp_path):
+    (tmp_path / "cut.warc.gz").write_bytes(b"".join(map(gzip.compress, ARCHIVED))[:-30])
+    (tmp_path / "stub.warc.gz").write_bytes(gzip.compress(ARCHIVED[0])[:20])
+    (tmp_path / "empty.warc.gz").write_bytes(gzip.compress(b""))
+    rows = derive_records(read_archives(spark, str(tmp_path))).collect()
+    damaged = sorted(row.path.rpartition("/")[2] for row in rows if row.problem)
+    assert damaged == ["cut.warc.gz", "stub.warc.gz"]
+    assert {row.refers_to for row in rows} == {None, *(f"<urn:test:{n}>" for n in range(3))}
