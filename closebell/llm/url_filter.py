@@ -105,6 +105,18 @@ def judge_urls(
     )
 
 
+def drop_blocked(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
+    """The pages that ``judge_urls`` does not block, with all their columns and repeated rows.
+
+    A null id or URL is judged like any other. The blocked addresses are written down first, so
+    Spark knows their size, and spares the pages a shuffle if they are few enough to broadcast.
+    """
+    judged = judge_urls(pages, rules, default).where(F.col("verdict") == BLOCK)
+    blocked = materialize(judged.select("page_id", "url"))
+    same = [pages[key].eqNullSafe(blocked[key]) for key in blocked.columns]
+    return pages.join(blocked, same, "left_anti")
+
+
 def index_rules(rules: DataFrame, probes: DataFrame) -> DataFrame:
     """Each ``rule`` with its ``regex``, under the ``token`` of it that the fewest probes hold.
 

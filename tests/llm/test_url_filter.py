@@ -3,7 +3,16 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from closebell.llm.url_filter import ALLOW, BLOCK, Rule, index_rules, judge_urls, rule_table
+from closebell.llm.url_filter import (
+    ALLOW,
+    BLOCK,
+    Rule,
+    drop_blocked,
+    index_rules,
+    judge_urls,
+    rule_table,
+)
+from tests.llm.corpus import plan_of
 
 PAGES = "page_id long, url string"
 
@@ -104,3 +113,16 @@ def test_repeated_rows_null_ids_clashing_columns_and_empty_tables(spark):
     found = judge_urls(pages, rules).select("verdict", "page_id").collect()
     assert sorted(found) == [(ALLOW, None), (BLOCK, 1)]
     assert judge_urls(pages.limit(0), rules).collect() == []
+
+
+def test_dropping_blocked_pages_keeps_the_other_rows_whole(spark):
+    rules = rule_table(spark, [Rule(BLOCK, "a.test"), Rule(ALLOW, "b.test")])
+    allowed, unruled = [(2, "x://b.test")] * 2 + [(1, "x://b.test")], [(None, None)]
+    pages = spark.createDataFrame(
+        [(1, "x://a.test"), (None, "x://a.test"), *allowed, *unruled], PAGES
+    ).withColumn("verdict", F.lit("own"))
+    for default, expected in {ALLOW: allowed + unruled, BLOCK: allowed}.items():
+        kept = drop_blocked(pages, rules, default)
+        assert kept.collect() == [(*row, "own") for row in expected]
+        assert "hashpartitioning" not in plan_of(kept)
+    assert drop_blocked(pages.limit(0), rules).collect() == []
