@@ -6,8 +6,12 @@ Each stage takes the session, the documents that the one before kept, and the da
 result is written to the shared folder as Parquet and read again, so a lost executor costs only its
 own tasks. All stages but the last return the columns that they were given, and no documents give
 none.
+
+    spark-submit corpus_pipeline.py /data/corpus /data/prepared
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +21,9 @@ from closebell.llm.queries import PACKING_VOCABULARY, SECRET_SCAN_VOCABULARY, re
 from closebell.llm.secret_scan import EfficiencyTest, redact_secrets
 from closebell.llm.simhash import drop_near_duplicates
 from closebell.llm.vocabularies import WordTokenizer, vocabulary_path
-from closebell.sources.scratch import materialize
+from closebell.session import build_session
+from closebell.sources.files import Folder
+from closebell.sources.scratch import scratch_path, scratch_scope
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,12 +73,44 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *_, packed = write_stages(spark, sf_dir, scratch_path(spark)).values()
+    return spark.read.parquet(packed)
+
+
+def write_stages(spark: SparkSession, sf_dir: str, out_dir: str) -> dict[str, str]:
+    """Keep every stage's result under ``out_dir``, and return their paths by stage.
+
+    A run that was stopped resumes after its last finished stage, so each corpus needs an
+    ``out_dir`` of its own. What a stopped stage had written is left there and never read.
+    """
+    docs, paths = read_table(spark, sf_dir, "documents"), {}
+    resuming = True
+    for name, stage in STAGES:
+        attempts = Folder(spark, f"{out_dir}/{name}")
+        latest = max(map(int, filter(str.isdecimal, attempts.names())), default=0)
+        resuming = resuming and attempts.holds(f"{latest}/_SUCCESS")
+        paths[name] = f"{attempts.uri}/{latest if resuming else latest + 1}"
+        if not resuming:
+            with scratch_scope(spark):
+                stage(spark, docs, sf_dir).write.parquet(paths[name])
+        docs = spark.read.parquet(paths[name])
+    return paths
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("out_dir", help="where the stages' results go; give it again to resume")
+    given = parser.parse_args()
+    spark = build_session()
+    for name, path in write_stages(spark, given.data_dir, given.out_dir).items():
+        print(f"{name}: {spark.read.parquet(path).count()} rows in {path}")
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The text beside its whole row, where no column that an operator adds can replace one."""
     return docs.select("text", F.struct("*").alias("doc"))
+
+
+if __name__ == "__main__":
+    main()
