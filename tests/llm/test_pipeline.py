@@ -49,6 +49,34 @@ def test_a_run_packs_exactly_what_the_stages_keep(spark, tmp_path):
     assert_packs(corpus_pipeline.run(spark, str(tmp_path)).collect(), EXPECTED)
 
 
+def test_a_run_of_no_documents_packs_nothing(spark, tmp_path):
+    spark.createDataFrame([], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    spark.createDataFrame(ROWS[:4], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    started = []
+
+    def keeping(name, condition):
+        def stage(spark, docs, sf_dir):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, stage
+
+    def write(second):
+        stages = [keeping("first", "doc_id > 0"), keeping("second", second)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.write_stages(spark, str(tmp_path), f"{tmp_path}/out")
+
+    with pytest.raises(Exception, match="stopped on purpose"):
+        write("assert_true(doc_id < 3, 'stopped on purpose') IS NULL")
+    paths = write("doc_id < 3")
+    assert sorted(row.doc_id for row in spark.read.parquet(paths["second"]).collect()) == [1, 2]
+    assert write("doc_id < 3") == paths and started == ["first", "second", "second"]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_empty_tables_and_rows_of_nulls(spark, name, stage):
     assert stage(spark, spark.createDataFrame([], DOCUMENTS), "unused").collect() == []
