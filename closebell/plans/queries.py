@@ -98,9 +98,8 @@ def database_cycle(
     connection = connection or in_memory_database()
     store = Store.scratch(spark, data_dir)
     copy_control_tables(store, connection)
-    exchanges, since, rule = store[EXCHANGES].read(), store[HISTORY].version, moved_by(
-        MOVE_ALERT_PERCENT
-    )
+    exchanges, since = store[EXCHANGES].read(), store[HISTORY].version
+    rule = moved_by(MOVE_ALERT_PERCENT)
     served, picked = cycle.database_cycle(connection, store, exchanges, now, rule)
 
     after, old_runs = DatabaseStore(store, connection), store[RUN_LOG].read()
