@@ -13,13 +13,14 @@ which they are compared. The vectors of a scope have one length.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebell.llm.tiles import blocks, join_spread
+from closebell.llm.tiles import join_spread, self_tiles
 from closebell.llm.vectors import as_matrix, field, unit_rows
 from closebell.operators.components import local_roots
 from closebell.sources.scratch import materialize
@@ -84,7 +85,11 @@ class _Search:
         self.spanning: DataFrame | None = None
 
     def leaves(self, seed: int) -> DataFrame:
-        """Groups of nodes on the same sides of a tree's hyperplanes. A small scope is one leaf."""
+        """Groups of nodes on the same sides of a tree's hyperplanes. A small scope is one leaf.
+
+        A leaf too large for one group is cut into blocks. Each block meets itself and is ``facing``
+        every other, since the number of trees counts on all nodes of a leaf being compared.
+        """
         size = self.settings.leaf_size
         depth = F.ceil(F.log2(F.count("*") / size)).cast("int")
         depths = self.nodes.groupBy("scope").agg(depth.alias("depth")).where("depth > 0")
@@ -93,7 +98,9 @@ class _Search:
         placed = materialize(nodes.select("scope", "node", "vector", paths.alias("paths")))
         member = _member(fresh=F.lit(True), bar=F.lit(-math.inf))
         rows = placed.select("scope", F.posexplode("paths").alias("tree", "leaf"), member)
-        return blocks(rows, ["scope", "tree", "leaf"], 4 * size)
+        met = self_tiles(rows, ["scope", "tree", "leaf"], 4 * size)
+        facing = F.when(~F.arrays_overlap("left.node", "right.node"), F.col("right"))
+        return met.select(F.col("left").alias("items"), facing.alias("facing"))
 
     def neighbourhoods(self) -> DataFrame:
         """For each node with news, its neighbours and the nearest of the nodes that list it."""
@@ -113,7 +120,8 @@ class _Search:
         known = self.nodes.select("node", "vector").join(bars, "node")
         met = join_spread(materialize(members), known, ["node"], "pivot")
         met = met.select("pivot", _member(F.col("fresh"), F.col("bar"))).repartition("pivot")
-        return met.groupBy("pivot").agg(F.collect_list("item").alias("items"))
+        groups = met.groupBy("pivot").agg(F.collect_list("item").alias("items"))
+        return groups.withColumn("facing", F.lit(None).cast(groups.schema["items"].dataType))
 
     def absorb(self, groups: DataFrame) -> None:
         """Compare the members of each group, and let every node keep the best it has met."""
@@ -158,6 +166,13 @@ class _Search:
         )
 
 
+class _Members(NamedTuple):
+    ids: np.ndarray
+    fresh: np.ndarray
+    bars: np.ndarray
+    units: np.ndarray
+
+
 def _member(fresh: Column, bar: Column) -> Column:
     return F.struct("node", "vector", fresh.alias("fresh"), bar.alias("bar")).alias("item")
 
@@ -186,34 +201,53 @@ def _tree_paths(threshold: float, recall: float, seed: int) -> Column:
 
 
 def _compare(groups: DataFrame, threshold: float, settings: Descent) -> DataFrame:
-    """Each member's best offers from its group, and the links' spanning edges without a cosine."""
+    """Each member's best offers from its group, and the links' spanning edges without a cosine.
 
-    def local_join(items: pa.StructArray) -> Iterator[tuple[np.ndarray, ...]]:
+    The ``items`` are compared with those ``facing`` them, or with each other where that is null.
+    """
+
+    def unpack(items: pa.StructArray) -> _Members:
         order = np.argsort(field(items, "node"))
         ids, fresh, bars = (field(items, name)[order] for name in ("node", "fresh", "bar"))
-        units = unit_rows(items.field("vector"))[order]
-        cosines = units @ units.T
-        np.fill_diagonal(cosines, -np.inf)
-        longest = min(settings.max_neighbours, len(ids) - 1)
+        return _Members(ids, fresh, bars, unit_rows(items.field("vector"))[order])
+
+    def offers(own: _Members, met: _Members, cosines: np.ndarray) -> tuple[np.ndarray, ...]:
+        longest = min(settings.max_neighbours, len(met.ids))
         others = np.argpartition(cosines, -longest, axis=1)[:, -longest:]
         best = np.take_along_axis(cosines, others, axis=1)
         needed = np.minimum(np.sort(best)[:, -min(settings.neighbours, longest)], threshold)
-        is_news = fresh[:, None] | fresh[others]
-        wanted = is_news & (best >= needed[:, None]) & (best > bars[:, None])
-        yield ids[np.nonzero(wanted)[0]], ids[others[wanted]], best[wanted]
-        if best.max() >= threshold:
-            roots = ids[local_roots(len(ids), *np.nonzero(np.triu(cosines >= threshold)))]
+        is_news = own.fresh[:, None] | met.fresh[others]
+        wanted = is_news & (best >= needed[:, None]) & (best > own.bars[:, None])
+        return own.ids[np.nonzero(wanted)[0]], met.ids[others[wanted]], best[wanted]
+
+    def local_join(items: pa.ListScalar, facing: pa.ListScalar) -> Iterator[tuple[np.ndarray, ...]]:
+        left = unpack(items.values)
+        right = unpack(facing.values) if facing.is_valid else left
+        cosines = left.units @ right.units.T
+        if facing.is_valid:
+            linked = cosines >= threshold
+            yield offers(right, left, cosines.T)
+        else:
+            np.fill_diagonal(cosines, -np.inf)
+            linked = np.triu(cosines >= threshold)
+        yield offers(left, right, cosines)
+        if linked.any():
+            ids, (rows, columns) = np.union1d(left.ids, right.ids), np.nonzero(linked)
+            ends = ids.searchsorted(left.ids)[rows], ids.searchsorted(right.ids)[columns]
+            roots = ids[local_roots(len(ids), *ends)]
             moved = roots != ids
             yield ids[moved], roots[moved], np.full(moved.sum(), np.nan)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [part for group in batch["items"] for part in local_join(group.values)]
+            sides = zip(batch["items"], batch["facing"], strict=True)
+            found = [part for items, facing in sides for part in local_join(items, facing)]
             nodes, others, cosines = map(np.concatenate, zip(*found, strict=True))
             cosines = pa.array(cosines, mask=np.isnan(cosines))
             yield pa.RecordBatch.from_pydict({"node": nodes, "other": others, "cosine": cosines})
 
-    groups = groups.select("items").where(F.size("items") > 1)
+    partners = F.coalesce(F.array_size("facing"), F.size("items") - 1)
+    groups = groups.select("items", "facing").where((F.size("items") > 0) & (partners > 0))
     return groups.mapInArrow(compare, "node long, other long, cosine double")
 
 

@@ -65,6 +65,24 @@ def test_descent_finds_what_poor_seeds_miss_and_saturated_lists_grow(cloud):
     assert graph.recall == pytest.approx(len(found) / len(true), abs=0.005)
 
 
+def as_nodes(spark, vectors):
+    rows = [(i, 0, vector) for i, vector in enumerate(np.array(vectors).tolist())]
+    return spark.createDataFrame(rows, "node long, scope int, vector array<double>")
+
+
+def test_all_nodes_of_a_large_leaf_meet_where_vectors_share_a_direction(spark):
+    rng = np.random.default_rng(2)
+    common = rng.standard_normal(64)
+    vectors = [at_cosine(rng, common, 0.92) for _ in range(1000)]
+    vectors += [at_cosine(rng, vector, 0.97) for vector in vectors[:200]]
+    seeds_only = Descent(leaf_size=8, max_iterations=0, max_attempts=1, min_recall=0)
+    graph = neighbour_graph(as_nodes(spark, vectors), 0.93, seeds_only)
+    true = set(map(tuple, np.argwhere(cosines(np.array(vectors)) >= 0.93).tolist()))
+    found = set(graph.lists.where("cosine >= 0.93").select("node", "other").collect())
+    assert len(found) == len(true) >= 400 and found == true
+    assert set(graph.spanning.collect()) == {(node, other) for node, other in true if other < node}
+
+
 def test_a_failed_audit_is_an_error(cloud):
     hopeless = Descent(leaf_size=4, seed_recall=0.1, max_iterations=0, max_attempts=2)
     with pytest.raises(RuntimeError, match="audited recall"):
