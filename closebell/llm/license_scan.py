@@ -1,19 +1,20 @@
 """Find licence texts and notices by the Dice coefficient of their word bigrams with templates.
 
 A licence is usually a small part of its document, so the comparison is made on passages: stretches
-in which bigrams of the templates lie close together. Sets of sizes a and b have a coefficient of at
-most 2 min(a, b) / (a + b), which rules out most templates for a passage by their size alone.
+that begin and end with a bigram of the template. Sets of sizes a and b have a coefficient of at
+most 2 min(a, b) / (a + b), which rules out most templates for a text by their size alone.
 """
 
+import math
 import re
 import unicodedata
 from bisect import bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Iterable, Sequence
+from heapq import heapify, heappop, heappush
+from itertools import compress, count, pairwise
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +25,6 @@ from closebell.llm.texts import computed_once, map_chunks, readable
 
 THRESHOLD = 0.8
 
-# A passage ends where this many bigrams in a row are in no template.
-_MAX_GAP = 12
-_REPEAT_COST = 0.05
 _WORD = re.compile(r"[^\W_]+")
 
 # Spellings that make no difference to a licence.
@@ -48,6 +46,14 @@ class Match(NamedTuple):
     end: int
 
 
+class _Claim(NamedTuple):
+    """A match with the template of that ``number``. Claims sort from the strongest down."""
+
+    rank: tuple[float, int, str]
+    number: int
+    match: Match
+
+
 def scan_licenses(
     docs: DataFrame,
     templates: Iterable[Template] | None = None,
@@ -97,6 +103,9 @@ class Matcher:
         # The size bound: a passage needs this many bigrams of each template to reach the threshold.
         share = threshold / (2 - threshold)
         self.needed = [share * len(bigrams) - 1e-9 for _, bigrams in self.templates]
+        # Even with the whole template, a passage has room for only this many other bigrams.
+        excess = 2 * (1 - threshold) / threshold
+        self.spare = [excess * len(bigrams) + 1e-9 for _, bigrams in self.templates]
         holders = defaultdict(list)
         for number, (_, bigrams) in enumerate(self.templates):
             for bigram in bigrams:
@@ -105,21 +114,26 @@ class Matcher:
 
     def matches(self, text: str) -> list[Match]:
         words = normalised_words(text)
-        found = [
-            scored
-            for passage in self._passages(words)
-            for number in self.candidates(set(passage.values()))
-            for scored in self._compare(words, passage, number)
+        places = self._places(words)
+        claims = [
+            claim
+            for number in self.candidates(set(places))
+            for start, limit in self._ranges(places, number)
+            if (claim := self._strongest(words, number, start, limit))
         ]
+        heapify(claims)
         taken, kept = bytearray(len(words)), []
-        for _, match in sorted(found, key=lambda pair: (-pair[0], pair[1].start, pair[1].license)):
-            if 1 not in taken[match.start : match.end]:
+        while claims:
+            _, number, match = heappop(claims)
+            if (clash := taken.find(1, match.start, match.end)) < 0:
                 taken[match.start : match.end] = b"\1" * (match.end - match.start)
                 kept.append(match)
+            elif shorter := self._strongest(words, number, match.start, clash):
+                heappush(claims, shorter)
         return kept
 
     def candidates(self, bigrams: set[Bigram]) -> list[int]:
-        """The templates that are small enough for a passage, and share enough bigrams with it."""
+        """The templates that are small enough for a text, and share enough bigrams with it."""
         last = bisect_right(self.needed, len(bigrams)) - 1
         holders = map(self.holders.__getitem__, bigrams)
         small = [number for numbers in holders for number in numbers[: bisect_right(numbers, last)]]
@@ -129,49 +143,41 @@ class Matcher:
             number for number, shared in Counter(small).items() if shared >= self.needed[number]
         ]
 
-    def _passages(self, words: Sequence[str]) -> Iterator[dict[int, Bigram]]:
-        """For each passage, its bigrams that some template holds, by position."""
-        known = np.flatnonzero(np.fromiter(map(self.holders.__contains__, pairwise(words)), bool))
-        cuts = [0, *(np.flatnonzero(np.diff(known) > _MAX_GAP) + 1).tolist(), len(known)]
-        for first, end in pairwise(cuts):
-            if self.needed and end - first >= self.needed[0]:
-                yield {at: (words[at], words[at + 1]) for at in known[first:end].tolist()}
-
-    def _compare(
-        self, words: Sequence[str], passage: dict[int, Bigram], number: int
-    ) -> Iterator[tuple[float, Match]]:
-        """The parts of a passage that match a template, each with the weight of its evidence."""
+    def _places(self, words: Sequence[str]) -> dict[Bigram, list[int]]:
+        """The positions of each bigram that some template holds."""
+        places = defaultdict(list)
+        for at in compress(count(), map(self.holders.__contains__, pairwise(words))):
+            places[words[at], words[at + 1]].append(at)
+        return places
+
+    def _ranges(self, places: dict[Bigram, list[int]], number: int) -> list[tuple[int, int]]:
+        """Each word at which a match with a template may start, and the one by which it ends."""
+        _, template = self.templates[number]
+        hits = sorted(at for bigram in template for at in places.get(bigram, ()))
+        starts = hits[: len(hits) - math.ceil(self.needed[number]) + 1]
+        return [(start, hits[-1] + 2) for start in starts]
+
+    def _strongest(
+        self, words: Sequence[str], number: int, start: int, limit: int
+    ) -> _Claim | None:
+        """The match with most evidence that begins at word ``start`` and ends by word ``limit``.
+
+        The search stops where no longer passage can reach the threshold, or where the first bigram
+        recurs more often than in the template. A later start then loses nothing, and the work stays
+        linear in the length of the text.
+        """
         name, template = self.templates[number]
-        hits = [(at, bigram) for at, bigram in passage.items() if bigram in template]
-        for first, last in _densest_stretches(hits, template, self.threshold):
-            bigrams = set(pairwise(words[first : last + 2]))
-            shared, total = len(bigrams & template.keys()), len(bigrams) + len(template)
-            if (dice := 2 * shared / total) >= self.threshold:
-                yield 2 * shared - self.threshold * total, Match(name, dice, first, last + 2)
-
-
-def _densest_stretches(
-    hits: Sequence[tuple[int, Bigram]], template: Counter[Bigram], threshold: float
-) -> Iterator[tuple[int, int]]:
-    """The first and last position of each stretch that is best placed to reach the threshold.
-
-    The coefficient reaches t where 2 shared - t size reaches t times the template's size. So this
-    is Kadane's search for the greatest sums, with 2 - t for a hit and -t for any other bigram. A
-    hit beyond the template's own count of it costs a little, so that the search moves on to the
-    next copy.
-    """
-    first = 0
-    while first < len(hits):
-        last, seen = first, {hits[first][1]: 1}
-        total = best = 2 - threshold
-        for current in range(first + 1, len(hits)):
-            at, bigram = hits[current]
-            total -= threshold * (at - hits[current - 1][0] - 1)
-            if total <= 0:
+        opening, spare = (words[start], words[start + 1]), self.spare[number]
+        seen, shared, most, best = {}, 0, -math.inf, None
+        for at in range(start, limit - 1):
+            bigram = words[at], words[at + 1]
+            seen[bigram] = times = seen.get(bigram, 0) + 1
+            if times <= template.get(bigram, 0):
+                shared += times == 1
+                total = len(seen) + len(template)
+                evidence = 2 * shared - self.threshold * total
+                if evidence >= most and (dice := 2 * shared / total) >= self.threshold:
+                    most, best = evidence, Match(name, dice, start, at + 2)
+            elif bigram == opening or len(seen) - shared > spare:
                 break
-            seen[bigram] = seen.get(bigram, 0) + 1
-            total += -_REPEAT_COST if seen[bigram] > template[bigram] else 2 - threshold
-            if total > best:
-                last, best = current, total
-        yield hits[first][0], hits[last][0]
-        first = last + 1
+        return _Claim((-most, start, name), number, best) if best else None
