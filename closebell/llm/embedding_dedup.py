@@ -32,7 +32,7 @@ def embedding_groups(
 
     One row per ``vec_id``: ``n_links``, the other vectors linked to it directly; ``component_id``,
     the smallest id that links lead to; ``kept``, whether that is its own; and the search's
-    ``audited_recall``.
+    ``audited_recall``, which is null if only exact copies link, as there is then nothing to find.
 
     An ``embedding`` that is null, empty, zero or not finite throughout links with nothing, and
     neither does a null label. Vectors of different lengths never link. Rows without an id are left
@@ -66,7 +66,7 @@ def embedding_groups(
         judged.select("vec_id", "n_links", "component_id")
         .union(alone)
         .withColumn("kept", F.col("vec_id") == F.col("component_id"))
-        .withColumn("audited_recall", F.lit(graph.recall))
+        .withColumn("audited_recall", F.lit(graph.recall).cast("double"))
     )
 
 

@@ -11,6 +11,7 @@ which they are compared. The vectors of a scope have one length.
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -26,6 +27,7 @@ from closebell.operators.components import local_roots
 from closebell.sources.scratch import materialize
 
 _ROWS_PER_AUDIT_STEP = 2048
+_PROBES_PER_FURTHER_DRAW = 8192
 
 
 @dataclass(frozen=True)
@@ -34,9 +36,10 @@ class Descent:
 
     Lists grow from ``neighbours`` to ``max_neighbours``. There are as many trees, with leaves of
     about ``leaf_size``, as it takes for two vectors at the threshold to share a leaf with the
-    chance ``seed_recall``. The audit compares ``audit_size`` nodes with all others. While it finds
-    less than ``min_recall`` of their links, the search goes on from new trees, and fails after
-    ``max_attempts``.
+    chance ``seed_recall``. The audit compares ``audit_size`` nodes with all others, and then more,
+    until it has seen ``audit_links`` links of nodes that are not crowded or no node is left. While
+    it finds less than ``min_recall`` of these links, or of those of the crowded nodes, the search
+    goes on from new trees, and fails after ``max_attempts``.
     """
 
     neighbours: int = 8
@@ -47,6 +50,7 @@ class Descent:
     audit_size: int = 1024
     min_recall: float = 0.99
     max_attempts: int = 5
+    audit_links: int = 1000
 
 
 @dataclass(frozen=True)
@@ -56,12 +60,12 @@ class NeighbourGraph:
     ``lists`` has ``node``, ``other``, their ``cosine``, and the node's number of listed ``links``.
     If that is ``max_neighbours``, the node is ``crowded`` and may have more. ``spanning`` leads
     from a ``node`` to a smaller ``parent``, and connects all that any link connects, whether a list
-    had room for it or not.
+    had room for it or not. ``recall`` is the audit's, and None if no two nodes link.
     """
 
     lists: DataFrame
     spanning: DataFrame
-    recall: float
+    recall: float | None
 
 
 def neighbour_graph(nodes: DataFrame, threshold: float, settings: Descent) -> NeighbourGraph:
@@ -73,7 +77,7 @@ def neighbour_graph(nodes: DataFrame, threshold: float, settings: Descent) -> Ne
             search.absorb(search.neighbourhoods())
             if search.lists.where(F.col("fresh") & (F.col("cosine") >= threshold)).isEmpty():
                 break
-        if (recall := search.audit(attempt)) >= settings.min_recall:
+        if (recall := search.audit(attempt)) is None or recall >= settings.min_recall:
             return NeighbourGraph(search.lists, search.spanning, recall)
     raise RuntimeError(f"The audited recall stayed below {settings.min_recall}; raise seed_recall")
 
@@ -133,16 +137,28 @@ class _Search:
             offers = offers.union(self.lists.select("node", "other", "cosine", F.lit(False)))
         self.spanning, self.lists = spanning, materialize(self._best_of(offers))
 
-    def audit(self, seed: int) -> float:
-        """The share of their links that a sample of nodes lists, as far as lists can hold them."""
+    def audit(self, seed: int) -> float | None:
+        """The share of their links that a sample of nodes lists, as far as lists can hold them.
+
+        Crowded nodes fill their lists easily and would hide what the others miss, so each kind has
+        its own share and the lower one counts. Without any link there is no share.
+        """
+        longest = self.settings.max_neighbours
         nodes = self.nodes.select("node", F.xxhash64("scope").alias("scope"), "vector")
-        drawn = nodes.orderBy(F.xxhash64("node", F.lit(seed))).limit(self.settings.audit_size)
-        counts = _count_links(nodes, drawn.toArrow(), self.threshold)
-        due = F.least(F.sum("count"), F.lit(self.settings.max_neighbours))
         listed = self.lists.where("links > 0").select("node", "links").distinct()
-        both = counts.groupBy("node").agg(due.alias("due")).join(listed, "node", "left").fillna(0)
-        found, total = both.agg(F.sum(F.least("links", "due")), F.sum("due")).first()
-        return found / total if total else 1.0
+        due = F.least(F.sum("count"), F.lit(longest)).alias("due")
+        found, total = Counter(), Counter()
+        for probes in _draws(nodes, self.settings.audit_size, seed):
+            counts = _count_links(nodes, probes, self.threshold)
+            both = counts.groupBy("node").agg(due).join(listed, "node", "left").fillna(0)
+            kinds = both.groupBy(F.when(F.col("due") < longest, "sparse").otherwise("crowded"))
+            sums = kinds.agg(F.sum(F.least("links", "due")), F.sum("due"))
+            for kind, held, true in sums.collect():
+                found[kind] += held
+                total[kind] += true
+            if total["sparse"] >= self.settings.audit_links:
+                break
+        return min((found[kind] / total[kind] for kind in total), default=None)
 
     def _best_of(self, offers: DataFrame) -> DataFrame:
         """The new lists. ``bar`` is the cosine that a newcomer has to beat."""
@@ -251,6 +267,19 @@ def _compare(groups: DataFrame, threshold: float, settings: Descent) -> DataFram
     return groups.mapInArrow(compare, "node long, other long, cosine double")
 
 
+def _draws(nodes: DataFrame, size: int, seed: int) -> Iterator[pa.Table]:
+    """All nodes in a random order, as tables of bounded length. The first has ``size`` rows."""
+    turn = F.xxhash64("node", F.lit(seed))
+    rest = nodes
+    while len(drawn := rest.withColumn("turn", turn).orderBy("turn", "node").limit(size).toArrow()):
+        yield drawn
+        if len(drawn) < size:
+            return
+        last_turn, last_node = drawn["turn"][-1].as_py(), drawn["node"][-1].as_py()
+        rest = nodes.where((turn > last_turn) | ((turn == last_turn) & (F.col("node") > last_node)))
+        size = _PROBES_PER_FURTHER_DRAW
+
+
 def _count_links(nodes: DataFrame, probes: pa.Table, threshold: float) -> DataFrame:
     """Rows of (``node``, ``count``) that add up to each probe's true number of links."""
     # A pair within rounding of the threshold may fall on either side, so it is not counted.
@@ -268,8 +297,10 @@ def _count_links(nodes: DataFrame, probes: pa.Table, threshold: float) -> DataFr
             for step in pa.table(batch).to_batches(_ROWS_PER_AUDIT_STEP):
                 for scope, others, vectors in by_scope(pa.table(step)):
                     ids, units, counts = asked[scope]
-                    linked = (units @ vectors.T >= certain) & (ids[:, None] != others)
-                    counts += linked.sum(axis=1)
+                    for first in range(0, len(ids), _ROWS_PER_AUDIT_STEP):
+                        part = slice(first, first + _ROWS_PER_AUDIT_STEP)
+                        linked = (units[part] @ vectors.T >= certain) & (ids[part, None] != others)
+                        counts[part] += linked.sum(axis=1)
         for ids, _, counts in asked.values():
             yield pa.RecordBatch.from_pydict({"node": ids, "count": counts}).filter(counts > 0)
 

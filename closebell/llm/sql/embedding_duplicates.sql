@@ -6,7 +6,7 @@ WITH RECURSIVE usable AS (
     AND len(list_filter(embedding, lambda x: x <> 0)) > 0
 ),
 links AS (
-  SELECT a.vec_id, b.vec_id AS other
+  SELECT a.vec_id, b.vec_id AS other, a.vector <> b.vector AS searched
   FROM usable a JOIN usable b ON a.label = b.label AND len(a.vector) = len(b.vector)
   WHERE a.vec_id <> b.vec_id AND list_cosine_similarity(a.vector, b.vector) >= 0.93
 ),
@@ -19,6 +19,6 @@ SELECT vec_id,
        (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id) AS n_links,
        min(other) AS component_id,
        min(other) = vec_id AS kept,
-       1.0::DOUBLE AS audited_recall
+       (SELECT max(1.0::DOUBLE) FROM links WHERE searched) AS audited_recall
 FROM reached
 GROUP BY vec_id

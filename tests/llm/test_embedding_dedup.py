@@ -83,6 +83,25 @@ def test_all_nodes_of_a_large_leaf_meet_where_vectors_share_a_direction(spark):
     assert set(graph.spanning.collect()) == {(node, other) for node, other in true if other < node}
 
 
+@pytest.mark.parametrize("crowd, audit_size", [(0, 2), (300, 1024)])
+def test_the_audit_sees_missed_pairs_that_are_rare_or_beside_a_crowd(spark, crowd, audit_size):
+    rng = np.random.default_rng(3)
+    vectors = list(rng.standard_normal((600, 32)))
+    vectors += [at_cosine(rng, vector, 0.935) for vector in vectors[:20]]
+    vectors += [at_cosine(rng, vectors[20], 0.99999) for _ in range(crowd)]
+    poor = {"leaf_size": 16, "seed_recall": 0.1, "max_iterations": 0, "min_recall": 0}
+    graph = neighbour_graph(as_nodes(spark, vectors), 0.93, Descent(audit_size=audit_size, **poor))
+    found = graph.lists.where("cosine >= 0.93 AND node < 20").count()
+    assert graph.recall == found / 20 < 0.9
+
+
+def test_there_is_no_recall_where_only_copies_link(spark):
+    rows = [(1, [1.0, 0.0], 1), (2, [1.0, 0.0], 1), (3, [0.0, 1.0], 1)]
+    groups = embedding_groups(spark.createDataFrame(rows, EMBEDDINGS))
+    assert dict(groups.dtypes)["audited_recall"] == "double"
+    assert [row.audited_recall for row in groups.collect()] == [None] * 3
+
+
 def test_a_failed_audit_is_an_error(cloud):
     hopeless = Descent(leaf_size=4, seed_recall=0.1, max_iterations=0, max_attempts=2)
     with pytest.raises(RuntimeError, match="audited recall"):
