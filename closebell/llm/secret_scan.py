@@ -39,11 +39,13 @@ _HARMLESS = re.compile(
     | (?i: (?: [a-z0-9/_-]* [/_-] )? [0-9a-f]{8} (?: -[0-9a-f]{4} ){3} -[0-9a-f]{12} )  # UUID
     | [0-7] [0-9A-HJKMNP-TV-Z]{25}                                      # ULID
     | Qm [1-9A-HJ-NP-Za-km-z]{44}                                       # IPFS content id
-    | [+/_-]*+ (?: (?: [A-Z]{0,2}[a-z]++ | [A-Z]*+ ) [0-9]*+
-                   (?: [+/_-]++ | \Z ) )*+                              # words, names and paths
     """,
     re.VERBOSE,
 )
+# The shape of words, names and paths.
+_WORDS = re.compile(r"[+/_-]*+(?:(?:[A-Z]{0,2}[a-z]++|[A-Z]*+)[0-9]*+(?:[+/_-]++|\Z))*+")
+# Every string of another shape has one of these.
+_MIXED = re.compile("[a-z][A-Z]|[0-9][A-Za-z]|[A-Z]{3}[a-z]")
 _DIGEST_LABEL = re.compile(
     r"(?i)\b(?:md5|sha-?\d+|blake\w+|checksum|digest|hash|etag|commit|integrity|base64)\W{1,5}\Z"
 )
@@ -61,11 +63,19 @@ class Span(NamedTuple):
 
 @dataclass(frozen=True)
 class EfficiencyTest:
-    """Strings of ``min_length`` or more are random below ``max_ratio`` characters per token."""
+    """Strings of ``min_length`` or more are random below ``max_ratio`` characters per token.
+
+    Stricter ratios hold where words come closer to that. ``short_ratio`` is for strings from
+    ``short_length`` up to ``min_length``. A string shaped like words is judged only by its runs of
+    ``min_length`` or more letters of one case, against ``letters_ratio``.
+    """
 
     ranks: Mapping[bytes, int]
     min_length: int = 20
     max_ratio: float = 2.0
+    short_length: int = 12
+    short_ratio: float = 1.6
+    letters_ratio: float = 1.9
 
     @classmethod
     def from_file(cls, path: str | Path, **limits) -> "EfficiencyTest":
@@ -118,15 +128,17 @@ class Scanner:
     """One task's patterns and tokenizer."""
 
     def __init__(self, test: EfficiencyTest):
-        self.max_ratio = test.max_ratio
-        self.candidates = re.compile(f"{_KEY_CHARACTER}{{{test.min_length},}}={{0,2}}")
+        self.test = test
+        shortest = min(test.short_length, test.min_length)
+        self.candidates = re.compile(f"{_KEY_CHARACTER}{{{shortest},}}={{0,2}}")
+        self.letter_runs = re.compile(f"[a-z]{{{test.min_length},}}|[A-Z]{{{test.min_length},}}")
         self.encoding = tiktoken.Encoding(
             "secret-scan", pat_str=SPLIT_PATTERN, mergeable_ranks=test.ranks, special_tokens={}
         )
 
     def scan(self, texts: pa.Array) -> list[list[Span]]:
         """The spans of each text. One pass of an automaton first clears most texts."""
-        patterns = (_ACCESS_KEY, _HEX_RUN, self.candidates)
+        patterns = (_ACCESS_KEY, _HEX_RUN, _MIXED, self.letter_runs)
         signs = "|".join([f"(?i:{_KEYWORDS})", *(pattern.pattern for pattern in patterns)])
         suspects = zip(texts, pc.match_substring_regex(texts, signs).to_pylist(), strict=True)
         return [self.spans(text.as_py()) if suspect else [] for text, suspect in suspects]
@@ -146,9 +158,19 @@ class Scanner:
         labelled = _DIGEST_LABEL.search(match.string, max(start - _LABEL_REACH, 0), start)
         if labelled or _HARMLESS.fullmatch(value):
             return False
+        test = self.test
+        if _WORDS.fullmatch(value):
+            # Capitals take more tokens, even in words. So do alphabets and one repeated letter.
+            runs = (run.lower() for run in self.letter_runs.findall(value))
+            unordered = (run for run in runs if list(run) != sorted(run))
+            return any(self._is_below(run, test.letters_ratio) for run in unordered)
+        is_short = len(value) < test.min_length
+        return self._is_below(value, test.short_ratio if is_short else test.max_ratio)
+
+    def _is_below(self, value: str, ratio: float) -> bool:
         windows = (value[at : at + _WINDOW] for at in range(0, len(value), _WINDOW))
         tokens = sum(len(self.encoding.encode_ordinary(window)) for window in windows)
-        return len(value) < self.max_ratio * tokens
+        return len(value) < min(ratio, self.test.max_ratio) * tokens
 
 
 def _pattern_spans(text: str) -> Iterator[Span]:

@@ -80,6 +80,20 @@ def test_nearly_all_random_keys_fail_the_efficiency_test():
     assert sum(scan(f"use {key} here") == [("random", 4, 4 + len(key))] for key in keys) >= 495
 
 
+@pytest.mark.parametrize(
+    "alphabet, shortest, longest",
+    [
+        (string.ascii_lowercase, 20, 60),
+        (string.ascii_uppercase, 20, 60),
+        (string.ascii_letters + string.digits, 12, 19),
+    ],
+)
+def test_most_keys_of_one_case_and_most_short_keys_are_found(alphabet, shortest, longest):
+    rng = random.Random(6)
+    keys = ["".join(rng.choices(alphabet, k=rng.randint(shortest, longest))) for _ in range(500)]
+    assert sum(scan(f"use {key} here") == [("random", 4, 4 + len(key))] for key in keys) >= 450
+
+
 @pytest.mark.parametrize(
     "harmless",
     [
@@ -94,6 +108,10 @@ def test_nearly_all_random_keys_fail_the_efficiency_test():
         f"checksum: {RANDOM_KEY}",
         "01ARZ3NDEKTSV4RRFFQ69G5FAV",
         "-" * 80,
+        "KONSTANTYNOPOLITANCZYKOWIANECZKA",
+        string.ascii_lowercase,
+        "OAuth2JwtRS256",
+        "RTX4090Ti24GB",
     ],
 )
 def test_digests_and_identifiers_are_left_alone(harmless):
