@@ -21,9 +21,12 @@ def alert_corrections(history: DataFrame, percent: float = MOVE_ALERT_PERCENT) -
         figures = F.struct(usable.alias("close"), previous.alias("prev_close"))
         return F.when(differs_by(usable, previous, percent), figures)
 
-    closes = by_listing(history).groupBy(*QUOTE_KEY).agg(
-        F.min_by("close", "load_date").alias("old"), F.max_by("close", "load_date").alias("new")
-    )
+    def first_and_latest(loads: DataFrame) -> DataFrame:
+        return loads.groupBy(*QUOTE_KEY).agg(
+            F.min_by("close", "load_date").alias("old"), F.max_by("close", "load_date").alias("new")
+        )
+
+    closes = by_listing(history, first_and_latest)
     old, new = F.col("old"), F.col("new")
     action = F.when(new.isNull(), "withdrawn").when(old.isNull(), "added").otherwise("amended")
     figures = [

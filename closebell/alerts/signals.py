@@ -42,7 +42,10 @@ def year_extreme_alerts(history: DataFrame, days: int = 364, min_quotes: int = 2
         "bottom": Mergeable(F.struct((-close).alias("close"), "eod_date"), F.max, F.greatest),
     }
     has_enough = F.datediff("eod_date", F.lag("eod_date", min_quotes).over(by_date())) <= days
-    series = listing_series(history).select(*QUOTE_KEY, close, has_enough.alias("has_enough"))
+    # The trailing aggregates sort every quote twice over: in its own block and in the next.
+    series = listing_series(history, row_cost=2).select(
+        *QUOTE_KEY, close, has_enough.alias("has_enough")
+    )
     quotes = with_trailing_days(series, LISTING, days, past_year, include_current=False)
     is_high, is_low = close > top["close"], -close > bottom["close"]
     record = F.when(is_high, top).otherwise(bottom)

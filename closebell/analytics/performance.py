@@ -40,7 +40,6 @@ def period_bars(history: DataFrame, grains: tuple[str, ...] = ("week", "month"))
     ]
     return (
         listing_quotes(history)
-        .repartition(*LISTING)
         .select("*", F.inline(F.array(*periods)))
         .groupBy(*LISTING, "grain", "period_start")
         .agg(

@@ -4,6 +4,8 @@ Once reloads and copies have collapsed, a listing has at most one row per calend
 what makes a window per listing safe at any scale.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -43,23 +45,29 @@ def price_series(history: DataFrame) -> DataFrame:
     return current_quotes(history).where(F.col("close") > 0)
 
 
-def by_listing(history: DataFrame) -> DataFrame:
-    """A stored history, ready to be collapsed by date and then worked through listing by listing.
+def by_listing(
+    history: DataFrame, collapse: Callable[[DataFrame], DataFrame], row_cost: int = 1
+) -> DataFrame:
+    """A stored history collapsed by date, in small partitions that each hold whole listings.
 
-    One shuffle by listing serves both steps. If some listing has too many loads for a task, the
-    loads collapse first instead, at the price of a second shuffle.
+    One shuffle by listing serves both ends. If some listing has too many loads for a task, the
+    loads collapse first instead, at the price of a second shuffle. ``row_cost`` is how many rows
+    the later work makes of each quote.
     """
-    return Groups.measure(history, LISTING).gathered(history)
+    listings = Groups.measure(history, LISTING, row_cost)
+    if listings.crowded:
+        return listings.partitioned(collapse(history))
+    return collapse(listings.partitioned(history))
 
 
-def listing_quotes(history: DataFrame) -> DataFrame:
+def listing_quotes(history: DataFrame, row_cost: int = 1) -> DataFrame:
     """The current quotes, for work that goes on listing by listing."""
-    return current_quotes(by_listing(history))
+    return by_listing(history, current_quotes, row_cost)
 
 
-def listing_series(history: DataFrame) -> DataFrame:
+def listing_series(history: DataFrame, row_cost: int = 1) -> DataFrame:
     """The ``listing_quotes`` that have a usable close."""
-    return listing_quotes(history).where(F.col("close") > 0)
+    return listing_quotes(history, row_cost).where(F.col("close") > 0)
 
 
 def with_previous_close(series: DataFrame) -> DataFrame:
@@ -81,5 +89,4 @@ def daily_returns(history: DataFrame) -> DataFrame:
 def series_arrays(series: DataFrame) -> DataFrame:
     """One row per listing, whose ``series`` lists its ``eod_date`` and ``close`` in date order."""
     in_order = F.sort_array(F.collect_list(F.struct("eod_date", "close")))
-    # Partial lists would be no smaller than the rows, so those are shuffled as they are.
-    return series.repartition(*LISTING).groupBy(*LISTING).agg(in_order.alias("series"))
+    return series.groupBy(*LISTING).agg(in_order.alias("series"))

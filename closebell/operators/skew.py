@@ -17,6 +17,8 @@ from closebell.sources.scratch import materialize
 
 ROWS_PER_TASK_SETTING = "spark.closebell.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 100_000
+ROWS_PER_PARTITION_SETTING = "spark.closebell.rowsPerPartition"
+DEFAULT_ROWS_PER_PARTITION = 300_000
 
 # Rows are sampled so that a key at the limit is seen this often, which sizes it to within 10%.
 _SAMPLED_AT_LIMIT = 1_000
@@ -30,6 +32,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def rows_per_partition(spark: SparkSession) -> int:
+    """About how many rows, of all its keys together, a task may aggregate and sort."""
+    return int(spark.conf.get(ROWS_PER_PARTITION_SETTING, str(DEFAULT_ROWS_PER_PARTITION)))
+
+
 @dataclass(frozen=True)
 class _Scan:
     """A window function, and how to finish it from the results of a group's ordered slices."""
@@ -49,6 +56,8 @@ class Groups:
     slots: int = _OWN_SLOTS
     tasks: int = 0
     has_ordinary_keys: bool = True
+    # About how many ordinary rows' worth of work the whole table is.
+    size: int = 0
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], row_cost: int = 1) -> "Groups":
@@ -64,16 +73,19 @@ class Groups:
             return 2 ** math.ceil(math.log2(count / seen))
 
         sample = rows.select(cls(keys)._slot().alias("slot")).sample(seen / limit, seed=0)
-        sizes = sample.groupBy("slot").count()
-        over = sizes.where(F.col("count") > seen).orderBy("slot").limit(_MAX_LISTED + 1).collect()
-        if len(over) <= _MAX_LISTED:
-            crowded = {slot: slices(count) for slot, count in over}
-            return cls(keys, crowded, tasks=sum(crowded.values()))
-        shared = sizes.groupBy(F.col("slot") % _MAX_LISTED)
+        sizes, is_total = sample.rollup("slot").count(), F.isnull("slot")
+        listed = sizes.where(is_total | (F.col("count") > seen)).orderBy("slot")
+        counts = dict(listed.limit(_MAX_LISTED + 2).collect())
+        size = counts.pop(None, 0) * row_cost * limit // seen
+        if len(counts) <= _MAX_LISTED:
+            crowded = {slot: slices(count) for slot, count in counts.items()}
+            return cls(keys, crowded, tasks=sum(crowded.values()), size=size)
+        shared = sizes.where(~is_total).groupBy(F.col("slot") % _MAX_LISTED)
         totals = shared.agg(F.max("count").alias("largest"), F.sum("count"))
         over = totals.where(F.col("largest") > seen).collect()
         crowded = {slot: slices(largest) for slot, largest, _ in over}
-        return cls(keys, crowded, _MAX_LISTED, sum(slices(total) for _, _, total in over))
+        tasks = sum(slices(total) for _, _, total in over)
+        return cls(keys, crowded, _MAX_LISTED, tasks, size=size)
 
     def apply(self, work: Callable[["Groups", DataFrame], DataFrame], rows: DataFrame) -> DataFrame:
         """Do work that treats each group by itself, separately for ordinary and for crowded keys.
@@ -83,13 +95,26 @@ class Groups:
         if not (self.crowded and self.has_ordinary_keys):
             return work(self, rows)
         is_crowded = self._slot().isin(list(self.crowded))
-        ordinary = work(Groups(self.keys), rows.where(~is_crowded))
+        ordinary = work(Groups(self.keys, size=self.size), rows.where(~is_crowded))
         crowd = work(replace(self, has_ordinary_keys=False), rows.where(is_crowded))
         return ordinary.unionByName(crowd)
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """The rows partitioned by key if that is safe, so that later steps share one shuffle."""
-        return rows if self.crowded else rows.repartition(*self.keys)
+        return rows if self.crowded else self.partitioned(rows)
+
+    def partitioned(self, rows: DataFrame) -> DataFrame:
+        """The rows shuffled by key, into more partitions rather than larger ones as a table grows.
+
+        Adaptive execution goes by compressed bytes, which say little about the memory that
+        aggregates and sorts will need. So it chooses the number only for a small table.
+        """
+        spark = rows.sparkSession
+        needed = math.ceil(self.size / rows_per_partition(spark))
+        configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        if needed <= min(configured, spark.sparkContext.defaultParallelism):
+            return rows.repartition(*self.keys)
+        return rows.repartition(needed, *self.keys)
 
     def join(
         self, rows: DataFrame, lookup: DataFrame, spread_by: Sequence[str], how: str = "inner"
