@@ -3,17 +3,17 @@
 Random hyperplanes (Charikar, 2002) hash the return vectors into buckets, once per band. There are
 enough bands for even a borderline match to share a bucket in 99.5% of cases. What is shuffled per
 band is not the vector but a signature of 64 bytes, from which a task picks each listing's likeliest
-match. Vectors are fetched to check that one. Only a listing for which it proves wrong, or that
-found nothing in its block of a crowded bucket, is then compared in full with its buckets' plausible
-listings.
+match. Vectors are fetched to check that one. A listing for which it proves wrong, or that found
+nothing in its block of a crowded bucket, is then screened against its whole buckets, again by
+signature. Only the listings on either side of a near signature are compared in full.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from closebell.functions.prices import RETURN_CLIP
@@ -37,6 +37,8 @@ _SEED = 20_221_003
 _SIGNATURE_BITS = 512
 # A borderline match's signature is this many standard deviations off in 3 of 100,000 cases.
 _SIGNATURE_SLACK = 4
+# Signatures are so much shorter than vectors that a task takes this many blocks of them.
+_SIGNATURE_BLOCKS = 16
 _MATCH_SCHEMA = "se string, symbol string, match_se string, match_symbol string, similarity double"
 
 
@@ -54,12 +56,15 @@ def approx_similar_listings(
     found = materialize(_check_likeliest(plausible, vectors, min_similarity))
 
     members = plausible.select("bucket", *LISTING)
-    unmatched = members.join(found, LISTING, "left_anti")
+    unmatched = materialize(members.join(found, LISTING, "left_anti"))
     if unmatched.isEmpty():
         return found
-    rivals = members.join(unmatched, "bucket", "left_semi")
-    probes, targets = (materialize(rows.join(vectors, LISTING)) for rows in (unmatched, rivals))
-    return found.union(_best_of(_match_across(probes, targets, min_similarity, block_size)))
+    near = materialize(_screen_across(unmatched, members, hashed, min_similarity, block_size))
+    if near.isEmpty():
+        return found
+    probes, targets = near.where("is_probe"), near.where("NOT is_probe")
+    matches = _match_across(probes, targets, vectors, min_similarity, block_size)
+    return found.union(_best_of(matches))
 
 
 def hash_shape(listings: int, min_similarity: float, bucket_size: int) -> tuple[int, int]:
@@ -90,16 +95,25 @@ def _signatures(vectors: DataFrame, min_similarity: float, bucket_size: int) ->
     )
 
 
+def _signs(entries: pa.Table) -> np.ndarray:
+    """The signatures in a task, as rows of 1 and -1."""
+    packed = np.frombuffer(b"".join(entries["signature"].to_pylist()), np.uint8)
+    return 2 * np.unpackbits(packed).reshape(-1, _SIGNATURE_BITS).astype(np.float32) - 1
+
+
+def _least_agreement(min_similarity: float) -> float:
+    """The mean product of two listings' signs below which they are taken not to match."""
+    share = math.acos(min_similarity) / math.pi
+    return 1 - 2 * (share + _SIGNATURE_SLACK * math.sqrt(share * (1 - share) / _SIGNATURE_BITS))
+
+
 def _plausible(blocked: DataFrame, min_similarity: float) -> DataFrame:
     """The entries that may have a match in their bucket, with the likeliest of their block."""
-    share = math.acos(min_similarity) / math.pi
-    farthest = share + _SIGNATURE_SLACK * math.sqrt(share * (1 - share) / _SIGNATURE_BITS)
 
     def screen(block: pa.Table) -> pa.Table:
-        packed = np.frombuffer(b"".join(block["signature"].to_pylist()), np.uint8)
-        signs = 2 * np.unpackbits(packed).reshape(-1, _SIGNATURE_BITS).astype(np.float32) - 1
+        signs = _signs(block)
         nearest = _nearest_of_other_symbols(block, block, signs @ signs.T / _SIGNATURE_BITS)
-        is_near = nearest["similarity"].to_numpy() >= 1 - 2 * farthest
+        is_near = nearest["similarity"].to_numpy() >= _least_agreement(min_similarity)
         placed = nearest.append_column("bucket", block["bucket"])
         flagged = placed.append_column("is_near", [is_near])
         return flagged.filter(is_near | (block["blocks"].to_numpy() > 1))
@@ -127,15 +141,64 @@ def _check_likeliest(plausible: DataFrame, vectors: DataFrame, min_similarity: f
     return pairs.join(vectors, LISTING).mapInArrow(check, _MATCH_SCHEMA)
 
 
+def _screen_across(
+    probes: DataFrame, targets: DataFrame, hashed: DataFrame, min_similarity: float, block_size: int
+) -> DataFrame:
+    """The probes whose signature is near that of a target in their bucket, and those targets."""
+    least = _least_agreement(min_similarity) * _SIGNATURE_BITS
+
+    def screen_tile(left: pa.Table, right: pa.Table) -> pa.Table:
+        own_symbols, their_symbols = _symbol_codes(left, right)
+        theirs = _signs(right).T
+        near_left, near_right = np.zeros(left.num_rows, bool), np.zeros(right.num_rows, bool)
+        for start in range(0, left.num_rows, block_size):
+            strip = slice(start, start + block_size)
+            is_near = _signs(left[strip]) @ theirs >= least
+            is_near &= np.not_equal.outer(own_symbols[strip], their_symbols)
+            near_left[strip] = is_near.any(axis=1)
+            near_right |= is_near.any(axis=0)
+        near = pa.concat_tables([left.filter(near_left), right.filter(near_right)])
+        is_probe = np.arange(near.num_rows) < near_left.sum()
+        return near.select(["bucket", *LISTING]).append_column("is_probe", [is_probe])
+
+    signatures = hashed.select(*LISTING, "signature")
+    schema = "bucket long, se string, symbol string, is_probe boolean"
+    tile_size = block_size * _SIGNATURE_BLOCKS
+    return _in_tiles(probes, targets, signatures, tile_size, screen_tile, schema).distinct()
+
+
 def _match_across(
-    probes: DataFrame, targets: DataFrame, min_similarity: float, block_size: int
+    probes: DataFrame,
+    targets: DataFrame,
+    vectors: DataFrame,
+    min_similarity: float,
+    block_size: int,
+) -> DataFrame:
+    """Each probe's best match in every block of its bucket's targets, by the true cosine."""
+
+    def match_tile(left: pa.Table, right: pa.Table) -> pa.Table:
+        return _best_matches(left, right, min_similarity)
+
+    return _in_tiles(probes, targets, vectors, block_size, match_tile, _MATCH_SCHEMA)
+
+
+def _in_tiles(
+    probes: DataFrame,
+    targets: DataFrame,
+    details: DataFrame,
+    block_size: int,
+    compare: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
 ) -> DataFrame:
     """Compare each probe with every target of its bucket, one pair of blocks per task.
 
-    A symbol that is listed widely enough to fill blocks keeps to blocks of its own. Those are never
-    compared with each other, as a listing cannot match its namesakes.
+    The blocks are laid out on keys alone, and the listings' ``details`` join them last. A symbol
+    that is listed widely enough to fill blocks keeps to blocks of its own. Those are never compared
+    with each other, as a listing cannot match its namesakes.
     """
-    probes, targets = (_in_camps(rows, block_size) for rows in (probes, targets))
+    probes, targets = (
+        _in_camps(rows.select("bucket", *LISTING), block_size) for rows in (probes, targets)
+    )
     probe, target = F.col("probe"), F.col("target")
     probes = probes.withColumnRenamed("part", "probe")
     targets = targets.withColumnRenamed("part", "target")
@@ -146,12 +209,14 @@ def _match_across(
         .where((probe["camp"] != target["camp"]) | (probe["camp"] == ""))
     )
 
-    def match_tile(left: pa.Table, right: pa.Table) -> pa.Table:
-        return _best_matches(left, right, min_similarity)
+    def by_tile(entries: DataFrame, side: str) -> GroupedData:
+        placed = entries.join(tiles, ["bucket", side]).select(*tiles.columns, *LISTING)
+        detailed = placed.join(details, LISTING)
+        # Naming the columns anew lets Spark tell the two sides' details apart.
+        return detailed.toDF(*detailed.columns).groupBy(*tiles.columns)
 
-    left = probes.join(tiles, ["bucket", "probe"]).groupBy(*tiles.columns)
-    right = targets.join(tiles, ["bucket", "target"]).groupBy(*tiles.columns)
-    return left.cogroup(right).applyInArrow(match_tile, _MATCH_SCHEMA)
+    left, right = by_tile(probes, "probe"), by_tile(targets, "target")
+    return left.cogroup(right).applyInArrow(compare, schema)
 
 
 def _in_camps(entries: DataFrame, block_size: int) -> DataFrame:
@@ -176,10 +241,14 @@ def _best_matches(probes: pa.Table, targets: pa.Table, min_similarity: float) ->
     return nearest.filter(nearest["similarity"].to_numpy() >= min_similarity)
 
 
-def _nearest_of_other_symbols(probes: pa.Table, targets: pa.Table, scores: np.ndarray) -> pa.Table:
+def _symbol_codes(probes: pa.Table, targets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     names = pa.chunked_array([*probes["symbol"].chunks, *targets["symbol"].chunks])
     codes = names.combine_chunks().dictionary_encode().indices.to_numpy()
-    scores[np.equal.outer(codes[: probes.num_rows], codes[probes.num_rows :])] = -np.inf
+    return codes[: probes.num_rows], codes[probes.num_rows :]
+
+
+def _nearest_of_other_symbols(probes: pa.Table, targets: pa.Table, scores: np.ndarray) -> pa.Table:
+    scores[np.equal.outer(*_symbol_codes(probes, targets))] = -np.inf
     similarity = np.minimum(scores.max(axis=1), 1).astype(float)
     matches = targets.select(LISTING).take(scores.argmax(axis=1))
     columns = [*probes.select(LISTING).columns, *matches.columns, similarity]
