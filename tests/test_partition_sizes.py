@@ -28,6 +28,7 @@ def scratch(rows):
 
 JOBS = {
     "year_extreme_alerts": signals.year_extreme_alerts,
+    "smoothed_trend": trend.smoothed_trend,
 }
 
 
