@@ -1,6 +1,7 @@
 """The landing folder: one file per response, under ``se=/quote_date=/fetch_ms=`` folders."""
 
-from collections.abc import Collection, Iterator
+import re
+from collections.abc import Collection, Iterable, Iterator
 from datetime import date
 from urllib.parse import quote
 from uuid import uuid4
@@ -20,7 +21,13 @@ ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _KEYS_IN_PATH = "/se=([^/]*)/quote_date=([^/]*)/fetch_ms=(-?[0-9]+)/[^/]*$"
-_SCAN_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.xml"}
+_SUFFIX = ".xml"
+_SCAN_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{_SUFFIX}"}
+_HIDDEN_NAME = re.compile(r"\..*|_[^=]*|.*\._COPYING_")
+_ENTRY_SCHEMA = "path string, is_file boolean"
+# The folders of exchanges and of their days are dealt out; what lies below is read in one task.
+_LEVELS_DEALT_OUT = 2
+_BYTES_PER_BATCH = 8 << 20
 
 
 def land_payloads(payloads: DataFrame, landing: str) -> int:
@@ -55,9 +62,12 @@ def payload_scan(
 ) -> DataFrame:
     """Read the landed files whole, with the request keys that their paths carry.
 
-    Spark keeps an entry for every file that it lists. So name the ``exchanges`` or ``days`` of a
-    large landing folder, and only their folders are listed.
+    Spark's own reader keeps an entry for every file in one process, so a whole landing folder is
+    listed and read by the tasks instead. That reader serves the folders of the named ``exchanges``
+    or ``days``, and file systems that Arrow cannot open.
     """
+    if exchanges is None and days is None and _opens_in_tasks(uri := Folder(spark, landing).uri):
+        return _as_responses(_read_in_tasks(spark, uri))
     folders = [landing]
     if exchanges is not None or days is not None:
         dates = None if days is None else [f"{day:%Y%m%d}" for day in days]
@@ -92,6 +102,75 @@ def _any_of(keys: Collection[str] | None) -> str:
     return "*" if keys is None else "{" + ",".join(quote(key, safe="") for key in set(keys)) + "}"
 
 
+def _opens_in_tasks(uri: str) -> bool:
+    try:
+        file_system, base = open_landing(uri)
+        return file_system.get_file_info(base).type == pyarrow.fs.FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def _read_in_tasks(spark: SparkSession, uri: str) -> DataFrame:
+    """The ``path`` and ``content`` of every landed file, listed level by level across the tasks."""
+
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, _ = open_landing(uri)
+        for path, is_file in _entries_of(batches):
+            if inside := ([(path, True)] if is_file else _entries_in(file_system, path)):
+                yield pa.record_batch(list(map(list, zip(*inside))), ["path", "is_file"])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, _ = open_landing(uri)
+        files, size = [], 0
+        for path in _files_among(file_system, _entries_of(batches)):
+            with file_system.open_input_stream(path) as stream:
+                content = stream.read()
+            if content:
+                files.append({"path": path, "content": content})
+                size += len(path) + len(content)
+            if size >= _BYTES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(files)
+                files, size = [], 0
+        if files:
+            yield pa.RecordBatch.from_pylist(files)
+
+    _, base = open_landing(uri)
+    entries = spark.range(1, numPartitions=1).select(
+        F.lit(base).alias("path"), F.lit(False).alias("is_file")
+    )
+    # The number of tasks is fixed, as the few bytes of a path say nothing of the work below it.
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    for _ in range(_LEVELS_DEALT_OUT):
+        entries = entries.mapInArrow(descend, _ENTRY_SCHEMA).repartition(tasks, "path")
+    return entries.mapInArrow(read, "path string, content binary")
+
+
+def _entries_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bool]]:
+    for batch in batches:
+        yield from zip(batch["path"].to_pylist(), batch["is_file"].to_pylist())
+
+
+def _entries_in(file_system: pyarrow.fs.FileSystem, folder: str) -> list[tuple[str, bool]]:
+    """A folder's subfolders and XML files, without those that Spark's readers take for hidden."""
+    return [
+        (entry.path, entry.is_file)
+        for entry in file_system.get_file_info(pyarrow.fs.FileSelector(folder))
+        if entry.type == pyarrow.fs.FileType.Directory
+        or (entry.is_file and entry.path.endswith(_SUFFIX))
+        if not _HIDDEN_NAME.fullmatch(entry.base_name)
+    ]
+
+
+def _files_among(
+    file_system: pyarrow.fs.FileSystem, entries: Iterable[tuple[str, bool]]
+) -> Iterator[str]:
+    for path, is_file in entries:
+        if is_file:
+            yield path
+        else:
+            yield from _files_among(file_system, _entries_in(file_system, path))
+
+
 def _write_file(file_system: pyarrow.fs.FileSystem, folder: str, content: bytes) -> None:
     draft, target = f"{folder}/_draft-{uuid4().hex}", f"{folder}/{FILE_NAME}"
     if file_system.get_file_info(target).is_file:
