@@ -49,13 +49,16 @@ def merge_current_quotes(store: Store, loads: DataFrame) -> None:
     is_touched = is_among("eod_date", days)
     arrived = loads.withColumn("first_load_date", F.col("load_date"))
     first_load = F.min("first_load_date").alias("first_load_date")
+    listings = Groups.measure(table.read(days).where(is_touched).unionByName(arrived), LISTING)
 
     def merged(stored: DataFrame) -> DataFrame:
-        rivals = stored.where(is_touched).unionByName(arrived)
-        winners = rivals.groupBy(*QUOTE_KEY).agg(*latest_values(), first_load)
-        return stored.where(~is_touched).unionByName(winners)
+        rivals = stored.where(is_touched).unionByName(arrived).withColumn("period", table.period())
+        # One shuffle serves the merge and the write, unless crowded loads must collapse first.
+        placed = rivals if listings.crowded else listings.in_ranges(rivals, "period")
+        winners = placed.groupBy(*QUOTE_KEY, "period").agg(*latest_values(), first_load)
+        return stored.where(~is_touched).unionByName(winners.drop("period"))
 
-    table.update(days, merged)
+    table.update(days, merged, arranged=not listings.crowded)
 
 
 def maintain_move_alerts(
@@ -77,8 +80,10 @@ def maintain_move_alerts(
         .join(touched, LISTING)
         .where(day >= F.date_sub(since, USUAL_GAP_DAYS))
     )
-    series = recent.where(F.col("close") > 0)
-    raised = recent_alerts(series, day >= since, moved_by(percent), QuoteSource(quotes))
+    series = recent.where(F.col("close") > 0).select(*QUOTE_KEY, "close", since)
+    raised = recent_alerts(
+        series, day >= since, moved_by(percent), QuoteSource(quotes), unbroken=True
+    )
 
     def renewed(stored: DataFrame) -> DataFrame:
         unaffected = stored.join(touched, LISTING, "left").where(since.isNull() | (day < since))
