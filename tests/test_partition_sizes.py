@@ -29,6 +29,7 @@ def scratch(rows):
 JOBS = {
     "year_extreme_alerts": signals.year_extreme_alerts,
     "smoothed_trend": trend.smoothed_trend,
+    "top_movers": market.top_movers,
 }
 
 
