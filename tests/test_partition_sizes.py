@@ -30,6 +30,7 @@ JOBS = {
     "year_extreme_alerts": signals.year_extreme_alerts,
     "smoothed_trend": trend.smoothed_trend,
     "top_movers": market.top_movers,
+    "stale_price_runs": quality.stale_price_runs,
 }
 
 
