@@ -31,6 +31,7 @@ JOBS = {
     "smoothed_trend": trend.smoothed_trend,
     "top_movers": market.top_movers,
     "stale_price_runs": quality.stale_price_runs,
+    "alert_corrections": moves.alert_corrections,
 }
 
 
