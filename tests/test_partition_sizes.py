@@ -32,6 +32,7 @@ JOBS = {
     "top_movers": market.top_movers,
     "stale_price_runs": quality.stale_price_runs,
     "alert_corrections": moves.alert_corrections,
+    "approx_return_quantiles": summaries.approx_return_quantiles,
 }
 
 
