@@ -33,6 +33,7 @@ JOBS = {
     "stale_price_runs": quality.stale_price_runs,
     "alert_corrections": moves.alert_corrections,
     "approx_return_quantiles": summaries.approx_return_quantiles,
+    "average_cross_alerts": signals.average_cross_alerts,
 }
 
 
