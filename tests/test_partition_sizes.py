@@ -34,6 +34,7 @@ JOBS = {
     "alert_corrections": moves.alert_corrections,
     "approx_return_quantiles": summaries.approx_return_quantiles,
     "average_cross_alerts": signals.average_cross_alerts,
+    "comovement_groups": correlation.comovement_groups,
 }
 
 
