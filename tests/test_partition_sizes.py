@@ -35,6 +35,7 @@ JOBS = {
     "approx_return_quantiles": summaries.approx_return_quantiles,
     "average_cross_alerts": signals.average_cross_alerts,
     "comovement_groups": correlation.comovement_groups,
+    "correlated_pairs": correlation.correlated_pairs,
 }
 
 
