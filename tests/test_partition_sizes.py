@@ -36,6 +36,7 @@ JOBS = {
     "average_cross_alerts": signals.average_cross_alerts,
     "comovement_groups": correlation.comovement_groups,
     "correlated_pairs": correlation.correlated_pairs,
+    "large_move_model": lambda rows: large_move_model(scratch(rows), rows, MARCH),
 }
 
 
