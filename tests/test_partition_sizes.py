@@ -37,6 +37,7 @@ JOBS = {
     "comovement_groups": correlation.comovement_groups,
     "correlated_pairs": correlation.correlated_pairs,
     "large_move_model": lambda rows: large_move_model(scratch(rows), rows, MARCH),
+    "market_factor": lambda rows: market_factor(scratch(rows), rows),
 }
 
 
