@@ -38,6 +38,7 @@ JOBS = {
     "correlated_pairs": correlation.correlated_pairs,
     "large_move_model": lambda rows: large_move_model(scratch(rows), rows, MARCH),
     "market_factor": lambda rows: market_factor(scratch(rows), rows),
+    "returns_and_volatility": performance.returns_and_volatility,
 }
 
 
