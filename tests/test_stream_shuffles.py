@@ -24,3 +24,13 @@ def test_gaps_among_the_dates_worked_out_again_need_no_search(spark, store, monk
     alerts = store[quotes.MOVE_ALERTS].read()
     assert rows_of(alerts, "eod_date", "prev_close") == [(jan(2), 1), (jan(16), 2)]
     assert searched == {JUNE}
+
+
+def test_a_batch_is_merged_and_written_with_one_shuffle(spark, store, monkeypatch):
+    writes = watch_writes(monkeypatch)
+    correction = quote(jan(2), 3, loaded=at(jan(9), 1))
+    for batch in ([quote(JUNE, 1), quote(jan(2), 1), quote(jan(3), 2)], [correction]):
+        quotes.merge_current_quotes(store, frame(spark, HISTORY, batch))
+    current = store[quotes.CURRENT_QUOTES].read()
+    assert rows_of(current, "eod_date", "close") == [(JUNE, 1), (jan(2), 3), (jan(3), 2)]
+    assert writes[quotes.CURRENT_QUOTES.name] == [1, 1]
