@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions.prices import ratio_order
 from closebell.operators.series import daily_returns, listing_series, with_previous_close
+from closebell.operators.skew import Groups
 from closebell.operators.trailing import so_far
 from closebell.tables import EXCHANGE_DAY
 
@@ -12,20 +13,24 @@ from closebell.tables import EXCHANGE_DAY
 def top_movers(history: DataFrame, places: int = 5) -> DataFrame:
     """The biggest gainers and losers of every exchange-day; ties go to the smaller symbol.
 
-    Spark applies the limit on places before the shuffle too, so a large exchange costs no more
-    there than a small one.
+    Most moves of a small exchange earn a place, so they are ranked in partitions of bounded size.
+    For a crowded exchange-day, Spark applies the limit on places before the shuffle too.
     """
     close, prev_close = F.col("close"), F.col("prev_close")
     size_of_move = ratio_order(F.greatest(close, prev_close), F.least(close, prev_close))
     ranking = Window.partitionBy(*EXCHANGE_DAY, "side").orderBy(size_of_move.desc(), "symbol")
-    return (
-        daily_returns(history)
-        .where(close != prev_close)
-        .withColumn("side", F.when(close > prev_close, "gainer").otherwise("loser"))
-        .withColumn("place", F.row_number().over(ranking))
-        .where(F.col("place") <= places)
-        .select(*EXCHANGE_DAY, "side", "place", "symbol", close, "daily_return")
-    )
+
+    def leaders(days: Groups, moves: DataFrame) -> DataFrame:
+        return (
+            days.gathered(moves)
+            .withColumn("side", F.when(close > prev_close, "gainer").otherwise("loser"))
+            .withColumn("place", F.row_number().over(ranking))
+            .where(F.col("place") <= places)
+            .select(*EXCHANGE_DAY, "side", "place", "symbol", close, "daily_return")
+        )
+
+    moves = daily_returns(history).where(close != prev_close)
+    return Groups.measure(history, EXCHANGE_DAY).apply(leaders, moves)
 
 
 def exchange_daily_summary(history: DataFrame) -> DataFrame:

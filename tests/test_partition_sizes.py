@@ -69,3 +69,19 @@ def test_small_partitions_give_the_same_series_whether_crowded_or_not(spark, row
     series = listing_series(random_walks(spark, DAYS, rows_per_task))
     assert series.rdd.getNumPartitions() >= LISTINGS
     assert rows_of(series) == rows_of(listing_series(random_walks(spark, 10**9)))
+
+
+def test_movers_are_ranked_in_more_partitions_as_the_history_grows(spark):
+    movers = market.top_movers(random_walks(spark, DAYS))
+    assert movers.rdd.getNumPartitions() >= LISTINGS
+
+
+def test_movers_are_the_same_whether_their_exchange_is_crowded_or_not(spark):
+    def movers(rows_per_task: int) -> list:
+        large = random_walks(spark, 10 * DAYS, rows_per_task)
+        small = large.where("symbol IN ('S1', 'S2')").replace("X", "Y", "se")
+        return rows_of(market.top_movers(large.union(small)))
+
+    crowded = movers(10)
+    assert {row[0] for row in crowded} == {"X", "Y"}
+    assert crowded == movers(1000)
