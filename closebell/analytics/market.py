@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions.prices import ratio_order
 from closebell.operators.series import daily_returns, listing_series, with_previous_close
-from closebell.operators.skew import Groups
+from closebell.operators.skew import Groups, rows_per_partition
 from closebell.operators.trailing import so_far
 from closebell.tables import EXCHANGE_DAY
 
@@ -14,15 +14,17 @@ def top_movers(history: DataFrame, places: int = 5) -> DataFrame:
     """The biggest gainers and losers of every exchange-day; ties go to the smaller symbol.
 
     Most moves of a small exchange earn a place, so they are ranked in partitions of bounded size.
-    For a crowded exchange-day, Spark applies the limit on places before the shuffle too.
+    For a crowded exchange-day, or a history that fits one partition, Spark instead applies the
+    limit on places before the shuffle too.
     """
     close, prev_close = F.col("close"), F.col("prev_close")
     size_of_move = ratio_order(F.greatest(close, prev_close), F.least(close, prev_close))
     ranking = Window.partitionBy(*EXCHANGE_DAY, "side").orderBy(size_of_move.desc(), "symbol")
 
     def leaders(days: Groups, moves: DataFrame) -> DataFrame:
+        is_large = days.size > rows_per_partition(moves.sparkSession)
         return (
-            days.gathered(moves)
+            (days.gathered(moves) if is_large else moves)
             .withColumn("side", F.when(close > prev_close, "gainer").otherwise("loser"))
             .withColumn("place", F.row_number().over(ranking))
             .where(F.col("place") <= places)
