@@ -82,7 +82,12 @@ def with_previous_close(series: DataFrame, listing: Sequence[str] = LISTING) ->
 
 def daily_returns(history: DataFrame) -> DataFrame:
     """Every series quote but a listing's first, with its previous close and ``daily_return``."""
-    moves = with_previous_close(listing_series(history)).where(F.col("prev_close").isNotNull())
+    return series_returns(listing_series(history))
+
+
+def series_returns(series: DataFrame) -> DataFrame:
+    """The ``daily_returns`` of a price series that the caller has partitioned."""
+    moves = with_previous_close(series).where(F.col("prev_close").isNotNull())
     return moves.withColumn("daily_return", relative_change(F.col("close"), F.col("prev_close")))
 
 

@@ -116,6 +116,10 @@ class Groups:
             return rows.repartition(*self.keys)
         return rows.repartition(needed, *self.keys)
 
+    def in_slices(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Crowded keys' rows, each key spread by other columns over as few tasks as it needs."""
+        return rows.repartition(self.tasks, *self.keys, F.pmod(F.hash(*spread_by), self._slices()))
+
     def in_ranges(self, rows: DataFrame, section: str) -> DataFrame:
         """The rows in small partitions of adjacent keys, each of which spans few sections."""
         needed = math.ceil(self.size / rows_per_partition(rows.sparkSession))

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import date_literal
-from closebell.operators.series import daily_returns
+from closebell.operators.series import daily_returns, price_series, series_returns
+from closebell.operators.skew import Groups
 from closebell.operators.trailing import Mergeable, with_trailing_days
 from closebell.settings import LOOK_BACK_DAYS
 from closebell.tables import LISTING, TableSpec
@@ -52,16 +53,24 @@ def trailing_distinct(sketches: DataFrame, days: int = LOOK_BACK_DAYS) -> DataFr
 def approx_return_quantiles(
     history: DataFrame, percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99)
 ) -> DataFrame:
-    """Estimated percentiles of each exchange's daily returns."""
+    """Estimated percentiles of each exchange's daily returns.
+
+    A sketch of a few thousand returns is no smaller than they are, so an exchange is kept together.
+    An ordinary one is finished within one task; a crowded one is merged from large slices.
+    """
     shares = [percent / 100 for percent in percents]
-    exchanges = (
-        daily_returns(history)
-        .groupBy("se")
-        .agg(
+
+    def sketched(groups: Groups, loads: DataFrame) -> DataFrame:
+        if groups.crowded:
+            returns = groups.in_slices(daily_returns(loads), ["symbol"])
+        else:
+            returns = series_returns(price_series(groups.partitioned(loads)))
+        return returns.groupBy("se").agg(
             F.count("*").alias("return_count"),
             F.percentile_approx("daily_return", shares, _QUANTILE_ACCURACY).alias("estimates"),
         )
-    )
+
+    exchanges = Groups.measure(history, ["se"]).apply(sketched, history)
     by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "estimates"))
     estimates = exchanges.select("se", "return_count", by_percent.alias("pct", "estimate"))
     return estimates.select("se", "pct", "return_count", "estimate")

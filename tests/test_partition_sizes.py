@@ -17,6 +17,7 @@ from closebell.sketches import summaries
 from closebell.sources.store import Store
 from tests.builders import cramped, history_of, rows_of
 from tests.matrices import prices_from
+from tests.shuffles import shuffles_of
 
 LISTINGS, DAYS = 24, 70
 MARCH = date(2023, 3, 15)
@@ -85,3 +86,21 @@ def test_movers_are_the_same_whether_their_exchange_is_crowded_or_not(spark):
     crowded = movers(10)
     assert {row[0] for row in crowded} == {"X", "Y"}
     assert crowded == movers(1000)
+
+
+def test_quantiles_of_ordinary_exchanges_are_finished_where_their_returns_are_made(spark):
+    quantiles = summaries.approx_return_quantiles(random_walks(spark, DAYS, 10_000))
+    assert len(shuffles_of(quantiles)) == 1
+    assert quantiles.rdd.getNumPartitions() > LISTINGS // 2
+
+
+def test_quantiles_are_the_same_whether_their_exchange_is_crowded_or_not(spark):
+    def quantiles(rows_per_task: int) -> list:
+        large = random_walks(spark, 10 * DAYS, rows_per_task)
+        small = large.where("symbol IN ('S1', 'S2')").replace("X", "Y", "se")
+        return rows_of(summaries.approx_return_quantiles(large.union(small)))
+
+    ordinary = quantiles(10_000)
+    counts = {se: count for se, _, count, _ in ordinary}
+    assert counts == {"X": LISTINGS * (DAYS - 1), "Y": 2 * (DAYS - 1)}
+    assert quantiles(1000) == quantiles(50) == ordinary
