@@ -28,6 +28,8 @@ from closebell.tables import LISTING
 # Sums of squares lose digits, so the screen lets near misses through to the exact computation.
 _SCREEN_SLACK = 1e-9
 _RETURNS_PER_BLOCK = 4_000_000
+# This many returns in a vector take about the memory of one quote row.
+_RETURNS_PER_ROW = 8
 _PAIRS_IN_MEMORY = 4096
 
 
@@ -108,16 +110,22 @@ def _search_tiles(
 
     eligible = vectors.where(F.size("days") >= search.min_common_days)
     block_size = search.block_size or max(_largest_useful_block(eligible), search.strip_size)
-    return (
+    copies = (
         with_blocks(eligible, ["se"], block_size)
         .withColumn("first_day", F.array_min("days"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        # Otherwise the join on the exchange would leave all its blocks in one task.
-        .repartition("se", "low", "high")
-        .groupBy("se", "low", "high")
-        .applyInArrow(search_blocks, schema)
     )
+    size = _copied_returns(eligible, block_size) // _RETURNS_PER_ROW
+    meetings = Groups(["se", "low", "high"], size=size)
+    return meetings.partitioned(copies).groupBy(*meetings.keys).applyInArrow(search_blocks, schema)
+
+
+def _copied_returns(vectors: DataFrame, block_size: int) -> int:
+    """How many returns the search shuffles: each of them once per block of its exchange."""
+    copied = F.sum(F.size("days")) * F.ceil(F.count("*") / block_size)
+    exchanges = vectors.groupBy("se").agg(copied.alias("copied"))
+    return exchanges.agg(F.sum("copied")).first()[0] or 0
 
 
 def _largest_useful_block(vectors: DataFrame) -> int:

@@ -104,3 +104,14 @@ def test_quantiles_are_the_same_whether_their_exchange_is_crowded_or_not(spark):
     counts = {se: count for se, _, count, _ in ordinary}
     assert counts == {"X": LISTINGS * (DAYS - 1), "Y": 2 * (DAYS - 1)}
     assert quantiles(1000) == quantiles(50) == ordinary
+
+
+def test_pairs_are_searched_in_more_partitions_as_more_returns_are_copied(spark):
+    def pairs(rows_per_partition: int, block_size: int):
+        search = correlation.PairSearch(min_correlation=0.1, block_size=block_size)
+        return correlation.correlated_pairs(random_walks(spark, rows_per_partition), search)
+
+    few, many = pairs(DAYS, LISTINGS // 2), pairs(DAYS, LISTINGS // 4)
+    assert (few.rdd.getNumPartitions(), many.rdd.getNumPartitions()) == (6, 12)
+    expected = rows_of(pairs(10**9, LISTINGS).drop("correlation"))
+    assert expected and rows_of(many.drop("correlation")) == expected
