@@ -115,3 +115,21 @@ def test_pairs_are_searched_in_more_partitions_as_more_returns_are_copied(spark)
     assert (few.rdd.getNumPartitions(), many.rdd.getNumPartitions()) == (6, 12)
     expected = rows_of(pairs(10**9, LISTINGS).drop("correlation"))
     assert expected and rows_of(many.drop("correlation")) == expected
+
+
+def test_groups_are_the_same_when_their_links_come_from_many_partitions(spark, monkeypatch):
+    partitions, components = [], correlation.connected_components
+
+    def watched(edges, scope):
+        partitions.append(edges.rdd.getNumPartitions())
+        return components(edges, scope)
+
+    def groups(rows_per_partition: int) -> list:
+        search = correlation.PairSearch(min_correlation=0.28, block_size=LISTINGS // 4)
+        history = random_walks(spark, rows_per_partition)
+        return rows_of(correlation.comovement_groups(history, search))
+
+    monkeypatch.setattr(correlation, "connected_components", watched)
+    spread = groups(DAYS)
+    assert partitions == [12] and max(size for *_, size in spread) > 1
+    assert spread == groups(10**9)
