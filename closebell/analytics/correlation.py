@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 
 from closebell.operators.components import connected_components, local_roots
 from closebell.operators.skew import Groups
-from closebell.operators.vectors import MIN_RETURNS, days_in, dense, return_vectors, with_blocks
+from closebell.operators.vectors import (
+    MIN_RETURNS,
+    days_in,
+    deal_into_blocks,
+    dense,
+    large_groups,
+    return_vectors,
+)
 from closebell.sources.scratch import materialize
 from closebell.tables import LISTING
 
@@ -110,13 +117,16 @@ def _search_tiles(
 
     eligible = vectors.where(F.size("days") >= search.min_common_days)
     block_size = search.block_size or max(_largest_useful_block(eligible), search.strip_size)
+    size = _copied_returns(eligible, block_size) // _RETURNS_PER_ROW
+    # Once stored, the large exchanges are known to be few, so joining them shuffles no vector.
+    large = materialize(large_groups(eligible, ["se"], block_size))
+    # A task holds the copies that it makes, so they are made in as many tasks as search them.
+    blocked = Groups(LISTING, size=size).partitioned(deal_into_blocks(eligible, ["se"], large))
     copies = (
-        with_blocks(eligible, ["se"], block_size)
-        .withColumn("first_day", F.array_min("days"))
+        blocked.withColumn("first_day", F.array_min("days"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     )
-    size = _copied_returns(eligible, block_size) // _RETURNS_PER_ROW
     meetings = Groups(["se", "low", "high"], size=size)
     return meetings.partitioned(copies).groupBy(*meetings.keys).applyInArrow(search_blocks, schema)
 

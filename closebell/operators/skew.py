@@ -25,6 +25,8 @@ _SAMPLED_AT_LIMIT = 1_000
 # At most this many crowded keys are listed, each in its own hash slot. More share as many slots.
 _MAX_LISTED = 16_384
 _OWN_SLOTS = 2**62
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+_SMALL_SPLIT = "16m"
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -37,6 +39,17 @@ def rows_per_partition(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_PARTITION_SETTING, str(DEFAULT_ROWS_PER_PARTITION)))
 
 
+def _keep_splits_small(spark: SparkSession, partitions: int) -> None:
+    """Lower the session's size of file splits before a wide shuffle, unless the caller has set it.
+
+    A task streams its rows into a few partitions, but holds them all before it writes to many, and
+    a Parquet split of the default size can unpack to over a gigabyte.
+    """
+    streamed = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    if partitions > streamed and spark.conf.get(_SPLIT_SETTING, None) is None:
+        spark.conf.set(_SPLIT_SETTING, _SMALL_SPLIT)
+
+
 @dataclass(frozen=True)
 class _Scan:
     """A window function, and how to finish it from the results of a group's ordered slices."""
@@ -111,6 +124,7 @@ class Groups:
         """
         spark = rows.sparkSession
         needed = math.ceil(self.size / rows_per_partition(spark))
+        _keep_splits_small(spark, needed)
         configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
         if needed <= min(configured, spark.sparkContext.defaultParallelism):
             return rows.repartition(*self.keys)

@@ -40,8 +40,17 @@ def day_axis(vectors: DataFrame) -> np.ndarray:
 
 def with_blocks(vectors: DataFrame, keys: Sequence[str], block_size: int) -> DataFrame:
     """Cut each group into ``blocks`` blocks of about ``block_size``; add each row's ``block``."""
+    return deal_into_blocks(vectors, keys, large_groups(vectors, keys, block_size))
+
+
+def large_groups(vectors: DataFrame, keys: Sequence[str], block_size: int) -> DataFrame:
+    """The groups that do not fit one block, and how many ``blocks`` each of them needs."""
     needed = F.ceil(F.count("*") / block_size).cast("int").alias("blocks")
-    large = vectors.groupBy(*keys).agg(needed).where(F.col("blocks") > 1)
+    return vectors.groupBy(*keys).agg(needed).where(F.col("blocks") > 1)
+
+
+def deal_into_blocks(vectors: DataFrame, keys: Sequence[str], large: DataFrame) -> DataFrame:
+    """Add ``blocks`` and each row's ``block``, given the ``large_groups`` of the vectors."""
     groups = Groups.measure(vectors, keys, row_cost=MIN_RETURNS)
     sized = groups.join(vectors, large, LISTING, "left")
     block = F.pmod(F.xxhash64(*keys, *LISTING), F.col("blocks")).cast("int")

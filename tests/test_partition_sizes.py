@@ -1,5 +1,6 @@
 """Work on price series gets more tasks, not larger ones, as the history grows."""
 
+import re
 from datetime import date
 from uuid import uuid4
 
@@ -21,6 +22,7 @@ from tests.shuffles import shuffles_of
 
 LISTINGS, DAYS = 24, 70
 MARCH = date(2023, 3, 15)
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 
 
 def scratch(rows):
@@ -133,3 +135,35 @@ def test_groups_are_the_same_when_their_links_come_from_many_partitions(spark, m
     spread = groups(DAYS)
     assert partitions == [12] and max(size for *_, size in spread) > 1
     assert spread == groups(10**9)
+
+
+@pytest.mark.parametrize("blocks, partitions", [(2, 6), (4, 12)])
+def test_returns_are_copied_in_as_many_partitions_as_search_them(spark, blocks, partitions):
+    search = correlation.PairSearch(block_size=LISTINGS // blocks)
+    pairs = correlation.correlated_pairs(random_walks(spark, DAYS), search)
+    to_search, to_copy, *_ = (re.sub(r"#\d+", "", shuffle) for shuffle in shuffles_of(pairs))
+    assert to_search.startswith(f"hashpartitioning(se, low, high, {partitions})")
+    assert to_copy.startswith(f"hashpartitioning(se, symbol, {partitions})")
+
+
+def test_a_history_bound_for_many_partitions_is_read_in_smaller_splits(spark, tmp_path):
+    path = str(tmp_path / "history")
+    random_walks(spark, DAYS).repartition(LISTINGS).write.parquet(path)
+
+    def splits_and_series(rows_per_partition: int) -> tuple[int, list]:
+        history = random_walks(spark, rows_per_partition).sparkSession.read.parquet(path)
+        series = listing_series(history)
+        return history.rdd.getNumPartitions(), rows_of(series)
+
+    (few, expected), (many, series) = splits_and_series(DAYS), splits_and_series(8)
+    assert many > 2 * few
+    assert series == expected
+
+
+@pytest.mark.parametrize("rows_per_partition, chosen", [(8, "64m"), (DAYS, None)])
+def test_the_split_size_stays_if_chosen_or_the_history_is_short(spark, rows_per_partition, chosen):
+    history = random_walks(spark, rows_per_partition)
+    if chosen:
+        history.sparkSession.conf.set(SPLIT_SETTING, chosen)
+    listing_series(history)
+    assert history.sparkSession.conf.get(SPLIT_SETTING, None) == chosen
